@@ -1,0 +1,96 @@
+"""Streams that store what arrives: log lines as hits, and beacons without their repeats."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from footfall.functions.times import utc_date
+from footfall.sources.beacons import first_copies
+from footfall.sources.hits import examine_lines, is_timely
+from footfall.storage.tables import BatchTable
+from footfall.streaming.job import StreamJob
+
+HIT_SCHEMA = (
+    "file_name string, line_no bigint, log_date date, epoch_ts bigint, client_ip string, "
+    "url string, ua string"
+)
+REJECT_SCHEMA = "file_name string, line_no bigint, value string"
+BEACON_SCHEMA = (
+    "hit_id bigint, received_time bigint, epoch_ts bigint, cookie_id bigint, account_id bigint, "
+    "client_ip string, page_url string"
+)
+
+
+def untimely_lines_writer(lines: DataFrame, path: str) -> DataStreamWriter:
+    """Keep the lines of the hits that a live job leaves out, so that a batch job can add them."""
+    untimely = examine_lines(lines).where(~is_timely()).select(*lines.columns)
+    return untimely.writeStream.format("parquet").option("path", path)
+
+
+class LogIngest(StreamJob):
+    """Parse arriving lines into ``hits``, by date. Lines that are no hit go to ``rejects``."""
+
+    def __init__(self, spark: SparkSession, inbox: str, path: str):
+        super().__init__(spark, inbox, path)
+        self.hits = BatchTable(spark, f"{path}/hits", HIT_SCHEMA, partition_by=["log_date"])
+        self.rejects = BatchTable(spark, f"{path}/rejects", REJECT_SCHEMA)
+
+    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        examined = (
+            examine_lines(arrivals)
+            .withColumn("log_date", utc_date("epoch_ts"))
+            .withColumn("value", F.when(F.col("epoch_ts").isNull(), F.col("value")))
+            .select(*self.hits.columns, "value")
+        )
+        return {"lines": examined.writeStream.foreachBatch(self.process)}
+
+    def process(self, examined: DataFrame, batch: int) -> None:
+        """Divide one batch between the two tables, parsing it once."""
+        examined.persist()
+        try:
+            self.hits.append(batch, examined.where(F.col("epoch_ts").isNotNull()))
+            self.rejects.append(batch, examined.where(F.col("epoch_ts").isNull()))
+        finally:
+            examined.unpersist()
+
+    def result(self) -> DataFrame:
+        return self.hits.read()
+
+
+def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the log as it arrives into a stored hit table, setting bad lines aside."""
+    return LogIngest.replay(spark, data_dir)
+
+
+class BeaconDedup(StreamJob):
+    """Store each beacon the first time that it is received.
+
+    A repeat may come at any time, so no watermark could ever clear a state of seen ids. The stored
+    table serves as that state: a batch is checked against the stored ids within its own range.
+    """
+
+    source = "cookie_hits"
+    arrival = "received_at"
+
+    def __init__(self, spark: SparkSession, inbox: str, path: str):
+        super().__init__(spark, inbox, path)
+        self.beacons = BatchTable(spark, f"{path}/beacons", BEACON_SCHEMA)
+
+    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"beacons": arrivals.writeStream.foreachBatch(self.process)}
+
+    def process(self, feed: DataFrame, batch: int) -> None:
+        """Add the unseen beacons of one batch."""
+        lowest, highest = feed.agg(F.min("hit_id"), F.max("hit_id")).first()
+        seen = self.beacons.read().where(F.col("hit_id").between(lowest, highest))
+        seconds = {"received_time": F.unix_seconds("received_at"), "epoch_ts": F.unix_seconds("ts")}
+        unseen = first_copies(feed).join(seen, "hit_id", "left_anti")
+        self.beacons.append(batch, unseen.withColumns(seconds))
+
+    def result(self) -> DataFrame:
+        return self.beacons.read()
+
+
+def stream_cookie_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the at-least-once beacon feed into a table that holds every beacon once."""
+    return BeaconDedup.replay(spark, data_dir)

@@ -1,0 +1,70 @@
+"""What the streaming jobs have published once their input ends, computed at once in DuckDB SQL."""
+
+from footfall.plans.shared_sql import (
+    BEACON_PATH,
+    BEACONS,
+    DELAY,
+    RAW_HITS,
+    RAW_SESSIONS,
+    seconds,
+    sessions_of,
+    statement,
+)
+
+TIMELY_HITS = f"{RAW_HITS}, timely AS (SELECT * FROM hits WHERE {DELAY} BETWEEN 0 AND 7199)"
+
+STREAM_LOG_INGEST = statement(
+    RAW_HITS,
+    select="""
+    SELECT file_name, line_no, moment::DATE AS log_date, epoch_ts, client_ip, url, ua FROM hits""",
+)
+
+STREAM_COOKIE_DEDUP = statement(
+    BEACONS,
+    select=f"""
+    SELECT hit_id, {seconds("received_at")} AS received_time, epoch_ts, cookie_id, account_id,
+        client_ip, page_url
+    FROM beacons""",
+)
+
+STREAM_SESSIONS = statement(
+    TIMELY_HITS, sessions_of("timely"), select="SELECT * EXCLUDE (user_session_id) FROM sessions"
+)
+
+STREAM_TOP_CLIENTS = statement(
+    RAW_SESSIONS,
+    select="""
+    SELECT row_number() OVER (ORDER BY sum(ses_len) DESC, client_ip)::INTEGER AS board_rank,
+        client_ip, sum(ses_len)::BIGINT AS total_ses_len, count(*) AS sessions
+    FROM sessions GROUP BY client_ip ORDER BY board_rank LIMIT 10""",
+)
+
+STREAM_BURST_ALERTS = statement(
+    TIMELY_HITS,
+    """bursts AS (
+        SELECT DISTINCT client_ip, epoch_ts,
+            count(*) OVER (PARTITION BY client_ip ORDER BY epoch_ts RANGE 59 PRECEDING) AS rate
+        FROM timely QUALIFY rate >= 20)""",
+    """alerts AS (
+        SELECT client_ip, min(epoch_ts) AS alert_time, arg_min(rate, epoch_ts) AS hits
+        FROM bursts GROUP BY client_ip
+        UNION ALL
+        SELECT client_ip, min(epoch_ts), arg_min(rate, epoch_ts)
+        FROM alerts JOIN bursts USING (client_ip) WHERE epoch_ts >= alert_time + 900
+        GROUP BY client_ip)""",
+    select="SELECT * FROM alerts",
+)
+
+STREAM_ABANDONED_CARTS = statement(
+    f"""views AS (
+        SELECT hit_id, cookie_id, epoch_us(ts) AS epoch_us, {seconds("ts")} AS epoch_ts,
+            {BEACON_PATH} AS path
+        FROM cookie_hits
+        WHERE cookie_id IS NOT NULL
+            AND {seconds("received_at")} - {seconds("ts")} BETWEEN 0 AND 7199)""",
+    select="""
+    SELECT DISTINCT hit_id, cookie_id, epoch_ts AS cart_time FROM views c
+    WHERE path = '/cart' AND NOT EXISTS (
+        SELECT 1 FROM views p WHERE p.path = '/checkout/done' AND p.cookie_id = c.cookie_id
+            AND p.epoch_us - c.epoch_us BETWEEN 1 AND 899999999)""",
+)
