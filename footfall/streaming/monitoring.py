@@ -14,7 +14,7 @@ from footfall.operators.sessions import CLIENT
 from footfall.site import CART_PATH, PURCHASE_PATH
 from footfall.sources.hits import LATE_AFTER, event_hits, is_timely, line_hits
 from footfall.storage.tables import KeyedTable
-from footfall.streaming.ingest import untimely_lines_writer
+from footfall.streaming.intake import untimely_lines_writer
 from footfall.streaming.job import SettlingJob, StreamJob
 
 WINDOW_SCHEMA = "elb string, window_start bigint, hits bigint, errors bigint, clients bigint"

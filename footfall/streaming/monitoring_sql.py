@@ -1,43 +1,6 @@
-"""What the streaming jobs have published once their input ends, computed at once in DuckDB SQL."""
+"""What the monitoring streams have published once their input ends, in DuckDB SQL."""
 
-from footfall.plans.shared_sql import (
-    BEACON_PATH,
-    BEACONS,
-    DELAY,
-    RAW_HITS,
-    RAW_SESSIONS,
-    seconds,
-    sessions_of,
-    statement,
-)
-
-TIMELY_HITS = f"{RAW_HITS}, timely AS (SELECT * FROM hits WHERE {DELAY} BETWEEN 0 AND 7199)"
-
-STREAM_LOG_INGEST = statement(
-    RAW_HITS,
-    select="""
-    SELECT file_name, line_no, moment::DATE AS log_date, epoch_ts, client_ip, url, ua FROM hits""",
-)
-
-STREAM_COOKIE_DEDUP = statement(
-    BEACONS,
-    select=f"""
-    SELECT hit_id, {seconds("received_at")} AS received_time, epoch_ts, cookie_id, account_id,
-        client_ip, page_url
-    FROM beacons""",
-)
-
-STREAM_SESSIONS = statement(
-    TIMELY_HITS, sessions_of("timely"), select="SELECT * EXCLUDE (user_session_id) FROM sessions"
-)
-
-STREAM_TOP_CLIENTS = statement(
-    RAW_SESSIONS,
-    select="""
-    SELECT row_number() OVER (ORDER BY sum(ses_len) DESC, client_ip)::INTEGER AS board_rank,
-        client_ip, sum(ses_len)::BIGINT AS total_ses_len, count(*) AS sessions
-    FROM sessions GROUP BY client_ip ORDER BY board_rank LIMIT 10""",
-)
+from footfall.plans.shared_sql import BEACON_PATH, TIMELY_HITS, seconds, statement
 
 STREAM_BURST_ALERTS = statement(
     TIMELY_HITS,

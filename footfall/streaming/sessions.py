@@ -12,7 +12,7 @@ from footfall.plans.reports import client_engagement, most_first
 from footfall.sources.hits import LATE_AFTER, is_timely, line_hits
 from footfall.storage import folders
 from footfall.storage.tables import BatchTable, KeyedTable
-from footfall.streaming.ingest import untimely_lines_writer
+from footfall.streaming.intake import untimely_lines_writer
 from footfall.streaming.job import StreamJob
 
 TOTAL_SCHEMA = "client_ip string, total_ses_len bigint, sessions bigint"
