@@ -16,11 +16,7 @@ def distinct_sketch(value: ColumnOrName, precision: int = 12) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), precision)
 
 
-def fingerprint(text: ColumnOrName) -> Column:
-    """Aggregate texts, in any order, into 120 bits that tell one collection of texts from another."""
-    digest = F.sha2(text, 256)
-
-    def summed(start: int) -> Column:
-        return F.sum(F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(28)"))
-
-    return F.struct(summed(1).alias("high"), summed(16).alias("low"))
+def fingerprint(*columns: ColumnOrName) -> Column:
+    """Aggregate distinct rows, in any order, into 128 bits that tell their set from any other."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), *columns)).alias(half) for half in ("high", "low")]
+    return F.struct(*halves)

@@ -13,6 +13,7 @@ from footfall.functions.times import MINUTE
 from footfall.functions.urls import is_page
 from footfall.models.behaviour import session_behaviour
 from footfall.operators.sessions import SESSION, Measure
+from footfall.operators.shuffles import skew_join
 from footfall.sources.hits import read_access_hits
 from footfall.storage.scratch import materialize
 
@@ -72,7 +73,7 @@ def _with_obscurity(hits: DataFrame) -> DataFrame:
     keyed = hits.withColumn("url_key", F.xxhash64("url"))
     client = F.xxhash64("client_ip")
     audiences = keyed.groupBy("url_key").agg((F.min(client) == F.max(client)).alias("is_private"))
-    return keyed.join(audiences, "url_key").withColumn(
+    return skew_join(keyed, audiences, ["url_key"]).withColumn(
         "is_obscure", F.col("is_private") & is_page("url")
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import sum_or_zero
 from footfall.functions.times import midnight
+from footfall.operators.shuffles import skew_join
 from footfall.operators.trails import trail_steps
 from footfall.operators.windows import top_per_key
 from footfall.site import LOG_CUTOFF
@@ -37,9 +38,8 @@ def prefetch_lists(
         F.struct(F.lit(page), F.lit(prior_moves * arrivals / training_steps))
         for page, arrivals in _commonest_targets(training, n + 1)
     ]
-    credited = tests.select("from_url").distinct().select(
-        "from_url", F.inline(F.array(*prior).cast("array<struct<to_url: string, moves: double>>"))
-    )
+    prior_targets = F.inline(F.array(*prior).cast("array<struct<to_url: string, moves: double>>"))
+    credited = tests.select("from_url").distinct().select("from_url", prior_targets)
     weights = (
         training.where(F.col("to_url").isNotNull())
         .unionByName(credited)
@@ -54,7 +54,7 @@ def prefetch_lists(
     )
     foreseen = F.when(F.array_contains("pages", F.col("to_url")), F.col("test_moves"))
     return (
-        tests.join(lists, "from_url", "left")
+        skew_join(tests, lists, ["from_url"])
         .groupBy("from_url", F.coalesce("pages", F.array()).alias("predicted"))
         .agg(F.sum("test_moves").alias("test_moves"), sum_or_zero(foreseen).alias("correct"))
         .select("from_url", "test_moves", "predicted", "correct")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import bucket, sum_or_zero
 from footfall.functions.times import midnight
 from footfall.functions.urls import url_path, without_query
+from footfall.operators.shuffles import skew_join
 from footfall.operators.timeline import ORDERED_SLICE
 from footfall.operators.windows import top_per_key, with_running_max, with_running_total
 from footfall.site import BEACON_CUTOFF, PRODUCT_PATH_PATTERN, PRODUCT_PREFIX
@@ -43,14 +44,15 @@ def recommend_products(beacons: DataFrame, cutoff: datetime.date, n: int = 10) -
     products, all_views = materialize_measured(_shelve(views), sum_or_zero("viewers"))
     seen = views.select("cookie_id", "product").distinct()
     on_shelves = F.explode(F.array_compact(F.array("own_shelf", F.lit(_WHOLE_SHOP))))
-    stocked = products.withColumn("shelf", on_shelves)
+    stocked = products.select("product", "viewers", on_shelves.alias("shelf"))
 
     shares = stocked.groupBy("shelf").agg((F.sum("viewers") / max(all_views, 1)).alias("share"))
     interest = F.col("count") / (F.col("share") + _SHARE_DAMPING)
     taste = F.when(F.col("shelf") == _WHOLE_SHOP, 0).otherwise(interest) + _BASE_TASTE
-    tastes = seen.join(stocked, "product").groupBy("cookie_id", "shelf").count().join(shares, "shelf")
+    browsed = seen.join(stocked, "product").groupBy("cookie_id", "shelf").count()
     scores = (
-        tastes.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + n)))
+        skew_join(browsed, shares, ["shelf"])
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + n)))
         .join(_by_popularity(stocked), ["shelf", "place"])
         .select("cookie_id", "product", "lot", (taste * F.col("viewers")).alias("score"))
         .unionByName(seen, allowMissingColumns=True)
@@ -70,7 +72,7 @@ def _product_views(beacons: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Each cookie's products, with each ``listing`` that was its last other page before one."""
     path = F.col("path")
     is_listing = ~path.startswith(PRODUCT_PREFIX)
-    pages = materialize(
+    pages = (
         event_hits(beacons.dropna(subset=["cookie_id"]), "received_at")
         .where(F.col("epoch_ts") < midnight(cutoff))
         .withColumn("path", url_path(without_query("page_url")))
@@ -98,8 +100,10 @@ def _shelve(views: DataFrame) -> DataFrame:
     leads = views.dropna(subset=["listing"]).groupBy("product", "listing").count()
     reach = leads.groupBy("listing").agg(F.sum("count").alias("reach"))
     typical = F.struct(F.col("count") / F.sqrt("reach"), "listing")
-    shelves = leads.join(reach, "listing").groupBy("product").agg(
-        F.max(typical)["listing"].alias("own_shelf")
+    shelves = (
+        skew_join(leads, reach, ["listing"])
+        .groupBy("product")
+        .agg(F.max(typical)["listing"].alias("own_shelf"))
     )
     viewers = views.groupBy("product").agg(F.count_distinct("cookie_id").alias("viewers"))
     return viewers.join(shelves, "product", "left")

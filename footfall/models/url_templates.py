@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.urls import is_static, url_path
 from footfall.operators.sessions import SESSION, with_sessions
+from footfall.operators.shuffles import skew_join
 from footfall.sources.hits import read_access_hits
 from footfall.storage.scratch import materialize
 
@@ -51,7 +52,7 @@ def path_templates(hits: DataFrame, min_ids: float = 3, min_names: float = 12) -
     part = F.when(F.col("is_variable"), shape).otherwise(F.col("segment")).alias("part")
     parts = F.sort_array(F.collect_list(F.struct("depth", part)))["part"]
     return (
-        segments.join(places, ["place", "shape"])
+        skew_join(segments, places, ["place", "shape"])
         .groupBy("path_key")
         .agg(
             F.max("path").alias("path"),
@@ -74,7 +75,7 @@ def _segments(paths: DataFrame) -> DataFrame:
 
     depth = F.col("depth")
     return (
-        paths.select("*", F.sha2("path", 256).alias("path_key"), F.split("path", "/").alias("segments"))
+        paths.withColumns({"path_key": F.unhex(F.sha1("path")), "segments": F.split("path", "/")})
         .select("*", F.posexplode("segments").alias("depth", "segment"))
         .select(
             "path_key",
@@ -89,10 +90,12 @@ def _segments(paths: DataFrame) -> DataFrame:
 
 
 def mine_templates(hits: DataFrame) -> DataFrame:
-    """Each ``template`` with the ``paths`` that it folds, their ``hits`` and the busiest of them."""
-    busiest = F.min(F.struct(-F.col("hits"), "path"))["path"]
-    return path_templates(hits).groupBy("template").agg(
-        F.count("*").alias("paths"), F.sum("hits").alias("hits"), busiest.alias("example_path")
+    """Each ``template`` with the ``paths`` that it folds, their ``hits`` and the busiest one."""
+    busiest = F.min(F.struct(-F.col("hits"), "path"))["path"].alias("example_path")
+    return (
+        path_templates(hits)
+        .groupBy("template")
+        .agg(F.count("*").alias("paths"), F.sum("hits").alias("hits"), busiest)
     )
 
 

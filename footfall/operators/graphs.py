@@ -1,20 +1,26 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Neighbours are only ever aggregated, never listed, so a hub is as cheap as any other node. Progress
-is saved to scratch tables, from which a lost executor's work is redone.
+Neighbours are only ever aggregated, never listed, and the edges of a hub are joined in many tasks.
+Progress is saved to scratch tables, from which a lost executor's work is redone.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.shuffles import skew_join
 from footfall.storage.scratch import materialize, materialize_counted, materialize_measured
 
 # Iterations that run as one query, and so share one shuffle of the edges.
 ITERATIONS_PER_SAVE = 5
 
 
+def _leaving(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges that leave the ``nodes``, each with the columns of its node."""
+    return skew_join(edges, nodes.withColumnRenamed("node", "src"), ["src"], "inner")
+
+
 def propagate(edges: DataFrame, start: DataFrame, inflow: DataFrame, iterations: int) -> DataFrame:
     """Repeat ``value(dst) = inflow(dst) + sum(value(src) * weight)``, beginning with ``start``.
 
@@ -26,7 +32,7 @@ def propagate(edges: DataFrame, start: DataFrame, inflow: DataFrame, iterations:
     for done in range(iterations):
         if done and done % ITERATIONS_PER_SAVE == 0:
             values = materialize(values)
-        received = edges.join(values.withColumnRenamed("node", "src"), "src").select(*passed_on)
+        received = _leaving(edges, values).select(*passed_on)
         values = received.unionByName(inflow).groupBy("node").agg(F.sum("value").alias("value"))
     return values
 
@@ -46,7 +52,7 @@ def shortest_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         moves = edges.union(stay)
         for _ in range(ITERATIONS_PER_SAVE):
             depths = (
-                moves.join(depths.withColumnRenamed("node", "src"), "src")
+                _leaving(moves, depths)
                 .groupBy(F.col("dst").alias("node"))
                 .agg(best.alias("depth"), (~best.eqNullSafe(known)).alias("improved"))
             )
@@ -67,7 +73,7 @@ def _skip_corridors(edges: DataFrame) -> DataFrame:
         .withColumnRenamed("dst", "src")
     )
     return (
-        edges.join(only_ways_in, "src", "left")
+        skew_join(edges, only_ways_in, ["src"])
         .groupBy(F.coalesce("origin", "src").alias("src"), "dst")
         .agg(F.min(F.col("hops") + F.coalesce("lead", F.lit(0))).alias("hops"))
         .where(F.col("src") != F.col("dst"))
@@ -110,7 +116,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int | None) -> DataFrame:
-    def place(end: str):
+    def place(end: str) -> Column:
         rank = F.lit(0) if seed is None else F.xxhash64(F.lit(seed), end)
         return F.struct(rank.alias("rank"), F.col(end).alias("id"))
 

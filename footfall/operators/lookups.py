@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import bucket, evaluated_once
 from footfall.functions.fields import ipv4_number
+from footfall.functions.urls import url_path
+from footfall.operators.shuffles import skew_join
 
 FACETS = ("browser", "platform", "robot")
 
@@ -37,7 +39,7 @@ def with_agent_families(
     rules = rules.where(F.col("facet").isin(*facets)).withColumn("token", F.lower("token"))
     few = rules.limit(max_inline + 1).collect()
     if len(few) > max_inline:
-        return rows.join(_joined_families(rows, rules, facets), "ua", "left")
+        return skew_join(rows, _joined_families(rows, rules, facets), ["ua"])
     few.sort(key=lambda rule: (rule.priority, rule.rule_id))
     families = {facet: _first_match([r for r in few if r.facet == facet]) for facet in facets}
     return rows.withColumn("_ua", evaluated_once(F.lower("ua"))).withColumns(families).drop("_ua")
@@ -71,20 +73,22 @@ def _joined_families(rows: DataFrame, rules: DataFrame, facets: Sequence[str]) -
     )
 
 
-def path_sections(paths: DataFrame, routes: DataFrame) -> DataFrame:
-    """For each distinct ``path`` that has a route, the ``site_section`` of its longest prefix.
+def url_sections(urls: DataFrame, routes: DataFrame) -> DataFrame:
+    """For each distinct ``url`` that has a route, the ``site_section`` of its longest path prefix.
 
     A path is cut at each length that some prefix has, and the cuts are joined with the prefixes.
     """
-    lengths = routes.agg(F.collect_set(F.length("path_prefix"))).first()[0]
+    lengths = routes.agg(F.collect_set(F.length("path_prefix"))).scalar()
     return (
-        paths.select("path")
+        urls.select("url")
         .distinct()
-        .withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
+        .withColumn("path", url_path("url"))
+        .withColumn("lengths", lengths)
+        .withColumn("length", F.explode("lengths"))
         .where(F.col("length") <= F.length("path"))
         .withColumn("path_prefix", F.left("path", "length"))
         .join(routes, "path_prefix")
-        .groupBy("path")
+        .groupBy("url")
         .agg(F.max_by("site_section", "length").alias("site_section"))
     )
 

@@ -9,10 +9,10 @@ from footfall.operators.sessions import (
     CLIENT,
     SESSION_GAP,
     Measure,
-    sessions,
+    activity_spans,
     with_session_figures,
 )
-from footfall.storage.scratch import materialize_measured
+from footfall.operators.shuffles import shuffled_once
 
 SESSION_SCHEMA = "client_ip string, beg_time bigint, end_time bigint, ses_len bigint, hits bigint"
 
@@ -24,15 +24,12 @@ def session_changes(
 
     New hits may open a session, extend one at either end or join several. Each resulting session
     gives a row, and so does each stored session that lost its ``beg_time``, marked as ``deleted``.
-    Stored sessions that end too early to be reached are filtered out in the scan.
+    Only the stored sessions that are recent enough for their key's new hits to reach are touched.
     """
-    columns = [*keys, "beg_time", "end_time", "ses_len", "hits"]
-    fresh, earliest = materialize_measured(
-        sessions(hits, keys, gap).select(*columns), F.min("beg_time")
-    )
-    if earliest is None:
-        return fresh.withColumn("deleted", F.lit(False))
-    in_reach = stored.where(F.col("end_time") > earliest - gap).join(fresh, list(keys), "left_semi")
+    columns = [*keys, "beg_time", "end_time", "hits"]
+    fresh = shuffled_once(activity_spans(hits, keys, gap).select(*columns), keys)
+    reach = fresh.groupBy(*keys).agg((F.min("beg_time") - gap).alias("reach"))
+    in_reach = stored.join(reach, list(keys)).where("end_time > reach")
     spans = (
         fresh.withColumn("is_fresh", F.lit(True))
         .union(in_reach.select(*columns, F.lit(False)))
@@ -44,5 +41,5 @@ def session_changes(
         .withColumn("deleted", F.row_number().over(in_order) > 1)
         .where("touched and not (deleted and is_fresh)")
         .withColumn("beg_time", F.col("own_beg_time"))
-        .select(*columns, "deleted")
+        .select(*keys, "beg_time", "end_time", "ses_len", "hits", "deleted")
     )

@@ -24,6 +24,8 @@ SESSION_GAP = 900
 
 CLIENT = ("client_ip",)
 SESSION = ("client_ip", "user_session_id")
+
+# The slice comes first wherever rows are grouped: a number sorts much faster than an address.
 SLICE = "time_slice"
 
 
@@ -67,7 +69,7 @@ def activity_spans(
     """One row per key and slice with a hit: ``beg_time``, ``end_time``, ``hits`` and measures."""
     return (
         with_slice(hits, width)
-        .groupBy(*keys, SLICE)
+        .groupBy(SLICE, *keys)
         .agg(
             F.min("epoch_ts").alias("beg_time"),
             F.max("epoch_ts").alias("end_time"),
@@ -150,4 +152,4 @@ def with_sessions(
     """
     spans = activity_spans(hits, keys, gap, **measures)
     index = with_session_figures(spans, keys, gap, **measures)
-    return with_slice(hits, gap).join(index, [*keys, SLICE]).drop(SLICE)
+    return with_slice(hits, gap).join(index, [SLICE, *keys], "left").drop(SLICE)

@@ -1,23 +1,28 @@
 """An exact Jaccard similarity join over sets that are stored as one row per member.
 
-If items are ordered from rare to common, two similar sets must share an item among the rarest of
-each (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008). Sets
-therefore only meet on rare items, and an item that everybody has pairs nobody up. No set is ever
-gathered into an array.
+If items are ordered from rare to common, two similar sets must share several items among the rarest
+of each (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+Deal the items into fewer hands than that, and some hand holds two of the shared ones (Wang et al.,
+"Local similarity search for unstructured text", 2016). Sets therefore meet only if they have a
+*couple* of rare items in common: one popular item pairs nobody up. No set is gathered in one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.sketches import fingerprint
+from footfall.operators.shuffles import skew_join
 from footfall.storage.scratch import materialize
 
+# A set is dealt into one hand per this many items that it must share with a partner.
+_SHARED_PER_HAND = 8
+
 _LEVELS_PER_DOUBLING = 64
 _ROUNDING_SLACK = 1e-6
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
-    """All pairs of sets with at least ``min_size`` items and a Jaccard index of ``threshold`` or more.
+    """The pairs of sets of ``min_size`` items or more whose Jaccard index reaches ``threshold``.
 
     ``members`` has ``owner`` and ``item``, and may repeat rows. The result has ``owner_a``, which
     is less than ``owner_b``, the number of ``shared`` items and ``jaccard``. Identical sets are
@@ -30,10 +35,10 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     representatives = owners.where(F.col("owner") == F.col("set"))
     items = materialize(_shared_items(members.join(representatives, "owner")))
 
-    identical = representatives.selectExpr("set as a", "set as b", "size as shared", "1d as jaccard")
+    copies = representatives.selectExpr("set as a", "set as b", "size as shared", "1d as jaccard")
     return (
         _verified(_candidates(items, threshold), items, threshold)
-        .unionByName(identical)
+        .unionByName(copies)
         .join(owners.selectExpr("set as a", "owner as one"), "a")
         .join(owners.selectExpr("set as b", "owner as other"), "b")
         .where("a != b or one < other")
@@ -44,14 +49,14 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
 
 
 def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
-    """Each ``owner`` of a large enough set, its ``size``, and the owner that stands for the ``set``."""
+    """Each ``owner`` of a large enough set, its ``size``, and the ``set`` that stands for it."""
     sets = (
         members.groupBy("owner")
         .agg(F.count("*").alias("size"), fingerprint("item").alias("content"))
         .where(F.col("size") >= min_size)
     )
     first_owners = sets.groupBy("size", "content").agg(F.min("owner").alias("set"))
-    return sets.join(first_owners, ["size", "content"]).select("owner", "size", "set")
+    return skew_join(sets, first_owners, ["size", "content"]).select("owner", "size", "set")
 
 
 def _shared_items(members: DataFrame) -> DataFrame:
@@ -62,28 +67,62 @@ def _shared_items(members: DataFrame) -> DataFrame:
     jitter = F.pmod(F.xxhash64("item"), F.lit(1024)) / 1024
     level = F.floor(F.log2(F.col("count") + jitter) * _LEVELS_PER_DOUBLING).alias("level")
     levels = members.groupBy("item").count().where(F.col("count") > 1).select("item", level)
-    return members.join(levels, "item").select("set", "size", "item", "level")
+    return skew_join(members, levels, ["item"], "inner").select("set", "size", "item", "level")
 
 
-def _candidates(items: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share an item after which both sets still have enough items to be similar."""
+def _signatures(items: DataFrame, threshold: float) -> DataFrame:
+    """The couples of rare items of each set, hashed, for each size class of a smaller partner.
+
+    ``rest`` bounds the items that a partner can share if its rarest shared items hold the couple.
+    Sets so small that one shared item may be enough get no hands, and sign with single items.
+    """
+
+    def size_class(size: Column) -> Column:
+        return F.length(F.bin(F.greatest(F.floor(size), F.lit(1)))) - 1
+
     common_first = Window.partitionBy("set").orderBy(F.desc("level"))
     remaining = (
         items.groupBy("set", "level")
         .count()
-        .select("set", "level", (F.sum("count").over(common_first) + _ROUNDING_SLACK).alias("rest"))
+        .select("set", "level", F.sum("count").over(common_first).alias("rest"))
     )
-    placed = items.join(remaining, ["set", "level"])
-
-    def side(name: str, share_needed: float) -> DataFrame:
-        return placed.where(F.col("rest") >= F.col("size") * share_needed).selectExpr(
-            "item", f"set as {name}", f"size as size_{name}", f"rest as rest_{name}"
+    size, hands, item = F.col("size"), F.col("hands"), F.xxhash64("item")
+    classes = F.sequence(size_class(size * threshold), size_class(size))
+    hand = F.when(hands > 0, F.pmod(F.xxhash64(item), hands)).otherwise(item)
+    return (
+        items.join(remaining, ["set", "level"])
+        .withColumn("class", F.explode(classes))
+        .withColumn("hands", F.floor(F.pow(2, "class") * threshold / _SHARED_PER_HAND))
+        .withColumn("rest", F.col("rest") + hands + _ROUNDING_SLACK)
+        .where(F.col("rest") >= size * threshold)
+        .groupBy("set", size, "class", hands, hand.alias("hand"))
+        .agg(F.sort_array(F.collect_list(F.struct(item.alias("item"), "rest"))).alias("cards"))
+        .selectExpr("*", "posexplode(cards) as (place, one)")
+        .selectExpr("*", "explode(slice(cards, place + if(hands > 0, 2, 1), size(cards))) as other")
+        .select(
+            "set",
+            size,
+            F.xxhash64("class", "one.item", "other.item").alias("signature"),
+            F.least("one.rest", "other.rest").alias("rest"),
+            (F.col("class") == size_class(size)).alias("in_own_class"),
         )
+    )
 
+
+def _candidates(items: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that share a signature after which both sets still have enough items to be similar."""
+    signatures = materialize(_signatures(items, threshold))
     overlap_share = threshold / (1 + threshold)
+    of_smaller = F.col("in_own_class") & (F.col("rest") >= F.col("size") * 2 * overlap_share)
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            "signature", f"set as {name}", f"size as size_{name}", f"rest as rest_{name}"
+        )
+
     return (
-        side("a", 2 * overlap_share)
-        .join(side("b", threshold), "item")
+        side("a", signatures.where(of_smaller))
+        .join(side("b", signatures), "signature")
         .where("size_a < size_b or size_a = size_b and a < b")
         .where(F.least("rest_a", "rest_b") >= (F.col("size_a") + F.col("size_b")) * overlap_share)
         .select("a", "b", "size_a", "size_b")

@@ -1,22 +1,18 @@
-"""Find each hit's predecessor without sorting a whole key in one task.
+"""Put each key's hits in order without sorting a whole key in one task.
 
-Hits are ordered within short slices of time. The first hit of a slice takes its predecessor from
-a summary that has one row per slice.
+Hits are ordered within short slices of time. What a hit needs from beyond its slice comes from a
+summary that has one row per slice. No slice can split a flood of identical hits, so those are
+counted before the shuffle instead.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import epoch_second
-from footfall.operators.sessions import (
-    CLIENT,
-    SESSION_GAP,
-    SLICE,
-    number_spans,
-    with_slice,
-)
+from footfall.operators.sessions import CLIENT, SESSION_GAP, SLICE, number_spans, with_slice
+from footfall.operators.shuffles import shuffled_once
 
 # Seconds of one key's traffic that a task puts in order at a time.
 ORDERED_SLICE = 300
@@ -25,6 +21,56 @@ ORDERED_SLICE = 300
 COPIES_PER_BUNDLE = 100_000
 
 
+def _counted_hits(
+    hits: DataFrame, keys: Sequence[str], details: Sequence[str], gap: int
+) -> DataFrame:
+    """Each distinct hit with its slice and its number of ``copies``."""
+    return (
+        hits.groupBy(*keys, "epoch_us", *details)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("epoch_ts", epoch_second("epoch_us"))
+        .transform(with_slice, min(gap, ORDERED_SLICE))
+    )
+
+
+def placed_hits(
+    hits: DataFrame,
+    keys: Sequence[str] = CLIENT,
+    details: Sequence[str] = (),
+    gap: int = SESSION_GAP,
+) -> DataFrame:
+    """Each distinct hit with its ``copies`` and its place in its session.
+
+    Only the keys, the times and the ``details`` columns are kept. The details also order hits of
+    the same instant, nulls first. The session is given by ``user_session_id`` and ``beg_time``.
+    ``hits_before`` counts its earlier hits, and ``next_ts`` is the second of its next, or null.
+    """
+    group = [SLICE, *keys]
+    counted = shuffled_once(_counted_hits(hits, keys, details, gap), group)
+    spans = counted.groupBy(*group).agg(
+        F.min("epoch_ts").alias("beg_time"),
+        F.max("epoch_ts").alias("end_time"),
+        F.sum("copies").alias("hits"),
+    )
+    along_session = Window.partitionBy(*keys, "user_session_id").orderBy(SLICE)
+    carried = number_spans(spans, keys, gap).select(
+        *group,
+        "user_session_id",
+        F.min("beg_time").over(along_session).alias("beg_time"),
+        (F.sum("hits").over(along_session) - F.col("hits")).alias("in_earlier_slices"),
+        F.lead("beg_time").over(along_session).alias("next_slice_ts"),
+    )
+    in_slice = Window.partitionBy(*group).orderBy("epoch_us", *details)
+    local = {"so_far": F.sum("copies").over(in_slice), "next_ts": F.lead("epoch_ts").over(in_slice)}
+    return (
+        counted.withColumns(local)
+        .join(carried.hint("merge"), group)
+        .withColumn("hits_before", F.expr("in_earlier_slices + so_far - copies"))
+        .withColumn("next_ts", F.coalesce("next_ts", "next_slice_ts"))
+        .drop(SLICE, "so_far", "in_earlier_slices", "next_slice_ts")
+    )
+
+
 def with_previous_hit(
     hits: DataFrame,
     keys: Sequence[str] = CLIENT,
@@ -34,30 +80,19 @@ def with_previous_hit(
 ) -> DataFrame:
     """Every hit with the ``previous`` hit of its key and its ``user_session_id``.
 
-    Only the keys, the times and the ``details`` columns are kept. The details also order hits of
-    the same instant, nulls first. ``previous`` is a struct of ``epoch_us`` and the details, and is
-    null for a key's first hit.
-
-    No slice of time can split a flood of identical hits. They are counted before the shuffle
-    instead, and dealt out in bundles that different tasks unpack.
+    Columns and order are those of :func:`placed_hits`. ``previous`` is a struct of ``epoch_us`` and
+    the details, and is null for a key's first hit. Identical hits are dealt out in bundles, which
+    different tasks unpack again.
     """
     order = ["epoch_us", *details]
-    group = [*keys, SLICE, "bundle"]
+    hit = F.struct(*order)
+    group = [SLICE, *keys, "bundle"]
     bundles = (
-        hits.groupBy(*keys, *order)
-        .count()
-        .select(
-            *keys,
-            *order,
-            epoch_second("epoch_us").alias("epoch_ts"),
-            F.posexplode(F.sequence("count", F.lit(1), F.lit(-bundle_size))).alias("bundle", "left"),
-        )
-        .transform(with_slice, min(gap, ORDERED_SLICE))
-        .repartition(*group)
+        _counted_hits(hits, keys, details, gap)
+        .withColumn("bundle", F.expr(f"explode(sequence(0L, (copies - 1) div {bundle_size:d}))"))
+        .withColumn("copies", F.expr(f"least(copies - bundle * {bundle_size:d}, {bundle_size:d})"))
+        .transform(shuffled_once, group)
     )
-    # With "left" in the struct both readers of the bundles need the same columns, so they share
-    # one shuffle.
-    hit = F.struct(*order, "left")
     spans = bundles.groupBy(*group).agg(
         F.min("epoch_ts").alias("beg_time"),
         F.max("epoch_ts").alias("end_time"),
@@ -67,19 +102,14 @@ def with_previous_hit(
     carried = number_spans(spans, keys, gap).select(
         *group, "user_session_id", F.lag("last_hit").over(across_slices).alias("carried")
     )
-    within_slice = Window.partitionBy(*group).orderBy(*order)
-    is_first_copy = (F.col("bundle") == 0) & (F.col("copy") == 1)
+    in_slice = Window.partitionBy(*group).orderBy(*order)
+    is_first_copy = F.expr("bundle = 0 and copy = 1")
+    previous = F.when(is_first_copy, F.coalesce("previous", "carried")).otherwise(hit)
     return (
-        bundles.join(carried, group)
-        .withColumn("previous", F.coalesce(F.lag(hit).over(within_slice), "carried"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("left", F.lit(bundle_size)))))
-        .select(
-            *keys,
-            *order,
-            "epoch_ts",
-            F.when(is_first_copy, F.col("previous")).otherwise(hit).dropFields("left").alias("previous"),
-            "user_session_id",
-        )
+        bundles.withColumn("previous", F.lag(hit).over(in_slice))
+        .join(carried.hint("merge"), group)
+        .withColumn("copy", F.expr("explode(sequence(1L, copies))"))
+        .select(*keys, *order, "epoch_ts", previous.alias("previous"), "user_session_id")
     )
 
 
@@ -111,15 +141,15 @@ def pauses(hits: DataFrame, keys: Sequence[str] = CLIENT) -> DataFrame:
     """
     slices = (
         with_slice(hits, SESSION_GAP)
-        .groupBy(*keys, SLICE)
+        .groupBy(SLICE, *keys)
         .agg(F.sort_array(F.collect_set("epoch_ts")).alias("seconds"), F.count("*").alias("hits"))
     )
     carried = F.lag(F.array_max("seconds")).over(Window.partitionBy(*keys).orderBy(SLICE))
 
-    def counted(pause, occurrences):
+    def counted(pause: Column, occurrences: Column) -> Column:
         return F.struct(pause.cast("bigint").alias("pause"), occurrences.alias("occurrences"))
 
-    def since_previous(second, place):
+    def since_previous(second: Column, place: Column) -> Column:
         return counted(second - F.coalesce(F.get("seconds", place - 1), "carried"), F.lit(1))
 
     within_seconds = counted(F.lit(0), F.col("hits") - F.size("seconds"))

@@ -7,19 +7,13 @@ together through a summary with one row per slice, so an endless session is neve
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import epoch_second
+from footfall.functions.times import MICROS_PER_SECOND, epoch_second
 from footfall.functions.urls import is_page
-from footfall.operators.sessions import (
-    CLIENT,
-    SESSION_GAP,
-    SLICE,
-    activity_spans,
-    with_session_figures,
-    with_slice,
-)
+from footfall.operators.sessions import CLIENT, SESSION_GAP, SLICE, with_session_figures, with_slice
+from footfall.operators.shuffles import shuffled_once
 from footfall.operators.timeline import ORDERED_SLICE
 
 
@@ -30,87 +24,89 @@ def trail_steps(hits: DataFrame, keys: Sequence[str] = CLIENT, gap: int = SESSIO
     ``next_url`` and ``next_ts``, which are null for the last step. The session is given by the
     keys, ``user_session_id``, ``beg_time`` and ``ses_len``, all taken over every kind of hit.
     """
-    width = min(gap, ORDERED_SLICE)
-    group = [*keys, SLICE]
-    local_steps = _steps_within_slices(hits, keys, width)
-    seams = _seams(local_steps, activity_spans(hits, keys, width), keys, gap)
-    following = F.coalesce("local_next", "later_step")
+    group = [SLICE, *keys]
+    in_slice = Window.partitionBy(*group).orderBy("is_page", "epoch_us", "url")
+    views = _distinct_views(hits, keys, min(gap, ORDERED_SLICE)).withColumn(
+        "is_step", ~F.col("url").eqNullSafe(F.lag("url").over(in_slice))
+    )
+    local_steps = views.where("is_step").withColumns(
+        {"local_no": F.row_number().over(in_slice), "local_next": F.lead(_step()).over(in_slice)}
+    )
+    numbered = views.withColumn("local_no", F.count_if("is_step").over(in_slice))
     return (
-        local_steps.join(seams, group)
-        .where(F.col("local_no") > F.col("continues"))
-        .select(
+        local_steps.join(_seams(numbered, keys, gap).hint("merge"), group)
+        .where("local_no > continues")
+        .selectExpr(
             *keys,
             "user_session_id",
             "beg_time",
             "ses_len",
-            (F.col("steps_before") + F.col("local_no") - F.col("continues")).alias("step_no"),
+            "steps_before + local_no - continues as step_no",
             "url",
             "epoch_ts",
-            following["url"].alias("next_url"),
-            following["epoch_ts"].alias("next_ts"),
+            "coalesce(local_next, later_step).url as next_url",
+            "coalesce(local_next, later_step).epoch_ts as next_ts",
         )
     )
 
 
-def _steps_within_slices(hits: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """The steps that each slice would have if it were a trail of its own."""
-    in_order = Window.partitionBy(*keys, SLICE).orderBy("epoch_us", "url")
+def _step() -> Column:
+    return F.struct("url", "epoch_ts")
+
+
+def _distinct_views(hits: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Page hits without their copies. Other hits only keep a session open, so keep their second."""
     return (
-        hits.where(is_page("url"))
-        .select(*keys, "epoch_us", "url")
+        hits.withColumn("is_page", is_page("url"))
+        .selectExpr(
+            *keys,
+            f"if(is_page, epoch_us, epoch_ts * {MICROS_PER_SECOND}) as epoch_us",
+            "if(is_page, url, null) as url",
+        )
         .distinct()
-        .withColumn("epoch_ts", epoch_second("epoch_us"))
+        .withColumns({"is_page": F.isnotnull("url"), "epoch_ts": epoch_second("epoch_us")})
         .transform(with_slice, width)
-        .withColumn("is_reload", F.col("url").eqNullSafe(F.lag("url").over(in_order)))
-        .where("not is_reload")
-        .withColumns(
-            {
-                "local_no": F.row_number().over(in_order),
-                "local_next": F.lead(F.struct("url", "epoch_ts")).over(in_order),
-            }
-        )
+        .transform(shuffled_once, [SLICE, *keys])
     )
 
 
-def _seams(local_steps: DataFrame, spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """How each slice's steps join the rest of the trail.
+def _seams(views: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """How the steps that each slice would have as a trail of its own join the rest of the trail.
 
     ``continues`` is 1 if the slice opens on the page that the session was already on,
     ``steps_before`` counts the steps of earlier slices, and ``later_step`` is the first step that
     begins in a later slice.
     """
-    group = [*keys, SLICE]
-    whole_slice = (
-        Window.partitionBy(*group)
-        .orderBy("epoch_us", "url")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    summaries = local_steps.select(
-        *group,
-        "local_no",
-        F.struct("url", "epoch_ts").alias("first_step"),
-        F.col("local_next").alias("second_step"),
-        F.last("url").over(whole_slice).alias("last_url"),
-        F.count("*").over(whole_slice).alias("local_steps"),
-    ).where(F.col("local_no") == 1)
 
+    def step_number(number: int) -> Column:
+        return F.first(F.when(F.expr(f"is_step and local_no = {number}"), _step()), True)
+
+    slices = views.groupBy(SLICE, *keys).agg(
+        F.min("epoch_ts").alias("beg_time"),
+        F.max("epoch_ts").alias("end_time"),
+        F.count("*").alias("hits"),
+        F.max("local_no").alias("local_steps"),
+        step_number(1).alias("first_step"),
+        step_number(2).alias("second_step"),
+        F.max_by("url", "local_no").alias("last_url"),
+    )
     along_session = Window.partitionBy(*keys, "user_session_id").orderBy(SLICE)
     continues = F.col("first_step.url").eqNullSafe(F.lag("last_url").over(along_session))
-    new_steps = F.col("local_steps") - F.col("continues")
-    new_step = F.when(F.col("continues") == 1, F.col("second_step")).otherwise(F.col("first_step"))
+    new_steps = F.expr("local_steps - continues")
+    next_new_step = F.expr("lead(if(continues = 1, second_step, first_step)) ignore nulls")
     return (
-        with_session_figures(spans.join(summaries, group, "left"), keys, gap)
-        .where(F.col("local_steps").isNotNull())
+        with_session_figures(slices, keys, gap)
+        .where("local_steps > 0")
         .withColumn("continues", continues.cast("int"))
-        .withColumn("new_step", new_step)
         .select(
-            *group,
+            SLICE,
+            *keys,
             "user_session_id",
             "beg_time",
             "ses_len",
             "continues",
             (F.sum(new_steps).over(along_session) - new_steps).alias("steps_before"),
-            F.expr("lead(new_step) ignore nulls").over(along_session).alias("later_step"),
+            next_new_step.over(along_session).alias("later_step"),
         )
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graphs import connected_components
+from footfall.operators.shuffles import skew_join
 from footfall.storage.scratch import materialize
 
 
@@ -17,12 +18,11 @@ def stitch_cookies(beacons: DataFrame) -> DataFrame:
     links = materialize(
         beacons.where(F.col("cookie_id").isNotNull()).select("cookie_id", "account_id").distinct()
     )
-    anchors = (
-        links.where(F.col("account_id").isNotNull())
-        .groupBy("account_id")
-        .agg(F.min("cookie_id").alias("anchor"))
+    sign_ins = links.where(F.col("account_id").isNotNull())
+    anchors = sign_ins.groupBy("account_id").agg(F.min("cookie_id").alias("anchor"))
+    edges = skew_join(sign_ins, anchors, ["account_id"]).selectExpr(
+        "anchor as src", "cookie_id as dst"
     )
-    edges = links.join(anchors, "account_id").selectExpr("anchor as src", "cookie_id as dst")
     components = connected_components(edges).withColumnRenamed("node", "cookie_id")
     members = materialize(
         links.selectExpr("cookie_id", "0 as anchored")
@@ -37,6 +37,6 @@ def stitch_cookies(beacons: DataFrame) -> DataFrame:
         F.count("*").alias("cookies"),
         F.sum("anchored").alias("accounts"),
     )
-    return members.join(visitors, "component").select(
+    return skew_join(members, visitors, ["component"]).select(
         "cookie_id", "visitor_id", "cookies", "accounts"
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from footfall.functions.columns import ColumnOrName, bucket
+from footfall.operators.shuffles import shuffled_once
 
 _BLOCK = "_block"
 
@@ -24,8 +25,8 @@ def _running(
     aggregate: Callable[[ColumnOrName], Column],
 ) -> DataFrame:
     """Add ``_earlier`` and ``_within``: the aggregate over earlier blocks and up to the row."""
-    group = [*keys, _BLOCK]
-    blocked = rows.withColumn(_BLOCK, block)
+    group = [_BLOCK, *keys]
+    blocked = shuffled_once(rows.withColumn(_BLOCK, block), group)
     earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*group)
@@ -33,7 +34,7 @@ def _running(
         .select(*group, aggregate("_whole").over(earlier).alias("_earlier"))
     )
     within = aggregate(value).over(Window.partitionBy(*group).orderBy(*order))
-    return blocked.join(carried, group).withColumn("_within", within).drop(_BLOCK)
+    return blocked.withColumn("_within", within).join(carried.hint("merge"), group).drop(_BLOCK)
 
 
 def with_running_total(
@@ -47,7 +48,8 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of ``value`` over the key's rows up to this one, ties in ``order`` included.
 
-    ``block`` must never fall along the order, and must not be null.
+    Rows go by ``block`` first and by ``order`` within a block. Keys and block must not be null.
+    Every column of ``rows`` is shuffled, so select the needed ones first.
     """
     total = F.col("_within") + F.coalesce("_earlier", F.lit(0))
     parts = _running(rows, keys, block, order, value, F.sum)
@@ -90,7 +92,7 @@ def with_lookback(
     blocks = F.sequence(home, bucket(F.col(position) + reach, block_size))
     return (
         rows.withColumn(_BLOCK, F.explode(blocks))
-        .withColumns(columns(Window.partitionBy(*keys, _BLOCK).orderBy(position)))
+        .withColumns(columns(Window.partitionBy(_BLOCK, *keys).orderBy(position)))
         .where(F.col(_BLOCK) == home)
         .drop(_BLOCK)
     )
@@ -98,7 +100,8 @@ def with_lookback(
 
 def top_ranked(rows: DataFrame, order: Sequence[ColumnOrName], n: int, rank: str) -> DataFrame:
     """The first ``n`` rows in ``order``, numbered from 1. Only ``n`` rows leave each task."""
-    return rows.orderBy(*order).limit(n).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    place = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(n).withColumn(rank, place)
 
 
 def top_per_key(

@@ -1,13 +1,12 @@
 """Exports of hits and sessions for people and for other systems."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import bucket
-from footfall.functions.times import MICROS_PER_SECOND, epoch_second, utc_date
-from footfall.operators.sessions import SESSION, sessions, with_sessions
-from footfall.operators.timeline import ORDERED_SLICE
-from footfall.operators.windows import with_running_total
+from footfall.functions.times import utc_date
+from footfall.operators.sessions import SESSION, sessions
+from footfall.operators.timeline import placed_hits
 from footfall.sources.hits import read_access_hits
 from footfall.storage.scratch import scratch_path
 
@@ -39,17 +38,13 @@ def write_timeline(hits: DataFrame, path: str) -> DataFrame:
         .parquet(path)
         .select(*columns, "_metadata.file_name", "_metadata.row_index")
     )
-    part = F.regexp_extract("file_name", r"part-(\d+)", 1).cast("int")
-    files = with_running_total(
-        stored.groupBy("file_name").count().withColumn("part", part),
-        "through_file",
-        "count",
-        keys=[],
-        order=["part"],
-        block=bucket("part", 1000),
+    # There is at most one file per shuffle partition, so the list of files is small.
+    in_order = Window.orderBy(F.regexp_extract("file_name", r"part-(\d+)", 1).cast("int"))
+    before_file = (F.sum("count").over(in_order) - F.col("count")).alias("before_file")
+    files = stored.groupBy("file_name").count().select("file_name", before_file)
+    return stored.join(F.broadcast(files), "file_name").selectExpr(
+        "before_file + row_index + 1 as row_no", *columns
     )
-    row_no = F.col("through_file") - F.col("count") + F.col("row_index") + 1
-    return stored.join(files, "file_name").select(row_no.alias("row_no"), *columns)
 
 
 def client_timeline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,30 +58,22 @@ def session_records(hits: DataFrame, record_size: int = 1000) -> DataFrame:
 
     Identical hits stay one counted row until they are inside their record.
     """
-    counted = with_sessions(hits).groupBy(*SESSION, "beg_time", "epoch_us", "url").count()
-    placed = with_running_total(
-        counted,
-        "through",
-        "count",
-        keys=SESSION,
-        order=["epoch_us", "url"],
-        block=bucket("epoch_us", ORDERED_SLICE * MICROS_PER_SECOND),
-    )
-    through, record_no = F.col("through"), F.col("record_no")
-    before = through - F.col("count")
+    before, record_no = F.col("hits_before"), F.col("record_no")
+    through = before + F.col("copies")
     records = F.sequence(bucket(before, record_size) + 1, bucket(through - 1, record_size) + 1)
     record_end = record_no * record_size
     copies = F.least(through, record_end) - F.greatest(before, record_end - record_size)
-    offset = epoch_second("epoch_us") - F.col("beg_time")
+    offset = F.col("epoch_ts") - F.col("beg_time")
     entry = F.struct(
-        through,
+        before,
         F.struct(offset.alias("offset_s"), "url").alias("hit"),
         copies.cast("int").alias("copies"),
     )
     entries = F.sort_array(F.collect_list(entry))
     hit_list = F.flatten(F.transform(entries, lambda e: F.array_repeat(e["hit"], e["copies"])))
     return (
-        placed.withColumn("record_no", F.explode(records))
+        placed_hits(hits, details=["url"])
+        .withColumn("record_no", F.explode(records))
         .groupBy(*SESSION, "record_no", "beg_time")
         .agg(hit_list.alias("hit_list"))
     )
@@ -95,13 +82,9 @@ def session_records(hits: DataFrame, record_size: int = 1000) -> DataFrame:
 def session_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export sessions with their hits as JSON lines, in folders by begin date; read them back."""
     path = output or scratch_path(spark, "session-export")
-    (
-        session_records(read_access_hits(spark, data_dir))
-        .withColumn("begin_date", utc_date("beg_time"))
-        .hint("rebalance", "begin_date")
-        .write.partitionBy("begin_date")
-        .json(path)
-    )
+    records = session_records(read_access_hits(spark, data_dir))
+    dated = records.withColumn("begin_date", utc_date("beg_time"))
+    dated.write.partitionBy("begin_date").json(path)
     return spark.read.schema(RECORD_SCHEMA).json(path).drop("begin_date")
 
 

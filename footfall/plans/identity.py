@@ -1,6 +1,6 @@
 """Who is one visitor? Sessions under other keys than the address, and how good those keys are."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import bucket
@@ -24,7 +24,7 @@ KEY_KINDS = {
     "ip_agent": ("client_ip", "agent"),
     "ip_port_agent": ("client_ip", "client_port", "agent"),
 }
-_UNUSED_KEY_PARTS = {"cookie_id": 0, "client_ip": "", "client_port": 0, "agent": ""}
+_UNUSED_KEY_PARTS = {"cookie_id": 0, "client_ip": "", "client_port": 0, "agent": 0}
 
 
 def sessions_by_ip_port(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,18 +66,17 @@ def compare_keys(beacons: DataFrame) -> DataFrame:
     sizes and never formed.
     """
     complete = event_hits(beacons.dropna(subset=["cookie_id", "client_ip", "client_port", "ua"]))
-    hits = materialize(
-        complete.withColumn("agent", standard_agent("ua")).select(*_UNUSED_KEY_PARTS, "epoch_ts")
-    )
+    agent = F.xxhash64(standard_agent("ua"))
+    hits = materialize(complete.withColumn("agent", agent).select(*_UNUSED_KEY_PARTS, "epoch_ts"))
 
-    def key_of(kind: str):
+    def key_of(kind: str) -> Column:
         parts = [
             (F.col(part) if part in KEY_KINDS[kind] else F.lit(unused)).alias(part)
             for part, unused in _UNUSED_KEY_PARTS.items()
         ]
         return F.struct(F.lit(kind).alias("key_kind"), *parts)
 
-    def pairs_among(size: str):
+    def pairs_among(size: str) -> Column:
         return F.col(size).cast("double") * (F.col(size) - 1) / 2
 
     keys = ["key_kind", *_UNUSED_KEY_PARTS]
@@ -151,10 +150,10 @@ def address_spans(beacons: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each cookie's unbroken stays at one address; ``mid_session`` marks a move during a visit."""
     hits = event_hits(beacons.dropna(subset=["cookie_id", "client_ip"]))
     moved = ~F.col("client_ip").eqNullSafe(F.col("previous.client_ip"))
-    flagged = materialize(
-        with_previous_hit(hits, ["cookie_id"], details=["hit_id", "client_ip"]).select(
-            "cookie_id", "epoch_us", "epoch_ts", "hit_id", "client_ip", moved.cast("int").alias("moved")
-        )
+    flagged = (
+        with_previous_hit(hits, ["cookie_id"], details=["hit_id", "client_ip"])
+        .withColumn("moved", moved.cast("int"))
+        .drop("previous", "user_session_id")
     )
     numbered = with_running_total(
         flagged,

@@ -1,6 +1,7 @@
 """Stored tables that are kept current, delivery by delivery, and survive a stop at any point."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from footfall.functions.times import epoch_second, utc_date
 from footfall.operators.session_updates import SESSION_SCHEMA, session_changes
 from footfall.sources.hits import line_hits, read_access_hits, read_raw_hits
+from footfall.sources.log_lines import source_file_name
 from footfall.sources.replay import archived_file_name, deliver_log_files, delivery_day
 from footfall.sources.tables import read_table
 from footfall.storage import folders
-from footfall.storage.scratch import scratch_path
+from footfall.storage.scratch import cached, scratch_path
 from footfall.storage.tables import BatchTable, KeyedTable
 
 HIT_SCHEMA = (
@@ -23,14 +25,23 @@ PROFILE_SCHEMA = (
     "last_hit struct<epoch_us: bigint, ua: string>"
 )
 
+# Where a load keeps the list of its files. Readers of the hits skip names that begin with "_".
+_FILE_LIST = "_loaded/files"
+
+
+class StagedLoad(NamedTuple):
+    """A load that is written to ``folder`` but not visible yet."""
+
+    folder: str
+    file_count: int
+
 
 class LogLoader:
     """Append the hits of the text files in ``inbox`` to a table, each file exactly once.
 
-    A load has three steps, and each is stored atomically under the load's number: it *claims* new
-    files, writes their *hits*, and records them as *loaded*. After a stop, the open claim is taken
-    up again and the steps that are already stored are skipped. Files must appear in the inbox
-    whole, and not change afterwards.
+    A load's hits and the list of its files are written to one hidden folder and published by one
+    rename, so a stop at any point leaves both or neither. Files must appear in the inbox whole,
+    and not change afterwards.
     """
 
     def __init__(
@@ -43,57 +54,51 @@ class LogLoader:
     ):
         self.spark = spark
         self.inbox = inbox
-        self.file_name = F.col("_metadata.file_name") if file_name is None else file_name
+        self.file_name = source_file_name() if file_name is None else file_name
         self.files_per_load = files_per_load
-        self.claims = BatchTable(spark, f"{path}/claimed_files", "path string")
-        self.hits = BatchTable(spark, f"{path}/hits", HIT_SCHEMA, partition_by=["log_date"])
-        self.loaded = BatchTable(spark, f"{path}/loaded_files", "path string, loaded_at timestamp")
+        self.hits = BatchTable(spark, path, HIT_SCHEMA, partition_by=["log_date"])
 
     def run(self) -> int:
-        """Load every file that isn't loaded yet, and return the number of loads that it took."""
-        loads = 0
-        while (load := self.claim()) is not None:
-            self.write_hits(load)
-            self.record(load)
-            loads += 1
-        return loads
-
-    def claim(self) -> int | None:
-        """The number of the open load, opening one if there are new files; otherwise None."""
-        load = self.loaded.next_batch()
-        if not self.claims.holds(load):
-            listing = self.spark.read.load(self.inbox, "binaryFile", recursiveFileLookup=True)
-            new = listing.select("path").join(self.loaded.read(), "path", "left_anti")
-            if new.isEmpty():
+        """Load every file that isn't loaded yet, and return how many there were."""
+        loaded = 0
+        while load := self.stage():
+            self.hits.commit(self.hits.next_batch(), load.folder)
+            loaded += load.file_count
+            if load.file_count < self.files_per_load:
+                break
+        return loaded
+
+    def stage(self) -> StagedLoad | None:
+        """Write the next load, each hit under its own date; None if there is no new file."""
+        listing = self.spark.read.load(self.inbox, "binaryFile", recursiveFileLookup=True)
+        new = listing.select("path").join(self.loaded_files(), "path", "left_anti")
+        files = new.orderBy("path").limit(self.files_per_load)
+        with cached(files):
+            paths = [folders.literal(row.path) for row in files.collect()]
+            if not paths:
                 return None
-            self.claims.append(load, new.orderBy("path").limit(self.files_per_load))
-        return load
-
-    def write_hits(self, load: int) -> None:
-        """Store the hits of a load's files, each under its own date."""
-        if self.hits.holds(load):
-            return
-        paths = [folders.literal(row.path) for row in self.claims.read([load]).collect()]
-        lines = self.spark.read.text(paths).select("value", self.file_name.alias("file_name"))
-        self.hits.append(load, line_hits(lines).withColumn("log_date", utc_date("epoch_ts")))
+            lines = self.spark.read.text(paths).select("value", self.file_name.alias("file_name"))
+            folder = self.hits.stage(line_hits(lines).withColumn("log_date", utc_date("epoch_ts")))
+            files.write.parquet(f"{folder}/{_FILE_LIST}")
+        return StagedLoad(folder, len(paths))
 
-    def record(self, load: int) -> None:
-        """Close a load."""
-        files = self.claims.read([load])
-        self.loaded.append(load, files.withColumn("loaded_at", F.current_timestamp()))
+    def loaded_files(self) -> DataFrame:
+        """The ``path`` of every file whose hits are in the table."""
+        lists = [f"{self.hits.folder(load)}/{_FILE_LIST}" for load in self.hits.batches()]
+        return self.spark.read.schema("path string").parquet(*lists)
 
 
 def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the hit table day by day, and sum up what each file added to each date.
 
     As a recovery drill, the first load is abandoned after writing its hits and a new run has to
-    finish it. A last run confirms that nothing is left.
+    make up for it. A last run confirms that nothing is left.
     """
     inbox = scratch_path(spark, "inbox")
     loader = LogLoader(spark, inbox, scratch_path(spark, "hit-table"), archived_file_name())
     for day, _ in enumerate(deliver_log_files(read_table(spark, data_dir, "elb_log"), inbox)):
         if day == 0:
-            loader.write_hits(loader.claim())
+            loader.stage()
         loader.run()
     loader.run()
     return (

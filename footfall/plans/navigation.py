@@ -1,15 +1,16 @@
 """How visitors move through the site. Most of these read the steps of ``operators.trails``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from footfall.functions.columns import sum_or_zero
-from footfall.functions.urls import url_path
-from footfall.operators.lookups import path_sections
+from footfall.operators.lookups import url_sections
 from footfall.operators.quantiles import exact_percentiles
 from footfall.operators.sequences import frequent_sequences
 from footfall.operators.sessions import SESSION
-from footfall.operators.timeline import sessionize
+from footfall.operators.shuffles import skew_join
+from footfall.operators.timeline import placed_hits
 from footfall.operators.trails import trail_steps
 from footfall.operators.windows import top_per_key, top_ranked, with_lookback
 from footfall.plans.reports import most_first
@@ -36,7 +37,7 @@ def entries_and_exits(steps: DataFrame) -> DataFrame:
 
 
 def entry_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where sessions begin and end, which landing pages bounce, and how long their visitors stay."""
+    """Where sessions begin and end, which landing pages bounce, and how long visitors stay."""
     return entries_and_exits(read_steps(spark, data_dir))
 
 
@@ -68,7 +69,7 @@ def transitions(steps: DataFrame) -> DataFrame:
     )
     leaving = moves.groupBy("from_url").agg(F.sum("moves").alias("leaving"))
     share = (F.col("moves") / F.col("leaving")).alias("share")
-    return moves.join(leaving, "from_url").select(*moves.columns, share)
+    return skew_join(moves, leaving, ["from_url"]).select(*moves.columns, share)
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +103,11 @@ def nearby_pairs(steps: DataFrame, session: list[str], distance: int) -> DataFra
     grows with the length of a trail and not with its square.
     """
 
-    def recent(window):
-        return {"recent": F.array(*[F.lag("url", back + 1).over(window) for back in range(distance)])}
+    def recent(window: WindowSpec) -> dict[str, Column]:
+        earlier = [F.lag("url", back).over(window) for back in range(1, distance + 1)]
+        return {"recent": F.array(*earlier)}
 
-    def directed(url: str, other_url: str):
+    def directed(url: str, other_url: str) -> Column:
         return F.struct(F.col(url).alias("url"), F.col(other_url).alias("other_url"))
 
     return (
@@ -156,24 +158,11 @@ def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_by_section(hits: DataFrame, routes: DataFrame) -> DataFrame:
     """Hits, sessions, clients and time per section. Time belongs to the hit before each pause."""
-
-    def credit(path: str, hit_count: int, seconds):
-        return F.struct(
-            F.col(path).alias("path"), F.lit(hit_count).alias("hits"), seconds.alias("seconds")
-        )
-
-    hits = hits.withColumn("path", url_path("url"))
-    sections = path_sections(hits, routes)
-    timeline = sessionize(hits, details=["url"]).withColumns(
-        {"path": url_path("url"), "previous_path": url_path("previous.url")}
+    timed = placed_hits(hits, details=["url"]).selectExpr(
+        *SESSION, "url", "copies as hits", "coalesce(next_ts - epoch_ts, 0) as seconds"
     )
-    own = credit("path", 1, F.lit(0).cast("bigint"))
-    earlier = credit("previous_path", 0, F.col("diff_ses"))
-    has_spent = (F.col("session") == 0) & (F.col("diff_ses") > 0)
-    credits = F.when(has_spent, F.array(own, earlier)).otherwise(F.array(own))
     return (
-        timeline.select(*SESSION, F.inline(credits))
-        .join(sections, "path", "left")
+        skew_join(timed, url_sections(hits, routes), ["url"])
         .fillna("other", ["site_section"])
         .groupBy("site_section", "client_ip")
         .agg(

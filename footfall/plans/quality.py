@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import bucket, sum_or_zero
 from footfall.functions.sketches import fingerprint
 from footfall.operators.sessions import SESSION_GAP, activity_spans, merge_spans
+from footfall.operators.shuffles import skew_join
 from footfall.operators.windows import with_running_total
 from footfall.sources.hits import examine_lines, is_late, read_raw_hits
 from footfall.sources.log_lines import is_well_formed, lacks_backend
@@ -95,7 +96,7 @@ def _copied_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
     contents = materialize(
         placed.groupBy("file_name").agg(
-            fingerprint(F.concat_ws(" ", "place", "value")).alias("content"),
+            fingerprint("place", "value").alias("content"),
             F.min("delivered_at").alias("delivered_at"),
         )
     )
@@ -103,7 +104,7 @@ def _copied_files(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.min(F.struct("delivered_at", "file_name"))["file_name"].alias("copy_of")
     )
     return (
-        contents.join(originals, "content")
+        skew_join(contents, originals, ["content"])
         .where(F.col("file_name") != F.col("copy_of"))
         .select("file_name", "copy_of")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import utc_date
+from footfall.operators.shuffles import skew_join
 from footfall.storage import folders
 from footfall.storage.scratch import scratch_path
 
@@ -53,7 +54,7 @@ def deliver_log_files(lines: DataFrame, inbox: str) -> Iterator[bool]:
     log = F.concat(F.lit("named-"), F.url_encode("file_name"))
     staged = scratch_path(spark, "deliveries")
     (
-        lines.join(days, "file_name")
+        skew_join(lines, days, ["file_name"])
         .select("delivery", F.translate(log, "%", "~").alias("log"), "value")
         .hint("rebalance", "log")
         .write.partitionBy("delivery", "log")

@@ -6,6 +6,8 @@ making, which is removed when the application ends.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,3 +59,12 @@ def materialize_measured(rows: DataFrame, metric: Column) -> tuple[DataFrame, ob
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and also give the number of rows."""
     return materialize_measured(rows, F.count("*"))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in Spark's cache while a block uses them. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -8,7 +8,7 @@ overwritten or deleted. A table has one writer at a time.
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -34,26 +34,33 @@ class BatchTable:
 
     def holds(self, batch: int) -> bool:
         """Whether this batch has been stored."""
-        return folders.exists(self.spark, self._folder(batch))
+        return folders.exists(self.spark, self.folder(batch))
 
     def next_batch(self) -> int:
         """The number after that of the newest batch."""
         return max(self.batches(), default=-1) + 1
 
-    def append(self, batch: int, rows: DataFrame) -> None:
-        """Store ``rows`` as this batch, unless it is stored already."""
-        if self.holds(batch):
-            return
+    def stage(self, rows: DataFrame) -> str:
+        """Write ``rows`` to a hidden folder of the table, and return it for :meth:`commit`."""
         staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
         rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(staged)
-        folders.publish(self.spark, staged, self._folder(batch))
+        return staged
+
+    def commit(self, batch: int, staged: str) -> None:
+        """Make a staged folder visible as this batch."""
+        folders.publish(self.spark, staged, self.folder(batch))
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Store ``rows`` as this batch, unless it is stored already."""
+        if not self.holds(batch):
+            self.commit(batch, self.stage(rows))
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with its ``batch`` number."""
         if not batches:
             return self.spark.range(0).select(*map(_null, self._stored)).limit(0)
         reader = self.spark.read.schema(self._stored).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches)).select(*self._stored.names)
+        return reader.parquet(*map(self.folder, batches)).select(*self._stored.names)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, by default of all."""
@@ -63,7 +70,8 @@ class BatchTable:
         """The newest batch alone, for tables in which each batch replaces the one before."""
         return self.read(self.batches(before)[-1:])
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
+        """Where a batch is stored."""
         return f"{self.path}/batch={batch}"
 
 
@@ -71,7 +79,8 @@ class KeyedTable:
     """A table with one row per key, in which batches insert, update and delete rows.
 
     A batch writes only the rows that it changes, and reading lays them over the newest snapshot.
-    After every ``snapshot_every`` batches a new snapshot is written, so reads stay cheap.
+    The first batch serves as the first snapshot. A new one is written after every
+    ``snapshot_every`` batches, so reads stay cheap.
     """
 
     def __init__(
@@ -104,20 +113,24 @@ class KeyedTable:
         if (len(applied) + 1) % self.snapshot_every == 0:
             self.snapshots.append(batch, self.read())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
-        snapshot = self.snapshots.batches(before)[-1:]
-        recent = [b for b in self.changes.batches(before) if not snapshot or b > snapshot[0]]
-        changed = self.changes.read_numbered(recent)
+    def read(self) -> DataFrame:
+        """The current rows. Filters on them reach the scan of the snapshot."""
+        columns = self.snapshots.columns
+        applied, snapshot = self.changes.batches(), self.snapshots.batches()[-1:]
+        if snapshot:
+            base, recent = self.snapshots.read(snapshot), [b for b in applied if b > snapshot[0]]
+        else:
+            base, recent = self.changes.read(applied[:1]).where("not deleted"), applied[1:]
+        if not recent:
+            return base.select(*columns)
+        changed = latest = self.changes.read_numbered(recent)
         if len(recent) > 1:
             values = [name for name in self.changes.columns if name not in self.keys]
-            changed = changed.groupBy(*self.keys).agg(
-                *[F.max_by(name, "batch").alias(name) for name in values]
-            )
-        columns = self.snapshots.columns
-        untouched = self.snapshots.read(snapshot).join(changed, self.keys, "left_anti")
-        return untouched.select(*columns).union(changed.where("not deleted").select(*columns))
+            newest = [F.max_by(name, "batch").alias(name) for name in values]
+            latest = changed.groupBy(*self.keys).agg(*newest)
+        untouched = base.join(changed, self.keys, "left_anti")
+        return untouched.select(*columns).union(latest.where("not deleted").select(*columns))
 
 
-def _null(field: StructField):
+def _null(field: StructField) -> Column:
     return F.lit(None).cast(field.dataType).alias(field.name)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.times import utc_date
+from footfall.functions.times import log_instant, utc_date
 from footfall.sources.beacons import first_copies
-from footfall.sources.hits import examine_lines, is_timely
+from footfall.sources.hits import event_hits, examine_lines, is_timely
+from footfall.sources.log_lines import is_well_formed
+from footfall.storage.scratch import cached
 from footfall.storage.tables import BatchTable
 from footfall.streaming.job import StreamJob
 
@@ -22,18 +24,22 @@ BEACON_SCHEMA = (
 
 
 def untimely_lines_writer(lines: DataFrame, path: str) -> DataStreamWriter:
-    """Keep the lines of the hits that a live job leaves out, so that a batch job can add them."""
-    untimely = examine_lines(lines).where(~is_timely()).select(*lines.columns)
+    """Keep the lines of the hits that a live job leaves out, so that a batch job can add them.
+
+    Only the few lines whose time is off are checked in full.
+    """
+    timed = event_hits(lines, log_instant(F.substring_index("value", " ", 1)))
+    untimely = timed.where(F.when(~is_timely(), is_well_formed())).select(*lines.columns)
     return untimely.writeStream.format("parquet").option("path", path)
 
 
 class LogIngest(StreamJob):
     """Parse arriving lines into ``hits``, by date. Lines that are no hit go to ``rejects``."""
 
-    def __init__(self, spark: SparkSession, inbox: str, path: str):
-        super().__init__(spark, inbox, path)
-        self.hits = BatchTable(spark, f"{path}/hits", HIT_SCHEMA, partition_by=["log_date"])
-        self.rejects = BatchTable(spark, f"{path}/rejects", REJECT_SCHEMA)
+    def __init__(self, arrivals: DataFrame, path: str):
+        super().__init__(arrivals, path)
+        self.hits = BatchTable(self.spark, f"{path}/hits", HIT_SCHEMA, partition_by=["log_date"])
+        self.rejects = BatchTable(self.spark, f"{path}/rejects", REJECT_SCHEMA)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         examined = (
@@ -46,12 +52,9 @@ class LogIngest(StreamJob):
 
     def process(self, examined: DataFrame, batch: int) -> None:
         """Divide one batch between the two tables, parsing it once."""
-        examined.persist()
-        try:
+        with cached(examined):
             self.hits.append(batch, examined.where(F.col("epoch_ts").isNotNull()))
             self.rejects.append(batch, examined.where(F.col("epoch_ts").isNull()))
-        finally:
-            examined.unpersist()
 
     def result(self) -> DataFrame:
         return self.hits.read()
@@ -72,9 +75,9 @@ class BeaconDedup(StreamJob):
     source = "cookie_hits"
     arrival = "received_at"
 
-    def __init__(self, spark: SparkSession, inbox: str, path: str):
-        super().__init__(spark, inbox, path)
-        self.beacons = BatchTable(spark, f"{path}/beacons", BEACON_SCHEMA)
+    def __init__(self, arrivals: DataFrame, path: str):
+        super().__init__(arrivals, path)
+        self.beacons = BatchTable(self.spark, f"{path}/beacons", BEACON_SCHEMA)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         return {"beacons": arrivals.writeStream.foreachBatch(self.process)}

@@ -1,4 +1,4 @@
-"""What the streaming jobs have in common: an inbox, a checkpoint and a life cycle."""
+"""What the streaming jobs have in common: a stream of arrivals, a checkpoint and a life cycle."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
@@ -10,27 +10,27 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.sources.hits import LATE_AFTER
 from footfall.sources.replay import deliver_in_order
-from footfall.sources.tables import SCHEMAS, read_table
-from footfall.storage import folders
-from footfall.storage.scratch import scratch_path
+from footfall.sources.streams import watch_table
+from footfall.sources.tables import read_table
+from footfall.storage.scratch import cached, scratch_path
 from footfall.storage.tables import BatchTable
 
 
 class StreamJob(ABC):
-    """A job that reads the Parquet files arriving in ``inbox`` and writes below ``path``.
+    """A job that reads the stream ``arrivals`` and writes below ``path``.
 
-    The files have the schema of the table ``source``, and must appear whole and in the order of the
-    column ``arrival``. All progress is kept below ``path``, so a new job with the same folders
-    continues where the last one stopped.
+    The stream has the columns of the table ``source``, and its batches must come in the order of
+    the column ``arrival``. All progress is kept below ``path``, so a new job on the same stream and
+    path continues where the last one stopped.
     """
 
     source = "elb_log"
     arrival = "delivered_at"
     settings: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, inbox: str, path: str):
-        self.spark = spark
-        self.inbox = inbox
+    def __init__(self, arrivals: DataFrame, path: str):
+        self.spark = arrivals.sparkSession
+        self.arrivals = arrivals
         self.path = path
 
     @abstractmethod
@@ -43,13 +43,11 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start the job with a trigger such as ``processingTime="1 minute"``."""
-        folders.create(self.spark, self.inbox)
-        reader = self.spark.readStream.schema(SCHEMAS[self.source])
-        writers = self.writers(reader.parquet(self.inbox, recursiveFileLookup=True))
+        checkpoints = f"{self.path}/checkpoints"
         with _settings(self.spark, self.settings):
             return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}")
-                for name, writer in writers.items()
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
+                for name, writer in self.writers(self.arrivals).items()
             ]
 
     def catch_up(self) -> None:
@@ -71,10 +69,10 @@ class StreamJob(ABC):
         """Run the job over its archived table, restarting it for each delivery; give the result."""
         inbox, path = scratch_path(spark, "inbox"), scratch_path(spark, "stream")
         archive = read_table(spark, data_dir, cls.source)
+        job = cls(watch_table(spark, inbox, cls.source), path)
         for more_to_come in deliver_in_order(archive, cls.arrival, inbox, deliveries):
             if more_to_come:
-                cls(spark, inbox, path).catch_up()
-        job = cls(spark, inbox, path)
+                job.catch_up()
         job.finish()
         return job.result()
 
@@ -93,10 +91,10 @@ class SettlingJob(StreamJob):
     _FINAL_BATCH = 2**31 - 1
     _END_OF_TIME = 2**62
 
-    def __init__(self, spark: SparkSession, inbox: str, path: str):
-        super().__init__(spark, inbox, path)
-        self.waiting = BatchTable(spark, f"{path}/waiting", self.event_schema)
-        self.published = BatchTable(spark, f"{path}/published", self.result_schema)
+    def __init__(self, arrivals: DataFrame, path: str):
+        super().__init__(arrivals, path)
+        self.waiting = BatchTable(self.spark, f"{path}/waiting", self.event_schema)
+        self.published = BatchTable(self.spark, f"{path}/published", self.result_schema)
 
     @abstractmethod
     def events(self, arrivals: DataFrame) -> DataFrame:
@@ -115,15 +113,13 @@ class SettlingJob(StreamJob):
 
     def process(self, arrivals: DataFrame, batch: int) -> None:
         """Take in one batch. Doing so again, even after a stop halfway, changes nothing."""
-        events = self.events(arrivals).unionByName(self.waiting.read_latest(before=batch)).persist()
-        try:
+        waiting = self.waiting.read_latest(before=batch)
+        with cached(self.events(arrivals).unionByName(waiting)) as events:
             newest = events.agg(F.max("epoch_ts")).first()[0]
             if newest is not None:
                 horizon = newest - LATE_AFTER + 1
                 self.published.append(batch, self.settle(events, horizon))
                 self.waiting.append(batch, self.keep(events, self.published.read([batch]), horizon))
-        finally:
-            events.unpersist()
 
     def finish(self) -> None:
         self.catch_up()

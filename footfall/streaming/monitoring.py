@@ -29,9 +29,9 @@ class TrafficWindows(StreamJob):
     # Nothing is published when a window expires, so that can wait for the next batch with data.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-    def __init__(self, spark: SparkSession, inbox: str, path: str):
-        super().__init__(spark, inbox, path)
-        self.windows = KeyedTable(spark, f"{path}/windows", WINDOW_SCHEMA, ["elb", "window_start"])
+    def __init__(self, arrivals: DataFrame, path: str):
+        super().__init__(arrivals, path)
+        self.windows = KeyedTable(self.spark, f"{path}/windows", WINDOW_SCHEMA, ["elb", "window_start"])
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         updates = (

@@ -30,10 +30,10 @@ class LiveSessions(StreamJob):
 
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-    def __init__(self, spark: SparkSession, inbox: str, path: str, gap: int = SESSION_GAP):
-        super().__init__(spark, inbox, path)
+    def __init__(self, arrivals: DataFrame, path: str, gap: int = SESSION_GAP):
+        super().__init__(arrivals, path)
         self.gap = gap
-        self._end_signal = BatchTable(spark, f"{path}/end_of_input", "epoch_ts bigint")
+        self._end_signal = BatchTable(self.spark, f"{path}/end_of_input", "epoch_ts bigint")
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         # Session windows that touch are merged, but a pause of exactly one gap has to cut.
@@ -84,12 +84,12 @@ class Leaderboard(StreamJob):
     that the batch changed.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, path: str, size: int = 10):
-        super().__init__(spark, inbox, path)
+    def __init__(self, arrivals: DataFrame, path: str, size: int = 10):
+        super().__init__(arrivals, path)
         self.size = size
-        self.sessions = SessionTable(spark, f"{path}/sessions")
-        self.totals = KeyedTable(spark, f"{path}/totals", TOTAL_SCHEMA, keys=["client_ip"])
-        self.boards = BatchTable(spark, f"{path}/boards", f"board_rank int, {TOTAL_SCHEMA}")
+        self.sessions = SessionTable(self.spark, f"{path}/sessions")
+        self.totals = KeyedTable(self.spark, f"{path}/totals", TOTAL_SCHEMA, keys=["client_ip"])
+        self.boards = BatchTable(self.spark, f"{path}/boards", f"board_rank int, {TOTAL_SCHEMA}")
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         hits = line_hits(arrivals).select("client_ip", "epoch_ts")
