@@ -48,5 +48,5 @@ def ipv4_number(address: ColumnOrName) -> Column:
 
 
 def standard_agent(ua: ColumnOrName) -> Column:
-    """A user agent in lower case and without ``/version`` parts, so that updates don't change it."""
+    """A user agent in lower case and without ``/version`` parts, which updates would change."""
     return F.regexp_replace(F.lower(ua), "/[0-9.]+", "")

@@ -48,7 +48,8 @@ def _load_with_history(hits: DataFrame, first: int, end: int) -> DataFrame:
     """Every minute from ``first`` to before ``end``, with its load and the mean loads before it."""
 
     def past_loads(window: WindowSpec) -> dict[str, Column]:
-        return {f"past_{n}": F.avg("actual_rps").over(window.rowsBetween(-n, -1)) for n in _LOOKBACKS}
+        load = F.avg("actual_rps")
+        return {f"past_{n}": load.over(window.rowsBetween(-n, -1)) for n in _LOOKBACKS}
 
     busy = hits.groupBy(round_down("epoch_ts", MINUTE).alias("minute_start")).agg(
         (F.count("*") / MINUTE).alias("actual_rps")

@@ -54,6 +54,7 @@ def _standings(hits: DataFrame, moments: list[int], horizon: int) -> DataFrame:
         )
     )
     past = day < as_of
+    recent = past & (day >= as_of - horizon)
     return (
         days.withColumn("as_of", F.explode(F.lit(moments).cast("array<bigint>")))
         .where(day < as_of + horizon)
@@ -62,7 +63,7 @@ def _standings(hits: DataFrame, moments: list[int], horizon: int) -> DataFrame:
             F.max(F.when(past, F.col("sessions_so_far"))).alias("sessions"),
             F.sum(F.when(past, F.col("hits"))).alias("hits"),
             F.count_if(past).alias("active_days"),
-            sum_or_zero(F.when(past & (day >= as_of - horizon), F.col("hits"))).alias("recent_hits"),
+            sum_or_zero(F.when(recent, F.col("hits"))).alias("recent_hits"),
             F.min("first_time").alias("first_time"),
             F.max(F.when(past, F.col("last_time"))).alias("last_time"),
             F.bool_or(~past).alias("returned"),

@@ -1,8 +1,8 @@
 """Mine the page sequences that many trails hold in order, with or without detours.
 
-Sequences grow by one page per pass, as in PrefixSpan (Pei et al., 2001). For each session that holds
-a frequent sequence only the step at which its earliest occurrence ends is kept. Trails stay as
-rows, so their length is not limited by the memory of a task.
+Sequences grow by one page per pass, as in PrefixSpan (Pei et al., 2001). For each session that
+holds a frequent sequence, only the step at which its earliest occurrence ends is kept. Trails stay
+as rows, so their length is not limited by the memory of a task.
 """
 
 from collections.abc import Sequence

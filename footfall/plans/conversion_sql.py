@@ -18,7 +18,8 @@ CHECKOUT_FUNNEL = statement(
         WHERE h.step_no = r.step_no + 1 AND epoch_us > reached_us GROUP BY ALL)""",
     select="""
     SELECT step_no, path, count(entered) AS sessions,
-        count(entered) / nullif(lag(count(entered)) OVER (ORDER BY step_no), 0) AS share_of_previous,
+        count(entered) / nullif(lag(count(entered)) OVER (ORDER BY step_no), 0)
+            AS share_of_previous,
         avg(reached_ts - entered) AS avg_seconds
     FROM stages LEFT JOIN reached USING (step_no) GROUP BY step_no, path""",
 )

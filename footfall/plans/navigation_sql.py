@@ -49,7 +49,8 @@ PAGES_VISITED_TOGETHER = statement(
     "visiting AS (SELECT url, count(DISTINCT trail) AS trails FROM steps GROUP BY url)",
     select="""
     SELECT url,
-        row_number() OVER (PARTITION BY url ORDER BY together DESC, other_url)::INTEGER AS pair_rank,
+        row_number() OVER (PARTITION BY url ORDER BY together DESC, other_url)::INTEGER
+            AS pair_rank,
         other_url, together AS sessions, together / trails AS confidence
     FROM pairs JOIN visiting USING (url) QUALIFY pair_rank <= 5""",
 )
@@ -60,7 +61,8 @@ _IS_FREQUENT = """count(*) OVER (PARTITION BY grown)
 FREQUENT_PAGE_SEQUENCES = statement(
     STEPS,
     f"""held(trail, page_sequence, page_count, end_step) AS (
-        (SELECT trail, url AS grown, 1, min(step_no) FROM steps GROUP BY 1, 2 QUALIFY {_IS_FREQUENT})
+        (SELECT trail, url AS grown, 1, min(step_no) FROM steps
+        GROUP BY 1, 2 QUALIFY {_IS_FREQUENT})
         UNION ALL
         (SELECT trail, page_sequence || ' ' || url AS grown, page_count + 1, min(step_no)
         FROM held JOIN steps USING (trail) WHERE step_no > end_step AND page_count < 5

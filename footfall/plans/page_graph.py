@@ -18,7 +18,7 @@ _DEAD_END_POOL = "dead ends"
 
 
 class PageGraph(NamedTuple):
-    """``pages`` has ``url``, ``visits`` and ``leaving``; ``moves`` has ``url``, ``next_url``, ``moves``."""
+    """The pages (``url``, ``visits``, ``leaving``) and moves (``url``, ``next_url``, ``moves``)."""
 
     pages: DataFrame
     moves: DataFrame
@@ -94,7 +94,8 @@ def page_conversion_chance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_depths(graph: PageGraph, home: str = HOME_PATH) -> DataFrame:
     """The fewest moves from a page with the ``home`` path to each page; null if there is no way."""
-    nodes = graph.pages.select(F.col("url").alias("node"), (url_path("url") == home).alias("is_source"))
+    is_home = url_path("url") == home
+    nodes = graph.pages.select(F.col("url").alias("node"), is_home.alias("is_source"))
     depths = shortest_depths(nodes, graph.moves.selectExpr("url as src", "next_url as dst"))
     return nodes.join(depths, "node", "left").selectExpr("node as url", "depth")
 

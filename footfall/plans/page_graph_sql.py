@@ -8,7 +8,8 @@ _GRAPH = f"""
             count(*) OVER () AS n
         FROM steps GROUP BY url),
     edges AS (
-        SELECT url, next_url, count(*) AS moves FROM steps WHERE next_url IS NOT NULL GROUP BY ALL)"""
+        SELECT url, next_url, count(*) AS moves FROM steps
+        WHERE next_url IS NOT NULL GROUP BY ALL)"""
 
 PAGE_RANK = statement(
     STEPS,

@@ -60,11 +60,12 @@ def pause_histogram(hits: DataFrame) -> DataFrame:
     gap_from = F.expr("if(pause = 0, 0L, shiftleft(1L, length(bin(pause)) - 1))").alias("gap_from")
     ascending = Window.orderBy("gap_from")
     all_rows = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = F.sum("gaps").over(ascending) / F.sum("gaps").over(all_rows)
     return (
         pauses(hits)
         .groupBy(gap_from)
         .agg(F.sum("occurrences").alias("gaps"), F.count_distinct("client_ip").alias("clients"))
-        .withColumn("cumulative_share", F.sum("gaps").over(ascending) / F.sum("gaps").over(all_rows))
+        .withColumn("cumulative_share", share)
     )
 
 

@@ -36,9 +36,7 @@ def sessionize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_hit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit's time beside that of the same client's hit before it."""
-    return sessionize(read_access_hits(spark, data_dir), details=["time"]).select(
-        "client_ip", "time", F.col("previous.time").alias("previous_ts")
-    )
+    return sessionize_requests(spark, data_dir).select("client_ip", "time", "previous_ts")
 
 
 def hit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

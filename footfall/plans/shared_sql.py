@@ -76,7 +76,9 @@ def hits_of(requests: str, name: str = "hits") -> str:
         FROM (SELECT *, {instant("time")} AS moment FROM {requests}) WHERE moment IS NOT NULL)"""
 
 
-def sessions_of(hits: str = "hits", keys: str = "client_ip", gap: str = "900", name: str = "") -> str:
+def sessions_of(
+    hits: str = "hits", keys: str = "client_ip", gap: str = "900", name: str = ""
+) -> str:
     """The tables ``numbered`` (hits with their session) and ``sessions``, with a name prefix."""
     return f"""{name}numbered AS (
         SELECT *, sum(opens) OVER (PARTITION BY {keys} ORDER BY epoch_us)::BIGINT AS user_session_id

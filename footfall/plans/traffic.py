@@ -28,7 +28,7 @@ def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_rates(hits: DataFrame, span: int = MINUTE) -> DataFrame:
-    """Each client's most hits in any ``span`` seconds, and the second at which it first got there."""
+    """Each client's most hits in any ``span`` seconds, and the second when it first had them."""
     return (
         with_trailing_rate(hits_per_second(hits, CLIENT), CLIENT, span)
         .groupBy("client_ip")
@@ -159,7 +159,7 @@ def hourly_summaries(hits: DataFrame, precision: int = 14) -> DataFrame:
 def roll_up(hours: DataFrame) -> DataFrame:
     """Hits and distinct counts per hour, day, trailing week and overall, from hourly summaries."""
 
-    def merged(rows: DataFrame, grain: str, period_start, *more) -> DataFrame:
+    def merged(rows: DataFrame, grain: str, period_start: Column, *more: Column) -> DataFrame:
         return rows.groupBy(F.lit(grain).alias("grain"), period_start.alias("period_start")).agg(
             F.sum("hits").alias("hits"),
             F.hll_union_agg("clients").alias("clients"),
@@ -172,7 +172,7 @@ def roll_up(hours: DataFrame) -> DataFrame:
     week_start = F.col("period_start") - F.col("place") * DAY
     weeks = merged(in_weeks, "week", week_start, F.max("place").alias("last_place"))
     return (
-        hours.select(F.lit("hour").alias("grain"), F.col("hour_start").alias("period_start"), "hits", "clients", "urls")
+        hours.selectExpr("'hour' as grain", "hour_start as period_start", "hits", "clients", "urls")
         .union(days)
         .union(weeks.where(F.col("last_place") == 6).drop("last_place"))
         .union(merged(days, "all", F.lit(None).cast("bigint")))

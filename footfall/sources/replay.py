@@ -51,11 +51,12 @@ def deliver_log_files(lines: DataFrame, inbox: str) -> Iterator[bool]:
     """
     spark = lines.sparkSession
     days = lines.groupBy("file_name").agg(delivery_day(F.max("delivered_at")).alias("delivery"))
-    log = F.concat(F.lit("named-"), F.url_encode("file_name"))
+    # Folder names get only characters that neither Spark nor a file system treats specially.
+    log = "'named-' || translate(replace(url_encode(file_name), '*', '%2A'), '%', '~') as log"
     staged = scratch_path(spark, "deliveries")
     (
         skew_join(lines, days, ["file_name"])
-        .select("delivery", F.translate(log, "%", "~").alias("log"), "value")
+        .selectExpr("delivery", log, "value")
         .hint("rebalance", "log")
         .write.partitionBy("delivery", "log")
         .text(staged)

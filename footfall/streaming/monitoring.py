@@ -21,7 +21,7 @@ WINDOW_SCHEMA = "elb string, window_start bigint, hits bigint, errors bigint, cl
 
 
 class TrafficWindows(StreamJob):
-    """Keep the figures of each balancer's sliding windows in ``windows``, updated by every batch."""
+    """Keep the figures of each balancer's sliding windows in ``windows``, batch by batch."""
 
     length = 15 * MINUTE
     slide = 5 * MINUTE
@@ -31,7 +31,8 @@ class TrafficWindows(StreamJob):
 
     def __init__(self, arrivals: DataFrame, path: str):
         super().__init__(arrivals, path)
-        self.windows = KeyedTable(self.spark, f"{path}/windows", WINDOW_SCHEMA, ["elb", "window_start"])
+        keys = ["elb", "window_start"]
+        self.windows = KeyedTable(self.spark, f"{path}/windows", WINDOW_SCHEMA, keys)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         updates = (

@@ -49,17 +49,19 @@ class LiveSessions(StreamJob):
             .agg(
                 F.min("epoch_ts").alias("beg_time"),
                 F.max("epoch_ts").alias("end_time"),
+                (F.max("epoch_ts") - F.min("epoch_ts")).alias("ses_len"),
                 F.count("*").alias("hits"),
             )
-            .selectExpr("client_ip", "beg_time", "end_time", "end_time - beg_time as ses_len", "hits")
+            .drop("session_window")
+            .writeStream.format("parquet")
         )
         return {
-            "sessions": closed.writeStream.format("parquet").option("path", f"{self.path}/sessions"),
+            "sessions": closed.option("path", f"{self.path}/sessions"),
             "untimely": untimely_lines_writer(arrivals, f"{self.path}/untimely"),
         }
 
     def _end_of_input(self) -> DataFrame:
-        """A stream that stays silent until :meth:`finish` moves the watermark past every session."""
+        """A stream that is silent until :meth:`finish` moves the watermark past every session."""
         folders.create(self.spark, self._end_signal.path)
         reader = self.spark.readStream.schema("epoch_ts bigint")
         return reader.parquet(self._end_signal.path, recursiveFileLookup=True)

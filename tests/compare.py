@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -53,3 +54,8 @@ def assert_same_table(actual, expected):
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} is not {wanted}"
+
+
+def rows_of(frame, *columns):
+    """Some or all columns of a DataFrame as a bag of tuples."""
+    return Counter(map(tuple, frame.select(*columns or ["*"]).collect()))

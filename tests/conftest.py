@@ -3,6 +3,11 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import made_up
+
+# Tests run many small queries once each, for which the JVM's quick compiler is the faster one.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -10,6 +15,8 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -24,6 +31,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Build a DataFrame from a schema and rows."""
+    return lambda schema, rows: spark.createDataFrame(made_up.arrow_table(schema, rows))
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
@@ -42,3 +55,13 @@ def medium_data(data_root):
 @pytest.fixture(scope="session")
 def large_data(data_root):
     return f"{data_root}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory):
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"))

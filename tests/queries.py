@@ -1,62 +1,26 @@
-"""The queries that have a statement in SQL: each is paired with the constant of its name."""
-
-from footfall.plans import (
-    audience,
-    audience_sql,
-    conversion,
-    conversion_sql,
-    engagement,
-    engagement_sql,
-    exports,
-    exports_sql,
-    identity,
-    identity_sql,
-    incremental,
-    incremental_sql,
-    ingest,
-    ingest_sql,
-    navigation,
-    navigation_sql,
-    page_graph,
-    page_graph_sql,
-    quality,
-    quality_sql,
-    reports,
-    reports_sql,
-    session_rules,
-    session_rules_sql,
-    sessionized,
-    sessionized_sql,
-    traffic,
-    traffic_sql,
-)
-from footfall.streaming import ingest as live_ingest
-from footfall.streaming import monitoring, results_sql
-from footfall.streaming import sessions as live_sessions
-
-_MODULES = [
-    (ingest, ingest_sql),
-    (reports, reports_sql),
-    (sessionized, sessionized_sql),
-    (quality, quality_sql),
-    (exports, exports_sql),
-    (incremental, incremental_sql),
-    (engagement, engagement_sql),
-    (session_rules, session_rules_sql),
-    (identity, identity_sql),
-    (audience, audience_sql),
-    (traffic, traffic_sql),
-    (navigation, navigation_sql),
-    (conversion, conversion_sql),
-    (page_graph, page_graph_sql),
-    (live_ingest, results_sql),
-    (live_sessions, results_sql),
-    (monitoring, results_sql),
-]
-
-STATED_QUERIES = {
-    name: (query, getattr(statements, name.upper()))
-    for code, statements in _MODULES
-    for name, query in vars(code).items()
-    if getattr(query, "__module__", None) == code.__name__ and hasattr(statements, name.upper())
-}
+"""The library's queries, the SQL that states their results, and a way to run many at once."""
+
+import importlib.util
+from concurrent.futures import ThreadPoolExecutor
+
+from footfall import catalog
+
+QUERIES = catalog.queries()
+
+
+def _statement(query):
+    """The constant of the query's name in the SQL module beside it, if there is one."""
+    module = f"{query.__module__}_sql"
+    if importlib.util.find_spec(module):
+        return getattr(importlib.import_module(module), query.__name__.upper(), None)
+    return None
+
+
+STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := _statement(query))}
+
+
+def run_together(run, cases):
+    """For a fixture: yield a future of ``run(case)`` by name. One small query leaves cores idle."""
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, case) for name, case in cases.items()}
+    pool.shutdown(cancel_futures=True)
