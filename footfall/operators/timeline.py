@@ -7,7 +7,7 @@ counted before the shuffle instead.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import epoch_second
@@ -143,19 +143,16 @@ def pauses(hits: DataFrame, keys: Sequence[str] = CLIENT) -> DataFrame:
         with_slice(hits, SESSION_GAP)
         .groupBy(SLICE, *keys)
         .agg(F.sort_array(F.collect_set("epoch_ts")).alias("seconds"), F.count("*").alias("hits"))
+        .transform(shuffled_once, [SLICE, *keys])
     )
-    carried = F.lag(F.array_max("seconds")).over(Window.partitionBy(*keys).orderBy(SLICE))
-
-    def counted(pause: Column, occurrences: Column) -> Column:
-        return F.struct(pause.cast("bigint").alias("pause"), occurrences.alias("occurrences"))
-
-    def since_previous(second: Column, place: Column) -> Column:
-        return counted(second - F.coalesce(F.get("seconds", place - 1), "carried"), F.lit(1))
-
-    within_seconds = counted(F.lit(0), F.col("hits") - F.size("seconds"))
-    every_pause = F.concat(F.array(within_seconds), F.transform("seconds", since_previous))
-    return (
-        slices.withColumn("carried", carried)
-        .select(*keys, F.inline(every_pause))
-        .where(F.col("pause").isNotNull() & (F.col("occurrences") > 0))
+    # A slice's first second has no predecessor here. Its row counts the pauses of 0 instead.
+    within_slices = slices.selectExpr("*", "posexplode(seconds) as (place, second)").selectExpr(
+        *keys,
+        "if(place = 0, 0, second - seconds[place - 1]) as pause",
+        "if(place = 0, hits - size(seconds), 1) as occurrences",
+    )
+    active_until = F.lag(F.array_max("seconds")).over(Window.partitionBy(*keys).orderBy(SLICE))
+    between_slices = slices.withColumn("beg_time", F.array_min("seconds")).select(
+        *keys, F.col("beg_time") - active_until, F.lit(1)
     )
+    return within_slices.union(between_slices).where("pause is not null and occurrences > 0")

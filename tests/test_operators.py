@@ -6,7 +6,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from footfall.functions.columns import bucket
 from footfall.operators.lookups import url_sections, with_agent_families, with_network

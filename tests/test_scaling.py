@@ -28,7 +28,7 @@ def executed_steps(rows):
         for place in range(children.size()):
             yield from below(children.apply(place))
 
-    rows.toArrow()
+    rows.collect()
     return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
 
 
@@ -46,6 +46,7 @@ def cluster(spark):
     session.conf.set("spark.sql.shuffle.partitions", PARTITIONS)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     return session
 
 
