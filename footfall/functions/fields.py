@@ -30,13 +30,13 @@ def duration(text: ColumnOrName) -> Column:
 
 
 def is_server_error(status: ColumnOrName) -> Column:
-    """Whether a logged status is 5xx; null if it is not a number."""
-    return small_number(status).between(500, 599)
+    """Whether a logged status is a number from 500 to 599."""
+    return as_column(status).rlike(r"\A0{0,6}5\d\d\z")
 
 
 def is_client_error(status: ColumnOrName) -> Column:
-    """Whether a logged status is 4xx; null if it is not a number."""
-    return small_number(status).between(400, 499)
+    """Whether a logged status is a number from 400 to 499."""
+    return as_column(status).rlike(r"\A0{0,6}4\d\d\z")
 
 
 def ipv4_number(address: ColumnOrName) -> Column:

@@ -1,15 +1,12 @@
 """URLs, pages and paths. Text is compared as logged: nothing is decoded or case-folded."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import ColumnOrName, as_column
+from footfall.functions.columns import ColumnOrName
 
-# Endings of the images, style sheets and scripts that a browser loads along with a page.
-STATIC_SUFFIXES = (".jpg", ".css", ".js", ".png")
+# File types of the images, style sheets and scripts that a browser loads along with a page.
+STATIC_TYPES = ("jpg", "css", "js", "png")
 
 _ORIGIN = r"\A[A-Za-z]+://[^/]*"
 _CAMPAIGN = r"(?s)\A[^?]*\?(?:.*?&)??campaign=([^&]*)"
@@ -30,15 +27,19 @@ def url_path(url: ColumnOrName) -> Column:
     return F.regexp_replace(url, _ORIGIN, "")
 
 
+def file_type(url: ColumnOrName) -> Column:
+    """What follows the last dot. A URL without a dot gives a text that no file type equals."""
+    return F.substring_index(F.concat(F.lit("/"), url), ".", -1)
+
+
 def is_static(url: ColumnOrName) -> Column:
     """Whether the URL names an image, style sheet or script; null for a null URL."""
-    url = as_column(url)
-    return reduce(or_, [url.endswith(suffix) for suffix in STATIC_SUFFIXES])
+    return file_type(url).isin(*STATIC_TYPES)
 
 
 def is_page(url: ColumnOrName) -> Column:
     """Whether there is a URL and it is not a static file."""
-    return as_column(url).isNotNull() & ~is_static(url)
+    return is_static(url).eqNullSafe(False)
 
 
 def campaign_of(address: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ structure and stay. The measure is perplexity, which a tail of mistyped URLs har
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.urls import is_static, url_path
+from footfall.functions.urls import file_type, is_static, url_path
 from footfall.operators.sessions import SESSION, with_sessions
 from footfall.operators.shuffles import skew_join
 from footfall.sources.hits import read_access_hits
@@ -21,7 +21,7 @@ _NAME = "{name}"
 
 def _shape(segment: Column) -> Column:
     return (
-        F.when(is_static(segment), F.concat(F.lit("*."), F.substring_index(segment, ".", -1)))
+        F.when(is_static(segment), F.concat(F.lit("*."), file_type(segment)))
         .when(segment.rlike("[0-9]"), _ID)
         .when(segment != "", _NAME)
         .otherwise("")

@@ -82,7 +82,7 @@ def url_sections(urls: DataFrame, routes: DataFrame) -> DataFrame:
     return (
         urls.select("url")
         .distinct()
-        .withColumn("path", url_path("url"))
+        .withColumn("path", evaluated_once(url_path("url")))
         .withColumn("lengths", lengths)
         .withColumn("length", F.explode("lengths"))
         .where(F.col("length") <= F.length("path"))

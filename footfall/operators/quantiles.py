@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.shuffles import skew_join
+
 _BANDS_PER_DOUBLING = 16
 _BAND_OF_ZERO = -(2**31)
 
@@ -14,8 +16,8 @@ def exact_percentiles(
 ) -> DataFrame:
     """For each key, the values at places ``ceil(n * percent / 100)`` in ascending order.
 
-    ``histogram`` says how often (``count``) each non-negative ``value`` occurs for a key; null
-    values are ignored. ``percents`` maps the names of the result columns to whole percentages.
+    ``histogram`` says how often (``count``) each non-negative ``value`` occurs for a key. A value
+    may have several rows, and nulls are ignored. ``percents`` names the wanted whole percentages.
 
     Values are counted in narrow logarithmic bands, of which a key can only have a few thousand.
     Those counts tell which band holds each wanted place, and only these bands are sorted.
@@ -23,7 +25,7 @@ def exact_percentiles(
     band = F.coalesce(F.floor(F.log2(value) * _BANDS_PER_DOUBLING), F.lit(_BAND_OF_ZERO))
     banded = histogram.where(F.col(value).isNotNull()).withColumn("band", band)
 
-    def holds(percent, before, count):
+    def holds(percent: int, before: Column, count: Column) -> Column:
         place = F.expr(f"(n * {percent:d} + 99) div 100")
         return (before < place) & (place <= before + count)
 
@@ -39,7 +41,9 @@ def exact_percentiles(
     count = F.col("count")
     so_far = F.sum(count).over(Window.partitionBy(*keys, "band").orderBy(value))
     return (
-        banded.join(wanted_bands, [*keys, "band"])
+        skew_join(banded, wanted_bands, [*keys, "band"], "inner")
+        .groupBy(*keys, "band", "n", "before_band", value)
+        .agg(F.sum(count).alias("count"))
         .withColumn("before", before_band + so_far - count)
         .groupBy(*keys)
         .agg(

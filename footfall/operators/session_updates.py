@@ -5,41 +5,64 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.sessions import (
-    CLIENT,
-    SESSION_GAP,
-    Measure,
-    activity_spans,
-    with_session_figures,
-)
-from footfall.operators.shuffles import shuffled_once
+from footfall.functions.columns import bucket
+from footfall.functions.times import DAY
+from footfall.operators.sessions import CLIENT, SESSION_GAP, Measure, with_session_figures
 
 SESSION_SCHEMA = "client_ip string, beg_time bigint, end_time bigint, ses_len bigint, hits bigint"
 
+# A batch that touches more days than this is matched against all stored sessions.
+_MAX_PRUNED_DAYS = 64
+
 
 def session_changes(
-    stored: DataFrame, hits: DataFrame, keys: Sequence[str] = CLIENT, gap: int = SESSION_GAP
+    stored: DataFrame, spans: DataFrame, keys: Sequence[str] = CLIENT, gap: int = SESSION_GAP
 ) -> DataFrame:
-    """The changes that ``hits`` make to ``stored``, a table of sessions by key and ``beg_time``.
+    """The changes that new activity ``spans`` make to ``stored`` sessions, by key and ``beg_time``.
 
     New hits may open a session, extend one at either end or join several. Each resulting session
-    gives a row, and so does each stored session that lost its ``beg_time``, marked as ``deleted``.
-    Only the stored sessions that are recent enough for their key's new hits to reach are touched.
+    gives a row that says how many seconds and sessions its key has ``gained`` by it. Each stored
+    session that lost its ``beg_time`` gives a row that is marked as ``deleted``.
+
+    ``spans`` is read several times, so it should be cached.
     """
     columns = [*keys, "beg_time", "end_time", "hits"]
-    fresh = shuffled_once(activity_spans(hits, keys, gap).select(*columns), keys)
-    reach = fresh.groupBy(*keys).agg((F.min("beg_time") - gap).alias("reach"))
-    in_reach = stored.join(reach, list(keys)).where("end_time > reach")
-    spans = (
-        fresh.withColumn("is_fresh", F.lit(True))
-        .union(in_reach.select(*columns, F.lit(False)))
-        .withColumns({"touched": F.col("is_fresh"), "own_beg_time": F.col("beg_time")})
+    nearby = _near_in_time(stored, spans, gap).join(spans, list(keys), "left_semi")
+    pieces = (
+        spans.selectExpr(*columns, "true as is_new")
+        .union(nearby.selectExpr(*columns, "false"))
+        .selectExpr(
+            "*",
+            "beg_time as own_beg_time",
+            "is_new as touched",
+            "if(is_new, 0, end_time - beg_time) as old_seconds",
+            "if(is_new, 0, 1) as old_sessions",
+        )
     )
-    in_order = Window.partitionBy(*keys, "user_session_id").orderBy("own_beg_time", "is_fresh")
+    measures = {name: Measure.total(name) for name in ("old_seconds", "old_sessions")}
+    in_order = Window.partitionBy(*keys, "user_session_id").orderBy("own_beg_time", "is_new")
     return (
-        with_session_figures(spans, keys, gap, touched=Measure.greatest("touched"))
+        with_session_figures(pieces, keys, gap, touched=Measure.greatest("touched"), **measures)
         .withColumn("deleted", F.row_number().over(in_order) > 1)
-        .where("touched and not (deleted and is_fresh)")
-        .withColumn("beg_time", F.col("own_beg_time"))
-        .select(*keys, "beg_time", "end_time", "ses_len", "hits", "deleted")
+        .where("touched and not (deleted and is_new)")
+        .selectExpr(
+            *keys,
+            "own_beg_time as beg_time",
+            "end_time",
+            "ses_len",
+            "hits",
+            "ses_len - old_seconds as gained_seconds",
+            "1 - old_sessions as gained_sessions",
+            "deleted",
+        )
     )
+
+
+def _near_in_time(stored: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
+    """A filter that lets the scan skip old files. One range per day keeps stray times harmless."""
+    days = spans.groupBy(bucket("beg_time", DAY)).agg(F.min("beg_time"), F.max("end_time"))
+    periods = days.take(_MAX_PRUNED_DAYS + 1)
+    if len(periods) > _MAX_PRUNED_DAYS:
+        return stored
+    near = [f"end_time > {first - gap} and beg_time < {last + gap}" for _, first, last in periods]
+    return stored.where(" or ".join(near) or "false")

@@ -85,11 +85,11 @@ def number_spans(
     """Add ``user_session_id``, from 1 per key, to spans of unbroken activity. They may overlap."""
     in_order = Window.partitionBy(*keys).orderBy("beg_time")
     active_until = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("beg_time") - active_until < gap, 0).otherwise(1)
+    opened = F.expr(f"sum(if(beg_time - _active_until < {gap:d}, 0, 1))").over(in_order)
     return (
-        spans.withColumn("_opens", opens)
-        .withColumn("user_session_id", F.sum("_opens").over(in_order))
-        .drop("_opens")
+        spans.withColumn("_active_until", active_until)
+        .withColumn("user_session_id", opened)
+        .drop("_active_until")
     )
 
 
@@ -106,7 +106,7 @@ def merge_spans(
         .agg(
             F.min("beg_time").alias("beg_time"),
             F.max("end_time").alias("end_time"),
-            (F.max("end_time") - F.min("beg_time")).alias("ses_len"),
+            F.expr("max(end_time) - min(beg_time) as ses_len"),
             F.sum("hits").alias("hits"),
             *aggregates,
         )
@@ -139,17 +139,24 @@ def with_session_figures(
     return (
         number_spans(spans, keys, gap)
         .withColumns({name: figure.over(session) for name, figure in figures.items()})
-        .withColumn("ses_len", F.col("end_time") - F.col("beg_time"))
+        .withColumn("ses_len", F.expr("end_time - beg_time"))
     )
 
 
+def session_index(
+    hits: DataFrame, keys: Sequence[str] = CLIENT, gap: int = SESSION_GAP, **measures: Measure
+) -> DataFrame:
+    """For each key and ``SLICE`` with a hit, the row that :func:`sessions` gives its session."""
+    return with_session_figures(activity_spans(hits, keys, gap, **measures), keys, gap, **measures)
+
+
 def with_sessions(
     hits: DataFrame, keys: Sequence[str] = CLIENT, gap: int = SESSION_GAP, **measures: Measure
 ) -> DataFrame:
     """Add to every hit the columns that :func:`sessions` gives its session.
 
     Hits meet their session in a join on key and slice, which spreads a busy key over the cluster.
+    It is an outer join so that Spark never takes the hits for the side to broadcast.
     """
-    spans = activity_spans(hits, keys, gap, **measures)
-    index = with_session_figures(spans, keys, gap, **measures)
-    return with_slice(hits, gap).join(index, [SLICE, *keys], "left").drop(SLICE)
+    index = session_index(hits, keys, gap, **measures)
+    return with_slice(hits, gap).join(index, [SLICE, *keys], "left")

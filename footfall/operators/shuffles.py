@@ -19,7 +19,7 @@ def shuffled_once(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 def skew_join(
     rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows``, in which one key may be very common, with one row of ``figures`` per key.
+    """Join ``rows``, in which one key may be very common, with ``figures``, few for each key.
 
     Adaptive execution broadcasts the figures if they measure small, and otherwise splits a hot key
     over many tasks. It does neither if an aggregate before or after the join shares the join's

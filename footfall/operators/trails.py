@@ -57,16 +57,17 @@ def _step() -> Column:
 def _distinct_views(hits: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """Page hits without their copies. Other hits only keep a session open, so keep their second."""
     return (
-        hits.withColumn("is_page", is_page("url"))
+        with_slice(hits, width)
+        .withColumn("is_page", is_page("url"))
         .selectExpr(
+            SLICE,
             *keys,
             f"if(is_page, epoch_us, epoch_ts * {MICROS_PER_SECOND}) as epoch_us",
             "if(is_page, url, null) as url",
         )
         .distinct()
-        .withColumns({"is_page": F.isnotnull("url"), "epoch_ts": epoch_second("epoch_us")})
-        .transform(with_slice, width)
         .transform(shuffled_once, [SLICE, *keys])
+        .withColumns({"is_page": F.isnotnull("url"), "epoch_ts": epoch_second("epoch_us")})
     )
 
 

@@ -8,6 +8,7 @@ from footfall.functions.times import DAY, utc_date
 from footfall.functions.urls import is_page
 from footfall.operators.quantiles import exact_percentiles
 from footfall.operators.sessions import SESSION, Measure, sessions, with_sessions
+from footfall.operators.shuffles import skew_join
 from footfall.operators.windows import top_per_key, with_running_total
 from footfall.plans.reports import URL_COLUMNS, client_engagement, most_first, sessions_with_urls
 from footfall.sources.beacons import read_beacons
@@ -152,9 +153,10 @@ def daily_leaders(session_table: DataFrame, n: int = 10) -> DataFrame:
     leaders = top_per_key(totals, ["log_date"], order, n, "day_rank")
     standing = F.struct((-F.col("total_ses_len")).alias("deficit"), "client_ip").alias("standing")
     day_before = totals.select(F.date_add("log_date", 1).alias("log_date"), "client_ip", standing)
+    of_leaders = day_before.join(leaders, ["log_date", "client_ip"], "left_semi")
+    rivals = day_before.selectExpr("log_date", "standing as rival")
     previous_ranks = (
-        day_before.join(leaders, ["log_date", "client_ip"], "left_semi")
-        .join(day_before.selectExpr("log_date", "standing as rival"), "log_date")
+        skew_join(rivals, of_leaders, ["log_date"], "inner")
         .where(F.col("rival") <= F.col("standing"))
         .groupBy("log_date", "client_ip")
         .agg(F.count("*").alias("previous_rank"))

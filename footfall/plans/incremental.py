@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import epoch_second, utc_date
 from footfall.operators.session_updates import SESSION_SCHEMA, session_changes
+from footfall.operators.sessions import activity_spans
 from footfall.sources.hits import line_hits, read_access_hits, read_raw_hits
 from footfall.sources.log_lines import source_file_name
 from footfall.sources.replay import archived_file_name, deliver_log_files, delivery_day
@@ -117,16 +118,29 @@ class SessionTable:
     """Stored sessions by client, into which batches of hits are merged however late they are."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, SESSION_SCHEMA, keys=["client_ip", "beg_time"])
+        schema = f"{SESSION_SCHEMA}, gained_seconds bigint, gained_sessions bigint, begin_date date"
+        keys = ["client_ip", "beg_time"]
+        self.table = KeyedTable(spark, path, schema, keys, partition_by=["begin_date"])
 
     def merge(self, batch: int, hits: DataFrame) -> None:
         """Merge a batch, unless it has been merged before. Batch numbers must rise."""
-        if not self.table.holds(batch):
-            self.table.apply(batch, session_changes(self.table.read(), hits))
+        if self.table.holds(batch):
+            return
+        with cached(activity_spans(hits)) as spans:
+            changes = session_changes(self.read(), spans)
+            self.table.apply(batch, changes.withColumn("begin_date", utc_date("beg_time")))
 
     def read(self) -> DataFrame:
         """One row per session."""
-        return self.table.read()
+        return self.table.read().drop("gained_seconds", "gained_sessions", "begin_date")
+
+    def gains(self, batch: int) -> DataFrame:
+        """What a merged batch added to each client's ``total_ses_len`` and ``sessions``."""
+        changes = self.table.changes.read([batch]).where("not deleted")
+        return changes.groupBy("client_ip").agg(
+            F.sum("gained_seconds").alias("total_ses_len"),
+            F.sum("gained_sessions").alias("sessions"),
+        )
 
 
 class ProfileTable:

@@ -5,14 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import round_down
+from footfall.functions.columns import round_down, sum_or_zero
 from footfall.functions.fields import duration, is_client_error, is_server_error
 from footfall.functions.sketches import distinct_sketch
 from footfall.functions.times import DAY, HOUR, MINUTE, utc_date
 from footfall.functions.urls import is_page
 from footfall.operators.quantiles import exact_percentiles
 from footfall.operators.rates import hits_per_second, open_sessions, with_trailing_rate
-from footfall.operators.sessions import CLIENT, SESSION, Measure, sessions, with_sessions
+from footfall.operators.sessions import (
+    CLIENT,
+    SESSION,
+    SESSION_GAP,
+    SLICE,
+    Measure,
+    session_index,
+    sessions,
+    with_sessions,
+    with_slice,
+)
 from footfall.operators.windows import with_lookback
 from footfall.sources.hits import read_access_hits
 from footfall.storage.scratch import materialize, scratch_path
@@ -89,22 +99,25 @@ def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_backend_health(hits: DataFrame) -> DataFrame:
     """Per backend and hour: hits, server errors, the sessions they hurt, mean and p95 latency."""
     keys = ["backend_ip", "hour_start"]
-    hits = hits.withColumn("hour_start", round_down("epoch_ts", HOUR))
-    failed = is_server_error("elb_status_code")
+    failed = F.col("failed")
+    # Only errors keep their client and slice, which is all that it takes to find their sessions.
     histogram = materialize(
-        hits.groupBy(*keys, duration("backend_time").alias("seconds")).agg(
-            F.count("*").alias("count"), F.count_if(failed).alias("errors")
-        )
+        with_slice(hits, SESSION_GAP)
+        .withColumn("hour_start", round_down("epoch_ts", HOUR))
+        .withColumn("failed", is_server_error("elb_status_code"))
+        .withColumns({name: F.when(failed, F.col(name)) for name in (SLICE, "client_ip")})
+        .groupBy(*keys, duration("backend_time").alias("seconds"), failed, SLICE, "client_ip")
+        .count()
     )
     timed = F.when(F.col("seconds").isNotNull(), F.col("count"))
     totals = histogram.groupBy(*keys).agg(
         F.sum("count").alias("hits"),
-        F.sum("errors").alias("errors"),
+        sum_or_zero(F.when(failed, F.col("count"))).alias("errors"),
         (F.sum(F.col("seconds") * timed) / F.sum(timed)).alias("avg_backend_time"),
     )
     hurt = (
-        with_sessions(hits)
-        .where(failed)
+        histogram.where(failed)
+        .join(session_index(hits), [SLICE, "client_ip"])
         .groupBy(*keys)
         .agg(F.count_distinct(*SESSION).alias("hurt_sessions"))
     )

@@ -28,12 +28,12 @@ def _with_hit_columns(requests: DataFrame) -> DataFrame:
 
 def event_hits(events: DataFrame, instant: ColumnOrName = "ts") -> DataFrame:
     """The rows of any event table whose timestamp ``instant`` is not null."""
-    return _with_instant(events, instant).where(F.col("epoch_us").isNotNull())
+    return _with_instant(events, instant).where("epoch_us is not null")
 
 
 def request_hits(requests: DataFrame) -> DataFrame:
     """The requests that have a valid ``time``, each with its ``url``."""
-    return _with_hit_columns(requests).where(F.col("epoch_us").isNotNull())
+    return _with_hit_columns(requests).where("epoch_us is not null")
 
 
 def line_hits(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from footfall.operators.shuffles import skew_join
 from footfall.storage import folders
 from footfall.storage.scratch import scratch_path
 
+_MIN_ROWS_PER_FILE = 10_000
+
 
 def write_log_files(lines: DataFrame) -> str:
     """Write the ``value`` of archived lines to text files in scratch space; return the folder."""
@@ -35,10 +37,13 @@ def deliver_in_order(rows: DataFrame, arrival: str, inbox: str, parts: int) -> I
     spark = rows.sparkSession
     second = F.unix_seconds(arrival)
     shares = [part / parts for part in range(1, parts + 1)]
-    bounds = rows.agg(F.percentile_approx(second, shares)).first()[0] or []
-    delivery = sum(((second > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
+    count, bounds = rows.agg(F.count("*"), F.percentile_approx(second, shares)).first()
+    delivery = sum(((second > bound).cast("int") for bound in (bounds or [])[:-1]), F.lit(0))
+    # An archive in arrival order would give each delivery one file, and so one task to read it.
+    file_size = max(count // (parts * spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
     staged = scratch_path(spark, "deliveries")
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
+    writer = rows.withColumn("delivery", delivery).write.option("maxRecordsPerFile", file_size)
+    writer.partitionBy("delivery").parquet(staged)
     return _hand_over(spark, staged, inbox)
 
 

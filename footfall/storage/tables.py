@@ -8,9 +8,9 @@ overwritten or deleted. A table has one writer at a time.
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from footfall.storage import folders
 
@@ -57,9 +57,9 @@ class BatchTable:
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with its ``batch`` number."""
-        if not batches:
-            return self.spark.range(0).select(*map(_null, self._stored)).limit(0)
-        reader = self.spark.read.schema(self._stored).option("basePath", self.path)
+        reader = self.spark.read.schema(self._stored)
+        if batches:
+            reader = reader.option("basePath", self.path)
         return reader.parquet(*map(self.folder, batches)).select(*self._stored.names)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -90,11 +90,13 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 16,
+        partition_by: Sequence[str] = (),
     ):
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
-        self.changes = BatchTable(spark, f"{path}/changes", f"{schema}, deleted boolean")
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
+        change_schema = f"{schema}, deleted boolean"
+        self.changes = BatchTable(spark, f"{path}/changes", change_schema, partition_by)
+        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema, partition_by)
 
     def holds(self, batch: int) -> bool:
         """Whether this batch has been applied."""
@@ -130,7 +132,3 @@ class KeyedTable:
             latest = changed.groupBy(*self.keys).agg(*newest)
         untouched = base.join(changed, self.keys, "left_anti")
         return untouched.select(*columns).union(latest.where("not deleted").select(*columns))
-
-
-def _null(field: StructField) -> Column:
-    return F.lit(None).cast(field.dataType).alias(field.name)

@@ -1,5 +1,6 @@
 """What the streaming jobs have in common: a stream of arrivals, a checkpoint and a life cycle."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,6 +16,9 @@ from footfall.sources.tables import read_table
 from footfall.storage.scratch import cached, scratch_path
 from footfall.storage.tables import BatchTable
 
+# Jobs start one at a time, so that none takes on the settings of another.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job that reads the stream ``arrivals`` and writes below ``path``.
@@ -44,7 +48,7 @@ class StreamJob(ABC):
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start the job with a trigger such as ``processingTime="1 minute"``."""
         checkpoints = f"{self.path}/checkpoints"
-        with _settings(self.spark, self.settings):
+        with _STARTING, _settings(self.spark, self.settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, writer in self.writers(self.arrivals).items()

@@ -118,7 +118,8 @@ class BurstAlerts(SettlingJob):
     def keep(self, events: DataFrame, settled: DataFrame, horizon: int) -> DataFrame:
         alerts = settled.selectExpr("client_ip", "alert_time as epoch_ts", "0L as hits")
         matters_for = F.when(F.col("hits") == 0, self.span + self.cooldown).otherwise(self.span)
-        return events.unionByName(alerts).where(F.col("epoch_ts") + matters_for > horizon)
+        matters = F.col("epoch_ts") + matters_for > horizon
+        return events.where(matters).unionByName(alerts.where(matters))
 
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

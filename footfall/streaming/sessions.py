@@ -8,7 +8,7 @@ from footfall.operators.session_updates import SESSION_SCHEMA
 from footfall.operators.sessions import SESSION_GAP
 from footfall.operators.windows import top_ranked
 from footfall.plans.incremental import SessionTable
-from footfall.plans.reports import client_engagement, most_first
+from footfall.plans.reports import most_first
 from footfall.sources.hits import LATE_AFTER, is_timely, line_hits
 from footfall.storage import folders
 from footfall.storage.tables import BatchTable, KeyedTable
@@ -28,7 +28,10 @@ class LiveSessions(StreamJob):
     state a few spans and not its hits.
     """
 
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    settings = {
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    }
 
     def __init__(self, arrivals: DataFrame, path: str, gap: int = SESSION_GAP):
         super().__init__(arrivals, path)
@@ -100,9 +103,10 @@ class Leaderboard(StreamJob):
     def process(self, hits: DataFrame, batch: int) -> None:
         """Update the sessions, the totals and the board. Each step is skipped if it is stored."""
         self.sessions.merge(batch, hits)
-        changed_sessions = self.sessions.table.changes.read([batch])
-        affected = self.sessions.read().join(changed_sessions, "client_ip", "left_semi")
-        self.totals.apply(batch, client_engagement(affected))
+        gains = self.sessions.gains(batch)
+        known = self.totals.read().join(gains, "client_ip", "left_semi")
+        sums = [F.sum(figure).alias(figure) for figure in ("total_ses_len", "sessions")]
+        self.totals.apply(batch, gains.unionByName(known).groupBy("client_ip").agg(*sums))
 
         changed = self.totals.changes.read([batch]).drop("deleted")
         unchanged = self.boards.read_latest(before=batch).join(changed, "client_ip", "left_anti")

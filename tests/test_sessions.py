@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.operators.session_updates import SESSION_SCHEMA, session_changes
-from footfall.operators.sessions import SESSION, Measure, sessions, with_sessions
+from footfall.operators.sessions import SESSION, Measure, activity_spans, sessions, with_sessions
 from footfall.operators.timeline import pauses, placed_hits, with_previous_hit
 from footfall.operators.trails import trail_steps
 from footfall.plans.reports import client_engagement, mean_length, top_clients
@@ -165,14 +165,18 @@ def test_the_cap_runs_from_each_sessions_own_first_hit(frame, limit, gap):
 
 
 def test_changes_bring_stored_sessions_up_to_date(frame):
-    hits = random_hits(5)
-    stored = {}
+    hits = random_hits(5) + [("c1", 0, day * 86_400, "/") for day in range(100)]
+    stored, gained_seconds, gained_sessions = {}, 0, 0
     for batch in (hits[:100], hits[100:300], [], hits[300:]):
         table = frame(SESSION_SCHEMA, stored.values())
-        changes = session_changes(table, frame(HIT_SCHEMA, batch)).collect()
+        changes = session_changes(table, activity_spans(frame(HIT_SCHEMA, batch))).collect()
         assert len({row[:2] for row in changes}) == len(changes)
         stored.update({row[:2]: row[:5] for row in changes})
         for row in changes:
             if row.deleted:
                 del stored[row[:2]]
+            else:
+                gained_seconds += row.gained_seconds
+                gained_sessions += row.gained_sessions
+    assert (gained_sessions, gained_seconds) == (len(stored), sum(s[3] for s in stored.values()))
     assert set(stored.values()) == {(row[0], *row[2:]) for row in session_rows(hits)}
