@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName, bucket
 from footfall.functions.sketches import distinct_sketch
+from footfall.operators.shuffles import shuffled_once
 
 # Seconds of inactivity that end a session. A pause of exactly this length ends it too.
 SESSION_GAP = 900
@@ -28,6 +29,12 @@ SESSION = ("client_ip", "user_session_id")
 # The slice comes first wherever rows are grouped: a number sorts much faster than an address.
 SLICE = "time_slice"
 
+# A slice with more hits than this is crowded, and is joined in several tasks.
+HITS_PER_LANE = 100_000
+
+# The most crowded slices are broadcast. None of the others can hold over 0.01% of all hits.
+_MAX_CROWDED_SLICES = 10_000
+
 
 class Measure(NamedTuple):
     """A figure of a session that can be computed slice by slice and then merged."""
@@ -151,12 +158,32 @@ def session_index(
 
 
 def with_sessions(
-    hits: DataFrame, keys: Sequence[str] = CLIENT, gap: int = SESSION_GAP, **measures: Measure
+    hits: DataFrame,
+    keys: Sequence[str] = CLIENT,
+    gap: int = SESSION_GAP,
+    lane_size: int = HITS_PER_LANE,
+    **measures: Measure,
 ) -> DataFrame:
     """Add to every hit the columns that :func:`sessions` gives its session.
 
     Hits meet their session in a join on key and slice, which spreads a busy key over the cluster.
     It is an outer join so that Spark never takes the hits for the side to broadcast.
+
+    A flood of copies fills one slice, and compresses too well for Spark to notice the skew. The
+    hits of a crowded slice are therefore dealt into *lanes*, and each lane meets the session.
     """
-    index = session_index(hits, keys, gap, **measures)
-    return with_slice(hits, gap).join(index, [SLICE, *keys], "left")
+    group = [SLICE, *keys]
+    spans = shuffled_once(activity_spans(hits, keys, gap, **measures), group).withColumn(
+        "_lanes", F.expr(f"ceil(hits / {lane_size:d})")
+    )
+    crowded = spans.where("_lanes > 1").orderBy(F.desc("_lanes"), *group).limit(_MAX_CROWDED_SLICES)
+    index = with_session_figures(spans, keys, gap, **measures).withColumn(
+        "_lane", F.expr("explode(sequence(0L, _lanes - 1))")
+    )
+    return (
+        with_slice(hits, gap)
+        .join(F.broadcast(crowded.select(*group, "_lanes")), group, "left")
+        .withColumn("_lane", F.expr("spark_partition_id() % coalesce(_lanes, 1)"))
+        .join(index.drop("_lanes"), [*group, "_lane"], "left")
+        .drop(SLICE, "_lane", "_lanes")
+    )

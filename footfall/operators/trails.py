@@ -7,7 +7,7 @@ together through a summary with one row per slice, so an endless session is neve
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import MICROS_PER_SECOND, epoch_second
@@ -26,16 +26,22 @@ def trail_steps(hits: DataFrame, keys: Sequence[str] = CLIENT, gap: int = SESSIO
     """
     group = [SLICE, *keys]
     in_slice = Window.partitionBy(*group).orderBy("is_page", "epoch_us", "url")
-    views = _distinct_views(hits, keys, min(gap, ORDERED_SLICE)).withColumn(
-        "is_step", ~F.col("url").eqNullSafe(F.lag("url").over(in_slice))
+    views = (
+        _distinct_views(hits, keys, min(gap, ORDERED_SLICE))
+        .withColumn("came_from", F.lag("url").over(in_slice))
+        .withColumn("is_step", F.expr("url is distinct from came_from"))
     )
-    local_steps = views.where("is_step").withColumns(
-        {"local_no": F.row_number().over(in_slice), "local_next": F.lead(_step()).over(in_slice)}
-    )
-    numbered = views.withColumn("local_no", F.count_if("is_step").over(in_slice))
+    local = {
+        "local_no": F.row_number().over(in_slice),
+        "next_url": F.lead("url").over(in_slice),
+        "next_us": F.lead("epoch_us").over(in_slice),
+    }
     return (
-        local_steps.join(_seams(numbered, keys, gap).hint("merge"), group)
-        .where("local_no > continues")
+        views.where("is_step")
+        .withColumns(local)
+        .join(_seams(views, keys, gap).hint("merge"), group)
+        .where("came_from is not null or continues = 0")
+        .withColumn("next_ts", epoch_second(F.coalesce("next_us", "later_step.epoch_us")))
         .selectExpr(
             *keys,
             "user_session_id",
@@ -44,16 +50,12 @@ def trail_steps(hits: DataFrame, keys: Sequence[str] = CLIENT, gap: int = SESSIO
             "steps_before + local_no - continues as step_no",
             "url",
             "epoch_ts",
-            "coalesce(local_next, later_step).url as next_url",
-            "coalesce(local_next, later_step).epoch_ts as next_ts",
+            "coalesce(next_url, later_step.url) as next_url",
+            "next_ts",
         )
     )
 
 
-def _step() -> Column:
-    return F.struct("url", "epoch_ts")
-
-
 def _distinct_views(hits: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """Page hits without their copies. Other hits only keep a session open, so keep their second."""
     return (
@@ -78,23 +80,22 @@ def _seams(views: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     ``steps_before`` counts the steps of earlier slices, and ``later_step`` is the first step that
     begins in a later slice.
     """
-
-    def step_number(number: int) -> Column:
-        return F.first(F.when(F.expr(f"is_step and local_no = {number}"), _step()), True)
-
+    step = "struct(epoch_us, url)"
     slices = views.groupBy(SLICE, *keys).agg(
         F.min("epoch_ts").alias("beg_time"),
         F.max("epoch_ts").alias("end_time"),
         F.count("*").alias("hits"),
-        F.max("local_no").alias("local_steps"),
-        step_number(1).alias("first_step"),
-        step_number(2).alias("second_step"),
-        F.max_by("url", "local_no").alias("last_url"),
+        F.count_if("is_step").alias("local_steps"),
+        F.expr("max(if(came_from is null, url, null)) as first_url"),
+        F.expr(f"min(if(url != came_from, {step}, null)) as second_step"),
+        F.expr(f"max(if(is_step, {step}, null)).url as last_url"),
+        F.expr("min(if(is_step, epoch_us, null)) as first_us"),
     )
     along_session = Window.partitionBy(*keys, "user_session_id").orderBy(SLICE)
-    continues = F.col("first_step.url").eqNullSafe(F.lag("last_url").over(along_session))
+    continues = F.col("first_url").eqNullSafe(F.lag("last_url").over(along_session))
+    first_step = "struct(first_us as epoch_us, first_url as url)"
     new_steps = F.expr("local_steps - continues")
-    next_new_step = F.expr("lead(if(continues = 1, second_step, first_step)) ignore nulls")
+    next_new_step = F.expr(f"lead(if(continues = 1, second_step, {first_step})) ignore nulls")
     return (
         with_session_figures(slices, keys, gap)
         .where("local_steps > 0")

@@ -150,6 +150,7 @@ class AbandonedCarts(SettlingJob):
             .where(is_timely(self.arrival) & path.isin(CART_PATH, PURCHASE_PATH))
             .withColumn("is_purchase", path == PURCHASE_PATH)
             .select(*self.waiting.columns)
+            .distinct()
         )
 
     def settle(self, events: DataFrame, horizon: int) -> DataFrame:

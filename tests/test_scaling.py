@@ -1,6 +1,7 @@
 """Properties of the executed plans that decide whether a query holds up on large data."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,14 +80,15 @@ def test_no_task_gets_a_hot_clients_share(cluster, operator, flood):
         assert max(sizes) < 3 * sum(sizes) / PARTITIONS
 
 
-def test_a_flood_of_copies_is_unpacked_by_many_tasks(cluster):
-    hits = with_previous_hit(skewed_hits(cluster, flood=True), bundle_size=100)
-    assert hits.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < HITS / 8
-
-
-def test_a_flood_of_copies_meets_its_session_in_many_tasks(cluster):
-    hits = skewed_hits(cluster, flood=True).withColumn("detail", F.expr("uuid()"))
-    assert "SortMergeJoin(skew=true)" in [s.nodeName() for s in executed_steps(with_sessions(hits))]
+@pytest.mark.parametrize(
+    "operator",
+    [partial(with_previous_hit, bundle_size=100), partial(with_sessions, lane_size=100)],
+)
+def test_a_flood_of_copies_is_labelled_by_many_tasks(cluster, operator):
+    labelled = operator(skewed_hits(cluster, flood=True))
+    tasks = labelled.groupBy(F.spark_partition_id()).agg(F.count("user_session_id")).collect()
+    assert sum(hits for _, hits in tasks) == HITS
+    assert max(hits for _, hits in tasks) < HITS / 8
 
 
 def test_a_hot_key_is_split_between_two_aggregates(cluster):

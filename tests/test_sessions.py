@@ -87,7 +87,8 @@ def test_any_hits_give_the_sessions_of_a_walk(frame, times, gap):
 @pytest.mark.parametrize("gap", GAPS)
 def test_every_hit_gets_the_figures_of_its_session(frame, gap):
     hits = random_hits(gap)
-    labelled = with_sessions(frame(HIT_SCHEMA, hits), gap=gap, last=Measure.greatest("epoch_us"))
+    last = Measure.greatest("epoch_us")
+    labelled = with_sessions(frame(HIT_SCHEMA, hits), gap=gap, lane_size=3, last=last)
     assert rows_of(labelled, *SESSION, "epoch_us", "beg_time", "hits", "last") == Counter(
         (*key, hit[1], own[0][2], len(own), own[-1][1])
         for key, own in by_hand.sessions(hits, gap).items()
