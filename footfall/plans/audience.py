@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.fields import standard_agent
+from footfall.functions.columns import sum_or_zero
+from footfall.functions.fields import byte_count, duration, standard_agent
 from footfall.functions.urls import is_page
 from footfall.operators.lookups import FACETS, with_agent_families, with_network
 from footfall.operators.sessions import Measure, sessions
+from footfall.operators.shuffles import shuffled_once, skew_join
 from footfall.operators.similarity import similar_sets
 from footfall.plans.reports import client_engagement, top_clients
 from footfall.sources.hits import read_access_hits
@@ -91,6 +93,50 @@ def top_human_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_clients(clients).select("client_ip", "total_ses_len", "sessions", "hits")
 
 
+def load_by_robot(hits: DataFrame, rules: DataFrame) -> DataFrame:
+    """The hits, bytes and backend time of each ``robot`` family; null is all other traffic."""
+    sent = byte_count("sent_bytes").cast("double")
+    sums = {"hits": F.lit(1), "sent_mb": sent / 1e6, "backend_seconds": duration("backend_time")}
+    devices = hits.groupBy("client_ip", "ua").agg(*[F.sum(v).alias(n) for n, v in sums.items()])
+    return (
+        with_agent_families(devices, rules, ["robot"])
+        .groupBy("robot")
+        .agg(
+            F.count_distinct("client_ip").alias("clients"),
+            *[sum_or_zero(name).alias(name) for name in sums],
+        )
+    )
+
+
+def robot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each known robot costs in bandwidth and backend time, to decide which to throttle."""
+    return load_by_robot(read_access_hits(spark, data_dir), read_table(spark, data_dir, "ua_rules"))
+
+
+def protocol_reach(hits: DataFrame) -> DataFrame:
+    """Per ``ssl_protocol``, its hits and clients, and the clients that never used a newer one.
+
+    Protocol names sort by age, after the ``-`` of plain HTTP.
+    """
+    pair = ["client_ip", "ssl_protocol"]
+    used = shuffled_once(hits.groupBy(*pair).count(), pair)
+    newest = used.groupBy("client_ip").agg(F.max("ssl_protocol").alias("newest"))
+    return (
+        skew_join(used, newest, ["client_ip"])
+        .groupBy("ssl_protocol")
+        .agg(
+            F.sum("count").alias("hits"),
+            F.count("*").alias("clients"),
+            F.count_if(F.col("ssl_protocol") == F.col("newest")).alias("dependent_clients"),
+        )
+    )
+
+
+def tls_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who uses each TLS version, and how many clients retiring it would lock out."""
+    return protocol_reach(read_access_hits(spark, data_dir))
+
+
 def lookalike_clients(hits: DataFrame, threshold: float = 0.6, min_pages: int = 20) -> DataFrame:
     """Every pair of clients whose sets of pages have a Jaccard index of ``threshold`` or more."""
     pages = hits.where(is_page("url")).selectExpr("client_ip as owner", "url as item")

@@ -5,8 +5,10 @@ from footfall.plans.shared_sql import (
     ACCESS_SESSIONS,
     AGENT,
     IS_PAGE,
+    duration,
     sessions_of,
     statement,
+    whole_number,
 )
 
 
@@ -73,6 +75,25 @@ TOP_HUMAN_CLIENTS = statement(
     FROM sessions GROUP BY ALL ORDER BY total_ses_len DESC, client_ip LIMIT 10""",
 )
 
+ROBOT_LOAD = statement(
+    ACCESS_HITS,
+    f"agents AS (SELECT ua, {_family('robot')} AS robot FROM (SELECT DISTINCT ua FROM hits))",
+    select=f"""
+    SELECT robot, count(DISTINCT client_ip) AS clients, count(*) AS hits,
+        coalesce(sum({whole_number("sent_bytes", 18, "DOUBLE")}), 0) / 1e6 AS sent_mb,
+        coalesce(sum({duration("backend_time")}), 0) AS backend_seconds
+    FROM hits JOIN agents USING (ua) GROUP BY robot""",
+)
+
+TLS_USAGE = statement(
+    ACCESS_HITS,
+    "used AS (SELECT *, max(ssl_protocol) OVER (PARTITION BY client_ip) AS newest FROM hits)",
+    select="""
+    SELECT ssl_protocol, count(*) AS hits, count(DISTINCT client_ip) AS clients,
+        count(DISTINCT client_ip) FILTER (ssl_protocol = newest) AS dependent_clients
+    FROM used GROUP BY ssl_protocol""",
+)
+
 SIMILAR_CLIENTS = statement(
     ACCESS_HITS,
     f"""seen AS (

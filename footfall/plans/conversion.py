@@ -1,4 +1,4 @@
-"""What leads to purchases: the checkout funnel and the campaigns behind them."""
+"""What leads to purchases: the checkout funnel, the campaigns and the visits before them."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import bucket
 from footfall.functions.times import DAY, HOUR, MICROS_PER_SECOND, epoch_second
 from footfall.functions.urls import campaign_of, url_path, without_query
-from footfall.operators.sessions import SESSION, with_sessions
+from footfall.operators.sessions import SESSION, Measure, sessions, with_sessions
 from footfall.operators.windows import with_running_max
 from footfall.site import CHECKOUT_PATHS, PURCHASE_PATH
 from footfall.sources.beacons import read_beacons
@@ -107,3 +107,30 @@ def attribute_purchases(
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each purchase to the campaign link that the browser last followed within a week."""
     return attribute_purchases(read_beacons(spark, data_dir))
+
+
+def visits_before_purchase(beacons: DataFrame, goal: str = PURCHASE_PATH) -> DataFrame:
+    """For each ``visit_no``, the cookies that made that visit before ever buying, and the buyers.
+
+    ``avg_wait`` is the buyers' mean number of seconds from their very first hit to the purchase.
+    """
+    bought = F.when(url_path(without_query("page_url")) == goal, F.col("epoch_ts"))
+    hits = event_hits(beacons.dropna(subset=["cookie_id"]))
+    so_far = Window.partitionBy("cookie_id").orderBy("user_session_id")
+    firsts = {"first_purchase": F.min("purchase"), "first_hit": F.min("beg_time")}
+    return (
+        sessions(hits, ["cookie_id"], purchase=Measure.least(bought))
+        .withColumns({name: first.over(so_far) for name, first in firsts.items()})
+        .where("purchase is not distinct from first_purchase")
+        .groupBy(F.col("user_session_id").alias("visit_no"))
+        .agg(
+            F.count("*").alias("cookies"),
+            F.count("purchase").alias("buyers"),
+            F.avg(F.col("purchase") - F.col("first_hit")).alias("avg_wait"),
+        )
+    )
+
+
+def visits_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which visit browsers first buy, which shows how long a campaign needs to pay off."""
+    return visits_before_purchase(read_beacons(spark, data_dir))

@@ -1,6 +1,13 @@
 """What the conversion queries return, in DuckDB SQL."""
 
-from footfall.plans.shared_sql import ACCESS_SESSIONS, BEACON_PATH, BEACONS, path_of, statement
+from footfall.plans.shared_sql import (
+    ACCESS_SESSIONS,
+    BEACON_PATH,
+    BEACONS,
+    path_of,
+    sessions_of,
+    statement,
+)
 
 CHECKOUT_FUNNEL = statement(
     ACCESS_SESSIONS,
@@ -46,3 +53,18 @@ CAMPAIGN_ATTRIBUTION = statement(
         UNION ALL SELECT campaign, NULL, true FROM touched)
     GROUP BY campaign""",
 )
+
+VISITS_TO_PURCHASE = statement(
+    BEACONS,
+    sessions_of("(FROM beacons WHERE ts IS NOT NULL AND cookie_id IS NOT NULL)", "cookie_id"),
+    f"""histories AS (
+        SELECT cookie_id, min(user_session_id) FILTER (buys) AS buying_visit,
+            min(epoch_ts) FILTER (buys) - min(epoch_ts) AS wait
+        FROM (SELECT *, {BEACON_PATH} = '/checkout/done' AS buys FROM numbered) GROUP BY ALL)""",
+    select="""
+    SELECT user_session_id AS visit_no, count(*) AS cookies,
+        count(*) FILTER (user_session_id = buying_visit) AS buyers,
+        avg(wait) FILTER (user_session_id = buying_visit) AS avg_wait
+    FROM sessions JOIN histories USING (cookie_id)
+    WHERE buying_visit IS NULL OR user_session_id <= buying_visit GROUP BY 1""",
+)

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from footfall.functions.columns import sum_or_zero
+from footfall.functions.fields import is_client_error
+from footfall.functions.urls import is_page
 from footfall.operators.lookups import url_sections
 from footfall.operators.quantiles import exact_percentiles
 from footfall.operators.sequences import frequent_sequences
 from footfall.operators.sessions import SESSION
 from footfall.operators.shuffles import skew_join
-from footfall.operators.timeline import placed_hits
+from footfall.operators.timeline import placed_hits, sessionize
 from footfall.operators.trails import trail_steps
 from footfall.operators.windows import top_per_key, top_ranked, with_lookback
 from footfall.plans.reports import most_first
@@ -184,3 +186,22 @@ def section_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hits, sessions and session time divide over the site's sections."""
     routes = read_table(spark, data_dir, "url_routes")
     return traffic_by_section(read_access_hits(spark, data_dir), routes)
+
+
+def failing_moves(hits: DataFrame) -> DataFrame:
+    """The pages that were refused (4xx) straight after a page that was not, in one visit.
+
+    The log has no referrer, so the page before stands in for it. Static files are ignored.
+    """
+    pages = hits.where(is_page("url")).withColumn("refused", is_client_error("elb_status_code"))
+    return (
+        sessionize(pages, details=["url", "refused"])
+        .where("session = 0 and refused and not previous.refused and url != previous.url")
+        .groupBy(F.col("previous.url").alias("from_url"), F.col("url").alias("to_url"))
+        .agg(F.count("*").alias("moves"), F.count_distinct("client_ip").alias("clients"))
+    )
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves that end in a client error. Those that many clients make are links to repair."""
+    return failing_moves(read_access_hits(spark, data_dir))

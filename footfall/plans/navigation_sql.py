@@ -1,6 +1,15 @@
 """What the navigation queries return, in DuckDB SQL."""
 
-from footfall.plans.shared_sql import ACCESS_SESSIONS, STEPS, path_of, percentile, statement
+from footfall.plans.shared_sql import (
+    ACCESS_HITS,
+    ACCESS_SESSIONS,
+    IS_PAGE,
+    STEPS,
+    path_of,
+    percentile,
+    statement,
+    whole_number,
+)
 
 ENTRY_EXIT_PAGES = statement(
     STEPS,
@@ -89,3 +98,19 @@ SECTION_TRAFFIC = statement(
         count(DISTINCT client_ip) AS clients, sum(spent)::BIGINT AS seconds_spent
     FROM timed LEFT JOIN routed USING (url) GROUP BY 1""",
 )
+
+BROKEN_LINKS = statement(
+    ACCESS_HITS,
+    f"""answers AS (
+        SELECT client_ip, url, epoch_us, epoch_ts,
+            coalesce({whole_number("elb_status_code")} BETWEEN 400 AND 499, false) AS refused
+        FROM hits WHERE {IS_PAGE})""",
+    """moves AS (
+        SELECT client_ip, lag(url) OVER along AS from_url, url AS to_url FROM answers
+        WINDOW along AS (PARTITION BY client_ip ORDER BY epoch_us, url, refused)
+        QUALIFY refused AND NOT lag(refused) OVER along AND from_url <> to_url
+            AND epoch_ts - lag(epoch_ts) OVER along < 900)""",
+    select="""
+    SELECT from_url, to_url, count(*) AS moves, count(DISTINCT client_ip) AS clients
+    FROM moves GROUP BY ALL""",
+)

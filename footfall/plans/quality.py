@@ -1,11 +1,12 @@
-"""Checks on the raw log: unusable lines, repeated deliveries and the effect of late lines."""
+"""Checks on the raw log: unusable lines, repeated deliveries, late lines and holes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import bucket, sum_or_zero
+from footfall.functions.columns import bucket, round_down, sum_or_zero
 from footfall.functions.sketches import fingerprint
-from footfall.operators.sessions import SESSION_GAP, activity_spans, merge_spans
+from footfall.functions.times import DAY, MINUTE, utc_date
+from footfall.operators.sessions import SESSION_GAP, SLICE, activity_spans, merge_spans
 from footfall.operators.shuffles import skew_join
 from footfall.operators.windows import with_running_total
 from footfall.sources.hits import examine_lines, is_late, read_raw_hits
@@ -170,3 +171,34 @@ def restated_sessions(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def late_hit_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which published sessions have to be corrected because lines came late, and by how much."""
     return restated_sessions(read_raw_hits(spark, data_dir))
+
+
+def daily_coverage(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Per balancer and date, the minutes that have a hit and the silences between those minutes.
+
+    A silence is a run of empty minutes within the date. ``holes`` counts the silences that last a
+    whole ``gap``: if lines were lost there, every session that was open has been cut in two.
+    """
+    minute, day_start = F.col(SLICE), F.col("day_start")
+    of_day = Window.partitionBy("elb", day_start).orderBy(minute)
+    before = minute - F.coalesce(F.lag(minute).over(of_day) + 1, bucket(day_start, MINUTE))
+    until_midnight = bucket(day_start + DAY, MINUTE) - minute - 1
+    after = F.when(F.lead(minute).over(of_day).isNull(), until_midnight).otherwise(0)
+    holes = [F.count_if(F.col(silence) * MINUTE >= gap) for silence in ("before", "after")]
+    return (
+        activity_spans(hits, ["elb"], MINUTE)
+        .withColumn("day_start", round_down("beg_time", DAY))
+        .withColumns({"before": before, "after": after})
+        .groupBy("elb", utc_date(day_start).alias("log_date"))
+        .agg(
+            F.sum("hits").alias("hits"),
+            F.count("*").alias("active_minutes"),
+            F.max(F.greatest("before", "after")).alias("longest_silence"),
+            sum(holes).alias("holes"),
+        )
+    )
+
+
+def log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each balancer's log has holes, which would shorten sessions without any error."""
+    return daily_coverage(read_raw_hits(spark, data_dir))

@@ -5,6 +5,7 @@ from footfall.plans.shared_sql import (
     PARSED,
     RAW_HITS,
     RAW_SESSIONS,
+    floor_to,
     line_pattern,
     sessions_of,
     statement,
@@ -73,3 +74,21 @@ LATE_HIT_RESTATEMENT = statement(
         WHEN added_seconds > 0 THEN 'extended' ELSE 'filled' END AS effect
     FROM restated""",
 )
+
+LOG_COVERAGE = statement(
+    RAW_HITS,
+    f"""days AS (
+        SELECT elb, moment::DATE AS log_date, {floor_to("epoch_ts", 86400)} AS day_start,
+            count(*) AS hits, list(DISTINCT {floor_to("epoch_ts", 60)}) AS active
+        FROM hits GROUP BY ALL)""",
+    """empty_minutes AS (
+        SELECT elb, log_date,
+            tick - 60 * row_number() OVER (PARTITION BY elb, log_date ORDER BY tick) AS run
+        FROM (SELECT *, unnest(range(day_start, day_start + 86400, 60)) AS tick FROM days)
+        WHERE NOT list_contains(active, tick))""",
+    "silences AS (SELECT elb, log_date, run, count(*) AS span FROM empty_minutes GROUP BY ALL)",
+    select="""
+    SELECT elb, log_date, hits, len(active) AS active_minutes,
+        coalesce(max(span), 0) AS longest_silence, count(*) FILTER (span >= 15) AS holes
+    FROM days LEFT JOIN silences USING (elb, log_date) GROUP BY 1, 2, 3, 4""",
+)

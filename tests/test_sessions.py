@@ -166,7 +166,8 @@ def test_the_cap_runs_from_each_sessions_own_first_hit(frame, limit, gap):
 
 
 def test_changes_bring_stored_sessions_up_to_date(frame):
-    hits = random_hits(5) + [("c1", 0, day * 86_400, "/") for day in range(100)]
+    midnights = range(0, 100 * 86_400, 86_400)
+    hits = random_hits(5) + [("c1", second * 10**6, second, "/") for second in midnights]
     stored, gained_seconds, gained_sessions = {}, 0, 0
     for batch in (hits[:100], hits[100:300], [], hits[300:]):
         table = frame(SESSION_SCHEMA, stored.values())
