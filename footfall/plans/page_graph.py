@@ -13,12 +13,16 @@ from footfall.plans.navigation import read_steps
 from footfall.site import HOME_PATH, PURCHASE_PATH
 from footfall.storage.scratch import materialize, materialize_counted
 
-# A node that is no page: URLs never hold a space.
-_DEAD_END_POOL = "dead ends"
+# A node that is no page.
+_DEAD_END_POOL = -1
 
 
 class PageGraph(NamedTuple):
-    """The pages (``url``, ``visits``, ``leaving``) and moves (``url``, ``next_url``, ``moves``)."""
+    """Numbered pages and the moves between them.
+
+    ``pages`` has ``node``, ``url``, ``visits`` and ``leaving``, the visits that moved on. ``moves``
+    has ``src``, ``dst`` and ``moves``, and the ``url``, ``visits`` and ``leaving`` of its source.
+    """
 
     pages: DataFrame
     moves: DataFrame
@@ -26,16 +30,23 @@ class PageGraph(NamedTuple):
 
 
 def page_graph(steps: DataFrame) -> PageGraph:
-    """Reduce trail steps to their graph, stored so that iterations don't go back to the log."""
+    """Reduce trail steps to their graph. Iterations then shuffle numbers instead of URLs."""
     counts = materialize(move_counts(steps))
     moves_on = F.col("next_url").isNotNull()
     pages, page_count = materialize_counted(
-        counts.groupBy("url").agg(
+        counts.groupBy("url")
+        .agg(
             F.sum("moves").alias("visits"),
             sum_or_zero(F.when(moves_on, F.col("moves"))).alias("leaving"),
         )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    moves = (
+        counts.join(pages.selectExpr("url as next_url", "node as dst"), "next_url")
+        .join(pages.withColumnRenamed("node", "src"), "url")
+        .drop("next_url")
     )
-    return PageGraph(pages, counts.where(moves_on), page_count)
+    return PageGraph(pages, moves, page_count)
 
 
 def rank_pages(graph: PageGraph, damping: float = 0.85, iterations: int = 20) -> DataFrame:
@@ -46,26 +57,25 @@ def rank_pages(graph: PageGraph, damping: float = 0.85, iterations: int = 20) ->
     """
     pages, moves, page_count = graph
     even = 1 / max(page_count, 1)
-    dead_ends = pages.where(F.col("leaving") == 0).selectExpr("url as dst")
-    followed = moves.join(pages, "url").select(
-        F.col("url").alias("src"),
-        F.col("next_url").alias("dst"),
-        (damping * F.col("moves") / F.col("leaving")).alias("weight"),
+    pool = F.lit(_DEAD_END_POOL)
+    dead_ends = pages.where("leaving = 0").selectExpr("node as dst")
+    weight = damping * F.col("moves") / F.col("leaving")
+    into_pages = materialize(
+        moves.select("src", "dst", weight.alias("weight")).union(
+            pages.select(pool, "node", F.lit(damping * even))
+        )
     )
-    into_pages = followed.union(pages.select(F.lit(_DEAD_END_POOL), "url", F.lit(damping * even)))
     into_pool = (
-        into_pages.join(dead_ends, "dst", "left_semi")
-        .groupBy("src")
-        .agg(F.lit(_DEAD_END_POOL), F.sum("weight"))
+        into_pages.join(dead_ends, "dst", "left_semi").groupBy("src").agg(pool, F.sum("weight"))
     )
     start = materialize(
-        pages.select(F.col("url").alias("node"), F.lit(even).alias("value")).union(
-            dead_ends.agg(F.lit(_DEAD_END_POOL), F.count("*") * even)
+        pages.select("node", F.lit(even).alias("value")).union(
+            dead_ends.agg(pool, F.count("*") * even)
         )
     )
     inflow = start.withColumn("value", F.col("value") * (1 - damping))
-    scores = propagate(materialize(into_pages.union(into_pool)), start, inflow, iterations)
-    return scores.where(F.col("node") != _DEAD_END_POOL).toDF("url", "score")
+    scores = propagate(into_pages.union(materialize(into_pool)), start, inflow, iterations)
+    return pages.join(scores, "node").selectExpr("url", "value as score")
 
 
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +89,14 @@ def goal_chances(graph: PageGraph, goal: str = PURCHASE_PATH, max_moves: int = 1
     The walk moves and leaves as often as visitors did, and stops at the goal.
     """
     is_goal = url_path("url") == goal
-    goals = graph.pages.where(is_goal).selectExpr("url as node", "1d as value")
-    backwards = graph.moves.join(graph.pages.where(~is_goal), "url").selectExpr(
-        "next_url as src", "url as dst", "moves / visits as weight"
+    goals = materialize(graph.pages.where(is_goal).selectExpr("node", "1d as value"))
+    backwards = graph.moves.where(~is_goal).selectExpr(
+        "dst as src", "src as dst", "moves / visits as weight"
+    )
+    chances = propagate(materialize(backwards), goals, goals, max_moves)
+    return graph.pages.join(chances, "node", "left").selectExpr(
+        "url", "visits", "coalesce(value, 0) as chance"
     )
-    chances = propagate(materialize(backwards), goals, goals, max_moves).toDF("url", "chance")
-    return graph.pages.select("url", "visits").join(chances, "url", "left").fillna(0.0, ["chance"])
 
 
 def page_conversion_chance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +106,9 @@ def page_conversion_chance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_depths(graph: PageGraph, home: str = HOME_PATH) -> DataFrame:
     """The fewest moves from a page with the ``home`` path to each page; null if there is no way."""
-    is_home = url_path("url") == home
-    nodes = graph.pages.select(F.col("url").alias("node"), is_home.alias("is_source"))
-    depths = shortest_depths(nodes, graph.moves.selectExpr("url as src", "next_url as dst"))
-    return nodes.join(depths, "node", "left").selectExpr("node as url", "depth")
+    nodes = graph.pages.withColumn("is_source", url_path("url") == home)
+    depths = shortest_depths(nodes, materialize(graph.moves.select("src", "dst")))
+    return nodes.join(depths, "node", "left").select("url", "depth")
 
 
 def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
