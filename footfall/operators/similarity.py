@@ -17,7 +17,11 @@ from footfall.storage.scratch import materialize
 # A set is dealt into one hand per this many items that it must share with a partner.
 _SHARED_PER_HAND = 8
 
-_LEVELS_PER_DOUBLING = 64
+# Items are ordered by a band of their number of owners, and within a band by a hashed lot. The
+# order is nearly strict, yet a set of any size has a bounded number of levels.
+_BANDS_PER_DOUBLING = 4
+_LOTS = 256
+
 _ROUNDING_SLACK = 1e-6
 
 
@@ -60,12 +64,9 @@ def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
 
 
 def _shared_items(members: DataFrame) -> DataFrame:
-    """The items that several sets hold, each with a ``level`` that rises with their number.
-
-    A hash spreads equally common items over several levels.
-    """
-    jitter = F.pmod(F.xxhash64("item"), F.lit(1024)) / 1024
-    level = F.floor(F.log2(F.col("count") + jitter) * _LEVELS_PER_DOUBLING).alias("level")
+    """The items that several sets hold, each with a ``level`` that rises with their number."""
+    band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
+    level = (band * _LOTS + F.pmod(F.xxhash64("item"), _LOTS)).alias("level")
     levels = members.groupBy("item").count().where(F.col("count") > 1).select("item", level)
     return skew_join(members, levels, ["item"], "inner").select("set", "size", "item", "level")
 
@@ -80,11 +81,12 @@ def _signatures(items: DataFrame, threshold: float) -> DataFrame:
     def size_class(size: Column) -> Column:
         return F.length(F.bin(F.greatest(F.floor(size), F.lit(1)))) - 1
 
-    common_first = Window.partitionBy("set").orderBy(F.desc("level"))
+    of_set = Window.partitionBy("set")
     remaining = (
         items.groupBy("set", "level")
         .count()
-        .select("set", "level", F.sum("count").over(common_first).alias("rest"))
+        .withColumn("rest", F.sum("count").over(of_set.orderBy(F.desc("level"))))
+        .withColumn("shareable", F.sum("count").over(of_set))
     )
     size, hands, item = F.col("size"), F.col("hands"), F.xxhash64("item")
     classes = F.sequence(size_class(size * threshold), size_class(size))
@@ -93,7 +95,7 @@ def _signatures(items: DataFrame, threshold: float) -> DataFrame:
         items.join(remaining, ["set", "level"])
         .withColumn("class", F.explode(classes))
         .withColumn("hands", F.floor(F.pow(2, "class") * threshold / _SHARED_PER_HAND))
-        .withColumn("rest", F.col("rest") + hands + _ROUNDING_SLACK)
+        .withColumn("rest", F.least(F.col("rest") + hands, "shareable") + _ROUNDING_SLACK)
         .where(F.col("rest") >= size * threshold)
         .groupBy("set", size, "class", hands, hand.alias("hand"))
         .agg(F.sort_array(F.collect_list(F.struct(item.alias("item"), "rest"))).alias("cards"))

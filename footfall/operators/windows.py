@@ -100,8 +100,8 @@ def with_lookback(
 
 def top_ranked(rows: DataFrame, order: Sequence[ColumnOrName], n: int, rank: str) -> DataFrame:
     """The first ``n`` rows in ``order``, numbered from 1. Only ``n`` rows leave each task."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(n).withColumn(rank, place)
+    top = rows.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return top.withColumn(rank, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def top_per_key(

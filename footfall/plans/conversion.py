@@ -27,30 +27,36 @@ def funnel(hits: DataFrame, paths: Sequence[str] = CHECKOUT_PATHS) -> DataFrame:
         with_sessions(hits)
         .select(*SESSION, "epoch_us", url_path("url").alias("path"))
         .where(F.col("path").isin(*paths))
+        .distinct()
     )
-    seconds_taken = epoch_second("reached") - epoch_second("entered")
-    progress, summaries = None, []
+    stages = []
     for step_no, path in enumerate(paths, start=1):
         arrivals = step_hits.where(F.col("path") == path)
-        if progress is None:
-            arrivals = arrivals.withColumn("entered", F.col("epoch_us"))
+        if stages:
+            arrivals = skew_join(arrivals, stages[-1], SESSION, "inner").where("epoch_us > reached")
         else:
-            arrivals = arrivals.join(progress, list(SESSION)).where("epoch_us > reached")
-        progress = arrivals.groupBy(*SESSION).agg(
-            F.min("entered").alias("entered"), F.min("epoch_us").alias("reached")
-        )
-        summaries.append(
-            progress.agg(
-                F.lit(step_no).alias("step_no"),
-                F.lit(path).alias("path"),
-                F.count("*").alias("sessions"),
-                F.avg(seconds_taken).alias("avg_seconds"),
+            arrivals = arrivals.withColumn("entered", F.col("epoch_us"))
+        stages.append(
+            arrivals.groupBy(*SESSION).agg(
+                F.lit(step_no).alias("stage"),
+                F.min("entered").alias("entered"),
+                F.min("epoch_us").alias("reached"),
             )
         )
-    share = F.try_divide("sessions", F.lag("sessions").over(Window.orderBy("step_no")))
-    return reduce(DataFrame.union, summaries).select(
-        "step_no", "path", "sessions", share.alias("share_of_previous"), "avg_seconds"
-    )
+
+    def summary(step_no: int, path: str) -> Column:
+        here, before = F.col("stage") == step_no, F.col("stage") == step_no - 1
+        seconds = epoch_second("reached") - epoch_second("entered")
+        return F.struct(
+            F.lit(step_no).alias("step_no"),
+            F.lit(path).alias("path"),
+            F.count_if(here).alias("sessions"),
+            F.try_divide(F.count_if(here), F.count_if(before)).alias("share_of_previous"),
+            F.avg(F.when(here, seconds)).alias("avg_seconds"),
+        )
+
+    summaries = F.array(*[summary(*step) for step in enumerate(paths, start=1)])
+    return reduce(DataFrame.union, stages).agg(summaries.alias("steps")).select(F.inline("steps"))
 
 
 def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

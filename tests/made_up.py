@@ -34,6 +34,7 @@ _BAD_TIMES = [
     *["junk", "2024", "2024-02-30T10:00:00Z", "2024-03-11T24:00:00Z", "2024-03-11T10:00:60Z"],
     *["2024-03-11T10:00:00.Z", "2024-03-11T10:00:00.1234567890Z", "2024-03-11T10:00:00+01:00"],
 ]
+_DISTANT_TIMES = ["0001-02-01T00:00:00Z", "1582-10-10T12:00:00Z", "9999-12-30T23:59:59.999999Z"]
 
 
 def arrow_table(schema, rows):
@@ -122,7 +123,7 @@ def odd_tables():
 
 
 def _odd_requests(draw, start):
-    requests = [request(time=time) for time in _BAD_TIMES]
+    requests = [request(time=time) for time in _BAD_TIMES + _DISTANT_TIMES]
     requests += [request(second, "1.1.1.1", fraction=".5") for second in (-901, -1, 0, 10)]
     for client in _CLIENTS:
         second = start + draw.randrange(80_000)

@@ -115,6 +115,14 @@ def test_no_similar_pair_is_missed_or_invented(frame, draw, threshold, min_size)
     )
 
 
+def test_a_core_that_all_sets_share_pairs_nobody_up(spark):
+    # Comparing these sets pair by pair would take billions of rows.
+    members = spark.range(20_000 * 20).selectExpr(
+        "id div 20 as owner", "if(id % 20 < 14, -1 - id % 20, id) as item"
+    )
+    assert similar_sets(members, 0.6).isEmpty()
+
+
 @pytest.mark.parametrize("max_inline", [0, 200])
 def test_agent_rules_match_as_plain_text_whether_inlined_or_joined(frame, max_inline):
     rules = [
