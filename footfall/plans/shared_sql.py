@@ -4,7 +4,7 @@ The statements favour the plainest formulation, with one window per key, and sha
 with the Spark code. That makes them slow on large data and a fair check on small data.
 """
 
-from footfall.sources.log_lines import FIELDS
+from footfall.sources.log_lines import FIELDS, LINE_FORMAT
 
 _TOKEN = r"([^ \t\n\x0B\f\r]+)"
 _PAIR = f"{_TOKEN}:{_TOKEN}"
@@ -12,8 +12,8 @@ _PAIR = f"{_TOKEN}:{_TOKEN}"
 
 def line_pattern(backend: str = _PAIR) -> str:
     """A log line, with one group per field."""
-    items = [_TOKEN] * 2 + [_PAIR, backend] + [_TOKEN] * 7 + ['"([^"]*)"'] * 2 + [_TOKEN] * 2
-    return "^" + " ".join(items) + "$"
+    line = LINE_FORMAT.format(token=_TOKEN, client=_PAIR, backend=backend, quoted='"([^"]*)"')
+    return f"^{line}$"
 
 
 def statement(*tables: str, select: str) -> str:

@@ -41,18 +41,23 @@ _TYPED_FIELDS = {
     "sent_bytes": byte_count,
 }
 
-# The kinds of item in a line. White space is spelled out because Java then matches twice as fast as
-# with \s. An endpoint is matched at its first inner colon only, so that a hostile line full of
-# colons can't make the match backtrack.
-_BLANKS = r" \t\n\x0B\f\r"
-_TOKEN = f"[^{_BLANKS}]+"
-_ENDPOINT = f"[^{_BLANKS}][^{_BLANKS}:]*:{_TOKEN}"
+# The format of a log line: 15 items, joined by single spaces.
+LINE_FORMAT = (
+    "{token} {token} {client} {backend} {token} {token} {token} {token} {token} {token} {token} "
+    "{quoted} {quoted} {token} {token}"
+)
+
+# The kinds of item. White space is spelled out because Java then matches twice as fast as with \s.
+# An endpoint is matched at its first inner colon only, so that a hostile line full of colons can't
+# make the match backtrack.
+_TOKEN = r"[^ \t\n\x0B\f\r]+"
+_ENDPOINT = r"[^ \t\n\x0B\f\r][^ \t\n\x0B\f\r:]*:[^ \t\n\x0B\f\r]+"
 _QUOTED = r'"[^"]*"'
 
 
 def _has_shape(backend: str) -> Column:
-    items = [_TOKEN] * 2 + [_ENDPOINT, backend] + [_TOKEN] * 7 + [_QUOTED] * 2 + [_TOKEN] * 2
-    return F.col("value").rlike(r"\A" + " ".join(items) + r"\z")
+    line = LINE_FORMAT.format(token=_TOKEN, client=_ENDPOINT, backend=backend, quoted=_QUOTED)
+    return F.col("value").rlike(rf"\A{line}\z")
 
 
 def is_well_formed() -> Column:

@@ -26,8 +26,12 @@ class TrafficWindows(StreamJob):
     length = 15 * MINUTE
     slide = 5 * MINUTE
 
-    # Nothing is published when a window expires, so that can wait for the next batch with data.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = {
+        # Nothing is published when a window expires, so that can wait for the next batch with data.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # The state is a few dozen windows per balancer, however much traffic there is.
+        "spark.sql.shuffle.partitions": "8",
+    }
 
     def __init__(self, arrivals: DataFrame, path: str):
         super().__init__(arrivals, path)
