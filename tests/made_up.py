@@ -87,9 +87,9 @@ def random_hits(seed, clients=12, hits_each=60, urls=("/a", "/a", "/b", "/c", "/
     return hits
 
 
-def odd_tables():
+def odd_tables(seed=7):
     """Small input tables that are dense with ties, boundary cases, repeats and bad values."""
-    draw = random.Random(7)
+    draw = random.Random(seed)
     labels = [(_CLIENTS[0], True, 0), (_CLIENTS[0], False, 0), (_CLIENTS[0], None, 1)]
     labels += [(_CLIENTS[1], True, 2), (_CLIENTS[2], True, 11), ("no traffic", False, 1)]
     first = 10 * 2**24

@@ -119,3 +119,15 @@ def test_the_input_is_scanned_once_and_only_for_needed_columns(cluster, small_da
     steps = executed_steps(QUERIES[name](cluster, small_data))
     schemas = [s.metadata().apply("ReadSchema") for s in steps if s.nodeName().startswith("Scan")]
     assert [re.findall(r"(\w+):", schema) for schema in schemas] == [columns.split()]
+
+
+@pytest.mark.parametrize("name", ["page_click_depth", "visitor_stitching", "session_ids"])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, small_data, name):
+    result = QUERIES[name](spark, small_data)
+    before = sorted(result.collect())
+
+    services = spark.sparkContext._jsc.sc().env()
+    services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+    for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        services.blockManager().master().removeRdd(cached, True)
+    assert sorted(result.collect()) == before
