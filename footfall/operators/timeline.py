@@ -133,6 +133,40 @@ def sessionize(
     )
 
 
+def with_runs(hits: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Add ``run_no``, which counts each key's unbroken runs of one ``value``, and ``opens_run``.
+
+    ``order`` must begin with a time and leave no ties. ``value`` must not be null.
+    """
+    group = [SLICE, *keys]
+    in_slice = Window.partitionBy(*group).orderBy(*order)
+    rows = shuffled_once(with_slice(hits, ORDERED_SLICE), group).withColumn(
+        "_before", F.lag(value).over(in_slice)
+    )
+    changes = F.count_if(F.col(value) != F.col("_before"))
+    across_slices = Window.partitionBy(*keys).orderBy(SLICE)
+    run_count = F.expr("sum(changes + int(opening is distinct from _carried))").over(across_slices)
+    carried = (
+        rows.groupBy(*group)
+        .agg(
+            changes.alias("changes"),
+            F.min_by(value, F.struct(*order)).alias("opening"),
+            F.max_by(value, F.struct(*order)).alias("closing"),
+        )
+        .withColumn("_carried", F.lag("closing").over(across_slices))
+        .select(*group, "_carried", (run_count - F.col("changes")).alias("_first_run"))
+    )
+    return (
+        rows.withColumn("_changes", changes.over(in_slice))
+        .join(carried.hint("merge"), group)
+        .select(
+            *hits.columns,
+            F.expr("_first_run + _changes as run_no"),
+            (~F.col(value).eqNullSafe(F.coalesce("_before", "_carried"))).alias("opens_run"),
+        )
+    )
+
+
 def pauses(hits: DataFrame, keys: Sequence[str] = CLIENT) -> DataFrame:
     """The whole seconds between consecutive hits of a key, as ``pause`` and ``occurrences``.
 

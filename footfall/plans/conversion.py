@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import bucket
-from footfall.functions.times import DAY, HOUR, MICROS_PER_SECOND, epoch_second
+from footfall.functions.times import DAY, MICROS_PER_SECOND, epoch_second
 from footfall.functions.urls import campaign_of, url_path, without_query
 from footfall.operators.sessions import SESSION, Measure, sessions, with_sessions
 from footfall.operators.shuffles import skew_join
+from footfall.operators.timeline import ORDERED_SLICE
 from footfall.operators.windows import with_running_max
 from footfall.site import CHECKOUT_PATHS, PURCHASE_PATH
 from footfall.sources.beacons import read_beacons
@@ -91,7 +92,7 @@ def attribute_purchases(
         F.when(is_touch, F.struct("epoch_us", "hit_id", "epoch_ts", "campaign")),
         keys=["cookie_id"],
         order=["epoch_us"],
-        block=bucket("epoch_ts", HOUR),
+        block=bucket("epoch_ts", ORDERED_SLICE),
     )
     age = F.col("epoch_us") - F.col("touch.epoch_us")
     credited = F.when(age <= lookback * MICROS_PER_SECOND, F.col("touch"))

@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import bucket
 from footfall.functions.fields import standard_agent
 from footfall.functions.times import HOUR
 from footfall.operators.rates import open_sessions
 from footfall.operators.sessions import SESSION_GAP, Measure, sessions, with_sessions
-from footfall.operators.timeline import ORDERED_SLICE, with_previous_hit
+from footfall.operators.timeline import with_runs
 from footfall.operators.visitors import stitch_cookies
-from footfall.operators.windows import with_running_total
 from footfall.sources.beacons import read_beacons
 from footfall.sources.hits import event_hits, read_access_hits
 from footfall.sources.tables import read_table
@@ -24,6 +22,8 @@ KEY_KINDS = {
     "ip_agent": ("client_ip", "agent"),
     "ip_port_agent": ("client_ip", "client_port", "agent"),
 }
+
+# All kinds are sessionized at once. A kind fills the columns that it lacks with these constants.
 _UNUSED_KEY_PARTS = {"cookie_id": 0, "client_ip": "", "client_port": 0, "agent": 0}
 
 
@@ -96,6 +96,7 @@ def compare_keys(beacons: DataFrame) -> DataFrame:
         F.sum(pairs_among("overlap")).alias("agreed_pairs"),
         F.sum("true_pairs").alias("true_pairs"),
     )
+    # A row without figures for each kind keeps it in the result when there are no beacons.
     every_kind = beacons.sparkSession.range(1).select(
         F.explode(F.lit(list(KEY_KINDS))).alias("key_kind")
     )
@@ -149,23 +150,15 @@ def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_spans(beacons: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each cookie's unbroken stays at one address; ``mid_session`` marks a move during a visit."""
     hits = event_hits(beacons.dropna(subset=["cookie_id", "client_ip"]))
-    moved = ~F.col("client_ip").eqNullSafe(F.col("previous.client_ip"))
-    flagged = (
-        with_previous_hit(hits, ["cookie_id"], details=["hit_id", "client_ip"])
-        .withColumn("moved", moved.cast("int"))
-        .drop("previous", "user_session_id")
-    )
-    numbered = with_running_total(
-        flagged,
-        "own_span",
-        "moved",
+    numbered = with_runs(
+        hits.select("cookie_id", "epoch_us", "epoch_ts", "hit_id", "client_ip"),
         keys=["cookie_id"],
         order=["epoch_us", "hit_id"],
-        block=bucket("epoch_ts", ORDERED_SLICE),
+        value="client_ip",
     )
     # The beacon that opens a span also reports to the span before, whose next_time it is.
-    reports_to = F.sequence(F.col("own_span") - F.col("moved"), "own_span")
-    inside = F.col("span_no") == F.col("own_span")
+    reports_to = F.expr("sequence(run_no - int(opens_run), run_no)")
+    inside = F.col("span_no") == F.col("run_no")
     second = F.col("epoch_ts")
     return (
         numbered.withColumn("span_no", F.explode(reports_to))

@@ -1,7 +1,7 @@
 """The session rule, and the sliced operators against a walk over each client's hits."""
 
 from collections import Counter
-from itertools import pairwise, zip_longest
+from itertools import groupby, pairwise, zip_longest
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from footfall.operators.session_updates import SESSION_SCHEMA, session_changes
 from footfall.operators.sessions import SESSION, Measure, activity_spans, sessions, with_sessions
-from footfall.operators.timeline import pauses, placed_hits, with_previous_hit
+from footfall.operators.timeline import pauses, placed_hits, with_previous_hit, with_runs
 from footfall.operators.trails import trail_steps
 from footfall.plans.reports import client_engagement, mean_length, top_clients
 from footfall.plans.session_rules import cap_sessions
@@ -139,6 +139,18 @@ def test_trails_are_stitched_across_slices(frame, gap, urls):
     assert rows_of(trail_steps(frame(HIT_SCHEMA, hits), gap=gap)) == expected
 
 
+def test_runs_of_one_value_are_numbered_across_slices(frame):
+    hits = sorted(set(random_hits(3, urls=["/a", "/a", "/a", "/b"])))
+    expected = Counter(
+        (*hit, number, place == 0)
+        for _, own in groupby(hits, key=lambda hit: hit[0])
+        for number, (_, run) in enumerate(groupby(own, key=lambda hit: hit[3]), start=1)
+        for place, hit in enumerate(run)
+    )
+    found = with_runs(frame(HIT_SCHEMA, hits[::-1]), ["client_ip"], ["epoch_us", "url"], "url")
+    assert rows_of(found) == expected
+
+
 def test_every_pause_is_counted_once(frame):
     hits = random_hits(2)
     found = Counter()
