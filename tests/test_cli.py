@@ -1,6 +1,7 @@
 """The command line, on made-up log files."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -70,6 +71,11 @@ def test_list_describes_every_query(capsys):
     assert [row.split()[0] for row in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
+
+
 def test_a_bad_gap_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["report", "any.log", "--gap", "0"])
