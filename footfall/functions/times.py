@@ -22,6 +22,12 @@ def log_instant(time: ColumnOrName) -> Column:
     return F.when(time.rlike(_LOG_TIME), time.try_cast("timestamp"))
 
 
+def assume_utc(local_time: ColumnOrName) -> Column:
+    """A timestamp without a zone as the instant that it names in UTC."""
+    since_epoch = as_column(local_time) - F.expr("timestamp_ntz '1970-01-01'")
+    return F.timestamp_seconds(since_epoch.cast("decimal(19, 6)"))
+
+
 def epoch_second(epoch_us: ColumnOrName) -> Column:
     """Epoch microseconds, floored to whole seconds."""
     return F.unix_seconds(F.timestamp_micros(epoch_us))

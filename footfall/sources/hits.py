@@ -6,9 +6,10 @@ floored to seconds. Order follows the instant; gaps and lengths are measured in
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from footfall.functions.columns import ColumnOrName, evaluated_once
-from footfall.functions.times import HOUR, epoch_second, log_instant
+from footfall.functions.times import HOUR, assume_utc, epoch_second, log_instant
 from footfall.functions.urls import request_url
 from footfall.sources.log_lines import parse_lines, with_fields
 from footfall.sources.tables import read_table
@@ -27,7 +28,9 @@ def _with_hit_columns(requests: DataFrame) -> DataFrame:
 
 
 def event_hits(events: DataFrame, instant: ColumnOrName = "ts") -> DataFrame:
-    """The rows of any event table whose timestamp ``instant`` is not null."""
+    """The rows of any event table whose ``instant`` is not null. Without a zone, it is UTC."""
+    if isinstance(events.select(instant).schema[0].dataType, TimestampNTZType):
+        instant = assume_utc(instant)
     return _with_instant(events, instant).where("epoch_us is not null")
 
 

@@ -14,7 +14,7 @@ from footfall.operators.trails import trail_steps
 from footfall.plans.reports import client_engagement, mean_length, top_clients
 from footfall.plans.session_rules import cap_sessions
 from footfall.plans.sessionized import sessionized_hits
-from footfall.sources.hits import request_hits
+from footfall.sources.hits import event_hits, request_hits
 from tests import by_hand
 from tests.compare import rows_of
 from tests.made_up import HIT_SCHEMA, PAUSES, random_hits
@@ -62,6 +62,15 @@ def test_clients_with_equal_time_are_listed_by_address(boundary_hits):
     assert [row.client_ip for row in top] == ["midnight", "exact gap", "floored"]
 
 
+def test_event_times_without_a_zone_are_utc_even_when_local_clocks_jump(spark):
+    times = "timestamp_ntz '2024-03-10 02:30:00.5', timestamp_ntz '1969-12-31 23:59:59.5', null"
+    hits = event_hits(spark.sql(f"select explode(array({times})) as ts"))
+    assert sorted(rows_of(hits, "epoch_us", "epoch_ts")) == [
+        (-500_000, -1),
+        (1_710_037_800_500_000, 1_710_037_800),
+    ]
+
+
 def test_a_gap_must_be_positive(boundary_hits):
     with pytest.raises(ValueError, match="at least one second"):
         sessions(boundary_hits, gap=0)
