@@ -9,11 +9,12 @@ cumulative distribution functions", 2022). Nothing is tuned, and every score can
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import sum_or_zero
 from footfall.functions.times import MINUTE
 from footfall.functions.urls import is_page
-from footfall.models.behaviour import session_behaviour
-from footfall.operators.sessions import SESSION, Measure
-from footfall.operators.shuffles import skew_join
+from footfall.models.behaviour import behaviour_measures
+from footfall.operators.sessions import SESSION, SLICE, activity_spans, merge_spans
+from footfall.operators.shuffles import shuffled_once, skew_join
 from footfall.sources.hits import read_access_hits
 from footfall.storage.scratch import materialize
 
@@ -44,8 +45,10 @@ def _signals() -> dict[str, Column]:
 
 def score_sessions(hits: DataFrame) -> DataFrame:
     """Each session with its anomaly ``score`` in bits, and the signal that adds most to it."""
-    obscure = Measure.count_if(F.col("is_obscure"))
-    visits = materialize(session_behaviour(_with_obscurity(hits), obscure_pages=obscure))
+    kinds = behaviour_measures()
+    spans = activity_spans(hits, **kinds).join(_obscure_pages(hits), [SLICE, "client_ip"], "left")
+    totals = [sum_or_zero(kind).alias(kind) for kind in [*kinds, "obscure_pages"]]
+    visits = materialize(merge_spans(spans, aggregates=totals))
     session = [*SESSION, "beg_time", "ses_len", "hits"]
     levels = [
         F.floor(F.log2(signal + 1) * _LEVELS_PER_DOUBLING).alias(name)
@@ -68,13 +71,17 @@ def score_sessions(hits: DataFrame) -> DataFrame:
     )
 
 
-def _with_obscurity(hits: DataFrame) -> DataFrame:
-    """Add ``is_obscure``: whether the hit is for a page that no other client ever asked for."""
-    keyed = hits.withColumn("url_key", F.xxhash64("url"))
+def _obscure_pages(hits: DataFrame) -> DataFrame:
+    """Per client and slice, the hits for pages that no other client ever asked for."""
+    pages = hits.where(is_page("url")).withColumn("page", F.xxhash64("url"))
+    group = [SLICE, "client_ip", "page"]
+    views = shuffled_once(activity_spans(pages, group[1:]).select(*group, "hits"), group)
     client = F.xxhash64("client_ip")
-    audiences = keyed.groupBy("url_key").agg((F.min(client) == F.max(client)).alias("is_private"))
-    return skew_join(keyed, audiences, ["url_key"]).withColumn(
-        "is_obscure", F.col("is_private") & is_page("url")
+    audiences = views.groupBy("page").agg((F.min(client) == F.max(client)).alias("is_private"))
+    return (
+        skew_join(views, audiences.where("is_private"), ["page"], "left_semi")
+        .groupBy(SLICE, "client_ip")
+        .agg(F.sum("hits").alias("obscure_pages"))
     )
 
 

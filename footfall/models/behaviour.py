@@ -1,15 +1,14 @@
 """What a session did, in the counts that tell people from programs."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.fields import is_client_error, is_server_error
 from footfall.functions.urls import is_page, is_static
-from footfall.operators.sessions import Measure, sessions
+from footfall.operators.sessions import Measure
 
 
-def session_behaviour(hits: DataFrame, **more: Measure) -> DataFrame:
-    """Sessions with their numbers of hits of each kind, and any ``more`` measures."""
+def behaviour_measures() -> dict[str, Measure]:
+    """The number of hits of each kind."""
     request = F.col("request")
     kinds = {
         "pages": is_page("url"),
@@ -20,4 +19,4 @@ def session_behaviour(hits: DataFrame, **more: Measure) -> DataFrame:
         "with_query": request.contains("?"),
         "without_platform": ~F.col("ua").contains("("),
     }
-    return sessions(hits, **{kind: Measure.count_if(test) for kind, test in kinds.items()}, **more)
+    return {kind: Measure.count_if(condition) for kind, condition in kinds.items()}

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import midnight
-from footfall.models.behaviour import session_behaviour
+from footfall.models.behaviour import behaviour_measures
 from footfall.models.linear import fit_logistic
-from footfall.operators.sessions import Measure
+from footfall.operators.sessions import Measure, sessions
 from footfall.site import LABEL_CUTOFF
 from footfall.sources.hits import read_access_hits
 from footfall.sources.labels import latest_verdicts
@@ -19,7 +19,9 @@ from footfall.storage.scratch import materialize
 def client_traits(hits: DataFrame) -> DataFrame:
     """One row per ``client_ip``. All other columns describe its behaviour, none its address."""
     url = F.xxhash64("url")
-    visits = session_behaviour(hits, low_url=Measure.least(url), high_url=Measure.greatest(url))
+    visits = sessions(
+        hits, **behaviour_measures(), low_url=Measure.least(url), high_url=Measure.greatest(url)
+    )
     all_hits = F.sum("hits")
 
     def share(kind: str) -> Column:
