@@ -24,7 +24,7 @@ class Report(NamedTuple):
 
 
 REPORTS = {
-    1: Report("Sessions with the most distinct URLs", URL_COLUMNS),
+    1: Report("Sessions with the most distinct URLs (estimated)", URL_COLUMNS),
     2: Report("Session lengths", LENGTH_COLUMNS),
     3: Report("Mean session length", ("avg_ses_len",)),
     4: Report("Mean session length by client", ("client_ip", "avg_ses_len")),

@@ -196,7 +196,7 @@ def roll_up(hours: DataFrame) -> DataFrame:
 def distinct_count_rollup(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Distinct clients and URLs for any period, from small stored summaries of each hour."""
+    """Estimated distinct clients and URLs for any period, from stored summaries of each hour."""
     path = output or scratch_path(spark, "hourly-summaries")
     summaries = hourly_summaries(read_access_hits(spark, data_dir))
     summaries.write.parquet(path)

@@ -74,7 +74,7 @@ class TrafficWindows(StreamJob):
 
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live load, errors and active clients per balancer, over sliding 15-minute windows."""
+    """Live load, errors and estimated clients per balancer, over sliding 15-minute windows."""
     return TrafficWindows.replay(spark, data_dir)
 
 
