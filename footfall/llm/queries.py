@@ -1,17 +1,32 @@
 """The corpus operators applied to the whole tables of a data folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import mixing
+from footfall.llm.embedding_dedup import embedding_components
 from footfall.llm.html_text import extract_text
+from footfall.llm.jaccard import jaccard_components
+from footfall.llm.languages import identify_languages, train_languages
 from footfall.llm.packing import pack
+from footfall.llm.passages import remove_repeated_passages
 from footfall.llm.pseudonyms import pseudonymize
 from footfall.llm.settings import END_ID, SOURCE_WEIGHTS, pseudonym_key, tokenizer_path
 from footfall.llm.tables import read_table
+from footfall.llm.top_k import exact_top_k, quantized
 from footfall.storage.scratch import materialize
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group of near duplicates within its label, at a cosine of 0.93."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a Jaccard similarity of 0.9 on word triples."""
+    return jaccard_components(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix takes, beside its source's size and target."""
     docs = read_table(spark, data_dir, "documents")
@@ -33,6 +48,29 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_text(read_table(spark, data_dir, "pages")).drop("html")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest quantized inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding", 64).alias("vector"))
+    return exact_top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has too."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language and language spans, learned without a held-out quarter of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(4) == 2)
+    model = train_languages(docs.where(~F.col("held_out")))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in cost-balanced sequences of 4,096 tokens."""
     return pack(read_table(spark, data_dir, "documents"), tokenizer_path(), END_ID, with_ids=False)
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds

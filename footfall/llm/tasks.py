@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.columns import sum_or_zero
 from footfall.llm.arrays import run_bounds
+from footfall.storage.scratch import materialize
 
 Columns = dict[str, object]
 
@@ -99,6 +100,12 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of the rows that have an id, in the types that tasks expect."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return texts.where(F.col("doc_id").isNotNull())
+
+
 def shard_count(docs: DataFrame, bytes_per_shard: int, bytes_per_row: int = 64) -> int:
     """How many shards it takes to hold the ``text`` of ``docs``, counting a fixed cost per row."""
     total = sum_or_zero(F.octet_length("text")) + F.count("*") * bytes_per_row
@@ -114,6 +121,17 @@ def spread(rows: DataFrame, key: str, groups: int = 1) -> DataFrame:
     return rows.repartition(max(configured, groups), key)
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared scratch space, and free the shuffle files that led to them.
+
+    Spark deletes shuffle files only once the garbage collector finds their plan unused. Left to
+    chance, the large shuffles of successive steps would all take disk space at the same time.
+    """
+    table = materialize(rows)
+    rows.sparkSession._jvm.System.gc()
+    return table
+
+
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
     """Let workers find this package where the application found it, and give the Arrow schema."""
     spark = rows.sparkSession

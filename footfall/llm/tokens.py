@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from footfall.llm.arrays import Ragged, bounds_of
-from footfall.llm.words import Words
+from footfall.llm.words import Words, decoded
 
 # The words whose ids a worker remembers, at some 50 bytes each. Others are encoded again.
 REMEMBERED_WORDS = 1_500_000
@@ -36,7 +36,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; a null has none."""
         if not self._is_wordwise:
-            ids = [self._ids(text) for text in _strings(texts)]
+            ids = [self._ids(text) for text in decoded(texts)]
             return Ragged(np.fromiter(chain(*ids), "<u4"), bounds_of([len(row) for row in ids]))
         words = Words(texts)
         distinct = words.spellings().dictionary_encode()
@@ -53,7 +53,7 @@ class Encoder:
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._words) + np.arange(len(missing))
         new_words = words.take(missing)
-        spelled, ids, counts = _strings(new_words), [self._word_ids.values], [self._word_ids.counts]
+        spelled, ids, counts = decoded(new_words), [self._word_ids.values], [self._word_ids.counts]
         for start in range(0, len(spelled), _WORDS_PER_CALL):
             some = spelled[start : start + _WORDS_PER_CALL]
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
@@ -69,8 +69,3 @@ class Encoder:
 def encoder(definition: str) -> Encoder:
     """This process's encoder for the text of a vocabulary file, which its tasks share."""
     return Encoder(definition)
-
-
-def _strings(values: pa.Array) -> list[str]:
-    raw = values.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    return [value.decode(errors="replace") for value in raw]

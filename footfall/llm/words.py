@@ -3,12 +3,19 @@
 import numpy as np
 import pyarrow as pa
 
-from footfall.llm.arrays import Ragged, bounds_of, ranges, scramble
+from footfall.llm.arrays import Ragged, bounds_of, ranges, run_bounds, scramble
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+# The 64-bit golden ratio, whose multiples spread evenly.
+ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+
+
+def decoded(texts: pa.Array) -> list[str]:
+    """Texts as Python strings. A null is empty, and bytes that aren't UTF-8 are replaced."""
+    raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return [text.decode(errors="replace") for text in raw]
 
 
 class Words:
@@ -55,7 +62,7 @@ def gram_hashes(words: np.ndarray, width: int) -> np.ndarray:
     count = max(len(words) - width + 1, 0)
     grams = np.ones(count, np.uint64)
     for shift in range(width):
-        grams *= _ODD_MULTIPLIER
+        grams *= ODD_MULTIPLIER
         grams += words[shift : shift + count]
     return scramble(grams)
 
