@@ -14,6 +14,7 @@ from footfall.llm.pseudonyms import pseudonymize
 from footfall.llm.settings import END_ID, SOURCE_WEIGHTS, pseudonym_key, tokenizer_path
 from footfall.llm.tables import read_table
 from footfall.llm.top_k import exact_top_k, quantized
+from footfall.llm.toxicity import score_toxicity, train_toxicity
 from footfall.storage.scratch import materialize
 
 
@@ -72,5 +73,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(read_table(spark, data_dir, "documents"), tokenizer_path(), END_ID, with_ids=False)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned without the labels of a held-out fifth of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

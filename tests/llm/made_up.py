@@ -34,3 +34,21 @@ class Writer(random.Random):
             removed, added = self.choice([(1, 1), (1, 0), (0, 1)])
             words[place : place + removed] = self.words(added)
         return words
+
+
+def odd_corpus_tables():
+    """Small corpus tables with nulls in every column but the id, ties, copies and near copies."""
+    writer = Writer(0)
+    texts = [writer.text(size) for size in (2, 3, 30, 300, 3000)]
+    texts = ODD_TEXTS * 2 + texts + [f"{text} 192.0.2.17" for text in texts] * 2
+    vectors = [[float(writer.randint(-2, 2)) for _ in range(3)] for _ in range(60)]
+    vectors += [None, [1.0, None, 0.0], [float("nan"), 0.0, 1.0], [float("inf"), 0.0, 1.0]]
+    return {
+        "documents": [
+            (number - 3, text, writer.choice(["xx", None]), writer.choice(["a", "é", None]), None)
+            for number, text in enumerate(texts)
+        ],
+        "labels": [(number, None, writer.choice([0, 1, None])) for number in range(40)],
+        "embeddings": [(number - 22, v, writer.choice([1, 2, None])) for number, v in enumerate(vectors)],
+        "pages": [(number, None, html) for number, html in enumerate([*ODD_TEXTS, "<p>a<li>b"])],
+    }

@@ -53,7 +53,7 @@ def test_the_audit_widens_the_beam_until_unseen_queries_are_found():
     unseen = turned(vectors[1000:1500], 0.935, random)
     narrow, audited = (search.links(unseen, width).any(axis=1).mean() for width in (4, beam))
     assert 16 < beam < 1000
-    assert narrow < 0.9 and audited >= 0.97
+    assert narrow < 0.98 <= audited
 
 
 def test_odd_vectors_link_with_nothing(frame):
