@@ -39,6 +39,11 @@ def is_client_error(status: ColumnOrName) -> Column:
     return as_column(status).rlike(r"\A0{0,6}4\d\d\z")
 
 
+def is_success(status: ColumnOrName) -> Column:
+    """Whether a logged status is a number from 100 to 399."""
+    return as_column(status).rlike(r"\A0{0,6}[123]\d\d\z")
+
+
 def ipv4_number(address: ColumnOrName) -> Column:
     """A dotted IPv4 address as a number; null for anything else, IPv6 included."""
     address = as_column(address)

@@ -7,48 +7,34 @@ while they are small and to shuffle them when they are not.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import bucket, evaluated_once
 from footfall.functions.fields import ipv4_number
 from footfall.functions.urls import url_path
 from footfall.operators.shuffles import skew_join
+from footfall.storage.scratch import materialize
 
 FACETS = ("browser", "platform", "robot")
 
-# Up to this many user-agent rules are compiled into the query; more are joined.
-MAX_INLINE_RULES = 200
-
 _KEY_LENGTH = 3
 _LAST_IPV4 = 2**32 - 1
 _ADDRESSES_PER_BLOCK = 2**16
 
 
 def with_agent_families(
-    rows: DataFrame,
-    rules: DataFrame,
-    facets: Sequence[str] = FACETS,
-    max_inline: int = MAX_INLINE_RULES,
+    rows: DataFrame, rules: DataFrame, facets: Sequence[str] = FACETS
 ) -> DataFrame:
     """Add one column per facet with the ``family`` of the rule that wins for ``ua``, or null.
 
     A rule matches if its ``token`` occurs in the user agent as plain text, ignoring case. The
-    lowest ``priority`` wins, then the lowest ``rule_id``.
+    lowest ``priority`` wins, then the lowest ``rule_id``. Each distinct agent is matched once.
+    ``rows`` is saved, as it is read twice, so it pays to aggregate first.
     """
     rules = rules.where(F.col("facet").isin(*facets)).withColumn("token", F.lower("token"))
-    few = rules.limit(max_inline + 1).collect()
-    if len(few) > max_inline:
-        return skew_join(rows, _joined_families(rows, rules, facets), ["ua"])
-    few.sort(key=lambda rule: (rule.priority, rule.rule_id))
-    families = {facet: _first_match([r for r in few if r.facet == facet]) for facet in facets}
-    return rows.withColumn("_ua", evaluated_once(F.lower("ua"))).withColumns(families).drop("_ua")
-
-
-def _first_match(rules: Sequence[Row]) -> Column:
-    ua = F.col("_ua")
-    matches = [F.when(ua.contains(rule.token), rule.family) for rule in rules]
-    return F.coalesce(*matches, F.lit(None).cast("string"))
+    rows = materialize(rows)
+    return skew_join(rows, _joined_families(rows, rules, facets), ["ua"])
 
 
 def _joined_families(rows: DataFrame, rules: DataFrame, facets: Sequence[str]) -> DataFrame:

@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import round_down
-from footfall.functions.times import MINUTE
+from footfall.functions.columns import bucket, round_down
+from footfall.functions.times import DAY, MINUTE
 from footfall.operators.windows import with_lookback
+from footfall.storage.scratch import materialize, materialize_counted, materialize_measured
+
+# The most picks in one block of time. A block is no longer than a day either, or than one spacing.
+_PICKS_PER_BLOCK = 96
 
 
 def hits_per_second(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,27 +73,66 @@ def open_sessions(sessions: DataFrame, keys: Sequence[str], period: int) -> Data
 def spaced_seconds(rows: DataFrame, keys: Sequence[str], spacing: int) -> DataFrame:
     """Pick each key's earliest ``epoch_ts``, then always the earliest at least ``spacing`` later.
 
-    Each pick depends on the one before, so a key has to be walked in order. The walk sees one bit
-    mask of active seconds per minute: at most 1,440 per day, however many rows the key has.
+    Each pick depends on the one before, but a key is never walked in one task. Blocks of time are
+    walked in parallel, from each second that could be their first pick. The walks that really
+    happen are then found by jumps that double in length: ten passes for two years without a pause.
     """
     if spacing < 1:
         raise ValueError(f"spacing must be at least one second, not {spacing}")
-    width = min(spacing, MINUTE)
-    second_bit = F.expr(f"shiftleft(1L, int(pmod(epoch_ts, {width:d})))")
-
-    def pick_from(picks: Column, minute: Column) -> Column:
-        allowed = F.try_element_at(picks, F.lit(-1)) + spacing
-        skipped = F.least(F.greatest(allowed - minute["start"], F.lit(0)), F.lit(width))
-        rest = F.call_function("shiftright", minute["mask"], skipped.cast("int"))
-        idle_seconds = F.bit_count(rest.bitwiseAND(-rest) - 1)
-        pick = minute["start"] + skipped + idle_seconds
-        return F.when(rest == 0, picks).otherwise(F.concat(picks, F.array(pick)))
-
-    minutes = F.sort_array(F.collect_list(F.struct("start", "mask")))
+    walks, remaining = materialize_measured(_block_walks(rows, keys, spacing), F.count("onward"))
+    walk = [*keys, "entry"]
+    taken, jumps = walks.where("is_certain").select(*walk), walks.select(*walk, "onward").dropna()
+    while remaining:
+        taken = materialize(taken.union(jumps.join(taken, walk).select(*keys, "onward")))
+        landed = jumps.selectExpr(*keys, "entry as origin", "onward as entry")
+        doubled = landed.join(jumps, walk).selectExpr(*keys, "origin as entry", "onward")
+        jumps, remaining = materialize_counted(doubled)
+    return walks.join(taken, walk, "left_semi").select(*keys, F.explode("picks").alias("epoch_ts"))
+
+
+def _block_walks(rows: DataFrame, keys: Sequence[str], spacing: int) -> DataFrame:
+    """The ``picks`` in each block from each possible ``entry``, and the entry that follows them.
+
+    After a pause of a whole spacing, a block's entry ``is_certain``, and no ``onward`` leads to it.
+    """
+    picks_per_block = max(min(DAY // spacing, _PICKS_PER_BLOCK), 1)
+    width = spacing * picks_per_block
+    strides = F.lit([1 << power for power in reversed(range(width.bit_length()))])
+
+    def count_before(seconds: Column, limit: Column) -> Column:
+        def skip(count: Column, stride: Column) -> Column:
+            return F.when(F.get(seconds, count + stride - 1) < limit, count + stride).otherwise(count)
+
+        return F.aggregate(strides, F.lit(0), skip)
+
+    def next_pick(seconds: Column, picks: Column) -> Column:
+        return F.get(seconds, count_before(seconds, F.element_at(picks, -1) + spacing))
+
+    def walk(entry: Column) -> Column:
+        def extend(picks: Column, _: Column) -> Column:
+            goes_on = F.element_at(picks, -1) + spacing <= last
+            return F.when(goes_on, F.array_append(picks, next_pick(seconds, picks))).otherwise(picks)
+
+        steps = F.array_repeat(F.lit(0), bucket(last - entry, spacing).cast("int"))
+        picks = F.aggregate(steps, F.array(entry).cast("array<bigint>"), extend)
+        return F.struct(entry.alias("entry"), picks.alias("picks"))
+
+    seconds, last = F.col("seconds"), F.col("last")
+    in_order = Window.partitionBy(*keys).orderBy("block")
+    in_doubt = count_before(seconds, F.col("last_before") + spacing)
+    open_entries = F.when(~F.col("is_certain"), F.col("entries"))
+    # A walk may skip the whole next block, and then enters the one after at its first second.
+    entries_ahead = F.array_append(
+        F.lead(open_entries).over(in_order), F.lead(open_entries[0], 2).over(in_order)
+    )
     return (
-        rows.groupBy(*keys, round_down("epoch_ts", width).alias("start"))
-        .agg(F.bit_or(second_bit).alias("mask"))
-        .groupBy(*keys)
-        .agg(F.aggregate(minutes, F.array().cast("array<bigint>"), pick_from).alias("picks"))
-        .select(*keys, F.explode_outer("picks").alias("epoch_ts"))
+        rows.groupBy(*keys, bucket("epoch_ts", width).alias("block"))
+        .agg(F.sort_array(F.collect_set("epoch_ts")).alias("seconds"), F.max("epoch_ts").alias("last"))
+        .withColumn("last_before", F.lag(last).over(in_order))
+        .withColumns({"is_certain": in_doubt == 0, "entries": F.slice(seconds, 1, in_doubt + 1)})
+        .withColumn("ahead", entries_ahead)
+        .repartition(*keys, "block")
+        .select(*keys, "is_certain", "ahead", F.inline(F.transform("entries", walk)))
+        .withColumn("onward", next_pick(F.col("ahead"), F.col("picks")))
+        .drop("ahead")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import bucket
@@ -11,9 +11,6 @@ from footfall.operators.sessions import CLIENT, SESSION_GAP, Measure, with_sessi
 
 SESSION_SCHEMA = "client_ip string, beg_time bigint, end_time bigint, ses_len bigint, hits bigint"
 
-# A batch that touches more days than this is matched against all stored sessions.
-_MAX_PRUNED_DAYS = 64
-
 
 def session_changes(
     stored: DataFrame, spans: DataFrame, keys: Sequence[str] = CLIENT, gap: int = SESSION_GAP
@@ -27,7 +24,7 @@ def session_changes(
     ``spans`` is read several times, so it should be cached.
     """
     columns = [*keys, "beg_time", "end_time", "hits"]
-    nearby = _near_in_time(stored, spans, gap).join(spans, list(keys), "left_semi")
+    nearby = stored.join(spans, list(keys), "left_semi")
     pieces = (
         spans.selectExpr(*columns, "true as is_new")
         .union(nearby.selectExpr(*columns, "false"))
@@ -58,11 +55,13 @@ def session_changes(
     )
 
 
-def _near_in_time(stored: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
-    """A filter that lets the scan skip old files. One range per day keeps stray times harmless."""
-    days = spans.groupBy(bucket("beg_time", DAY)).agg(F.min("beg_time"), F.max("end_time"))
-    periods = days.take(_MAX_PRUNED_DAYS + 1)
-    if len(periods) > _MAX_PRUNED_DAYS:
-        return stored
-    near = [f"end_time > {first - gap} and beg_time < {last + gap}" for _, first, last in periods]
-    return stored.where(" or ".join(near) or "false")
+def is_near(spans: DataFrame, gap: int = SESSION_GAP) -> Column:
+    """Whether a session from ``begin_date`` to ``end_date`` covers a date within a gap of a span.
+
+    A table that is partitioned by the two dates is pruned by this, however many stray dates the
+    spans have. Only the distinct dates are collected, so the calendar bounds their number.
+    """
+    reach = F.sequence(bucket(F.col("beg_time") - gap, DAY), bucket(F.col("end_time") + gap, DAY))
+    days = [day for (day,) in spans.select(F.explode(reach)).distinct().collect()]
+    first, last = F.unix_date("begin_date"), F.unix_date("end_date")
+    return F.exists(F.from_json(F.lit(str(days)), "array<int>"), lambda day: day.between(first, last))

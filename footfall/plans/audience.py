@@ -7,7 +7,7 @@ from footfall.functions.columns import sum_or_zero
 from footfall.functions.fields import byte_count, duration, standard_agent
 from footfall.functions.urls import is_page
 from footfall.operators.lookups import FACETS, with_agent_families, with_network
-from footfall.operators.sessions import Measure, sessions
+from footfall.operators.sessions import Measure, activity_spans, merge_spans, sessions
 from footfall.operators.shuffles import shuffled_once, skew_join
 from footfall.operators.similarity import similar_sets
 from footfall.plans.reports import client_engagement, top_clients
@@ -78,9 +78,10 @@ def sessions_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def human_clients(hits: DataFrame, rules: DataFrame, labels: DataFrame) -> DataFrame:
     """Engagement per client, without robots' user agents and without addresses labelled robot."""
-    by_people = with_agent_families(hits, rules, ["robot"]).where(F.col("robot").isNull())
+    spans = activity_spans(hits, ["client_ip", "ua"])
+    by_people = with_agent_families(spans, rules, ["robot"]).where(F.col("robot").isNull())
     robots = latest_verdicts(labels).where("is_robot")
-    return client_engagement(sessions(by_people)).join(robots, "client_ip", "left_anti")
+    return client_engagement(merge_spans(by_people)).join(robots, "client_ip", "left_anti")
 
 
 def top_human_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,20 +115,21 @@ def robot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def protocol_reach(hits: DataFrame) -> DataFrame:
-    """Per ``ssl_protocol``, its hits and clients, and the clients that never used a newer one.
+    """Per ``ssl_protocol``, its hits and clients, and the clients that used no other TLS version.
 
-    Protocol names sort by age, after the ``-`` of plain HTTP.
+    A client is an address with one user agent, so that a modern browser doesn't hide an old device
+    next to it. Plain HTTP (``-``) is no substitute for TLS; its dependents never used TLS at all.
     """
-    pair = ["client_ip", "ssl_protocol"]
-    used = shuffled_once(hits.groupBy(*pair).count(), pair)
-    newest = used.groupBy("client_ip").agg(F.max("ssl_protocol").alias("newest"))
+    client, is_tls = ["client_ip", "ua"], F.col("ssl_protocol") != "-"
+    used = shuffled_once(hits.groupBy(*client, "ssl_protocol").count(), [*client, "ssl_protocol"])
+    versions = used.groupBy(*client).agg(F.count_if(is_tls).alias("versions"))
     return (
-        skew_join(used, newest, ["client_ip"])
+        skew_join(used, versions, client)
         .groupBy("ssl_protocol")
         .agg(
             F.sum("count").alias("hits"),
             F.count("*").alias("clients"),
-            F.count_if(F.col("ssl_protocol") == F.col("newest")).alias("dependent_clients"),
+            F.count_if(F.col("versions") == is_tls.cast("int")).alias("dependent_clients"),
         )
     )
 

@@ -87,10 +87,12 @@ ROBOT_LOAD = statement(
 
 TLS_USAGE = statement(
     ACCESS_HITS,
-    "used AS (SELECT *, max(ssl_protocol) OVER (PARTITION BY client_ip) AS newest FROM hits)",
+    "used AS (SELECT client_ip, ua, ssl_protocol, count(*) AS hits FROM hits GROUP BY ALL)",
     select="""
-    SELECT ssl_protocol, count(*) AS hits, count(DISTINCT client_ip) AS clients,
-        count(DISTINCT client_ip) FILTER (ssl_protocol = newest) AS dependent_clients
+    SELECT ssl_protocol, sum(hits)::BIGINT AS hits, count(*) AS clients,
+        count(*) FILTER (NOT EXISTS (
+            FROM used other WHERE (other.client_ip, other.ua) = (used.client_ip, used.ua)
+                AND other.ssl_protocol NOT IN ('-', used.ssl_protocol))) AS dependent_clients
     FROM used GROUP BY ssl_protocol""",
 )
 

@@ -84,7 +84,7 @@ def session_json_export(spark: SparkSession, data_dir: str, output: str | None =
     path = output or scratch_path(spark, "session-export")
     records = session_records(read_access_hits(spark, data_dir))
     dated = records.withColumn("begin_date", utc_date("beg_time"))
-    dated.write.partitionBy("begin_date").json(path)
+    dated.hint("rebalance", "begin_date").write.partitionBy("begin_date").json(path)
     return spark.read.schema(RECORD_SCHEMA).json(path).drop("begin_date")
 
 

@@ -1,20 +1,21 @@
 """Stored tables that are kept current, delivery by delivery, and survive a stop at any point."""
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import epoch_second, utc_date
-from footfall.operators.session_updates import SESSION_SCHEMA, session_changes
+from footfall.operators.session_updates import SESSION_SCHEMA, is_near, session_changes
 from footfall.operators.sessions import activity_spans
 from footfall.sources.hits import line_hits, read_access_hits, read_raw_hits
 from footfall.sources.log_lines import source_file_name
 from footfall.sources.replay import archived_file_name, deliver_log_files, delivery_day
 from footfall.sources.tables import read_table
 from footfall.storage import folders
-from footfall.storage.scratch import cached, scratch_path
+from footfall.storage.scratch import materialize, measured, scratch_path
 from footfall.storage.tables import BatchTable, KeyedTable
 
 HIT_SCHEMA = (
@@ -62,26 +63,25 @@ class LogLoader:
     def run(self) -> int:
         """Load every file that isn't loaded yet, and return how many there were."""
         loaded = 0
-        while load := self.stage():
+        for load in self.stage():
             self.hits.commit(self.hits.next_batch(), load.folder)
             loaded += load.file_count
-            if load.file_count < self.files_per_load:
-                break
         return loaded
 
-    def stage(self) -> StagedLoad | None:
-        """Write the next load, each hit under its own date; None if there is no new file."""
+    def stage(self) -> Iterator[StagedLoad]:
+        """Write one load after another, each hit under its own date.
+
+        The inbox is listed once. The new files are saved as a table and read part by part.
+        """
         listing = self.spark.read.load(self.inbox, "binaryFile", recursiveFileLookup=True)
-        new = listing.select("path").join(self.loaded_files(), "path", "left_anti")
-        files = new.orderBy("path").limit(self.files_per_load)
-        with cached(files):
-            paths = [folders.literal(row.path) for row in files.collect()]
-            if not paths:
-                return None
-            lines = self.spark.read.text(paths).select("value", self.file_name.alias("file_name"))
-            folder = self.hits.stage(line_hits(lines).withColumn("log_date", utc_date("epoch_ts")))
-            files.write.parquet(f"{folder}/{_FILE_LIST}")
-        return StagedLoad(folder, len(paths))
+        new = materialize(listing.select("path").join(self.loaded_files(), "path", "left_anti"))
+        waiting = (row.path for row in new.orderBy("path").toLocalIterator())
+        while paths := list(islice(waiting, self.files_per_load)):
+            files = self.spark.read.text(list(map(folders.literal, paths)))
+            hits = line_hits(files.select("value", self.file_name.alias("file_name")))
+            folder = self.hits.stage(hits.withColumn("log_date", utc_date("epoch_ts")))
+            new.where(F.col("path").between(paths[0], paths[-1])).write.parquet(f"{folder}/{_FILE_LIST}")
+            yield StagedLoad(folder, len(paths))
 
     def loaded_files(self) -> DataFrame:
         """The ``path`` of every file whose hits are in the table."""
@@ -99,7 +99,7 @@ def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = LogLoader(spark, inbox, scratch_path(spark, "hit-table"), archived_file_name())
     for day, _ in enumerate(deliver_log_files(read_table(spark, data_dir, "elb_log"), inbox)):
         if day == 0:
-            loader.stage()
+            next(loader.stage(), None)
         loader.run()
     loader.run()
     return (
@@ -118,21 +118,30 @@ class SessionTable:
     """Stored sessions by client, into which batches of hits are merged however late they are."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{SESSION_SCHEMA}, gained_seconds bigint, gained_sessions bigint, begin_date date"
-        keys = ["client_ip", "beg_time"]
-        self.table = KeyedTable(spark, path, schema, keys, partition_by=["begin_date"])
+        dates = ["end_date", "begin_date"]
+        gains = "gained_seconds bigint, gained_sessions bigint"
+        schema = f"{SESSION_SCHEMA}, {gains}, end_date date, begin_date date"
+        self.table = KeyedTable(spark, path, schema, ["client_ip", "beg_time"], partition_by=dates)
 
     def merge(self, batch: int, hits: DataFrame) -> None:
         """Merge a batch, unless it has been merged before. Batch numbers must rise."""
         if self.table.holds(batch):
             return
-        with cached(activity_spans(hits)) as spans:
-            changes = session_changes(self.read(), spans)
-            self.table.apply(batch, changes.withColumn("begin_date", utc_date("beg_time")))
+        with measured(activity_spans(hits)) as spans:
+            dates = {"begin_date": utc_date("beg_time"), "end_date": utc_date("end_time")}
+            self.table.apply(batch, session_changes(self.near(spans), spans).withColumns(dates))
+
+    def near(self, spans: DataFrame) -> DataFrame:
+        """The sessions of these spans' clients on or around their dates; no other date is read.
+
+        Sessions only grow, so a later version of a session is near whenever an earlier one is.
+        """
+        on_dates, clients = is_near(spans), spans.select("client_ip")
+        return self.table.read(lambda rows: rows.where(on_dates).join(clients, "client_ip", "left_semi"))
 
     def read(self) -> DataFrame:
         """One row per session."""
-        return self.table.read().drop("gained_seconds", "gained_sessions", "begin_date")
+        return self.table.read().drop("gained_seconds", "gained_sessions", "begin_date", "end_date")
 
     def gains(self, batch: int) -> DataFrame:
         """What a merged batch added to each client's ``total_ses_len`` and ``sessions``."""
@@ -160,16 +169,18 @@ class ProfileTable:
             F.collect_set(utc_date("epoch_ts")).alias("active_dates"),
             last_hit,
         )
-        both = new.alias("new").join(self.table.read().alias("old"), "client_ip", "left")
         all_dates = F.array_union("old.active_dates", "new.active_dates")
-        merged = both.select(
-            "client_ip",
-            F.least("old.first_time", "new.first_time").alias("first_time"),
-            (F.coalesce("old.hits", F.lit(0)) + F.col("new.hits")).alias("hits"),
-            F.coalesce(all_dates, "new.active_dates").alias("active_dates"),
-            F.greatest("old.last_hit", "new.last_hit").alias("last_hit"),
-        )
-        self.table.apply(batch, merged)
+        with measured(new):
+            old = self.table.read(lambda stored: stored.join(new, "client_ip", "left_semi"))
+            both = new.alias("new").join(old.alias("old"), "client_ip", "left")
+            merged = both.select(
+                "client_ip",
+                F.least("old.first_time", "new.first_time").alias("first_time"),
+                (F.coalesce("old.hits", F.lit(0)) + F.col("new.hits")).alias("hits"),
+                F.coalesce(all_dates, "new.active_dates").alias("active_dates"),
+                F.greatest("old.last_hit", "new.last_hit").alias("last_hit"),
+            )
+            self.table.apply(batch, merged)
 
     def read(self) -> DataFrame:
         """One row per client."""

@@ -56,13 +56,13 @@ def hit_url(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_typed_log(lines: DataFrame, path: str) -> DataFrame:
     """Replace the typed table at ``path``, partitioned by ``log_date``, and read it back.
 
-    Each run publishes a new version in one step, so readers never see half a table and a failed
-    run leaves the old one in place. Requests with an invalid time are kept, under a null date.
+    Any Parquet reader sees one whole version there, and a failed run leaves the old one in place.
+    Requests with an invalid time are kept, under a null date.
     """
     typed = with_types(parse_lines(lines)).withColumn("log_date", utc_date(F.unix_seconds("time")))
     table = BatchTable(lines.sparkSession, path, typed.schema.toDDL(), partition_by=["log_date"])
-    table.append(table.next_batch(), typed)
-    return table.read_latest()
+    table.replace(0, typed)
+    return table.read()
 
 
 def typed_log_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

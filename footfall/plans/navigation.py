@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from footfall.functions.columns import sum_or_zero
-from footfall.functions.fields import is_client_error
+from footfall.functions.fields import is_client_error, is_success
 from footfall.functions.urls import is_page
 from footfall.operators.lookups import url_sections
 from footfall.operators.quantiles import exact_percentiles
 from footfall.operators.sequences import frequent_sequences
-from footfall.operators.sessions import SESSION
+from footfall.operators.sessions import SESSION, with_sessions
 from footfall.operators.shuffles import skew_join
-from footfall.operators.timeline import placed_hits, sessionize
+from footfall.operators.timeline import placed_hits, with_previous_hit
 from footfall.operators.trails import trail_steps
 from footfall.operators.windows import top_per_key, top_ranked, with_lookback
 from footfall.plans.reports import most_first
@@ -189,14 +189,17 @@ def section_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failing_moves(hits: DataFrame) -> DataFrame:
-    """The pages that were refused (4xx) straight after a page that was not, in one visit.
+    """The pages that were refused (4xx) straight after another page that worked, in one session.
 
-    The log has no referrer, so the page before stands in for it. Static files are ignored.
+    The log has no referrer, so the page before stands in for it. It worked if its status is below
+    400. Static files are no steps, but like any hit they keep the session open.
     """
-    pages = hits.where(is_page("url")).withColumn("refused", is_client_error("elb_status_code"))
+    status = F.col("elb_status_code")
+    answers = {"refused": is_client_error(status), "worked": is_success(status)}
+    pages = with_sessions(hits.withColumns(answers)).where(is_page("url"))
     return (
-        sessionize(pages, details=["url", "refused"])
-        .where("session = 0 and refused and not previous.refused and url != previous.url")
+        with_previous_hit(pages, details=["url", *answers, "beg_time"])
+        .where("beg_time = previous.beg_time and refused and previous.worked and url != previous.url")
         .groupBy(F.col("previous.url").alias("from_url"), F.col("url").alias("to_url"))
         .agg(F.count("*").alias("moves"), F.count_distinct("client_ip").alias("clients"))
     )

@@ -1,7 +1,6 @@
 """What the navigation queries return, in DuckDB SQL."""
 
 from footfall.plans.shared_sql import (
-    ACCESS_HITS,
     ACCESS_SESSIONS,
     IS_PAGE,
     STEPS,
@@ -100,16 +99,17 @@ SECTION_TRAFFIC = statement(
 )
 
 BROKEN_LINKS = statement(
-    ACCESS_HITS,
+    ACCESS_SESSIONS,
     f"""answers AS (
-        SELECT client_ip, url, epoch_us, epoch_ts,
-            coalesce({whole_number("elb_status_code")} BETWEEN 400 AND 499, false) AS refused
-        FROM hits WHERE {IS_PAGE})""",
+        SELECT client_ip, user_session_id, url, epoch_us,
+            coalesce({whole_number("elb_status_code")} BETWEEN 400 AND 499, false) AS refused,
+            coalesce({whole_number("elb_status_code")} BETWEEN 100 AND 399, false) AS worked
+        FROM numbered WHERE {IS_PAGE})""",
     """moves AS (
         SELECT client_ip, lag(url) OVER along AS from_url, url AS to_url FROM answers
-        WINDOW along AS (PARTITION BY client_ip ORDER BY epoch_us, url, refused)
-        QUALIFY refused AND NOT lag(refused) OVER along AND from_url <> to_url
-            AND epoch_ts - lag(epoch_ts) OVER along < 900)""",
+        WINDOW along AS (
+            PARTITION BY client_ip, user_session_id ORDER BY epoch_us, url, refused, worked)
+        QUALIFY refused AND lag(worked) OVER along AND from_url <> to_url)""",
     select="""
     SELECT from_url, to_url, count(*) AS moves, count(DISTINCT client_ip) AS clients
     FROM moves GROUP BY ALL""",

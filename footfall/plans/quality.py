@@ -1,6 +1,6 @@
 """Checks on the raw log: unusable lines, repeated deliveries, late lines and holes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import bucket, round_down, sum_or_zero
@@ -173,28 +173,46 @@ def late_hit_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restated_sessions(read_raw_hits(spark, data_dir))
 
 
-def daily_coverage(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+def daily_coverage(hits: DataFrame, gap: int = SESSION_GAP, idle_days: int = 90) -> DataFrame:
     """Per balancer and date, the minutes that have a hit and the silences between those minutes.
 
-    A silence is a run of empty minutes within the date. ``holes`` counts the silences that last a
-    whole ``gap``: if lines were lost there, every session that was open has been cut in two.
+    A silence is a run of empty minutes. It counts with its whole length on every date that it
+    touches, dates without any hit included. ``holes`` counts the silences that last a whole
+    ``gap``: if lines were lost there, every session that was open has been cut in two.
+
+    A balancer is taken to be out of service before its first date, after its last, and between
+    hits that lie more than ``idle_days`` apart. So a stray time of 1970 adds one row, not decades.
     """
-    minute, day_start = F.col(SLICE), F.col("day_start")
-    of_day = Window.partitionBy("elb", day_start).orderBy(minute)
-    before = minute - F.coalesce(F.lag(minute).over(of_day) + 1, bucket(day_start, MINUTE))
-    until_midnight = bucket(day_start + DAY, MINUTE) - minute - 1
-    after = F.when(F.lead(minute).over(of_day).isNull(), until_midnight).otherwise(0)
-    holes = [F.count_if(F.col(silence) * MINUTE >= gap) for silence in ("before", "after")]
+    minute, per_day = F.col(SLICE), DAY // MINUTE
+    in_order, midnight = Window.partitionBy("elb").orderBy(minute), round_down(minute, per_day)
+
+    def in_service(neighbour: Column) -> Column:
+        return F.when(F.abs(neighbour - minute) <= idle_days * per_day, neighbour)
+
+    def stretch(start: Column, end: Column, hits: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), hits.alias("hits"))
+
+    since = F.coalesce(in_service(F.col("earlier")) + 1, midnight)
+    until = F.when(in_service(F.col("later")).isNull(), midnight + per_day)
+    stretches = F.array(
+        stretch(since, minute, F.lit(0)),
+        stretch(minute, minute + 1, F.col("hits")),
+        stretch(minute + 1, until, F.lit(0)),
+    )
+    days = F.sequence(bucket("start", per_day), bucket(F.col("end") - 1, per_day))
+    silence = F.when(F.col("hits") == 0, F.col("end") - F.col("start")).otherwise(0)
     return (
         activity_spans(hits, ["elb"], MINUTE)
-        .withColumn("day_start", round_down("beg_time", DAY))
-        .withColumns({"before": before, "after": after})
-        .groupBy("elb", utc_date(day_start).alias("log_date"))
+        .withColumns({"earlier": F.lag(minute).over(in_order), "later": F.lead(minute).over(in_order)})
+        .select("elb", F.inline(stretches))
+        .where(F.col("start") < F.col("end"))
+        .withColumn("day", F.explode(days))
+        .groupBy("elb", utc_date(F.col("day") * DAY).alias("log_date"))
         .agg(
             F.sum("hits").alias("hits"),
-            F.count("*").alias("active_minutes"),
-            F.max(F.greatest("before", "after")).alias("longest_silence"),
-            sum(holes).alias("holes"),
+            F.count_if(F.col("hits") > 0).alias("active_minutes"),
+            F.max(silence).alias("longest_silence"),
+            F.count_if(silence * MINUTE >= gap).alias("holes"),
         )
     )
 

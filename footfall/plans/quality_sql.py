@@ -5,6 +5,7 @@ from footfall.plans.shared_sql import (
     PARSED,
     RAW_HITS,
     RAW_SESSIONS,
+    date_of,
     floor_to,
     line_pattern,
     sessions_of,
@@ -77,18 +78,26 @@ LATE_HIT_RESTATEMENT = statement(
 
 LOG_COVERAGE = statement(
     RAW_HITS,
-    f"""days AS (
-        SELECT elb, moment::DATE AS log_date, {floor_to("epoch_ts", 86400)} AS day_start,
-            count(*) AS hits, list(DISTINCT {floor_to("epoch_ts", 60)}) AS active
-        FROM hits GROUP BY ALL)""",
-    """empty_minutes AS (
-        SELECT elb, log_date,
-            tick - 60 * row_number() OVER (PARTITION BY elb, log_date ORDER BY tick) AS run
-        FROM (SELECT *, unnest(range(day_start, day_start + 86400, 60)) AS tick FROM days)
-        WHERE NOT list_contains(active, tick))""",
-    "silences AS (SELECT elb, log_date, run, count(*) AS span FROM empty_minutes GROUP BY ALL)",
-    select="""
-    SELECT elb, log_date, hits, len(active) AS active_minutes,
-        coalesce(max(span), 0) AS longest_silence, count(*) FILTER (span >= 15) AS holes
-    FROM days LEFT JOIN silences USING (elb, log_date) GROUP BY 1, 2, 3, 4""",
+    f"""active AS (
+        SELECT elb, {floor_to("epoch_ts", 60)} AS tick, count(*) AS hits FROM hits GROUP BY ALL)""",
+    """service AS (
+        SELECT *, sum(resumes) OVER (PARTITION BY elb ORDER BY tick) AS period FROM (
+            SELECT *, coalesce(
+                tick - lag(tick) OVER (PARTITION BY elb ORDER BY tick) > 90 * 86400, true
+            )::INTEGER AS resumes FROM active))""",
+    f"""ticks AS (
+        SELECT elb, tick, hits, (period, count(hits) OVER (PARTITION BY elb ORDER BY tick)) AS run
+        FROM (
+            SELECT elb, period, unnest(range(
+                {floor_to("min(tick)", 86400)}, {floor_to("max(tick)", 86400)} + 86400, 60)) AS tick
+            FROM service GROUP BY elb, period)
+        LEFT JOIN active USING (elb, tick))""",
+    """measured AS (
+        SELECT *, if(hits IS NULL, count_if(hits IS NULL) OVER (PARTITION BY elb, run), 0) AS span
+        FROM ticks)""",
+    select=f"""
+    SELECT elb, {date_of("tick")} AS log_date, coalesce(sum(hits), 0)::BIGINT AS hits,
+        count(hits) AS active_minutes, max(span)::BIGINT AS longest_silence,
+        count(DISTINCT run) FILTER (span >= 15) AS holes
+    FROM measured GROUP BY 1, 2""",
 )

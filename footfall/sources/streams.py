@@ -2,16 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from footfall.sources.log_lines import source_file_name
 from footfall.sources.tables import SCHEMAS
 from footfall.storage import folders
 
+# By default Spark silently skips files that are a week older than the newest one it has seen.
+_ANY_AGE = "4000000d"
+
+
+def _watcher(spark: SparkSession, inbox: str) -> DataStreamReader:
+    folders.create(spark, inbox)
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+
+
+def watch_parquet(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
+    """The rows of arriving Parquet files, however long ago they were written."""
+    return _watcher(spark, inbox).schema(schema).parquet(inbox)
+
 
 def watch_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The rows of arriving Parquet files, which have the declared schema of the table ``name``."""
-    folders.create(spark, inbox)
-    return spark.readStream.schema(SCHEMAS[name]).parquet(inbox, recursiveFileLookup=True)
+    return watch_parquet(spark, inbox, SCHEMAS[name])
 
 
 def watch_log_files(spark: SparkSession, inbox: str) -> DataFrame:
@@ -20,8 +33,8 @@ def watch_log_files(spark: SparkSession, inbox: str) -> DataFrame:
     A file counts as delivered when it was last modified. ``line_no`` is null, because many tasks
     may read one file and none knows how many lines come before its part.
     """
-    folders.create(spark, inbox)
-    return spark.readStream.text(inbox, recursiveFileLookup=True).select(
+    lines = _watcher(spark, inbox).text(inbox)
+    return lines.select(
         source_file_name().alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),

@@ -55,3 +55,30 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
         raise FileExistsError(target)
     if not file_system.rename(source, destination):
         raise OSError(f"could not rename {staged} to {target}")
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+class OwnFolders:
+    """Publishes folders and remembers them, since those are the only ones that it will remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._published: set[str] = set()
+
+    def publish(self, staged: str, target: str) -> None:
+        """Like :func:`publish`, for a folder that this run has written."""
+        publish(self._spark, staged, target)
+        self._published.add(target)
+
+    def remove(self, path: str) -> bool:
+        """Remove a folder if it was published through this object, and say whether it was."""
+        if path not in self._published:
+            return False
+        self._published.remove(path)
+        file_system, location = _locate(self._spark, path)
+        return file_system.delete(location, True)

@@ -68,3 +68,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`cached`, but computed at once, so that joins are planned from the true size.
+
+    If the rows turn out small, Spark broadcasts them and the other side is not shuffled at all.
+    """
+    with cached(rows):
+        rows.count()
+        yield rows

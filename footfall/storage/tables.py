@@ -2,11 +2,12 @@
 
 A batch is written to a hidden folder and then renamed into place. A job that stops halfway leaves
 nothing visible, and a batch that is offered again is recognized by its folder. Nothing is
-overwritten or deleted. A table has one writer at a time.
+overwritten, and a run removes only batches that it wrote itself. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ class BatchTable:
         self.partition_by = list(partition_by)
         self._stored = StructType.fromDDL(f"{schema}, batch bigint")
         self.columns = self._stored.names[:-1]
+        self._own = folders.OwnFolders(spark)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the stored batches, ascending; optionally only those below ``before``."""
@@ -48,13 +50,31 @@ class BatchTable:
 
     def commit(self, batch: int, staged: str) -> None:
         """Make a staged folder visible as this batch."""
-        folders.publish(self.spark, staged, self.folder(batch))
+        self._own.publish(staged, self.folder(batch))
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as this batch, unless it is stored already."""
         if not self.holds(batch):
             self.commit(batch, self.stage(rows))
 
+    def replace(self, batch: int, rows: DataFrame) -> None:
+        """Store ``rows`` as this batch. Earlier rows stay on disk, in a folder that readers skip.
+
+        The old batch is set aside only once the new one is written, and put back on an error.
+        """
+        staged, aside = self.stage(rows), f"{self.path}/_replaced-{uuid.uuid4().hex}"
+        if self.holds(batch):
+            folders.publish(self.spark, self.folder(batch), aside)
+        try:
+            self.commit(batch, staged)
+        finally:
+            if not self.holds(batch) and folders.exists(self.spark, aside):
+                folders.publish(self.spark, aside, self.folder(batch))
+
+    def retire(self, batches: Iterable[int]) -> list[int]:
+        """Remove those of the ``batches`` that this object stored, and give their numbers."""
+        return [batch for batch in batches if self._own.remove(self.folder(batch))]
+
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with its ``batch`` number."""
         reader = self.spark.read.schema(self._stored)
@@ -75,12 +95,21 @@ class BatchTable:
         return f"{self.path}/batch={batch}"
 
 
+class _Layer(NamedTuple):
+    """A stored ``batch`` of a ``table``, which holds the effect of all batches ``since`` one."""
+
+    table: BatchTable
+    since: int
+    batch: int
+
+
 class KeyedTable:
     """A table with one row per key, in which batches insert, update and delete rows.
 
-    A batch writes only the rows that it changes, and reading lays them over the newest snapshot.
-    The first batch serves as the first snapshot. A new one is written after every
-    ``snapshot_every`` batches, so reads stay cheap.
+    A batch writes only the rows that it changes, and reading lays them over the earlier ones.
+    Every ``snapshot_every`` batches, these are merged into a snapshot so that reads stay cheap. A
+    snapshot takes in older data only while that is no larger than itself, so a large history is
+    not copied for the sake of small batches.
     """
 
     def __init__(
@@ -92,11 +121,12 @@ class KeyedTable:
         snapshot_every: int = 16,
         partition_by: Sequence[str] = (),
     ):
+        self.spark = spark
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
         change_schema = f"{schema}, deleted boolean"
         self.changes = BatchTable(spark, f"{path}/changes", change_schema, partition_by)
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema, partition_by)
+        self.snapshots = BatchTable(spark, f"{path}/snapshots", change_schema, partition_by)
 
     def holds(self, batch: int) -> bool:
         """Whether this batch has been applied."""
@@ -111,24 +141,72 @@ class KeyedTable:
             raise ValueError(f"batch {batch} is older than batch {applied[-1]}, which is applied")
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        self.changes.append(batch, changes)
+        self.changes.append(batch, self._in_few_files(changes))
         if (len(applied) + 1) % self.snapshot_every == 0:
-            self.snapshots.append(batch, self.read())
-
-    def read(self) -> DataFrame:
-        """The current rows. Filters on them reach the scan of the snapshot."""
-        columns = self.snapshots.columns
-        applied, snapshot = self.changes.batches(), self.snapshots.batches()[-1:]
-        if snapshot:
-            base, recent = self.snapshots.read(snapshot), [b for b in applied if b > snapshot[0]]
-        else:
-            base, recent = self.changes.read(applied[:1]).where("not deleted"), applied[1:]
-        if not recent:
-            return base.select(*columns)
-        changed = latest = self.changes.read_numbered(recent)
-        if len(recent) > 1:
-            values = [name for name in self.changes.columns if name not in self.keys]
-            newest = [F.max_by(name, "batch").alias(name) for name in values]
-            latest = changed.groupBy(*self.keys).agg(*newest)
-        untouched = base.join(changed, self.keys, "left_anti")
-        return untouched.select(*columns).union(latest.where("not deleted").select(*columns))
+            self._take_snapshot()
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or those that ``narrow`` keeps.
+
+        ``narrow`` is applied to the stored versions of rows, before anything is shuffled. If it
+        keeps a version, it must keep the later versions of that key too.
+        """
+        *newer, oldest = self._layers() or [None]
+        base = narrow(self._versions([oldest] if oldest else [])).drop("batch")
+        if newer:
+            changed = narrow(self._versions(newer))
+            latest = self._latest(changed) if len(newer) > 1 else changed.drop("batch")
+            base = base.join(changed, self.keys, "left_anti").unionByName(latest)
+        return base.where("not deleted").select(*self.changes.columns[:-1])
+
+    def _layers(self) -> list[_Layer]:
+        """The snapshots and single batches that together hold all batches, the newest first."""
+        layers, snapshots = [], self.snapshots.batches()
+        for batch in reversed(self.changes.batches()):
+            if layers and batch >= layers[-1].since:
+                continue
+            if batch in snapshots:
+                (since,) = folders.numbered(self.spark, f"{self.snapshots.folder(batch)}/_holds", "since")
+                layers.append(_Layer(self.snapshots, since, batch))
+            else:
+                layers.append(_Layer(self.changes, batch, batch))
+        return layers
+
+    def _versions(self, layers: list[_Layer]) -> DataFrame:
+        changes, snapshots = (
+            table.read_numbered([layer.batch for layer in layers if layer.table is table])
+            for table in (self.changes, self.snapshots)
+        )
+        return changes.union(snapshots)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in self.changes.columns if name not in self.keys]
+        return versions.groupBy(*self.keys).agg(*[F.max_by(name, "batch").alias(name) for name in values])
+
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        """Otherwise every task would write a small file into every partition."""
+        return rows.hint("rebalance", *self.changes.partition_by)
+
+    def _take_snapshot(self) -> None:
+        """Merge the newest layers. What the last snapshot replaced goes now, long after its readers."""
+        layers = self._layers()
+        for table in (self.snapshots, self.changes):
+            in_use = {layer.batch for layer in layers if layer.table is table}
+            for batch in table.retire(set(table.batches()) - in_use):
+                # An empty folder still says that the batch was applied.
+                folders.create(self.spark, self.changes.folder(batch))
+
+        merged, merged_bytes = [], 0
+        for layer in layers:
+            size = folders.size(self.spark, layer.table.folder(layer.batch))
+            is_old = layer.table is self.snapshots or layer is layers[-1]
+            if merged and is_old and size > merged_bytes:
+                break
+            merged.append(layer)
+            merged_bytes += size
+        rows = self._latest(self._versions(merged))
+        if merged == layers:
+            rows = rows.where("not deleted")
+        staged = self.snapshots.stage(self._in_few_files(rows))
+        folders.create(self.spark, f"{staged}/_holds/since={merged[-1].since}")
+        self.snapshots.commit(layers[0].batch, staged)

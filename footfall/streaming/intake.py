@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.times import log_instant, utc_date
+from footfall.functions.times import utc_date
 from footfall.sources.beacons import first_copies
-from footfall.sources.hits import event_hits, examine_lines, is_timely
-from footfall.sources.log_lines import is_well_formed
-from footfall.storage.scratch import cached
+from footfall.sources.hits import examine_lines
+from footfall.storage.scratch import cached, measured
 from footfall.storage.tables import BatchTable
 from footfall.streaming.job import StreamJob
 
@@ -23,16 +21,6 @@ BEACON_SCHEMA = (
 )
 
 
-def untimely_lines_writer(lines: DataFrame, path: str) -> DataStreamWriter:
-    """Keep the lines of the hits that a live job leaves out, so that a batch job can add them.
-
-    Only the few lines whose time is off are checked in full.
-    """
-    timed = event_hits(lines, log_instant(F.substring_index("value", " ", 1)))
-    untimely = timed.where(F.when(~is_timely(), is_well_formed())).select(*lines.columns)
-    return untimely.writeStream.format("parquet").option("path", path)
-
-
 class LogIngest(StreamJob):
     """Parse arriving lines into ``hits``, by date. Lines that are no hit go to ``rejects``."""
 
@@ -41,17 +29,14 @@ class LogIngest(StreamJob):
         self.hits = BatchTable(self.spark, f"{path}/hits", HIT_SCHEMA, partition_by=["log_date"])
         self.rejects = BatchTable(self.spark, f"{path}/rejects", REJECT_SCHEMA)
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+    def process(self, arrivals: DataFrame, batch: int) -> None:
+        """Divide one batch between the two tables, parsing it once."""
         examined = (
             examine_lines(arrivals)
             .withColumn("log_date", utc_date("epoch_ts"))
             .withColumn("value", F.when(F.col("epoch_ts").isNull(), F.col("value")))
             .select(*self.hits.columns, "value")
         )
-        return {"lines": examined.writeStream.foreachBatch(self.process)}
-
-    def process(self, examined: DataFrame, batch: int) -> None:
-        """Divide one batch between the two tables, parsing it once."""
         with cached(examined):
             self.hits.append(batch, examined.where(F.col("epoch_ts").isNotNull()))
             self.rejects.append(batch, examined.where(F.col("epoch_ts").isNull()))
@@ -69,7 +54,8 @@ class BeaconDedup(StreamJob):
     """Store each beacon the first time that it is received.
 
     A repeat may come at any time, so no watermark could ever clear a state of seen ids. The stored
-    table serves as that state: a batch is checked against the stored ids within its own range.
+    table serves as that state: its ids are scanned, but only those of the batch go any further. The
+    scan skips files outside the batch's range of ids, which helps where ids rise with time.
     """
 
     source = "cookie_hits"
@@ -79,16 +65,15 @@ class BeaconDedup(StreamJob):
         super().__init__(arrivals, path)
         self.beacons = BatchTable(self.spark, f"{path}/beacons", BEACON_SCHEMA)
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"beacons": arrivals.writeStream.foreachBatch(self.process)}
-
-    def process(self, feed: DataFrame, batch: int) -> None:
+    def process(self, arrivals: DataFrame, batch: int) -> None:
         """Add the unseen beacons of one batch."""
-        lowest, highest = feed.agg(F.min("hit_id"), F.max("hit_id")).first()
-        seen = self.beacons.read().where(F.col("hit_id").between(lowest, highest))
         seconds = {"received_time": F.unix_seconds("received_at"), "epoch_ts": F.unix_seconds("ts")}
-        unseen = first_copies(feed).join(seen, "hit_id", "left_anti")
-        self.beacons.append(batch, unseen.withColumns(seconds))
+        with measured(arrivals.select("hit_id")) as ids:
+            lowest, highest = ids.agg(F.min("hit_id"), F.max("hit_id")).first()
+            stored = self.beacons.read().where(F.col("hit_id").between(lowest, highest))
+            seen = stored.join(ids, "hit_id", "left_semi")
+            unseen = first_copies(arrivals).join(seen, "hit_id", "left_anti")
+            self.beacons.append(batch, unseen.withColumns(seconds))
 
     def result(self) -> DataFrame:
         return self.beacons.read()

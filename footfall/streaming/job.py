@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from footfall.sources.hits import LATE_AFTER
+from footfall.sources.hits import LATE_AFTER, examine_lines, is_timely
 from footfall.sources.replay import deliver_in_order
-from footfall.sources.streams import watch_table
-from footfall.sources.tables import read_table
+from footfall.sources.streams import watch_parquet, watch_table
+from footfall.sources.tables import SCHEMAS, read_table
+from footfall.storage import folders
 from footfall.storage.scratch import cached, scratch_path
 from footfall.storage.tables import BatchTable
 
+# A batch number after any that Spark gives, and an epoch second after any that a log can name.
+FINAL_BATCH, END_OF_TIME = 2**31 - 1, 10**12
+
 # Jobs start one at a time, so that none takes on the settings of another.
 _STARTING = threading.Lock()
 
@@ -23,14 +27,16 @@ _STARTING = threading.Lock()
 class StreamJob(ABC):
     """A job that reads the stream ``arrivals`` and writes below ``path``.
 
-    The stream has the columns of the table ``source``, and its batches must come in the order of
-    the column ``arrival``. All progress is kept below ``path``, so a new job on the same stream and
-    path continues where the last one stopped.
+    The stream has the columns of the table ``source``, of which ``arrival`` says when a row came.
+    All progress is kept below ``path``, so a new job on the same stream and path continues where
+    the last one stopped.
     """
 
     source = "elb_log"
     arrival = "delivered_at"
-    settings: Mapping[str, str] = {}
+
+    # Spark settings for some of the job's queries, by their names.
+    settings: Mapping[str, Mapping[str, str]] = {}
 
     def __init__(self, arrivals: DataFrame, path: str):
         self.spark = arrivals.sparkSession
@@ -38,35 +44,53 @@ class StreamJob(ABC):
         self.path = path
 
     @abstractmethod
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries, by the names of their checkpoints."""
+    def process(self, arrivals: DataFrame, batch: int) -> None:
+        """Take in one batch. Doing so again, even after a stop halfway, must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
+    def writers(self) -> dict[str, DataStreamWriter]:
+        """The job's streaming queries by the names of their checkpoints, each feeding the next."""
+        return {"arrivals": self.arrivals.writeStream.foreachBatch(self._process_unless_finished)}
+
+    def publish_rest(self) -> None:
+        """Publish whatever was waiting for more input. Doing so again must change nothing."""
+
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start the job with a trigger such as ``processingTime="1 minute"``."""
-        checkpoints = f"{self.path}/checkpoints"
-        with _STARTING, _settings(self.spark, self.settings):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
-                for name, writer in self.writers(self.arrivals).items()
-            ]
+        return [self._start(name, writer, trigger) for name, writer in self.writers().items()]
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        for name in self.writers():
+            self._catch_up_with(name)
 
     def finish(self) -> None:
-        """Process the last arrivals and publish whatever was still waiting. No input may follow."""
-        self.catch_up()
+        """Process the last arrivals and publish all that was waiting. Later input is an error."""
+        first, *later = self.writers()
+        self._catch_up_with(first)
+        folders.create(self.spark, f"{self.path}/_finished")
+        self.publish_rest()
+        for name in later:
+            self._catch_up_with(name)
+
+    def _process_unless_finished(self, arrivals: DataFrame, batch: int) -> None:
+        if folders.exists(self.spark, f"{self.path}/_finished"):
+            raise RuntimeError(f"input arrived after the job in {self.path} was finished")
+        self.process(arrivals, batch)
+
+    def _start(self, name: str, writer: DataStreamWriter, trigger: dict) -> StreamingQuery:
+        with _STARTING, _settings(self.spark, self.settings.get(name, {})):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}")
+
+    def _catch_up_with(self, name: str) -> None:
+        query = self._start(name, self.writers()[name], {"availableNow": True})
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     @classmethod
     def replay(cls, spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
@@ -81,54 +105,101 @@ class StreamJob(ABC):
         return job.result()
 
 
-class SettlingJob(StreamJob):
-    """A job whose verdict on an event has to wait until no timely event can change it.
+class TimelyJob(StreamJob):
+    """A job that works on timely rows only, and stores the others in ``untimely``.
 
-    Spark's keyed state would hold all waiting events of a key in one task. Here they wait in a
-    table instead, so that each batch is judged by the same parallel operators as in a batch job.
-    Events carry an ``epoch_ts``, and the *horizon* is the first second that may still get events.
+    The *horizon* is the first second that may still get events. It trails the newest event by the
+    allowed delay and never goes back. A row behind it is untimely whatever arrival time it claims,
+    as when an old file is moved into the inbox. Each batch is divided once, so every row ends up on
+    exactly one side. The timely side is reduced to events, which are appended to ``admitted``.
     """
 
     event_schema: str
-    result_schema: str
 
-    _FINAL_BATCH = 2**31 - 1
-    _END_OF_TIME = 2**62
+    # How many seconds behind the horizon an event can still affect a result.
+    memory = 0
 
     def __init__(self, arrivals: DataFrame, path: str):
         super().__init__(arrivals, path)
-        self.waiting = BatchTable(self.spark, f"{path}/waiting", self.event_schema)
-        self.published = BatchTable(self.spark, f"{path}/published", self.result_schema)
+        self.admitted = BatchTable(self.spark, f"{path}/admitted", self.event_schema)
+        self.untimely = BatchTable(self.spark, f"{path}/untimely", SCHEMAS[self.source])
+        self.ledger = BatchTable(self.spark, f"{path}/ledger", "recent bigint, newest_ts bigint")
 
-    @abstractmethod
-    def events(self, arrivals: DataFrame) -> DataFrame:
-        """The timely events among newly arrived rows."""
+    def timed(self, arrivals: DataFrame) -> DataFrame:
+        """The arrivals that concern the job, with their own columns and what events are made of."""
+        hits = examine_lines(arrivals).where(F.col("epoch_ts").isNotNull())
+        return hits.select(*arrivals.columns, "epoch_ts", "client_ip", "elb", "elb_status_code")
 
     @abstractmethod
-    def settle(self, events: DataFrame, horizon: int) -> DataFrame:
-        """The results that are final at this horizon and were not published before."""
+    def events(self, rows: DataFrame) -> DataFrame:
+        """The events that some timely rows stand for. Each has an ``epoch_ts``."""
 
-    @abstractmethod
-    def keep(self, events: DataFrame, settled: DataFrame, horizon: int) -> DataFrame:
-        """The events that later results may depend on."""
+    def process(self, arrivals: DataFrame, batch: int) -> None:
+        recent = self.recent_batches(before=batch)
+        old_horizon = horizon_of(recent)
+        is_admitted = is_timely(self.arrival) & (F.col("epoch_ts") >= old_horizon)
+        with cached(self.timed(arrivals)) as rows:
+            self.untimely.append(batch, rows.where(~is_admitted))
+            self.admitted.append(batch, self.events(rows.where(is_admitted)))
+        if (newest := self.admitted.read([batch]).agg(F.max("epoch_ts")).first()[0]) is not None:
+            recent[batch] = newest
+        horizon = horizon_of(recent)
+        self.advance(batch, list(recent), old_horizon, horizon)
+
+        entries = [[number, last] for number, last in recent.items() if last + self.memory >= horizon]
+        entry = F.explode(F.lit(entries).cast("array<array<bigint>>")).alias("entry")
+        listed = self.spark.range(1, numPartitions=1).select(entry)
+        self.ledger.append(batch, listed.selectExpr("entry[0] as recent", "entry[1] as newest_ts"))
+        self.ledger.retire(self.ledger.batches(before=batch)[:-1])
+
+    def advance(self, batch: int, recent: list[int], old_horizon: int, horizon: int) -> None:
+        """Act on a move of the horizon, given the admitted batches that may bear on it."""
+
+    def recent_batches(self, before: int | None = None) -> dict[int, int]:
+        """The admitted batches that still matter, each with the second of its newest event."""
+        return dict(self.ledger.read_latest(before).collect())
+
+    def admitted_events(self) -> DataFrame:
+        """The events as a stream with the time column ``second``. None is behind its watermark."""
+        events = watch_parquet(self.spark, self.admitted.path, self.event_schema)
+        timed = events.withColumn("second", F.timestamp_seconds("epoch_ts"))
+        return timed.withWatermark("second", f"{LATE_AFTER} seconds")
+
+
+def horizon_of(recent: dict[int, int]) -> int:
+    """The first second that may still get events, given the newest event of each recent batch."""
+    return max(recent.values(), default=-END_OF_TIME) - LATE_AFTER + 1
+
+
+class SettlingJob(TimelyJob):
+    """A job whose verdict on an event has to wait until no timely event can change it.
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"events": arrivals.writeStream.foreachBatch(self.process)}
+    Spark's keyed state would hold all waiting events of a key in one task. Here they wait where
+    they were admitted, so that they are judged by the same parallel operators as in a batch job.
+    Each event is written once, and its batch is removed when nothing depends on it any more.
+    """
 
-    def process(self, arrivals: DataFrame, batch: int) -> None:
-        """Take in one batch. Doing so again, even after a stop halfway, changes nothing."""
-        waiting = self.waiting.read_latest(before=batch)
-        with cached(self.events(arrivals).unionByName(waiting)) as events:
-            newest = events.agg(F.max("epoch_ts")).first()[0]
-            if newest is not None:
-                horizon = newest - LATE_AFTER + 1
-                self.published.append(batch, self.settle(events, horizon))
-                self.waiting.append(batch, self.keep(events, self.published.read([batch]), horizon))
+    result_schema: str
 
-    def finish(self) -> None:
-        self.catch_up()
-        remaining = self.settle(self.waiting.read_latest(), self._END_OF_TIME)
-        self.published.append(self._FINAL_BATCH, remaining)
+    def __init__(self, arrivals: DataFrame, path: str):
+        super().__init__(arrivals, path)
+        self.published = BatchTable(self.spark, f"{path}/published", self.result_schema)
+
+    @abstractmethod
+    def settle(self, events: DataFrame, earlier: DataFrame, old_horizon: int, horizon: int) -> DataFrame:
+        """The results that become final between two horizons, given the recent ``earlier`` ones."""
+
+    def advance(self, batch: int, recent: list[int], old_horizon: int, horizon: int) -> None:
+        oldest = min(recent, default=batch)
+        self.admitted.retire(self.admitted.batches(before=oldest))
+        if recent and horizon > old_horizon:
+            earlier = self.published.read([b for b in self.published.batches(batch) if b >= oldest])
+            settled = self.settle(self.admitted.read(recent), earlier, old_horizon, horizon)
+            self.published.append(batch, settled)
+
+    def publish_rest(self) -> None:
+        recent = self.recent_batches()
+        self.advance(FINAL_BATCH, list(recent), horizon_of(recent), END_OF_TIME)
 
     def result(self) -> DataFrame:
         return self.published.read()

@@ -12,25 +12,27 @@ from footfall.functions.urls import url_path, without_query
 from footfall.operators.rates import hits_per_second, spaced_seconds, with_trailing_rate
 from footfall.operators.sessions import CLIENT
 from footfall.site import CART_PATH, PURCHASE_PATH
-from footfall.sources.hits import LATE_AFTER, event_hits, is_timely, line_hits
+from footfall.sources.hits import event_hits
 from footfall.storage.tables import KeyedTable
-from footfall.streaming.intake import untimely_lines_writer
-from footfall.streaming.job import SettlingJob, StreamJob
+from footfall.streaming.job import SettlingJob, TimelyJob
 
 WINDOW_SCHEMA = "elb string, window_start bigint, hits bigint, errors bigint, clients bigint"
 
 
-class TrafficWindows(StreamJob):
+class TrafficWindows(TimelyJob):
     """Keep the figures of each balancer's sliding windows in ``windows``, batch by batch."""
 
     length = 15 * MINUTE
     slide = 5 * MINUTE
 
+    event_schema = "elb string, client_ip string, epoch_ts bigint, failed boolean"
     settings = {
-        # Nothing is published when a window expires, so that can wait for the next batch with data.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        # The state is a few dozen windows per balancer, however much traffic there is.
-        "spark.sql.shuffle.partitions": "8",
+        "windows": {
+            # Nothing is published when a window expires, so that can wait for the next data.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            # The state is a few dozen windows per balancer, however much traffic there is.
+            "spark.sql.shuffle.partitions": "8",
+        }
     }
 
     def __init__(self, arrivals: DataFrame, path: str):
@@ -38,17 +40,12 @@ class TrafficWindows(StreamJob):
         keys = ["elb", "window_start"]
         self.windows = KeyedTable(self.spark, f"{path}/windows", WINDOW_SCHEMA, keys)
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+    def events(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("failed", is_server_error("elb_status_code"))
+
+    def writers(self) -> dict[str, DataStreamWriter]:
         updates = (
-            line_hits(arrivals)
-            .where(is_timely())
-            .select(
-                "elb",
-                "client_ip",
-                is_server_error("elb_status_code").alias("failed"),
-                F.timestamp_seconds("epoch_ts").alias("second"),
-            )
-            .withWatermark("second", f"{LATE_AFTER} seconds")
+            self.admitted_events()
             .groupBy("elb", F.window("second", f"{self.length} seconds", f"{self.slide} seconds"))
             .agg(
                 F.count("*").alias("hits"),
@@ -57,12 +54,10 @@ class TrafficWindows(StreamJob):
             )
             .withColumn("window_start", F.unix_seconds("window.start"))
         )
-        return {
-            "windows": updates.writeStream.outputMode("update").foreachBatch(self.process),
-            "untimely": untimely_lines_writer(arrivals, f"{self.path}/untimely"),
-        }
+        changed = updates.writeStream.outputMode("update").foreachBatch(self._store)
+        return {**super().writers(), "windows": changed}
 
-    def process(self, updates: DataFrame, batch: int) -> None:
+    def _store(self, updates: DataFrame, batch: int) -> None:
         """Store the changed windows. A repeated batch is still run, since that saves its state."""
         if self.windows.holds(batch):
             updates.write.format("noop").mode("append").save()
@@ -79,39 +74,31 @@ def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class BurstAlerts(SettlingJob):
-    """Alert when a client has ``threshold`` hits in ``span`` seconds, then rest for ``cooldown``.
-
-    The events are hits per second. An alert waits among them, with 0 hits, until it has cooled
-    down; that also keeps the seconds that are held as history from raising it again.
-    """
+    """Alert when a client has ``threshold`` hits in ``span`` seconds, then rest for ``cooldown``."""
 
     threshold = 20
     span = MINUTE
-    cooldown = 15 * MINUTE
+    cooldown = memory = 15 * MINUTE
 
     event_schema = "client_ip string, epoch_ts bigint, hits bigint"
     result_schema = "client_ip string, alert_time bigint, hits bigint"
 
-    def events(self, arrivals: DataFrame) -> DataFrame:
-        return hits_per_second(line_hits(arrivals).where(is_timely()), CLIENT)
+    def events(self, rows: DataFrame) -> DataFrame:
+        return hits_per_second(rows, CLIENT)
 
-    def settle(self, events: DataFrame, horizon: int) -> DataFrame:
+    def settle(self, events: DataFrame, earlier: DataFrame, old_horizon: int, horizon: int) -> DataFrame:
         second = F.col("epoch_ts")
         final_seconds = (
-            events.where((F.col("hits") > 0) & (second < horizon))
+            events.where((second > old_horizon - self.span) & (second < horizon))
             .groupBy("client_ip", second)
             .agg(F.sum("hits").alias("hits"))
         )
-        resting = (
-            events.where(F.col("hits") == 0)
-            .groupBy("client_ip")
-            .agg((F.max(second) + self.cooldown).alias("rests_until"))
-        )
+        rests_until = (F.max("alert_time") + self.cooldown).alias("rests_until")
         bursts = (
             with_trailing_rate(final_seconds, CLIENT, self.span)
             .where(F.col("rate") >= self.threshold)
-            .join(resting, "client_ip", "left")
-            .where(F.col("rests_until").isNull() | (second >= F.col("rests_until")))
+            .join(earlier.groupBy("client_ip").agg(rests_until), "client_ip", "left")
+            .where(second >= F.greatest("rests_until", F.lit(old_horizon)))
         )
         return (
             spaced_seconds(bursts, CLIENT, self.cooldown)
@@ -119,12 +106,6 @@ class BurstAlerts(SettlingJob):
             .selectExpr("client_ip", "epoch_ts as alert_time", "rate as hits")
         )
 
-    def keep(self, events: DataFrame, settled: DataFrame, horizon: int) -> DataFrame:
-        alerts = settled.selectExpr("client_ip", "alert_time as epoch_ts", "0L as hits")
-        matters_for = F.when(F.col("hits") == 0, self.span + self.cooldown).otherwise(self.span)
-        matters = F.col("epoch_ts") + matters_for > horizon
-        return events.where(matters).unionByName(alerts.where(matters))
-
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on clients that send requests too fast, at most one per client in 15 minutes."""
@@ -140,24 +121,22 @@ class AbandonedCarts(SettlingJob):
 
     source = "cookie_hits"
     arrival = "received_at"
-    patience = 15 * MINUTE
+    patience = memory = 15 * MINUTE
 
     event_schema = (
         "hit_id bigint, cookie_id bigint, epoch_us bigint, epoch_ts bigint, is_purchase boolean"
     )
     result_schema = "hit_id bigint, cookie_id bigint, cart_time bigint"
 
-    def events(self, arrivals: DataFrame) -> DataFrame:
+    def timed(self, arrivals: DataFrame) -> DataFrame:
         path = url_path(without_query("page_url"))
-        return (
-            event_hits(arrivals.dropna(subset=["cookie_id"]))
-            .where(is_timely(self.arrival) & path.isin(CART_PATH, PURCHASE_PATH))
-            .withColumn("is_purchase", path == PURCHASE_PATH)
-            .select(*self.waiting.columns)
-            .distinct()
-        )
+        views = event_hits(arrivals.dropna(subset=["cookie_id"]))
+        return views.where(path.isin(CART_PATH, PURCHASE_PATH)).withColumn("is_purchase", path == PURCHASE_PATH)
+
+    def events(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.admitted.columns).distinct()
 
-    def settle(self, events: DataFrame, horizon: int) -> DataFrame:
+    def settle(self, events: DataFrame, earlier: DataFrame, old_horizon: int, horizon: int) -> DataFrame:
         keys = ["cookie_id", "slice"]
         sliced = events.withColumn("slice", bucket("epoch_ts", self.patience))
         purchases = (
@@ -174,17 +153,15 @@ class AbandonedCarts(SettlingJob):
         cleared = (F.col("last_here") > viewed) | (
             F.col("first_ahead") < viewed + self.patience * MICROS_PER_SECOND
         )
+        is_due = (F.col("epoch_ts") + self.patience).between(old_horizon, horizon - 1)
         return (
-            sliced.where(~F.col("is_purchase") & (F.col("epoch_ts") + self.patience < horizon))
+            sliced.where(~F.col("is_purchase") & is_due)
             .join(purchases, keys, "left")
             .where(~F.coalesce(cleared, F.lit(False)))
             .selectExpr("hit_id", "cookie_id", "epoch_ts as cart_time")
             .distinct()
         )
 
-    def keep(self, events: DataFrame, settled: DataFrame, horizon: int) -> DataFrame:
-        return events.where(F.col("epoch_ts") + self.patience >= horizon)
-
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart views that no purchase followed within 15 minutes, reported as beacons arrive."""

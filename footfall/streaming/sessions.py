@@ -4,74 +4,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from footfall.operators.rates import hits_per_second
 from footfall.operators.session_updates import SESSION_SCHEMA
-from footfall.operators.sessions import SESSION_GAP
+from footfall.operators.sessions import CLIENT, SESSION_GAP
 from footfall.operators.windows import top_ranked
 from footfall.plans.incremental import SessionTable
 from footfall.plans.reports import most_first
-from footfall.sources.hits import LATE_AFTER, is_timely, line_hits
-from footfall.storage import folders
+from footfall.sources.hits import line_hits
+from footfall.storage.scratch import measured
 from footfall.storage.tables import BatchTable, KeyedTable
-from footfall.streaming.intake import untimely_lines_writer
-from footfall.streaming.job import StreamJob
+from footfall.streaming.job import END_OF_TIME, FINAL_BATCH, StreamJob, TimelyJob
 
 TOTAL_SCHEMA = "client_ip string, total_ses_len bigint, sessions bigint"
 
-# An epoch second after any that a log can name.
-_AFTER_ALL_HITS = 10**12
 
-
-class LiveSessions(StreamJob):
+class LiveSessions(TimelyJob):
     """Append each session of timely hits to ``sessions`` once no timely hit can change it.
 
-    Hits are merged into sessions within each task before the shuffle, so a busy client sends its
-    state a few spans and not its hits.
+    Hits are counted per second and merged into sessions within each task before the shuffle, so a
+    busy client sends its state a few spans and not its hits.
     """
 
+    event_schema = "client_ip string, epoch_ts bigint, hits bigint"
     settings = {
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+        "sessions": {
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+            "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+        }
     }
 
     def __init__(self, arrivals: DataFrame, path: str, gap: int = SESSION_GAP):
         super().__init__(arrivals, path)
         self.gap = gap
-        self._end_signal = BatchTable(self.spark, f"{path}/end_of_input", "epoch_ts bigint")
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+    def events(self, rows: DataFrame) -> DataFrame:
+        return hits_per_second(rows, CLIENT)
+
+    def writers(self) -> dict[str, DataStreamWriter]:
         # Session windows that touch are merged, but a pause of exactly one gap has to cut.
         window = F.session_window("second", f"{self.gap * 1000 - 1} milliseconds")
         closed = (
-            line_hits(arrivals)
-            .where(is_timely())
-            .select("client_ip", "epoch_ts")
-            .unionByName(self._end_of_input(), allowMissingColumns=True)
-            .withColumn("second", F.timestamp_seconds("epoch_ts"))
-            .withWatermark("second", f"{LATE_AFTER} seconds")
+            self.admitted_events()
             .groupBy("client_ip", window)
             .agg(
                 F.min("epoch_ts").alias("beg_time"),
                 F.max("epoch_ts").alias("end_time"),
                 (F.max("epoch_ts") - F.min("epoch_ts")).alias("ses_len"),
-                F.count("*").alias("hits"),
+                F.sum("hits").alias("hits"),
             )
             .drop("session_window")
             .writeStream.format("parquet")
         )
-        return {
-            "sessions": closed.option("path", f"{self.path}/sessions"),
-            "untimely": untimely_lines_writer(arrivals, f"{self.path}/untimely"),
-        }
-
-    def _end_of_input(self) -> DataFrame:
-        """A stream that is silent until :meth:`finish` moves the watermark past every session."""
-        folders.create(self.spark, self._end_signal.path)
-        reader = self.spark.readStream.schema("epoch_ts bigint")
-        return reader.parquet(self._end_signal.path, recursiveFileLookup=True)
+        return {**super().writers(), "sessions": closed.option("path", f"{self.path}/sessions")}
 
-    def finish(self) -> None:
-        self._end_signal.append(0, self.spark.sql(f"SELECT {_AFTER_ALL_HITS} AS epoch_ts"))
-        self.catch_up()
+    def publish_rest(self) -> None:
+        """An event of no client at the end of time moves the watermark past every session."""
+        last = f"SELECT string(NULL) AS client_ip, {END_OF_TIME} AS epoch_ts, 0L AS hits"
+        self.admitted.append(FINAL_BATCH, self.spark.sql(last))
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(SESSION_SCHEMA).parquet(f"{self.path}/sessions")
@@ -96,17 +85,13 @@ class Leaderboard(StreamJob):
         self.totals = KeyedTable(self.spark, f"{path}/totals", TOTAL_SCHEMA, keys=["client_ip"])
         self.boards = BatchTable(self.spark, f"{path}/boards", f"board_rank int, {TOTAL_SCHEMA}")
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        hits = line_hits(arrivals).select("client_ip", "epoch_ts")
-        return {"hits": hits.writeStream.foreachBatch(self.process)}
-
-    def process(self, hits: DataFrame, batch: int) -> None:
+    def process(self, arrivals: DataFrame, batch: int) -> None:
         """Update the sessions, the totals and the board. Each step is skipped if it is stored."""
-        self.sessions.merge(batch, hits)
-        gains = self.sessions.gains(batch)
-        known = self.totals.read().join(gains, "client_ip", "left_semi")
+        self.sessions.merge(batch, line_hits(arrivals))
         sums = [F.sum(figure).alias(figure) for figure in ("total_ses_len", "sessions")]
-        self.totals.apply(batch, gains.unionByName(known).groupBy("client_ip").agg(*sums))
+        with measured(self.sessions.gains(batch)) as gains:
+            known = self.totals.read(lambda stored: stored.join(gains, "client_ip", "left_semi"))
+            self.totals.apply(batch, gains.unionByName(known).groupBy("client_ip").agg(*sums))
 
         changed = self.totals.changes.read([batch]).drop("deleted")
         unchanged = self.boards.read_latest(before=batch).join(changed, "client_ip", "left_anti")

@@ -7,12 +7,20 @@ import pytest
 from footfall.functions.times import DAY
 from footfall.operators.sessions import sessions
 from footfall.operators.trails import trail_steps
-from footfall.plans.conversion import attribute_purchases, funnel
-from footfall.plans.engagement import daily_leaders, summarize_days, with_time_rank
+from footfall.plans.audience import human_clients, load_by_robot, protocol_reach
+from footfall.plans.conversion import attribute_purchases, funnel, visits_before_purchase
+from footfall.plans.engagement import (
+    cohort_retention,
+    daily_leaders,
+    summarize_days,
+    with_time_rank,
+)
 from footfall.plans.identity import compare_keys
-from footfall.plans.navigation import failing_moves
+from footfall.plans.navigation import companion_pages, failing_moves
 from footfall.plans.page_graph import goal_chances, page_graph, rank_pages
 from footfall.plans.quality import audit_files, daily_coverage, restated_sessions
+from footfall.plans.session_rules import sweep_gaps
+from footfall.plans.traffic import exits_by_outcome, flag_spikes, hourly_backend_health
 from footfall.sources.hits import line_hits, request_hits
 from footfall.sources.tables import SCHEMAS
 from tests.made_up import SHOP, line, moment, request
@@ -110,6 +118,121 @@ def test_silences_at_both_ends_of_a_date_count(hits):
     assert coverage.collect() == [("lb-1", FIRST_DAY, 5, 4, 1353, 4)]
 
 
+def all_day(day, without=()):
+    """One request a minute."""
+    return [request(day * DAY + minute * 60) for minute in range(1440) if minute not in without]
+
+
+def test_a_lost_day_gets_a_row_and_a_stray_time_only_one(hits):
+    coverage = daily_coverage(hits(request(0), *all_day(19_000), *all_day(19_002)))
+    assert [row[2:] for row in sorted(coverage.collect())] == [
+        (1, 1, 1439, 1),
+        (1440, 1440, 0, 0),
+        (0, 0, 1440, 1),
+        (1440, 1440, 0, 0),
+    ]
+
+
+def test_an_outage_across_midnight_is_a_hole_on_both_dates(hits):
+    coverage = daily_coverage(hits(*all_day(0, range(1426, 1440)), *all_day(1, range(14))))
+    assert [row[3:] for row in coverage.collect()] == [(1426, 28, 1)] * 2
+
+
+def test_a_page_that_failed_or_has_no_status_is_no_origin(hits):
+    origins = [request(0, status, elb_status_code=status) for status in ("503", "-", "302")]
+    missing = [request(1, client, "/gone", elb_status_code="404") for client in ("503", "-", "302")]
+    assert failing_moves(hits(*origins, *missing)).collect() == [(f"{SHOP}/", f"{SHOP}/gone", 1, 1)]
+
+
+def test_a_script_keeps_the_session_of_a_broken_link_open(hits):
+    missing = [request(1000, client, "/gone", elb_status_code="404") for client in "ab"]
+    moves = failing_moves(hits(request(0, "a"), request(800, "a", "/a.js"), request(0, "b"), *missing))
+    assert moves.collect() == [(f"{SHOP}/", f"{SHOP}/gone", 1, 1)]
+
+
+def test_a_client_depends_on_a_tls_version_only_if_it_used_no_other(hits):
+    uses = {"Till": ["TLSv1", "-"], "Fox": ["TLSv1.2", "TLSv1.3"], "Owl": ["TLSv1.3"] * 2, "Ant": ["-"]}
+    traffic = hits(*[request(ua=ua, ssl_protocol=used) for ua in uses for used in uses[ua]])
+    assert sorted(protocol_reach(traffic).collect()) == [
+        ("-", 2, 2, 1),
+        ("TLSv1", 1, 1, 1),
+        ("TLSv1.2", 1, 1, 0),
+        ("TLSv1.3", 3, 2, 1),
+    ]
+
+
+@pytest.fixture
+def robot_rules(frame):
+    return frame(SCHEMAS["ua_rules"], [(1, "robot", 1, "antbot", "Ant")])
+
+
+def test_unknown_sizes_and_times_add_nothing_to_a_robots_load(hits, robot_rules):
+    traffic = hits(
+        request(ua="AntBot/1", sent_bytes="3000000", backend_time="0.5"),
+        request(ua="AntBot/2", sent_bytes="-", backend_time="-1"),
+        request(sent_bytes="NaN", backend_time="-"),
+    )
+    loads = load_by_robot(traffic, robot_rules).collect()
+    assert set(loads) == {("Ant", 1, 2, 3.0, 0.5), (None, 1, 1, 0.0, 0.0)}
+
+
+def test_a_robots_hit_does_not_join_a_persons_sessions(frame, hits, robot_rules):
+    verdicts = [(1, "cleared", True, moment(0)), (2, "cleared", False, moment(1)), (3, "bot", True, moment(0))]
+    traffic = hits(
+        *[request(second, "cleared") for second in (0, 10, 1000)],
+        *[request(500, "cleared", ua="AntBot"), request(20, "cleared", ua="Owl"), request(0, "bot")],
+    )
+    found = human_clients(traffic, robot_rules, frame(SCHEMAS["client_labels"], verdicts))
+    assert found.select("client_ip", "total_ses_len", "sessions").collect() == [("cleared", 20, 2)]
+
+
+def test_visits_after_the_first_purchase_do_not_count(frame):
+    views = [(1, 0, "/"), (1, 1000, "/checkout/done?x"), (1, 5000, "/checkout/done"), (2, 0, "/")]
+    rows = [(cookie, moment(at), url) for cookie, at, url in [*views, (None, 0, "/checkout/done")]]
+    found = visits_before_purchase(frame("cookie_id bigint, ts timestamp, page_url string", rows))
+    assert sorted(found.collect()) == [(1, 2, 0, None), (2, 1, 1, 1000.0)]
+
+
+def test_a_cookie_counts_once_a_day_in_its_first_days_cohort(frame):
+    seen = [(1, 0), (1, DAY), (1, DAY + 5), (2, DAY - 1), (3, DAY), (None, 0)]
+    beacons = frame("cookie_id bigint, received_at timestamp", [(c, moment(at)) for c, at in seen])
+    assert sorted(cohort_retention(beacons).collect()) == [
+        (FIRST_DAY, 0, 2, 1.0),
+        (FIRST_DAY, 1, 1, 0.5),
+        (SECOND_DAY, 0, 1, 1.0),
+    ]
+
+
+def test_two_errors_in_one_session_hurt_it_once(hits):
+    errors = [request(at, elb_status_code="504", backend_time="-1") for at in (0, 1, 2000)]
+    health = hourly_backend_health(hits(*errors, *[request(9, backend_time=t) for t in "13"]))
+    assert health.collect() == [("172.16.0.1", 0, 5, 3, 2, 2.0, 3.0)]
+
+
+def test_a_spike_is_strictly_above_three_times_the_hour_before(frame):
+    minutes = frame("minute_start bigint, hits bigint", [(DAY - 60, 240), (DAY + 3540, 12), (DAY + 3600, 10), (2 * DAY, 9)])
+    flagged = [row[2:] for row in sorted(flag_spikes(minutes).collect())]
+    assert flagged == [(0.0, True), (4.0, False), (0.2, True), (0.0, False)]
+
+
+def test_an_image_after_the_last_page_does_not_undo_an_exit(hits):
+    slow, failed = request(0, backend_time="1.0"), request(1, elb_status_code="500", backend_time="9")
+    exits = exits_by_outcome(hits(slow, failed, request(2, path="/a.png")))
+    assert set(exits.collect()) == {("slow", 1, 0, 0.0), ("server_error", 1, 1, 1.0)}
+
+
+def test_companions_are_near_each_other_in_enough_sessions(hits):
+    trails = [*visit("a", "/x", "/y", "/x", "/z"), *visit("b", "/y", "/x"), *visit("c", "/x", "/q", "/y")]
+    found = companion_pages(trail_steps(hits(*trails)), distance=1)
+    x, y = f"{SHOP}/x", f"{SHOP}/y"
+    assert sorted(found.collect()) == [(x, 1, y, 2, 2 / 3), (y, 1, x, 2, 2 / 3)]
+
+
+def test_a_pause_of_exactly_the_swept_gap_cuts(hits):
+    swept = sweep_gaps(hits(request(0), request(59), request(119)), [60, 61])
+    assert swept.collect() == [(60, 2, 1, 29.5, 59), (61, 1, 0, 119.0, 119)]
+
+
 def test_a_broken_link_starts_on_a_working_page(hits):
     missing = [request(n, "a", f"/gone-{n}", elb_status_code="404") for n in (2, 3)]
     moves = failing_moves(hits(*visit("a", "/", "/logo.png"), *missing))

@@ -15,11 +15,17 @@ from tests.compare import rows_of
 from tests.made_up import DAY_ONE, line, request
 
 
-def test_a_second_run_replaces_the_typed_table(frame, tmp_path):
+def test_a_second_run_replaces_the_typed_table_and_a_failed_one_does_not(spark, frame, tmp_path):
     lines = frame("value string", [(line(request()),), (line(request(time="junk")),), ("bad",)])
     write_typed_log(lines, str(tmp_path))
+    after_one_run = rows_of(spark.read.parquet(str(tmp_path)))
     assert write_typed_log(lines, str(tmp_path)).count() == 2
-    assert (tmp_path / "batch=1" / "log_date=2024-03-11").is_dir()
+    with pytest.raises(Exception, match="made-up failure"):
+        failing = spark.range(1).selectExpr("string(raise_error('made-up failure')) as value")
+        write_typed_log(failing, str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == after_one_run
+    assert (tmp_path / "batch=0" / "log_date=2024-03-11").is_dir()
+    assert write_typed_log(lines.limit(1), str(tmp_path)).count() == 1
 
 
 def test_quarantined_and_usable_lines_make_up_the_log(spark, odd_data, tmp_path):
@@ -75,7 +81,7 @@ def test_each_file_is_loaded_once_despite_a_stop(spark, tmp_path):
     names = ["a.log", "b [1]+%41.log", "c.log"]
     for name in names:
         (inbox / name).write_text(f"{line(request())}\nnot a log line\n")
-    new_loader().stage()
+    next(new_loader().stage())
     assert new_loader().hits.read().count() == 0
     assert new_loader().run() == 3
 
@@ -86,6 +92,16 @@ def test_each_file_is_loaded_once_despite_a_stop(spark, tmp_path):
     assert rows_of(stored) == {("late.log", 10): 1, **{(name, 11): 1 for name in names}}
 
 
+def test_the_inbox_is_listed_once_for_many_loads(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name in "abc":
+        (tmp_path / "inbox" / name).write_text(line(request()))
+    loads = LogLoader(spark, str(tmp_path / "inbox"), str(tmp_path / "hits"), files_per_load=1).stage()
+    next(loads)
+    (tmp_path / "inbox" / "for the next run").write_text(line(request()))
+    assert len(list(loads)) == 2
+
+
 def merge_all(frame, table, batches):
     for batch, requests in batches:
         table.merge(batch, request_hits(frame(SCHEMAS["access_log"], requests)))

@@ -75,15 +75,27 @@ def test_open_sessions_are_counted_second_by_second(frame, draw):
     assert rows_of(open_sessions(table, [], 10)) == expected
 
 
-@pytest.mark.parametrize("spacing", [1, 7, 60, 61, 900])
-def test_spaced_seconds_are_picked_greedily(frame, draw, spacing):
-    seconds = draw.choices(range(-3000, 3000), k=700)
+def greedy_picks(seconds, spacing):
     picks = []
     for second in sorted(seconds):
         if not picks or second >= picks[-1] + spacing:
             picks.append(second)
-    rows = frame("key int, epoch_ts bigint", [(1, second) for second in seconds])
-    assert rows_of(spaced_seconds(rows, ["key"], spacing)) == Counter((1, pick) for pick in picks)
+    return picks
+
+
+@pytest.mark.parametrize(("spacing", "reach"), [*((s, 3000) for s in (1, 7, 60, 61, 900)), (10**5, 10**7)])
+def test_spaced_seconds_are_picked_greedily(frame, draw, spacing, reach):
+    seconds = {count: draw.choices(range(-reach, reach), k=count) for count in (1, 200, 700)}
+    rows = frame("key int, epoch_ts bigint", [(key, s) for key in seconds for s in seconds[key]])
+    expected = Counter((key, pick) for key in seconds for pick in greedy_picks(seconds[key], spacing))
+    assert rows_of(spaced_seconds(rows, ["key"], spacing)) == expected
+
+
+def test_a_client_that_polls_for_two_years_is_walked_exactly(spark):
+    seconds = range(0, 730 * 86_400, 61)
+    rows = spark.range(seconds.start, seconds.stop, seconds.step).selectExpr("1 as key", "id as epoch_ts")
+    picks = spaced_seconds(rows, ["key"], 1800).toArrow()["epoch_ts"].to_pylist()
+    assert sorted(picks) == greedy_picks(seconds, 1800)
 
 
 def test_frequent_sequences_allow_detours_and_repeats(frame, draw):
@@ -123,14 +135,16 @@ def test_a_core_that_all_sets_share_pairs_nobody_up(spark):
     assert similar_sets(members, 0.6).isEmpty()
 
 
-@pytest.mark.parametrize("max_inline", [0, 200])
-def test_agent_rules_match_as_plain_text_whether_inlined_or_joined(frame, max_inline):
+@pytest.mark.parametrize("unused_rules", [0, 2000])
+def test_agent_rules_match_as_plain_text_however_many_there_are(frame, unused_rules):
     rules = [
         (2, "browser", 1, "FOX", "Fox"),
         (1, "browser", 1, "owl (", "Owl"),
         (3, "browser", 9, "", "Any"),
         (4, "robot", 1, "b.t", "Dotted"),
         (5, "robot", 2, "%", "Percent"),
+        (6, "browser", 0, "nameless", None),
+        *[(10 + number, "robot", 0, f"unused-{number}", "No") for number in range(unused_rules)],
     ]
     expected = {
         ("Fox OWL (1)", "Owl", None, None),
@@ -138,9 +152,10 @@ def test_agent_rules_match_as_plain_text_whether_inlined_or_joined(frame, max_in
         ("100% B.T", "Any", None, "Dotted"),
         ("9%", "Any", None, "Percent"),
         ("", "Any", None, None),
+        ("Nameless Fox", None, None, None),
     }
     agents = frame("ua string", [row[:1] for row in expected])
-    named = with_agent_families(agents, frame(SCHEMAS["ua_rules"], rules), max_inline=max_inline)
+    named = with_agent_families(agents, frame(SCHEMAS["ua_rules"], rules))
     assert rows_of(named) == Counter(expected)
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from footfall.storage.scratch import materialize
 from tests.compare import assert_same_table, run_sql
 from tests.queries import QUERIES, STATEMENTS, run_together
 
@@ -13,8 +14,29 @@ CASES = [(name, "medium_data") for name in STATEMENTS] + [
 UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"]
 
 
+def assert_scalable(plan):
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def checked_writes(spark):
+    """Check the plan of whatever a query saves on the way, which its result no longer shows."""
+    frame_type = type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def checked_writer(rows):
+        assert_scalable(rows._jdf.queryExecution().sparkPlan().toString())
+        return writer_of(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(checked_writer))
+        with pytest.raises(AssertionError):
+            materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, checked_writes):
     def run(case):
         name, folder = case
         result = QUERIES[name](spark, folder)
@@ -29,7 +51,7 @@ def outcomes(request, spark):
 @pytest.mark.parametrize(("name", "data"), CASES)
 def test_query(name, data, outcomes, request):
     table, plan = outcomes[name, data].result()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(plan)
     assert table.num_rows > 0 or data == "empty_data"
     if name in STATEMENTS:
         assert_same_table(table, run_sql(request.getfixturevalue(data), STATEMENTS[name]))

@@ -6,12 +6,17 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.sessions import sessions, with_sessions
+from footfall.functions.times import DAY
+from footfall.operators import sessions as session_operators
+from footfall.operators.sessions import activity_spans, sessions, with_sessions
 from footfall.operators.shuffles import skew_join
 from footfall.operators.timeline import pauses, placed_hits, with_previous_hit
 from footfall.operators.trails import trail_steps
-from footfall.plans.exports import session_records
+from footfall.plans.exports import session_json_export, session_records
+from footfall.plans.incremental import ProfileTable, SessionTable
 from footfall.plans.traffic import peak_rates
+from footfall.storage.scratch import measured
+from tests.compare import rows_of
 from tests.queries import QUERIES
 
 HITS = 60_000
@@ -91,6 +96,48 @@ def test_a_flood_of_copies_is_labelled_by_many_tasks(cluster, operator):
     assert max(hits for _, hits in tasks) < HITS / 8
 
 
+def test_crowded_slices_beyond_the_broadcast_still_get_their_session(cluster, monkeypatch):
+    hits = cluster.range(0, 900, 1, 8).selectExpr("string(id % 3) as client_ip", "id % 5 * 1000 as epoch_ts")
+    expected = rows_of(with_sessions(hits))
+    monkeypatch.setattr(session_operators, "_MAX_CROWDED_SLICES", 2)
+    assert rows_of(with_sessions(hits, lane_size=10)) == expected
+
+
+def daily_hits(session, days, clients):
+    """One made-up hit at noon of each of some days, from each client."""
+    noon = F.explode(F.lit([day * DAY + DAY // 2 for day in days]).cast("array<bigint>"))
+    hits = session.range(0, clients, 1, 8).select(F.col("id").cast("string").alias("client_ip"), noon.alias("epoch_ts"))
+    return hits.selectExpr("*", "epoch_ts * 1000000 as epoch_us", "'Fox' as ua")
+
+
+def test_a_merge_with_many_stray_dates_reads_only_the_dates_that_it_touches(cluster, tmp_path):
+    table = SessionTable(cluster, str(tmp_path))
+    table.merge(0, daily_hits(cluster, range(1000, 1020), clients=200))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 20
+    with measured(activity_spans(daily_hits(cluster, [*range(0, 300, 3), 1007], clients=1))) as spans:
+        near = table.near(spans)
+        scans = [step for step in executed_steps(near) if step.nodeName().startswith("Scan parquet")]
+        assert [scan.metrics().apply("numFiles").value() for scan in scans] == [1]
+        assert near.count() == 1
+
+
+def test_a_profile_merge_shuffles_only_the_clients_of_the_batch(cluster, tmp_path):
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    profiles, shuffled = ProfileTable(cluster, str(tmp_path)), []
+    profiles.merge(0, daily_hits(cluster, [0], clients=50_000))
+    profiles.merge(1, daily_hits(cluster, [1], clients=20_000))
+    profiles.table.apply = lambda _, merged: shuffled.extend(map(sum, shuffles(merged)))
+    profiles.merge(2, daily_hits(cluster, [2], clients=5))
+    assert sum(shuffled) < 5_000
+
+
+def test_an_export_has_one_file_per_small_date_however_many_tasks_made_it(cluster, small_data, tmp_path):
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    session_json_export(cluster, small_data, str(tmp_path / "export"))
+    assert {len(list(date.glob("part-*"))) for date in tmp_path.glob("export/begin_date=*")} == {1}
+
+
 def test_a_hot_key_is_split_between_two_aggregates(cluster):
     hits = skewed_hits(cluster, flood=False)
     figures = hits.groupBy("client_ip").count()

@@ -66,3 +66,25 @@ def test_keyed_rows_are_inserted_updated_and_deleted(spark, frame, tmp_path, sna
         assert rows_of(table.read()) == dict.fromkeys(expected.items(), 1)
     with pytest.raises(ValueError, match="older"):
         table.apply(0, frame(SCHEMA, []))
+
+
+def test_small_batches_neither_copy_a_large_history_nor_pile_up(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=4)
+    table.apply(0, spark.range(20_000).selectExpr("string(id) as key", "int(id) as value"))
+    files = []
+    for batch in range(1, 24):
+        changes = [("0", batch, False), (str(batch), None, True)]
+        table.apply(batch, frame(f"{SCHEMA}, deleted boolean", changes))
+        files.append(len(list(tmp_path.rglob("*.parquet"))))
+    assert max(files[16:]) <= max(files[:16]) + 1 and table.snapshots.read().count() < 100
+    assert dict(table.read().collect()) == {"0": 23, **{str(key): key for key in range(24, 20_000)}}
+    assert all(map(table.holds, range(24)))
+
+
+def test_batches_of_an_earlier_run_are_never_removed(spark, frame, tmp_path):
+    BatchTable(spark, str(tmp_path), SCHEMA).append(0, frame(SCHEMA, [("a", 1)]))
+    table = BatchTable(spark, str(tmp_path), SCHEMA)
+    for batch in (0, 1):
+        table.append(batch, frame(SCHEMA, [("b", 2)]))
+    assert table.retire([0, 1]) == [1]
+    assert rows_of(table.read()) == {("a", 1): 1}

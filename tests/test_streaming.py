@@ -1,16 +1,19 @@
 """When the streaming jobs publish, and that stops and failures change nothing."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from footfall.sources.streams import watch_table
+from footfall.functions.times import DAY, HOUR
+from footfall.sources.streams import watch_log_files, watch_table
 from footfall.sources.tables import SCHEMAS
 from footfall.streaming.intake import BeaconDedup, LogIngest
 from footfall.streaming.monitoring import AbandonedCarts, BurstAlerts, TrafficWindows
 from footfall.streaming.sessions import Leaderboard, LiveSessions
 from tests.compare import assert_same_table, rows_of, run_sql
-from tests.made_up import SHOP, arrow_table, line, moment, request
+from tests.made_up import DAY_ONE, SHOP, arrow_table, line, moment, request
 from tests.queries import STATEMENTS, run_together
 
 # The jobs whose result could depend on where batches are cut.
@@ -114,7 +117,7 @@ def test_a_burst_waits_for_stragglers_and_is_not_repeated(spark, tmp_path):
     assert feed.deliver(log_file(200, *[request(100, "a")] * 19, request(130, "a"))) == []
     stragglers = [request(41, "a"), *[request(999, "a")] * 20, request(1000, "a")]
     assert feed.deliver(log_file(7240, *stragglers)) == []
-    assert feed.deliver(log_file(7320, request(7320, "b")), "waiting") == [("a", 100, 20)]
+    assert feed.deliver(log_file(7320, request(7320, "b")), "ledger") == [("a", 100, 20)]
     assert feed.finish() == [("a", 100, 20), ("a", 1000, 21)]
 
 
@@ -125,10 +128,63 @@ def test_a_cart_is_abandoned_only_when_no_timely_purchase_can_follow(spark, tmp_
     bought = [beacon(10 + n, at, 7000, n, "/checkout/done?x") for n, at in purchases.items()]
     assert feed.deliver(bought) == []
     abandoned = [(1, 1, 100), (3, 3, 100)]
-    assert feed.deliver([beacon(4, 9000, 9000, 4, "/cart")], "waiting") == abandoned
+    assert feed.deliver([beacon(4, 9000, 9000, 4, "/cart")], "ledger") == abandoned
     assert feed.finish() == [*abandoned, (4, 4, 9000)]
 
 
+@pytest.fixture(scope="module")
+def after_an_old_file(spark, tmp_path_factory):
+    """Finished jobs that got two fresh log files, and then one last modified 30 days earlier."""
+
+    def run(case):
+        kind, folder = case
+        job = kind(watch_log_files(spark, str(folder / "inbox")), str(folder / "output"))
+        for client, second in [("a", DAY_ONE), ("b", DAY_ONE + 1), ("old", DAY_ONE - 30 * DAY)]:
+            (folder / client).write_text(line(request(second, client)))
+            os.utime(folder / client, (second + 60, second + 60))
+            (folder / client).rename(folder / "inbox" / client)
+            job.catch_up()
+        job.finish()
+        return job, folder / "inbox"
+
+    kinds = [LogIngest, Leaderboard, LiveSessions, TrafficWindows, BurstAlerts]
+    yield from run_together(run, {kind: (kind, tmp_path_factory.mktemp("live")) for kind in kinds})
+
+
+@pytest.mark.parametrize("kind", [LogIngest, Leaderboard])
+def test_no_file_is_too_old_to_be_loaded(after_an_old_file, kind):
+    job, _ = after_an_old_file[kind].result()
+    assert rows_of(job.result(), "client_ip") == {("a",): 1, ("b",): 1, ("old",): 1}
+
+
+@pytest.mark.parametrize(("kind", "counted"), [(LiveSessions, 2), (TrafficWindows, 6), (BurstAlerts, 0)])
+def test_an_old_file_that_looks_timely_goes_to_the_side_folder(after_an_old_file, kind, counted):
+    job, _ = after_an_old_file[kind].result()
+    assert sum(row.hits for row in job.result().collect()) == counted
+    assert rows_of(job.untimely.read(), "file_name") == {("old",): 1}
+
+
+@pytest.mark.parametrize("kind", [LiveSessions, BurstAlerts])
+def test_input_after_the_finish_is_an_error(after_an_old_file, kind):
+    job, inbox = after_an_old_file[kind].result()
+    job.finish()
+    (inbox / "more").write_text(line(request()))
+    with pytest.raises(StreamingQueryException, match="was finished"):
+        job.catch_up()
+
+
+def test_stored_events_stay_level_over_many_triggers(frame, tmp_path):
+    job = AbandonedCarts(frame(SCHEMAS["cookie_hits"], []), str(tmp_path))
+    stored = []
+    for batch in range(50):
+        view = beacon(batch, batch * HOUR, batch * HOUR, path="/cart")
+        job.process(frame(SCHEMAS["cookie_hits"], [view]), batch)
+        stored.append((len(job.admitted.batches()), len(job.ledger.batches())))
+    job.publish_rest()
+    assert set(stored[4:]) == {(4, 2)}
+    assert rows_of(job.result(), "hit_id") == {(batch,): 1 for batch in range(50)}
+
+
 @pytest.fixture(scope="module")
 def finely_batched(spark, odd_data):
     yield from run_together(lambda job: job.replay(spark, odd_data, 7).toArrow(), BATCHED_JOBS)
