@@ -1,4 +1,4 @@
-"""Two cases in which Spark's optimizer has to be kept from undoing a plan for large data."""
+"""Cases in which Spark's optimizer has to be kept from undoing a plan for large data."""
 
 from collections.abc import Sequence
 
@@ -28,6 +28,14 @@ def skew_join(
     return _opaque(rows.join(_opaque(figures, keys), list(keys), how), keys)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` into the configured number of tasks, however small the rows are.
+
+    Adaptive execution merges partitions by their bytes, which suits no work that is heavy on few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _opaque(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The same rows, with some columns passed through a generator that no rewrite sees through."""
     names = rows.columns

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import bucket
 from footfall.functions.times import DAY, utc_date
 from footfall.functions.urls import is_page
+from footfall.operators.bootstrap import ratio_intervals
 from footfall.operators.quantiles import exact_percentiles
 from footfall.operators.sessions import SESSION, Measure, sessions, with_sessions
 from footfall.operators.shuffles import skew_join
@@ -60,7 +61,7 @@ def with_time_rank(clients: DataFrame) -> DataFrame:
         block=-bucket("total_ses_len", 10_000),
     )
     ranks = totals.selectExpr("total_ses_len", "at_least - count + 1 as time_rank")
-    return clients.join(ranks, "total_ses_len").select(*clients.columns, "time_rank")
+    return skew_join(clients, ranks, ["total_ses_len"]).select(*clients.columns, "time_rank")
 
 
 def client_total_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,3 +170,30 @@ def daily_leaders(session_table: DataFrame, n: int = 10) -> DataFrame:
 def daily_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most engaged clients, and where they stood the day before."""
     return daily_leaders(sessions(read_access_hits(spark, data_dir)))
+
+
+def mean_length_intervals(visits: DataFrame, min_clients: int = 50) -> DataFrame:
+    """The mean session length with its 95% interval, per ``log_date`` and, under null, overall.
+
+    Clients are resampled with all their sessions, because one client's sessions are not
+    independent. With fewer than ``min_clients`` an interval would mislead, and is null.
+    """
+    periods = F.explode(F.array(utc_date("beg_time"), F.lit(None)))
+    clients = (
+        visits.withColumn("log_date", periods)
+        .groupBy("client_ip", "log_date")
+        .agg(F.sum("ses_len").alias("total"), F.count("*").alias("size"))
+    )
+    has_enough = F.col("units") >= min_clients
+    return ratio_intervals(clients, ["log_date"]).select(
+        "log_date",
+        F.col("size").alias("sessions"),
+        F.col("units").alias("clients"),
+        F.col("ratio").alias("avg_ses_len"),
+        *[F.when(has_enough, F.col(bound)).alias(f"ci_{bound}") for bound in ("low", "high")],
+    )
+
+
+def session_length_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals on the daily mean session length, to tell real changes from a few heavy clients."""
+    return mean_length_intervals(sessions(read_access_hits(spark, data_dir)))
