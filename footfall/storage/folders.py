@@ -76,9 +76,9 @@ class OwnFolders:
         self._published.add(target)
 
     def remove(self, path: str) -> bool:
-        """Remove a folder if it was published through this object, and say whether it was."""
-        if path not in self._published:
+        """Remove a folder if it or its parent was published here, and say whether it was."""
+        if self._published.isdisjoint([path, path.rpartition("/")[0]]):
             return False
-        self._published.remove(path)
+        self._published.discard(path)
         file_system, location = _locate(self._spark, path)
         return file_system.delete(location, True)

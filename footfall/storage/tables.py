@@ -75,6 +75,16 @@ class BatchTable:
         """Remove those of the ``batches`` that this object stored, and give their numbers."""
         return [batch for batch in batches if self._own.remove(self.folder(batch))]
 
+    def retire_partitions(self, batch: int, below: int) -> list[str]:
+        """Remove a batch's numbered partitions ``below`` a number, if this object stored them.
+
+        Those of a batch that another run stored are left in place, and their folders returned.
+        """
+        column = self.partition_by[0]
+        stored = folders.numbered(self.spark, self.folder(batch), column)
+        paths = [f"{self.folder(batch)}/{column}={number}" for number in stored if number < below]
+        return [path for path in paths if not self._own.remove(path)]
+
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with its ``batch`` number."""
         reader = self.spark.read.schema(self._stored)
