@@ -18,6 +18,7 @@ from footfall.plans.engagement import (
 from footfall.plans.identity import compare_keys
 from footfall.plans.navigation import companion_pages, failing_moves
 from footfall.plans.page_graph import goal_chances, page_graph, rank_pages
+from footfall.plans.page_views import page_views
 from footfall.plans.quality import audit_files, daily_coverage, restated_sessions
 from footfall.plans.session_rules import sweep_gaps
 from footfall.plans.traffic import exits_by_outcome, flag_spikes, hourly_backend_health
@@ -253,3 +254,18 @@ def test_walks_over_a_graph_with_a_dead_end(hits):
     assert dict(chances.collect()) == {f"{SHOP}/": 0.5, f"{SHOP}/done": 1}
     scores = dict(rank_pages(graph, damping=0.5, iterations=2).collect())
     assert scores == pytest.approx({f"{SHOP}/": 13 / 32, f"{SHOP}/done": 19 / 32})
+
+
+def test_assets_go_to_the_latest_view_of_their_agent_and_session(hits):
+    timeline = [(0, "/a.js"), (5, "/b.css"), (10, "/x"), (10, "/y"), (10, "/y"), (10, "/c.png")]
+    timeline += [(800, "/d.jpg"), (800, "/d.jpg"), (1700, "/e.js")]
+    requests = [request(second, path=path) for second, path in timeline]
+    requests.append(request(11, path="/f.js", ua="Owl", sent_bytes="-"))
+    views = page_views(hits(*requests))
+    assert rows_of(views, "user_session_id", "url", "assets", "asset_bytes", "load_micros") == {
+        (1, None, 2, 1024, 5_000_000): 1,
+        (1, f"{SHOP}/x", 0, 0, 0): 1,
+        (1, f"{SHOP}/y", 3, 1536, 790_000_000): 1,
+        (1, None, 1, 0, 0): 1,
+        (2, None, 1, 512, 0): 1,
+    }
