@@ -23,8 +23,12 @@ def _running(
     order: Sequence[ColumnOrName],
     value: ColumnOrName,
     aggregate: Callable[[ColumnOrName], Column],
+    in_block: Callable[[ColumnOrName], Column] | None = None,
 ) -> DataFrame:
-    """Add ``_earlier`` and ``_within``: the aggregate over earlier blocks and up to the row."""
+    """Add ``_earlier`` and ``_within``: the aggregate over earlier blocks and up to the row.
+
+    ``in_block`` may name another window function for the latter.
+    """
     group = [_BLOCK, *keys]
     blocked = shuffled_once(rows.withColumn(_BLOCK, block), group)
     earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -33,7 +37,7 @@ def _running(
         .agg(aggregate(value).alias("_whole"))
         .select(*group, aggregate("_whole").over(earlier).alias("_earlier"))
     )
-    within = aggregate(value).over(Window.partitionBy(*group).orderBy(*order))
+    within = (in_block or aggregate)(value).over(Window.partitionBy(*group).orderBy(*order))
     return blocked.withColumn("_within", within).join(carried.hint("merge"), group).drop(_BLOCK)
 
 
@@ -73,6 +77,14 @@ def with_running_max(
     return parts.withColumn(name, F.greatest("_earlier", "_within")).drop("_earlier", "_within")
 
 
+def with_previous(
+    rows: DataFrame, name: str, value: ColumnOrName, *, keys: Sequence[str], block: Column
+) -> DataFrame:
+    """Add the key's next smaller ``value``. Values must differ, and ``block`` rise with them."""
+    parts = _running(rows, keys, block, [value], value, F.max, F.lag)
+    return parts.withColumn(name, F.coalesce("_within", "_earlier")).drop("_earlier", "_within")
+
+
 def with_lookback(
     rows: DataFrame,
     columns: Callable[[WindowSpec], dict[str, Column]],
