@@ -1,7 +1,8 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Neighbours are only ever aggregated, never listed, and the edges of a hub are joined in many tasks.
-Progress is saved to scratch tables, from which a lost executor's work is redone.
+Progress is saved to scratch tables, from which a lost executor's work is redone, and which go once
+the result is saved.
 """
 
 from itertools import count
@@ -10,7 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.shuffles import skew_join
-from footfall.storage.scratch import materialize, materialize_counted, materialize_measured
+from footfall.storage.scratch import (
+    distilled,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 # Iterations that run as one query, and so share one shuffle of the edges.
 ITERATIONS_PER_SAVE = 5
@@ -21,6 +27,7 @@ def _leaving(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return skew_join(edges, nodes.withColumnRenamed("node", "src"), ["src"], "inner")
 
 
+@distilled
 def propagate(edges: DataFrame, start: DataFrame, inflow: DataFrame, iterations: int) -> DataFrame:
     """Repeat ``value(dst) = inflow(dst) + sum(value(src) * weight)``, beginning with ``start``.
 
@@ -34,9 +41,10 @@ def propagate(edges: DataFrame, start: DataFrame, inflow: DataFrame, iterations:
             values = materialize(values)
         received = _leaving(edges, values).select(*passed_on)
         values = received.unionByName(inflow).groupBy("node").agg(F.sum("value").alias("value"))
-    return values
+    return materialize(values)
 
 
+@distilled
 def shortest_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The ``depth`` of each ``node`` that can be reached from one whose ``is_source`` is true.
 
@@ -58,7 +66,7 @@ def shortest_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             )
         depths, improved = materialize_measured(depths, F.count_if("improved"))
         if not improved:
-            return depths.drop("improved")
+            return materialize(depths.drop("improved"))
         finished = depths.where(F.col("depth") <= passes * ITERATIONS_PER_SAVE)
         unfinished = edges.join(finished.selectExpr("node as dst"), "dst", "left_anti")
         edges = materialize(_skip_corridors(unfinished))
@@ -80,6 +88,7 @@ def _skip_corridors(edges: DataFrame) -> DataFrame:
     )
 
 
+@distilled
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` for each ``node`` that an edge (``src``, ``dst``) ties to another node.
 
@@ -107,7 +116,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         components = leaders.join(of_leaders, "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
-    return components
+    return materialize(components)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The temporary folders that this process has made.
+_temporary: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,9 +37,19 @@ def create_temporary(spark: SparkSession, parent: str) -> str:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _temporary.add(path)
     return path
 
 
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove a folder ahead of time. It must lie in one from :func:`create_temporary`."""
+    file_system, location = _locate(spark, path)
+    parent, _, name = path.rpartition("/")
+    if parent not in _temporary or name != location.getName():
+        raise ValueError(f"{path} is not a temporary folder of this run")
+    file_system.delete(location, True)
+
+
 def numbered(spark: SparkSession, path: str, column: str) -> list[int]:
     """The numbers of the ``<column>=<number>`` folders in ``path``, ascending."""
     file_system, location = _locate(spark, path)

@@ -6,8 +6,10 @@ making, which is removed when the application ends.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from footfall.storage import folders
 
 _application_folders: dict[tuple[str, str], str] = {}
 
+# The tables that the running ``distilled`` job has written so far, by their paths.
+_working_tables: ContextVar[dict[str, DataFrame]] = ContextVar("working_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without the setting."""
@@ -46,7 +51,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = _working_tables.get({})[path] = spark.read.schema(rows.schema).parquet(path)
+    return table
+
+
+def distilled(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job that ends in :func:`materialize`, so that the tables before that one go.
+
+    Without this, the working tables of all steps would take space until the application ends.
+    """
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        written: dict[str, DataFrame] = {}
+        outer = _working_tables.set(written)
+        try:
+            result = job(*args, **kwargs)
+        finally:
+            _working_tables.reset(outer)
+        if not any(table is result for table in written.values()):
+            raise ValueError("the result must be a table that the job itself has materialized")
+        for path, table in written.items():
+            if table is result:
+                _working_tables.get({})[path] = table
+            else:
+                folders.remove_temporary(table.sparkSession, path)
+        return result
+
+    return run
 
 
 def materialize_measured(rows: DataFrame, metric: Column) -> tuple[DataFrame, object]:

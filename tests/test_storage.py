@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from footfall.storage.scratch import materialize_counted, shared_folder
+from footfall.storage import folders
+from footfall.storage.scratch import distilled, materialize, materialize_counted, shared_folder
 from footfall.storage.tables import BatchTable, KeyedTable
 from tests.compare import rows_of
 
@@ -88,3 +89,20 @@ def test_batches_of_an_earlier_run_are_never_removed(spark, frame, tmp_path):
         table.append(batch, frame(SCHEMA, [("b", 2)]))
     assert table.retire([0, 1]) == [1]
     assert rows_of(table.read()) == {("a", 1): 1}
+
+
+def test_a_distilled_job_leaves_only_its_result(spark, tmp_path):
+    earlier, steps = materialize(spark.range(3)), []
+
+    @distilled
+    def doubled(rows):
+        steps.append(materialize(rows.selectExpr("id * 2 as id")))
+        return materialize(steps[-1])
+
+    result = distilled(lambda: doubled(doubled(earlier)))()
+    assert sorted(row.id for row in result.union(earlier).collect()) == [0, 0, 1, 2, 4, 8]
+    assert not any(folders.exists(spark, file) for step in steps for file in step.inputFiles())
+    with pytest.raises(ValueError, match="materialized"):
+        distilled(lambda: materialize(earlier).distinct())()
+    with pytest.raises(ValueError, match="not a temporary folder"):
+        folders.remove_temporary(spark, str(tmp_path))
