@@ -83,6 +83,11 @@ class Ragged(NamedTuple):
         """One list."""
         return self.values[self.bounds[number] : self.bounds[number + 1]]
 
+    def locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For places in ``values``, the numbers of their lists and their offsets in those."""
+        rows = np.searchsorted(self.bounds, places, "right") - 1
+        return rows, places - self.bounds[rows]
+
     def take(self, rows: np.ndarray) -> "Ragged":
         """Some of the lists, in the given order."""
         starts = self.bounds[rows]

@@ -33,22 +33,28 @@ class Passage(NamedTuple):
 
 
 def aligned_passages(
-    text: np.ndarray, source: np.ndarray, seeds: np.ndarray, min_identity: float
+    text: np.ndarray, source: np.ndarray, matches: list[Passage], min_words: int, min_identity: float
 ) -> list[Passage]:
-    """The passages around ``seeds``, which are sorted pairs of places in ``text`` and ``source``."""
+    """The passages of ``min_words`` or more that the :func:`exact_matches` of two texts lie in."""
     edit_cost = 1 / max(1 - min_identity, 1e-9)
     passages: list[Passage] = []
     is_covered = np.zeros(len(text), bool)
-    for chain in chains(exact_matches(text, source, seeds)):
-        for passage in _bridged(text, source, chain, edit_cost, min_identity):
-            if not is_covered[passage.start : passage.end].all():
-                passages.append(_extended(text, source, passage, edit_cost))
-                is_covered[passages[-1].start : passages[-1].end] = True
+    for chain in chains(matches):
+        for core in _bridged(text, source, chain, edit_cost, min_identity):
+            if is_covered[core.start : core.end].all():
+                continue
+            passage = _extended(text, source, core, edit_cost)
+            if passage.end - passage.start >= min_words:
+                passages.append(passage)
+                is_covered[passage.start : passage.end] = True
     return passages
 
 
 def exact_matches(text: np.ndarray, source: np.ndarray, seeds: np.ndarray) -> list[Passage]:
-    """Grow seeds both ways for as long as the words agree. Matches don't overlap in ``text``."""
+    """Grow seeds both ways for as long as the words agree. Matches don't overlap in ``text``.
+
+    ``seeds`` are sorted pairs of places in ``text`` and ``source``.
+    """
     matches, places, seed, reached = [], np.ascontiguousarray(seeds[:, 0]), 0, 0
     while seed < len(seeds):
         here, there = seeds[seed].tolist()

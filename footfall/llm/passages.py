@@ -1,9 +1,11 @@
 """Removing passages that repeat across documents, even where some of their words were changed.
 
-Documents are sampled into seeds, and each seed is joined with its first occurrence alone. A
-passage that a million documents share thus costs a million alignments, and not their square. Each
-document is sent the stretches of earlier documents that its seeds point to, and chains and aligns
-them (see :mod:`footfall.llm.chaining`).
+1. Documents are sampled into seeds, and each seed is joined with its first occurrence alone. A
+   passage that a million documents share thus costs a million alignments, and not their square.
+2. Each document is sent the stretches of earlier ones that its seeds point to, and chains and
+   aligns them (see :mod:`footfall.llm.chaining`).
+3. Two documents may share a passage of which the first holder of its seeds has only a part. So
+   the *windows* of passage length that hold a seed but matched no source meet by their hashes.
 """
 
 import numpy as np
@@ -12,21 +14,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Ragged
-from footfall.llm.chaining import aligned_passages
+from footfall.llm.arrays import Ragged, ranges
+from footfall.llm.chaining import aligned_passages, exact_matches
 from footfall.llm.shared_keys import shared_keys
 from footfall.llm.tasks import Columns, identified_texts, map_batches, saved
 from footfall.llm.words import Words, gram_hashes
+from footfall.operators.shuffles import shuffled_once, skew_join
+from footfall.storage.scratch import distilled
 
-# A source is fetched for this many bytes around its seeds, per word of the shortest passage.
-_CONTEXT_BYTES = 24
+# A source is fetched for this many shortest passages to either side of its seeds.
+_CONTEXT = 3
 
 # Seeds whose offsets between the two documents lie in one band of this width share a stretch.
 _BAND_WORDS = 2048
 
-_RESULT = (
-    "doc_id bigint, text string, removed_words bigint, passages array<struct<"
-    "start:int, end:int, source_id:bigint, source_start:int, source_end:int, identity:double>>"
+_PASSAGE = (
+    "struct<start:int, end:int, source_id:bigint, source_start:int, source_end:int, "
+    "identity:double>"
 )
 
 
@@ -36,30 +40,34 @@ def remove_repeated_passages(
     """Cut from each ``text`` the passages that a document with a smaller ``doc_id`` has too.
 
     A passage has ``min_words`` or more, of which ``min_identity`` need no edit to equal the
-    source. Words are compared with A to Z in lower case. The result has a row for each row of
+    source. Every exact repeat is found, and an edited one if it has seeds left over half that
+    length. Words are compared with A to Z in lower case. The result has a row for each row of
     ``docs``: ``doc_id``, the remaining ``text``, ``removed_words``, and the ``passages``, each
     with its ``source_id``, its ``identity`` and its word offsets in both original texts.
 
-    Every exact repeat of ``min_words`` has a short and a long seed. It is missed only if all its
-    seeds first occur in other documents that each hold too little of it.
-
-    Null, empty and short texts stay as they are, and so do repeats within one document or among
-    rows of one id. Rows without a ``doc_id`` are left out, and other columns are ignored.
+    Null, empty and short texts stay as they are, and so do repeats within one document. Rows of
+    one id are taken to have one text, and are cut alike. Rows without a ``doc_id`` are left out,
+    and other columns are ignored.
     """
     if min_words < 2 * seed_words:
         raise ValueError("a passage must be at least twice as long as a seed")
     texts = identified_texts(docs)
-    wanted = saved(_wanted_stretches(texts, min_words, seed_words))
-    source = texts.alias("source")
-    stretch = F.substring(F.col("source.text").cast("binary"), F.col("origin") + 1, F.col("size"))
-    fetched = F.struct("source_id", "seeds", "known_word", "known_byte", stretch.alias("stretch"))
+    wanted = _wanted_stretches(texts, min_words, seed_words)
+    stretch = F.substring(F.col("text").cast("binary"), F.col("origin") + 1, F.col("size"))
+    fetched = F.struct("source_id", "seeds", "long_seeds", "skipped", stretch.alias("stretch"))
     sources = (
-        wanted.join(source, F.col("source_id") == F.col("source.doc_id"))
+        wanted.join(texts, F.col("source_id") == F.col("doc_id"))
         .groupBy(F.col("target_id").alias("doc_id"))
         .agg(F.collect_list(fetched).alias("sources"))
     )
-    joined = texts.join(sources, "doc_id", "left")
-    return map_batches(joined, lambda batch: _cut(batch, min_words, min_identity), _RESULT)
+    findings = map_batches(
+        texts.join(sources, "doc_id"),
+        lambda batch: _align(batch, min_words, min_identity),
+        f"doc_id bigint, passage {_PASSAGE}, window struct<hash:bigint, start:int>",
+    )
+    passages = _passages(shuffled_once(findings, ["doc_id"]), min_words)
+    result = f"doc_id bigint, text string, removed_words bigint, passages array<{_PASSAGE}>"
+    return map_batches(texts.join(passages, "doc_id", "left"), _cut, result)
 
 
 def minimizers(words: Ragged, width: int, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,36 +83,45 @@ def minimizers(words: Ragged, width: int, window: int) -> tuple[np.ndarray, np.n
     is_least = np.zeros(len(grams), bool)
     for shift in range(window):
         is_least[shift : shift + count] |= grams[shift : shift + count] == least
-    places = np.flatnonzero(is_least)
-    places = places[places + width <= words.bounds[np.searchsorted(words.bounds, places, "right")]]
+    places = _within_one_text(words, np.flatnonzero(is_least), width)
     return grams[places], places
 
 
+def _within_one_text(words: Ragged, places: np.ndarray, width: int) -> np.ndarray:
+    return places[places + width <= words.bounds[words.locate(places)[0] + 1]]
+
+
+def _slack(min_words: int) -> int:
+    """By how many words a long seed is shorter than a passage."""
+    return min_words * 3 // 10
+
+
+@distilled
 def _wanted_stretches(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     """The bytes of each source that a document has to see, with the seeds that lead there.
 
     Short seeds survive between edits. Long ones lead to the right source where a passage is made
-    of lines that are each common on their own.
+    of lines that are each common on their own, and every window holds one.
     """
-    long_window = max(min_words // 3, 1)
-    samplings = [(seed_words, seed_words), (min_words - long_window + 1, long_window)]
+    long_words, context = min_words - _slack(min_words), _CONTEXT * min_words
+    samplings = [(seed_words, seed_words), (long_words, _slack(min_words) + 1)]
 
     def seeds(batch: pa.Array):
         words = Words(batch)
         hashes = words.hashes()
         keys, places = zip(*(minimizers(hashes, *sampling) for sampling in samplings))
-        widths = np.repeat([width for width, _ in samplings], list(map(len, keys)))
+        widths = np.repeat([seed_words, long_words], list(map(len, keys)))
         places = np.concatenate(places)
-        owners = np.searchsorted(words.bounds, places, "right") - 1
-        offsets = places - words.bounds[owners], words.starts[places] - words.origins[owners]
-        return np.concatenate(keys), owners, [*offsets, widths]
-
-    word, first_word = F.col("word"), F.col("first_word")
-    context = _CONTEXT_BYTES * min_words
-    origin = F.greatest(F.min("first_byte") - context, F.lit(0))
-    return (
-        shared_keys(texts, seeds, ["word", "byte", "width"])
-        .where(F.col("doc_id") != F.col("first_doc_id"))
+        owners, offsets = hashes.locate(places)
+        starts = words.starts[places - np.minimum(offsets, context)]
+        ends = words.ends[np.minimum(places + widths + context, words.bounds[owners + 1]) - 1]
+        details = [offsets, widths, starts - words.origins[owners], ends - words.origins[owners]]
+        return np.concatenate(keys), owners, details
+
+    word, first_word, is_long = F.col("word"), F.col("first_word"), F.col("width") == long_words
+    return saved(
+        shared_keys(texts, seeds, ["word", "width", "from_byte", "to_byte"])
+        .where((F.col("doc_id") != F.col("first_doc_id")) | (is_long & (word != first_word)))
         .groupBy(
             F.col("doc_id").alias("target_id"),
             F.col("first_doc_id").alias("source_id"),
@@ -112,69 +129,117 @@ def _wanted_stretches(texts: DataFrame, min_words: int, seed_words: int) -> Data
         )
         .agg(
             F.collect_set(F.shiftleft(word, 32) + first_word).alias("seeds"),
+            F.collect_set(F.when(is_long, word)).alias("long_seeds"),
             (F.max(word + F.col("width")) - F.min(word)).alias("reach"),
-            origin.alias("origin"),
-            (F.max("first_byte") + context - origin).alias("size"),
-            F.min(first_word).alias("known_word"),
-            (F.min("first_byte") - origin).alias("known_byte"),
+            F.min("first_from_byte").alias("origin"),
+            (F.max("first_to_byte") - F.min("first_from_byte")).alias("size"),
+            F.greatest(F.min(first_word) - context, F.lit(0)).alias("skipped"),
         )
         .where(2 * F.col("reach") >= min_words)
     )
 
 
-def _cut(batch: pa.RecordBatch, min_words: int, min_identity: float) -> Columns:
-    has_sources = batch["sources"].is_valid()
-    suspects = batch.filter(has_sources)
-    words = Words(suspects["text"])
-    found = _find(words.hashes(), suspects["sources"], min_words, min_identity)
+def _align(batch: pa.RecordBatch, min_words: int, min_identity: float) -> Columns:
+    """A row for each passage that a text shares with its ``sources``, and for each open window."""
+    fetched, doc_ids = batch["sources"].flatten(), batch["doc_id"].to_numpy()
+    texts, stretches = Words(batch["text"]).hashes(), Words(fetched.field("stretch")).hashes()
+    seeds, long_seeds = (Ragged.from_lists(fetched.field(n)) for n in ("seeds", "long_seeds"))
+    source_ids, skipped = (fetched.field(name).to_numpy() for name in ("source_id", "skipped"))
+    owners = np.repeat(np.arange(len(batch)), batch["sources"].value_lengths().to_numpy())
+
+    is_open = _windows_around(texts, owners[long_seeds.owners], long_seeds.values, min_words)
+    holders, passages = [], []
+    for number in np.flatnonzero(source_ids != doc_ids[owners]):
+        owner, shift, packed = owners[number], int(skipped[number]), np.sort(seeds.row(number))
+        text, source, origin = texts.row(owner), stretches.row(number), texts.bounds[owner]
+        pairs = np.column_stack([packed >> 32, (packed & 0xFFFFFFFF) - shift])
+        matches = exact_matches(text, source, pairs)
+        for match in matches:
+            is_open[origin + match.start : origin + max(match.end - min_words + 1, 0)] = False
+        for found in aligned_passages(text, source, matches, min_words, min_identity):
+            in_source = source_ids[number], found.source_start + shift, found.source_end + shift
+            passages.append((found.start, found.end, *in_source, found.identity))
+            holders.append(doc_ids[owner])
+
+    # In repetitive text, a window may be open although a source has it, on another diagonal.
+    places, source_hashes = np.flatnonzero(is_open), gram_hashes(stretches.values, min_words)
+    hashes = gram_hashes(texts.values, min_words)[places]
+    twins = pc.indices_nonzero(pc.is_in(source_hashes, pa.array(hashes))).to_numpy().view(np.int64)
+    twins = _within_one_text(stretches, twins, min_words)
+    (rows, starts), (twin_rows, twin_starts) = texts.locate(places), stretches.locate(twins)
+    window_hashes = np.append(hashes, source_hashes[twins]).view(np.int64)
+    window_starts = np.append(starts, twin_starts + skipped[twin_rows])
+    windows = pa.StructArray.from_arrays([window_hashes, window_starts], ["hash", "start"])
+    return {
+        "doc_id": np.concatenate([np.array(holders, np.int64), doc_ids[rows], source_ids[twin_rows]]),
+        "passage": passages + [None] * len(windows),
+        "window": pa.concat_arrays([pa.nulls(len(passages), windows.type), windows]),
+    }
+
+
+def _windows_around(texts: Ragged, rows: np.ndarray, seeds: np.ndarray, width: int) -> np.ndarray:
+    """For each word, whether the window that begins there holds one of the long ``seeds``."""
+    first, last = np.maximum(seeds - _slack(width), 0), np.minimum(seeds, texts.counts[rows] - width)
+    holds_seed = np.zeros(len(texts.values), bool)
+    holds_seed[ranges(texts.bounds[rows] + first, np.maximum(last - first + 1, 0))] = True
+    return holds_seed
+
+
+def _passages(findings: DataFrame, min_words: int) -> DataFrame:
+    """Each document's aligned ``passages``, and its open windows that an earlier one has too."""
+    windows = findings.where(F.col("window").isNotNull()).select("doc_id", "window.*")
+    first = F.min(F.struct("doc_id", "start")).alias("first")
+    firsts = windows.groupBy("hash").agg(first, F.max("doc_id").alias("last_id"))
+    start, source_start = F.col("start"), F.col("first.start")
+    spans = [start, start + min_words, "first.doc_id", source_start, source_start + min_words]
+    repeats = (
+        skew_join(windows, firsts.where("first.doc_id < last_id"), ["hash"], "inner")
+        .where("first.doc_id < doc_id")
+        .select("doc_id", F.struct(*spans, F.lit(1.0)).cast(_PASSAGE))
+    )
+    aligned = findings.where(F.col("passage").isNotNull()).select("doc_id", "passage")
+    in_order = F.array_sort(F.collect_set("passage")).alias("passages")
+    return aligned.union(repeats).groupBy("doc_id").agg(in_order)
+
+
+def _cut(batch: pa.RecordBatch) -> Columns:
+    texts, has_passages = batch["text"], batch["passages"].is_valid()
+    words, found = Words(texts.filter(has_passages)), batch["passages"].drop_null().to_pylist()
     remaining, removed_words = [], np.zeros(len(batch), np.int64)
     passages = [[] for _ in range(len(batch))]
-    for suspect, row in enumerate(pc.indices_nonzero(has_sources).to_pylist()):
-        first, last = words.bounds[suspect : suspect + 2]
-        origin, end = words.origins[suspect], words.origins[suspect + 1] - 1
-        starts = np.append(words.starts[first:last], end) - origin
+    for number, row in enumerate(pc.indices_nonzero(has_passages).to_pylist()):
+        origin, end = words.origins[number], words.origins[number + 1] - 1
+        starts = np.append(words.starts[slice(*words.bounds[number : number + 2])], end) - origin
+        passages[row] = _covering([p for p in found[number] if p["end"] < len(starts)])
         is_kept, reached = np.ones(end - origin, bool), 0
-        for passage in sorted(found[suspect], key=lambda p: (p["start"], -p["end"], *p.values())):
-            if passage["end"] > reached:
-                passages[row].append(passage)
-                is_kept[starts[passage["start"]] : starts[passage["end"]]] = False
-                removed_words[row] += passage["end"] - max(passage["start"], reached)
-                reached = passage["end"]
+        for passage in passages[row]:
+            is_kept[starts[passage["start"]] : starts[passage["end"]]] = False
+            removed_words[row] += passage["end"] - max(passage["start"], reached)
+            reached = passage["end"]
         remaining.append(words.data[origin:end][is_kept].tobytes().decode(errors="replace"))
-    texts = batch["text"]
     return {
         "doc_id": batch["doc_id"],
-        "text": pc.replace_with_mask(texts, has_sources, pa.array(remaining, texts.type)),
+        "text": pc.replace_with_mask(texts, has_passages, pa.array(remaining, texts.type)),
         "removed_words": removed_words,
         "passages": passages,
     }
 
 
-def _find(texts: Ragged, sources: pa.Array, min_words: int, min_identity: float) -> list[list[dict]]:
-    """For each text, the passages that it shares with the stretches in its list of ``sources``."""
-    fetched = sources.flatten()
-    stretches, all_seeds = Words(fetched.field("stretch")), Ragged.from_lists(fetched.field("seeds"))
-    source_ids, known_words, known_bytes = (
-        fetched.field(name).to_numpy() for name in ("source_id", "known_word", "known_byte")
-    )
-    # One word of each stretch is known by both its offsets, which gives the words before it.
-    known_places = np.searchsorted(stretches.starts, stretches.origins[:-1] + known_bytes)
-    skipped_words = known_words - (known_places - stretches.bounds[:-1])
-    hashes, found = stretches.hashes(), [[] for _ in range(texts.rows)]
-    owners = np.repeat(np.arange(texts.rows), sources.value_lengths().to_numpy())
-    for number, (owner, skipped) in enumerate(zip(owners, skipped_words.tolist())):
-        packed = np.sort(all_seeds.row(number))
-        seeds = np.column_stack([packed >> 32, (packed & 0xFFFFFFFF) - skipped])
-        for passage in aligned_passages(texts.row(owner), hashes.row(number), seeds, min_identity):
-            if passage.end - passage.start >= min_words:
-                found[owner].append(
-                    {
-                        "start": passage.start,
-                        "end": passage.end,
-                        "source_id": source_ids[number],
-                        "source_start": passage.source_start + skipped,
-                        "source_end": passage.source_end + skipped,
-                        "identity": passage.identity,
-                    }
-                )
-    return found
+def _covering(passages: list[dict]) -> list[dict]:
+    """The passages that lie within no other, in order. Windows of one exact repeat are joined."""
+
+    def continues(before: dict, after: dict) -> bool:
+        diagonals = {(p["source_id"], p["end"] - p["source_end"]) for p in (before, after)}
+        are_exact = before["identity"] == after["identity"] == 1
+        return are_exact and len(diagonals) == 1 and after["start"] <= before["end"]
+
+    ordered = sorted(passages, key=lambda passage: (passage["start"], -passage["end"]))
+    kept = ordered[:1]
+    for passage in ordered[1:]:
+        if passage["end"] <= kept[-1]["end"]:
+            continue
+        if continues(kept[-1], passage):
+            kept[-1].update(end=passage["end"], source_end=passage["source_end"])
+        else:
+            kept.append(passage)
+    return kept

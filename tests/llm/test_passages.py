@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from footfall.llm import queries
-from footfall.llm.chaining import GAP_COST, Passage, aligned_passages, chains
+from footfall.llm.chaining import GAP_COST, Passage, aligned_passages, chains, exact_matches
 from footfall.llm.passages import remove_repeated_passages
 from footfall.llm.tables import read_table
 from tests.llm.made_up import DOCS, ODD_TEXTS, Writer, lower_words, words_of
@@ -83,6 +83,19 @@ def test_a_passage_with_changed_words_is_one_passage(planted):
     assert passage.end - passage.start > 185 and 0.9 < passage.identity < 0.97
 
 
+def test_a_repeat_is_cut_though_earlier_documents_hold_all_its_parts(frame):
+    writer, texts = Writer(11), []
+    for size, letters in [(50, "abcdef"), (51, "abcdef"), (70, "abcdef"), (50, ["a" * 90, "b" * 90])]:
+        passage = writer.words(size, letters)
+        texts += [passage[start : start + 49] for start in range(size - 48)]
+        texts += [passage[1:50] + writer.words(4) + passage, writer.words(3) + passage * 2]
+    refrains = [writer.words(size) for size in (1, 2, 7, 17, 36)]
+    texts += [sum(writer.choices(refrains, [20, 8, 2, 2, 1], k=40), []) for _ in range(80)]
+    docs = dict(enumerate(map(" ".join, texts)))
+    found = remove_repeated_passages(frame(DOCS, docs.items()).repartition(3)).collect()
+    assert_sound_and_complete(docs, {row.doc_id: row for row in found})
+
+
 def test_sample_documents(spark, medium_data):
     docs = {row.doc_id: row.text for row in read_table(spark, medium_data, "documents").collect()}
     found = queries.repeated_passages(spark, medium_data).collect()
@@ -118,5 +131,6 @@ def test_the_best_chain_equals_the_best_of_all_subsets():
 def test_unrelated_words_between_two_matches_split_a_chain():
     source = np.arange(700)
     text = np.concatenate([source[:300], 1000 + source[300:400], source[400:]])
-    found = aligned_passages(text, source, np.array([[5, 5], [500, 500]]), 0.8)
+    matches = exact_matches(text, source, np.array([[5, 5], [500, 500]]))
+    found = aligned_passages(text, source, matches, min_words=50, min_identity=0.8)
     assert sorted(found) == [(0, 300, 0, 300, 0), (400, 700, 400, 700, 0)]
