@@ -37,6 +37,9 @@ _SHARE_DAMPING = 0.03
 # Equally popular products are dealt into this many lots, which different tasks put in order.
 _LOTS = 256
 
+# The places on a shelf are listed in runs of this many, so that a crawler needs no long array.
+_RUN = 1000
+
 
 def recommend_products(beacons: DataFrame, cutoff: datetime.date, n: int = 10) -> DataFrame:
     """For each cookie that viewed a product before ``cutoff``, its ``n`` best unseen products."""
@@ -49,11 +52,15 @@ def recommend_products(beacons: DataFrame, cutoff: datetime.date, n: int = 10) -
     shares = stocked.groupBy("shelf").agg((F.sum("viewers") / max(all_views, 1)).alias("share"))
     interest = F.col("count") / (F.col("share") + _SHARE_DAMPING)
     taste = F.when(F.col("shelf") == _WHOLE_SHOP, 0).otherwise(interest) + _BASE_TASTE
-    browsed = seen.join(stocked, "product").groupBy("cookie_id", "shelf").count()
-    scores = (
+    browsed = skew_join(seen, stocked, ["product"], "inner").groupBy("cookie_id", "shelf").count()
+    first, last = F.col("first"), F.col("count") + n
+    places = (
         skew_join(browsed, shares, ["shelf"])
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + n)))
-        .join(_by_popularity(stocked), ["shelf", "place"])
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RUN))))
+        .withColumn("place", F.explode(F.sequence(first, F.least(first + _RUN - 1, last))))
+    )
+    scores = (
+        skew_join(places, _by_popularity(stocked), ["shelf", "place"], "inner")
         .select("cookie_id", "product", "lot", (taste * F.col("viewers")).alias("score"))
         .unionByName(seen, allowMissingColumns=True)
         .groupBy("cookie_id", "product")

@@ -107,11 +107,9 @@ def url_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_session_templates(hits: DataFrame) -> DataFrame:
     """Each session's numbers of ``distinct_paths`` and of ``distinct_templates``."""
     templates = path_templates(hits).select("path", "template")
+    visited = with_sessions(hits).select(*SESSION, url_path("url").alias("path")).distinct()
     return (
-        with_sessions(hits)
-        .select(*SESSION, url_path("url").alias("path"))
-        .distinct()
-        .join(templates, "path", "left")
+        skew_join(visited, templates, ["path"])
         .groupBy(*SESSION)
         .agg(
             F.count("path").alias("distinct_paths"),

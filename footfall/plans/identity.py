@@ -7,6 +7,7 @@ from footfall.functions.fields import standard_agent
 from footfall.functions.times import HOUR
 from footfall.operators.rates import open_sessions
 from footfall.operators.sessions import SESSION_GAP, Measure, sessions, with_sessions
+from footfall.operators.shuffles import skew_join
 from footfall.operators.timeline import with_runs
 from footfall.operators.visitors import stitch_cookies
 from footfall.sources.beacons import read_beacons
@@ -193,7 +194,7 @@ def visitor_engagement(beacons: DataFrame) -> DataFrame:
         beacons.select("cookie_id", "account_id", "ts").dropna(subset=["cookie_id"])
     )
     visits = sessions(
-        event_hits(beacons).join(stitch_cookies(beacons), "cookie_id"),
+        skew_join(event_hits(beacons), stitch_cookies(beacons), ["cookie_id"]),
         ["visitor_id"],
         low_cookie=Measure.least("cookie_id"),
         high_cookie=Measure.greatest("cookie_id"),

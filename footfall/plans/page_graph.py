@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import sum_or_zero
 from footfall.functions.urls import url_path
 from footfall.operators.graphs import propagate, shortest_depths
+from footfall.operators.shuffles import skew_join
 from footfall.operators.trails import move_counts
 from footfall.plans.navigation import read_steps
 from footfall.site import HOME_PATH, PURCHASE_PATH
@@ -41,11 +42,9 @@ def page_graph(steps: DataFrame) -> PageGraph:
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    moves = (
-        counts.join(pages.selectExpr("url as next_url", "node as dst"), "next_url")
-        .join(pages.withColumnRenamed("node", "src"), "url")
-        .drop("next_url")
-    )
+    targets = pages.selectExpr("url as next_url", "node as dst")
+    arriving = skew_join(counts, targets, ["next_url"], "inner").drop("next_url")
+    moves = skew_join(arriving, pages.withColumnRenamed("node", "src"), ["url"], "inner")
     return PageGraph(pages, moves, page_count)
 
 

@@ -7,13 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY
+from footfall.models.url_templates import count_session_templates
 from footfall.operators import sessions as session_operators
 from footfall.operators.sessions import activity_spans, sessions, with_sessions
 from footfall.operators.shuffles import skew_join
 from footfall.operators.timeline import pauses, placed_hits, with_previous_hit
 from footfall.operators.trails import trail_steps
+from footfall.plans.engagement import with_time_rank
 from footfall.plans.exports import session_json_export, session_records
+from footfall.plans.identity import visitor_engagement
 from footfall.plans.incremental import ProfileTable, SessionTable
+from footfall.plans.page_graph import page_graph
 from footfall.plans.traffic import peak_rates
 from footfall.storage.scratch import measured
 from tests.compare import rows_of
@@ -97,7 +101,9 @@ def test_a_flood_of_copies_is_labelled_by_many_tasks(cluster, operator):
 
 
 def test_crowded_slices_beyond_the_broadcast_still_get_their_session(cluster, monkeypatch):
-    hits = cluster.range(0, 900, 1, 8).selectExpr("string(id % 3) as client_ip", "id % 5 * 1000 as epoch_ts")
+    hits = cluster.range(0, 900, 1, 8).selectExpr(
+        "string(id % 3) as client_ip", "id % 5 * 1000 as epoch_ts"
+    )
     expected = rows_of(with_sessions(hits))
     monkeypatch.setattr(session_operators, "_MAX_CROWDED_SLICES", 2)
     assert rows_of(with_sessions(hits, lane_size=10)) == expected
@@ -106,7 +112,9 @@ def test_crowded_slices_beyond_the_broadcast_still_get_their_session(cluster, mo
 def daily_hits(session, days, clients):
     """One made-up hit at noon of each of some days, from each client."""
     noon = F.explode(F.lit([day * DAY + DAY // 2 for day in days]).cast("array<bigint>"))
-    hits = session.range(0, clients, 1, 8).select(F.col("id").cast("string").alias("client_ip"), noon.alias("epoch_ts"))
+    hits = session.range(0, clients, 1, 8).select(
+        F.col("id").cast("string").alias("client_ip"), noon.alias("epoch_ts")
+    )
     return hits.selectExpr("*", "epoch_ts * 1000000 as epoch_us", "'Fox' as ua")
 
 
@@ -114,9 +122,12 @@ def test_a_merge_with_many_stray_dates_reads_only_the_dates_that_it_touches(clus
     table = SessionTable(cluster, str(tmp_path))
     table.merge(0, daily_hits(cluster, range(1000, 1020), clients=200))
     assert len(list(tmp_path.rglob("*.parquet"))) == 20
-    with measured(activity_spans(daily_hits(cluster, [*range(0, 300, 3), 1007], clients=1))) as spans:
+    strays = daily_hits(cluster, [*range(0, 300, 3), 1007], clients=1)
+    with measured(activity_spans(strays)) as spans:
         near = table.near(spans)
-        scans = [step for step in executed_steps(near) if step.nodeName().startswith("Scan parquet")]
+        scans = [
+            step for step in executed_steps(near) if step.nodeName().startswith("Scan parquet")
+        ]
         assert [scan.metrics().apply("numFiles").value() for scan in scans] == [1]
         assert near.count() == 1
 
@@ -131,7 +142,9 @@ def test_a_profile_merge_shuffles_only_the_clients_of_the_batch(cluster, tmp_pat
     assert sum(shuffled) < 5_000
 
 
-def test_an_export_has_one_file_per_small_date_however_many_tasks_made_it(cluster, small_data, tmp_path):
+def test_an_export_has_one_file_per_small_date_however_many_tasks_made_it(
+    cluster, small_data, tmp_path
+):
     cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
     session_json_export(cluster, small_data, str(tmp_path / "export"))
@@ -145,6 +158,42 @@ def test_a_hot_key_is_split_between_two_aggregates(cluster):
     assert "SortMergeJoin(skew=true)" in [step.nodeName() for step in executed_steps(summed)]
 
 
+def ranks_of_idle_clients(numbers):
+    return with_time_rank(
+        numbers.selectExpr("md5(string(id)) as client_ip", "key as total_ses_len")
+    )
+
+
+def engagement_with_a_busy_cookie(numbers):
+    columns = ["key as cookie_id", "bigint(null) as account_id", "timestamp_seconds(id) as ts"]
+    return visitor_engagement(numbers.selectExpr(*columns))
+
+
+def page_kinds_with_a_common_page(numbers):
+    columns = ["md5(string(id)) as client_ip", "id as epoch_ts", "concat('/', key) as url"]
+    return count_session_templates(numbers.selectExpr(*columns))
+
+
+def moves_to_the_home_page(numbers):
+    columns = ["md5(string(id)) as url", "md5(string(key)) as next_url"]
+    return page_graph(numbers.selectExpr(*columns)).moves
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        ranks_of_idle_clients,
+        engagement_with_a_busy_cookie,
+        page_kinds_with_a_common_page,
+        moves_to_the_home_page,
+    ],
+)
+def test_a_lookup_splits_a_key_that_a_third_of_the_rows_have(cluster, analysis):
+    numbers = cluster.range(0, HITS, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) as key")
+    steps = executed_steps(analysis(numbers))
+    assert "SortMergeJoin(skew=true)" in [step.nodeName() for step in steps]
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
