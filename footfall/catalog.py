@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +20,13 @@ def queries() -> dict[str, Query]:
         for package in (plans, streaming, models)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     ]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The queries that one module defines."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if _is_query(function)
