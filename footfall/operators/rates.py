@@ -101,7 +101,8 @@ def _block_walks(rows: DataFrame, keys: Sequence[str], spacing: int) -> DataFram
 
     def count_before(seconds: Column, limit: Column) -> Column:
         def skip(count: Column, stride: Column) -> Column:
-            return F.when(F.get(seconds, count + stride - 1) < limit, count + stride).otherwise(count)
+            further = count + stride
+            return F.when(F.get(seconds, further - 1) < limit, further).otherwise(count)
 
         return F.aggregate(strides, F.lit(0), skip)
 
@@ -110,8 +111,8 @@ def _block_walks(rows: DataFrame, keys: Sequence[str], spacing: int) -> DataFram
 
     def walk(entry: Column) -> Column:
         def extend(picks: Column, _: Column) -> Column:
-            goes_on = F.element_at(picks, -1) + spacing <= last
-            return F.when(goes_on, F.array_append(picks, next_pick(seconds, picks))).otherwise(picks)
+            longer = F.array_append(picks, next_pick(seconds, picks))
+            return F.when(F.element_at(picks, -1) + spacing <= last, longer).otherwise(picks)
 
         steps = F.array_repeat(F.lit(0), bucket(last - entry, spacing).cast("int"))
         picks = F.aggregate(steps, F.array(entry).cast("array<bigint>"), extend)
@@ -127,7 +128,10 @@ def _block_walks(rows: DataFrame, keys: Sequence[str], spacing: int) -> DataFram
     )
     return (
         rows.groupBy(*keys, bucket("epoch_ts", width).alias("block"))
-        .agg(F.sort_array(F.collect_set("epoch_ts")).alias("seconds"), F.max("epoch_ts").alias("last"))
+        .agg(
+            F.sort_array(F.collect_set("epoch_ts")).alias("seconds"),
+            F.max("epoch_ts").alias("last"),
+        )
         .withColumn("last_before", F.lag(last).over(in_order))
         .withColumns({"is_certain": in_doubt == 0, "entries": F.slice(seconds, 1, in_doubt + 1)})
         .withColumn("ahead", entries_ahead)

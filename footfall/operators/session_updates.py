@@ -64,4 +64,6 @@ def is_near(spans: DataFrame, gap: int = SESSION_GAP) -> Column:
     reach = F.sequence(bucket(F.col("beg_time") - gap, DAY), bucket(F.col("end_time") + gap, DAY))
     days = [day for (day,) in spans.select(F.explode(reach)).distinct().collect()]
     first, last = F.unix_date("begin_date"), F.unix_date("end_date")
-    return F.exists(F.from_json(F.lit(str(days)), "array<int>"), lambda day: day.between(first, last))
+    return F.exists(
+        F.from_json(F.lit(str(days)), "array<int>"), lambda day: day.between(first, last)
+    )

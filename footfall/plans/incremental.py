@@ -80,7 +80,8 @@ class LogLoader:
             files = self.spark.read.text(list(map(folders.literal, paths)))
             hits = line_hits(files.select("value", self.file_name.alias("file_name")))
             folder = self.hits.stage(hits.withColumn("log_date", utc_date("epoch_ts")))
-            new.where(F.col("path").between(paths[0], paths[-1])).write.parquet(f"{folder}/{_FILE_LIST}")
+            in_load = new.where(F.col("path").between(paths[0], paths[-1]))
+            in_load.write.parquet(f"{folder}/{_FILE_LIST}")
             yield StagedLoad(folder, len(paths))
 
     def loaded_files(self) -> DataFrame:
@@ -137,7 +138,9 @@ class SessionTable:
         Sessions only grow, so a later version of a session is near whenever an earlier one is.
         """
         on_dates, clients = is_near(spans), spans.select("client_ip")
-        return self.table.read(lambda rows: rows.where(on_dates).join(clients, "client_ip", "left_semi"))
+        return self.table.read(
+            lambda rows: rows.where(on_dates).join(clients, "client_ip", "left_semi")
+        )
 
     def read(self) -> DataFrame:
         """One row per session."""

@@ -199,7 +199,9 @@ def failing_moves(hits: DataFrame) -> DataFrame:
     pages = with_sessions(hits.withColumns(answers)).where(is_page("url"))
     return (
         with_previous_hit(pages, details=["url", *answers, "beg_time"])
-        .where("beg_time = previous.beg_time and refused and previous.worked and url != previous.url")
+        .where(
+            "beg_time = previous.beg_time and refused and previous.worked and url != previous.url"
+        )
         .groupBy(F.col("previous.url").alias("from_url"), F.col("url").alias("to_url"))
         .agg(F.count("*").alias("moves"), F.count_distinct("client_ip").alias("clients"))
     )

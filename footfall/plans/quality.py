@@ -203,7 +203,9 @@ def daily_coverage(hits: DataFrame, gap: int = SESSION_GAP, idle_days: int = 90)
     silence = F.when(F.col("hits") == 0, F.col("end") - F.col("start")).otherwise(0)
     return (
         activity_spans(hits, ["elb"], MINUTE)
-        .withColumns({"earlier": F.lag(minute).over(in_order), "later": F.lead(minute).over(in_order)})
+        .withColumns(
+            {"earlier": F.lag(minute).over(in_order), "later": F.lead(minute).over(in_order)}
+        )
         .select("elb", F.inline(stretches))
         .where(F.col("start") < F.col("end"))
         .withColumn("day", F.explode(days))

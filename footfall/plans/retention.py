@@ -88,7 +88,7 @@ class RetainedLog:
         """Every session, archived or not, numbered across both, with its ``stored_hits``."""
         waiting = self.spark.read.schema(ARCHIVE_SCHEMA).parquet(*self._waiting_sessions().values())
         archived = self.archive.read().union(waiting).withColumn("stored_hits", F.lit(0))
-        live = _summaries(with_sessions(self.stored_hits())).withColumn("stored_hits", F.col("hits"))
+        live = _summaries(with_sessions(self.stored_hits())).selectExpr("*", "hits as stored_hits")
         number = F.row_number().over(Window.partitionBy("client_ip").orderBy("beg_time"))
         return live.union(archived).select(
             "client_ip", number.cast("bigint").alias("user_session_id"), *live.columns[1:]

@@ -34,8 +34,8 @@ def shareable_hits(hits: DataFrame, secret: str, min_clients: int = 5) -> DataFr
         .where(F.col("clients") >= min_clients)
     )
     for field in readable:
-        allowed = common.where(F.col("field") == field)
-        hits = skew_join(hits, allowed.select("text", "text").toDF(field, f"clear_{field}"), [field])
+        allowed = common.where(F.col("field") == field).select("text", "text")
+        hits = skew_join(hits, allowed.toDF(field, f"clear_{field}"), [field])
 
     def pseudonym(field: str) -> Column:
         digest = hmac_sha256(secret.encode(), F.concat(F.lit(f"{field}:"), field))

@@ -176,7 +176,8 @@ class KeyedTable:
             if layers and batch >= layers[-1].since:
                 continue
             if batch in snapshots:
-                (since,) = folders.numbered(self.spark, f"{self.snapshots.folder(batch)}/_holds", "since")
+                marker = f"{self.snapshots.folder(batch)}/_holds"
+                (since,) = folders.numbered(self.spark, marker, "since")
                 layers.append(_Layer(self.snapshots, since, batch))
             else:
                 layers.append(_Layer(self.changes, batch, batch))
@@ -191,14 +192,16 @@ class KeyedTable:
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self.changes.columns if name not in self.keys]
-        return versions.groupBy(*self.keys).agg(*[F.max_by(name, "batch").alias(name) for name in values])
+        return versions.groupBy(*self.keys).agg(
+            *[F.max_by(name, "batch").alias(name) for name in values]
+        )
 
     def _in_few_files(self, rows: DataFrame) -> DataFrame:
         """Otherwise every task would write a small file into every partition."""
         return rows.hint("rebalance", *self.changes.partition_by)
 
     def _take_snapshot(self) -> None:
-        """Merge the newest layers. What the last snapshot replaced goes now, long after its readers."""
+        """Merge the newest layers. What the last snapshot replaced has no readers now, and goes."""
         layers = self._layers()
         for table in (self.snapshots, self.changes):
             in_use = {layer.batch for layer in layers if layer.table is table}

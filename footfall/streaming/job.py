@@ -82,8 +82,9 @@ class StreamJob(ABC):
         self.process(arrivals, batch)
 
     def _start(self, name: str, writer: DataStreamWriter, trigger: dict) -> StreamingQuery:
+        checkpoint = f"{self.path}/checkpoints/{name}"
         with _STARTING, _settings(self.spark, self.settings.get(name, {})):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}")
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def _catch_up_with(self, name: str) -> None:
         query = self._start(name, self.writers()[name], {"availableNow": True})
@@ -146,7 +147,9 @@ class TimelyJob(StreamJob):
         horizon = horizon_of(recent)
         self.advance(batch, list(recent), old_horizon, horizon)
 
-        entries = [[number, last] for number, last in recent.items() if last + self.memory >= horizon]
+        entries = [
+            [number, last] for number, last in recent.items() if last + self.memory >= horizon
+        ]
         entry = F.explode(F.lit(entries).cast("array<array<bigint>>")).alias("entry")
         listed = self.spark.range(1, numPartitions=1).select(entry)
         self.ledger.append(batch, listed.selectExpr("entry[0] as recent", "entry[1] as newest_ts"))
@@ -186,7 +189,9 @@ class SettlingJob(TimelyJob):
         self.published = BatchTable(self.spark, f"{path}/published", self.result_schema)
 
     @abstractmethod
-    def settle(self, events: DataFrame, earlier: DataFrame, old_horizon: int, horizon: int) -> DataFrame:
+    def settle(
+        self, events: DataFrame, earlier: DataFrame, old_horizon: int, horizon: int
+    ) -> DataFrame:
         """The results that become final between two horizons, given the recent ``earlier`` ones."""
 
     def advance(self, batch: int, recent: list[int], old_horizon: int, horizon: int) -> None:

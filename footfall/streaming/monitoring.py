@@ -74,7 +74,7 @@ def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class BurstAlerts(SettlingJob):
-    """Alert when a client has ``threshold`` hits in ``span`` seconds, then rest for ``cooldown``."""
+    """Alert on ``threshold`` hits of a client in ``span`` seconds, then rest for ``cooldown``."""
 
     threshold = 20
     span = MINUTE
@@ -86,7 +86,9 @@ class BurstAlerts(SettlingJob):
     def events(self, rows: DataFrame) -> DataFrame:
         return hits_per_second(rows, CLIENT)
 
-    def settle(self, events: DataFrame, earlier: DataFrame, old_horizon: int, horizon: int) -> DataFrame:
+    def settle(
+        self, events: DataFrame, earlier: DataFrame, old_horizon: int, horizon: int
+    ) -> DataFrame:
         second = F.col("epoch_ts")
         final_seconds = (
             events.where((second > old_horizon - self.span) & (second < horizon))
@@ -131,12 +133,15 @@ class AbandonedCarts(SettlingJob):
     def timed(self, arrivals: DataFrame) -> DataFrame:
         path = url_path(without_query("page_url"))
         views = event_hits(arrivals.dropna(subset=["cookie_id"]))
-        return views.where(path.isin(CART_PATH, PURCHASE_PATH)).withColumn("is_purchase", path == PURCHASE_PATH)
+        relevant = views.where(path.isin(CART_PATH, PURCHASE_PATH))
+        return relevant.withColumn("is_purchase", path == PURCHASE_PATH)
 
     def events(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.admitted.columns).distinct()
 
-    def settle(self, events: DataFrame, earlier: DataFrame, old_horizon: int, horizon: int) -> DataFrame:
+    def settle(
+        self, events: DataFrame, earlier: DataFrame, old_horizon: int, horizon: int
+    ) -> DataFrame:
         keys = ["cookie_id", "slice"]
         sliced = events.withColumn("slice", bucket("epoch_ts", self.patience))
         purchases = (

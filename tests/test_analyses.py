@@ -24,6 +24,7 @@ from footfall.plans.session_rules import sweep_gaps
 from footfall.plans.traffic import exits_by_outcome, flag_spikes, hourly_backend_health
 from footfall.sources.hits import line_hits, request_hits
 from footfall.sources.tables import SCHEMAS
+from tests.compare import rows_of
 from tests.made_up import SHOP, line, moment, request
 
 FIRST_DAY, SECOND_DAY = datetime.date(1970, 1, 1), datetime.date(1970, 1, 2)
@@ -147,12 +148,19 @@ def test_a_page_that_failed_or_has_no_status_is_no_origin(hits):
 
 def test_a_script_keeps_the_session_of_a_broken_link_open(hits):
     missing = [request(1000, client, "/gone", elb_status_code="404") for client in "ab"]
-    moves = failing_moves(hits(request(0, "a"), request(800, "a", "/a.js"), request(0, "b"), *missing))
+    moves = failing_moves(
+        hits(request(0, "a"), request(800, "a", "/a.js"), request(0, "b"), *missing)
+    )
     assert moves.collect() == [(f"{SHOP}/", f"{SHOP}/gone", 1, 1)]
 
 
 def test_a_client_depends_on_a_tls_version_only_if_it_used_no_other(hits):
-    uses = {"Till": ["TLSv1", "-"], "Fox": ["TLSv1.2", "TLSv1.3"], "Owl": ["TLSv1.3"] * 2, "Ant": ["-"]}
+    uses = {
+        "Till": ["TLSv1", "-"],
+        "Fox": ["TLSv1.2", "TLSv1.3"],
+        "Owl": ["TLSv1.3"] * 2,
+        "Ant": ["-"],
+    }
     traffic = hits(*[request(ua=ua, ssl_protocol=used) for ua in uses for used in uses[ua]])
     assert sorted(protocol_reach(traffic).collect()) == [
         ("-", 2, 2, 1),
@@ -178,10 +186,18 @@ def test_unknown_sizes_and_times_add_nothing_to_a_robots_load(hits, robot_rules)
 
 
 def test_a_robots_hit_does_not_join_a_persons_sessions(frame, hits, robot_rules):
-    verdicts = [(1, "cleared", True, moment(0)), (2, "cleared", False, moment(1)), (3, "bot", True, moment(0))]
+    verdicts = [
+        (1, "cleared", True, moment(0)),
+        (2, "cleared", False, moment(1)),
+        (3, "bot", True, moment(0)),
+    ]
     traffic = hits(
         *[request(second, "cleared") for second in (0, 10, 1000)],
-        *[request(500, "cleared", ua="AntBot"), request(20, "cleared", ua="Owl"), request(0, "bot")],
+        *[
+            request(500, "cleared", ua="AntBot"),
+            request(20, "cleared", ua="Owl"),
+            request(0, "bot"),
+        ],
     )
     found = human_clients(traffic, robot_rules, frame(SCHEMAS["client_labels"], verdicts))
     assert found.select("client_ip", "total_ses_len", "sessions").collect() == [("cleared", 20, 2)]
@@ -211,19 +227,28 @@ def test_two_errors_in_one_session_hurt_it_once(hits):
 
 
 def test_a_spike_is_strictly_above_three_times_the_hour_before(frame):
-    minutes = frame("minute_start bigint, hits bigint", [(DAY - 60, 240), (DAY + 3540, 12), (DAY + 3600, 10), (2 * DAY, 9)])
+    minutes = frame(
+        "minute_start bigint, hits bigint",
+        [(DAY - 60, 240), (DAY + 3540, 12), (DAY + 3600, 10), (2 * DAY, 9)],
+    )
     flagged = [row[2:] for row in sorted(flag_spikes(minutes).collect())]
     assert flagged == [(0.0, True), (4.0, False), (0.2, True), (0.0, False)]
 
 
 def test_an_image_after_the_last_page_does_not_undo_an_exit(hits):
-    slow, failed = request(0, backend_time="1.0"), request(1, elb_status_code="500", backend_time="9")
+    slow, failed = request(0, backend_time="1.0"), request(
+        1, elb_status_code="500", backend_time="9"
+    )
     exits = exits_by_outcome(hits(slow, failed, request(2, path="/a.png")))
     assert set(exits.collect()) == {("slow", 1, 0, 0.0), ("server_error", 1, 1, 1.0)}
 
 
 def test_companions_are_near_each_other_in_enough_sessions(hits):
-    trails = [*visit("a", "/x", "/y", "/x", "/z"), *visit("b", "/y", "/x"), *visit("c", "/x", "/q", "/y")]
+    trails = [
+        *visit("a", "/x", "/y", "/x", "/z"),
+        *visit("b", "/y", "/x"),
+        *visit("c", "/x", "/q", "/y"),
+    ]
     found = companion_pages(trail_steps(hits(*trails)), distance=1)
     x, y = f"{SHOP}/x", f"{SHOP}/y"
     assert sorted(found.collect()) == [(x, 1, y, 2, 2 / 3), (y, 1, x, 2, 2 / 3)]

@@ -96,7 +96,8 @@ def test_the_inbox_is_listed_once_for_many_loads(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     for name in "abc":
         (tmp_path / "inbox" / name).write_text(line(request()))
-    loads = LogLoader(spark, str(tmp_path / "inbox"), str(tmp_path / "hits"), files_per_load=1).stage()
+    loader = LogLoader(spark, str(tmp_path / "inbox"), str(tmp_path / "hits"), files_per_load=1)
+    loads = loader.stage()
     next(loads)
     (tmp_path / "inbox" / "for the next run").write_text(line(request()))
     assert len(list(loads)) == 2

@@ -83,17 +83,23 @@ def greedy_picks(seconds, spacing):
     return picks
 
 
-@pytest.mark.parametrize(("spacing", "reach"), [*((s, 3000) for s in (1, 7, 60, 61, 900)), (10**5, 10**7)])
+@pytest.mark.parametrize(
+    ("spacing", "reach"), [*((s, 3000) for s in (1, 7, 60, 61, 900)), (10**5, 10**7)]
+)
 def test_spaced_seconds_are_picked_greedily(frame, draw, spacing, reach):
     seconds = {count: draw.choices(range(-reach, reach), k=count) for count in (1, 200, 700)}
     rows = frame("key int, epoch_ts bigint", [(key, s) for key in seconds for s in seconds[key]])
-    expected = Counter((key, pick) for key in seconds for pick in greedy_picks(seconds[key], spacing))
+    expected = Counter(
+        (key, pick) for key in seconds for pick in greedy_picks(seconds[key], spacing)
+    )
     assert rows_of(spaced_seconds(rows, ["key"], spacing)) == expected
 
 
 def test_a_client_that_polls_for_two_years_is_walked_exactly(spark):
     seconds = range(0, 730 * 86_400, 61)
-    rows = spark.range(seconds.start, seconds.stop, seconds.step).selectExpr("1 as key", "id as epoch_ts")
+    rows = spark.range(seconds.start, seconds.stop, seconds.step).selectExpr(
+        "1 as key", "id as epoch_ts"
+    )
     picks = spaced_seconds(rows, ["key"], 1800).toArrow()["epoch_ts"].to_pylist()
     assert sorted(picks) == greedy_picks(seconds, 1800)
 

@@ -25,7 +25,9 @@ SESSIONS = [
 
 @pytest.fixture
 def log(spark, frame, tmp_path):
-    requests = [request(DAY_ONE + n, client) for client, seconds in SECONDS.items() for n in seconds]
+    requests = [
+        request(DAY_ONE + n, client) for client, seconds in SECONDS.items() for n in seconds
+    ]
     stored = RetainedLog(spark, str(tmp_path))
     stored.store(request_hits(frame(SCHEMAS["access_log"], requests)))
     return stored

@@ -49,4 +49,6 @@ def test_pseudonyms_are_equal_just_where_the_originals_are(spark, request, data)
 def test_the_digest_is_standard_hmac(frame, key):
     values = frame("value string", [("",), ("é" * 100,), (None,)])
     for value, digest in values.select("value", hmac_sha256(key, "value")).collect():
-        assert digest == (None if value is None else hmac.digest(key, value.encode(), "sha256").hex())
+        assert digest == (
+            None if value is None else hmac.digest(key, value.encode(), "sha256").hex()
+        )

@@ -157,7 +157,9 @@ def test_no_file_is_too_old_to_be_loaded(after_an_old_file, kind):
     assert rows_of(job.result(), "client_ip") == {("a",): 1, ("b",): 1, ("old",): 1}
 
 
-@pytest.mark.parametrize(("kind", "counted"), [(LiveSessions, 2), (TrafficWindows, 6), (BurstAlerts, 0)])
+@pytest.mark.parametrize(
+    ("kind", "counted"), [(LiveSessions, 2), (TrafficWindows, 6), (BurstAlerts, 0)]
+)
 def test_an_old_file_that_looks_timely_goes_to_the_side_folder(after_an_old_file, kind, counted):
     job, _ = after_an_old_file[kind].result()
     assert sum(row.hits for row in job.result().collect()) == counted
