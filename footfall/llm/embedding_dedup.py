@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import Ragged, scramble
 from footfall.llm.components import Groups, LinkTally, with_components
 from footfall.llm.hnsw import BLOCK, Graph
-from footfall.llm.tasks import Columns, map_batches, map_groups, spread
-from footfall.operators.shuffles import skew_join
+from footfall.llm.tasks import Columns, map_batches, map_groups
+from footfall.operators.shuffles import skew_join, spread
 from footfall.storage.scratch import materialize
 
 SHARD_VECTORS = 8192

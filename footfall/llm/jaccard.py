@@ -22,9 +22,9 @@ from footfall.llm.arrays import Ragged
 from footfall.llm.components import LinkTally, with_components
 from footfall.llm.segments import Partition, candidates
 from footfall.llm.shared_keys import shared_keys
-from footfall.llm.tasks import Columns, identified_texts, map_batches, map_groups, saved, spread
+from footfall.llm.tasks import Columns, identified_texts, map_batches, map_groups, saved
 from footfall.llm.words import shingle_sets
-from footfall.operators.shuffles import skew_join
+from footfall.operators.shuffles import skew_join, spread
 
 # The shingles in a chunk. A set counts as some more, which bounds the pairs in a tile as well.
 CHUNK_SHINGLES, _SHINGLES_PER_SET = 1 << 18, 256

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, bounds_of, ranges, run_bounds, scramble
-from footfall.llm.tasks import Columns, map_batches, map_groups, shard_count
+from footfall.llm.tasks import Columns, in_repeatable_order, map_batches, map_groups, shard_count
 from footfall.llm.tokens import encoder
 
 # The text whose pieces are packed together: some hundreds of sequences, of which one may be short.
@@ -64,9 +64,9 @@ def pack(
         placement = {"sequence_id": numbers, "offset": offsets, "cost": costs}
         return dict(zip(shard.column_names, shard.columns)) | placement
 
-    pieces = map_batches(texts, cut, f"{_PIECE}, shard bigint{payload}").repartition("shard")
+    pieces = map_batches(in_repeatable_order(texts), cut, f"{_PIECE}, shard bigint{payload}")
     placed = f"{_PIECE}, sequence_id bigint, offset bigint, cost double{payload}"
-    return map_groups(pieces, "shard", place, placed, batch_bytes=1)
+    return map_groups(pieces.repartition("shard"), "shard", place, placed, batch_bytes=1)
 
 
 def sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:

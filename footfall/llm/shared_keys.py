@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, run_bounds, scramble
-from footfall.llm.tasks import Columns, map_batches, map_groups, saved, shard_count
+from footfall.llm.tasks import (
+    Columns,
+    in_repeatable_order,
+    map_batches,
+    map_groups,
+    saved,
+    shard_count,
+)
 from footfall.operators.shuffles import skew_join
 
 # The text whose keys make up one bucket, which is about a million of them.
@@ -45,7 +52,6 @@ def shared_keys(
     answer = ["holders", *(f"first_{name}" for name in own)]
 
     def deal(batch: pa.RecordBatch) -> Columns:
-        batch = batch.sort_by("doc_id")
         keys, owners, values = keys_of(batch["text"])
         doc_ids, weights = batch["doc_id"].to_numpy(), _weights(keys)
         bucket = np.where(weights > 0, keys, scramble(doc_ids)[owners]) % buckets
@@ -59,7 +65,9 @@ def shared_keys(
         return {"bucket": bucket[order[bounds[:-1]]], **packed}
 
     def match(batch: pa.RecordBatch) -> Columns:
-        entries = {name: Ragged.from_binary(batch[name], kind).values for name, kind in types.items()}
+        entries = {
+            name: Ragged.from_binary(batch[name], kind).values for name, kind in types.items()
+        }
         keys, weights = entries["key"], entries["weight"]
 
         def runs(ordered: np.ndarray) -> Ragged:
@@ -85,7 +93,8 @@ def shared_keys(
             **{name: pa.array(values).take(answered) for name, values in zip(answer, answers)},
         }
 
-    dealt = map_batches(texts, deal, "bucket bigint, " + ", ".join(f"{n} binary" for n in types))
+    packed_columns = ", ".join(f"{name} binary" for name in types)
+    dealt = map_batches(in_repeatable_order(texts), deal, f"bucket bigint, {packed_columns}")
     schema = ", ".join(f"{name} bigint" for name in ["key", *own, *answer])
     found = saved(map_groups(dealt.repartition("bucket"), "bucket", match, schema))
     answered = found.where(F.col("holders").isNotNull())

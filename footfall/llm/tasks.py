@@ -12,7 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -106,30 +106,35 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return texts.where(F.col("doc_id").isNotNull())
 
 
+def in_repeatable_order(texts: DataFrame) -> DataFrame:
+    """Each partition by ``doc_id`` and ``text``, for a function whose output depends on its batch.
+
+    Rows come out of a shuffle in any order. A task that is redone after the loss of its executor
+    would otherwise see other batches, and disagree with what was already read from its first run.
+    """
+    return texts.sortWithinPartitions("doc_id", "text")
+
+
 def shard_count(docs: DataFrame, bytes_per_shard: int, bytes_per_row: int = 64) -> int:
     """How many shards it takes to hold the ``text`` of ``docs``, counting a fixed cost per row."""
     total = sum_or_zero(F.octet_length("text")) + F.count("*") * bytes_per_row
     return docs.agg(total).first()[0] // bytes_per_shard + 1
 
 
-def spread(rows: DataFrame, key: str, groups: int = 1) -> DataFrame:
-    """Partition by ``key`` into a fixed number of tasks, at least one for each of ``groups``.
-
-    Adaptive execution merges partitions by their bytes, which suits no work that is heavy on few.
-    """
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, groups), key)
+def saved(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared scratch space, and free the shuffle files that led to them."""
+    table = materialize(rows)
+    free_shuffle_files(rows.sparkSession)
+    return table
 
 
-def saved(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared scratch space, and free the shuffle files that led to them.
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
 
-    Spark deletes shuffle files only once the garbage collector finds their plan unused. Left to
-    chance, the large shuffles of successive steps would all take disk space at the same time.
+    It does so only once the garbage collector finds their plan unused. Left to chance, the large
+    shuffles of successive steps would all take disk space at the same time.
     """
-    table = materialize(rows)
-    rows.sparkSession._jvm.System.gc()
-    return table
+    spark._jvm.System.gc()
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:

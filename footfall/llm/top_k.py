@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName
 from footfall.llm.arrays import Ragged, ranges, run_bounds
-from footfall.llm.tasks import Columns, map_batches, map_groups, spread
+from footfall.llm.tasks import Columns, map_batches, map_groups
+from footfall.operators.shuffles import spread
 from footfall.storage.scratch import materialize, materialize_counted
 
 SHARD_VECTORS, BLOCK_QUERIES = 16384, 1024

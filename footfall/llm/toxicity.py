@@ -15,14 +15,8 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, bounds_of
 from footfall.llm.subwords import Subwords, categories
-from footfall.llm.tasks import (
-    Columns,
-    identified_texts,
-    map_batches,
-    map_groups,
-    spread,
-    with_text_columns,
-)
+from footfall.llm.tasks import Columns, identified_texts, map_batches, map_groups, with_text_columns
+from footfall.operators.shuffles import spread
 
 _ORDERS, _BITS, _DIMENSIONS = (3, 4, 5, 6), 20, 8
 
@@ -64,7 +58,7 @@ def train_toxicity(
         .join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     )
     clean, toxic = (
-        verdicts.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(examples_per_class)
+        verdicts.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")).limit(examples_per_class)
         for label in (0, 1)
     )
     sample = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
@@ -84,7 +78,9 @@ def train_toxicity(
     fitted = map_groups(bags.withColumn("all", F.lit(0)), "all", fit_all, schema).toArrow()
     if not len(fitted):
         return fit([], np.zeros(0, int), epochs)
-    embeddings, output, bias = (np.frombuffer(part[0].as_py(), np.float32) for part in fitted.columns)
+    embeddings, output, bias = (
+        np.frombuffer(part[0].as_py(), np.float32) for part in fitted.columns
+    )
     return ToxicityModel(embeddings.reshape(-1, _DIMENSIONS), output.reshape(-1, 2), bias)
 
 
@@ -101,13 +97,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         subwords = Subwords(texts, _word_characters())
         features, words = subwords.features(_ORDERS, _BITS), subwords.words
         per_word = Ragged(log_odds.take(features.values), features.bounds).sums(np.float64)
-        totals, sizes = (Ragged(x[words.values], words.bounds).sums() for x in (per_word, features.counts))
+        totals, sizes = (
+            Ragged(x[words.values], words.bounds).sums() for x in (per_word, features.counts)
+        )
         return {"score": (1 + np.tanh((totals / (sizes + _NEUTRAL_SUBWORDS) + bias) / 2)) / 2}
 
     return with_text_columns(docs, text, score, "score double")
 
 
-def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int) -> ToxicityModel:
+def fit(
+    bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int
+) -> ToxicityModel:
     """Train embeddings and softmax together, by Adagrad on a loss in which the classes weigh alike.
 
     A bag is its distinct subwords and the share of each.
@@ -131,7 +131,8 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: i
             continue
         error *= len(bags) / (2 * sizes[label])
         hidden_gradient, output_gradient = output @ error, np.outer(hidden, error)
-        squares[subwords] = seen = squares[subwords] + shares**2 * (hidden_gradient @ hidden_gradient)
+        seen = squares[subwords] + shares**2 * (hidden_gradient @ hidden_gradient)
+        squares[subwords] = seen
         output_squares += np.square(output_gradient).sum()
         bias_squares += error @ error
         moves = steps[subwords] * shares / np.sqrt(seen)
