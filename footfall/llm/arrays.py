@@ -1,5 +1,6 @@
 """Lists of unequal length as flat numpy arrays, so that a task needs no loop over their items."""
 
+import io
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,18 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def frozen(array: np.ndarray) -> list[bytes]:
+    """A binary column of one row, which holds a whole array with its type and shape."""
+    buffer = io.BytesIO()
+    np.save(buffer, array)
+    return [buffer.getvalue()]
+
+
+def thawed(column: pa.Array) -> np.ndarray:
+    """The array in the first row of a :func:`frozen` column."""
+    return np.load(io.BytesIO(column[0].as_py()))
+
+
 class Ragged(NamedTuple):
     """Many lists in one array: list ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
 

@@ -1,32 +1,29 @@
 """Exact top-k search by integer inner product, over impact-ordered indexes.
 
 Vectors are hashed into shards and queries into blocks, both of bounded size. Each shard is indexed
-once. One task searches one shard for one block, and the best of all shards are merged per query.
+once (see :mod:`footfall.llm.impact_index`). One task searches one shard for one block and rescores
+the possible members exactly, and the best of all shards are merged per query.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName
-from footfall.llm.arrays import Ragged, ranges, run_bounds
+from footfall.llm.arrays import Ragged, frozen, ranges, thawed
+from footfall.llm.impact_index import ImpactIndex
 from footfall.llm.tasks import Columns, map_batches, map_groups
 from footfall.operators.shuffles import spread
+from footfall.operators.windows import top_per_key
 from footfall.storage.scratch import materialize, materialize_counted
 
 SHARD_VECTORS, BLOCK_QUERIES = 16384, 1024
 
-# Two vectors below this squared length have a score, and bounds on it, that fit into 64 bits.
+# Two vectors below this squared length have a score that fits into 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**61
 
-# Rescoring costs about this many times as much, per posting, as going on through the segments.
-_RESCORING_COST = 4
-
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 256
 
 
 def quantized(vector: ColumnOrName, scale: int) -> Column:
@@ -55,8 +52,8 @@ def exact_top_k(
     (1.5 billion) that scores could overflow. Missing components of a shorter vector count as 0. Of
     rows that repeat an id, the smallest vector counts. Other columns are ignored.
     """
-    shards, shard_count = _packed(vectors, shard_vectors, _index, ", postings binary")
-    blocks, block_count = _packed(queries, block_queries, _pack)
+    shards, shard_count = _packed(vectors, shard_vectors, _shard, ["ids", *ImpactIndex._fields])
+    blocks, block_count = _packed(queries, block_queries, _block, ["query_ids", "queries"])
 
     def tiles(parts: DataFrame, others: int, own_stride: int, other_stride: int) -> DataFrame:
         other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(others - 1)))
@@ -64,78 +61,18 @@ def exact_top_k(
         numbered = parts.withColumn("other", other).withColumn("tile", tile)
         return spread(numbered.drop("part", "other"), "tile")
 
-    asking = blocks.withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"})
     pairs = tiles(shards, block_count, block_count, 1).join(
-        tiles(asking, shard_count, 1, block_count).hint("merge"), "tile"
+        tiles(blocks, shard_count, 1, block_count).hint("merge"), "tile"
     )
     # One more than k, as a query may find itself.
     schema = "query_id bigint, vec_id bigint, score bigint"
     found = map_batches(pairs, lambda pair: _search(pair, k + 1), schema, batch_bytes=1)
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.where(F.col("query_id") != F.col("vec_id"))
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    others = found.where(F.col("query_id") != F.col("vec_id"))
+    best = top_per_key(others, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
-class ImpactIndex:
-    """The non-zero components of some ``vectors`` as postings, in segments of descending impact.
-
-    A posting's impact is the bit length of its magnitude. ``postings`` are places in the flattened
-    matrix, in the order in which they are processed.
-    """
-
-    def __init__(self, vectors: np.ndarray, postings: np.ndarray | None = None):
-        impacts = np.frexp(vectors.ravel())[1].astype(np.int8)
-        if postings is None:
-            postings = np.argsort(-impacts, kind="stable")[: np.count_nonzero(impacts)]
-        self.vectors, self.postings = vectors, postings.astype(np.int32)
-        self._bounds = run_bounds(impacts[postings])
-
-        # The greatest length of what is left of any vector, before each segment and after the last.
-        rest, self._unread_lengths = vectors.astype(float), []
-        for start, end in pairwise([0, *self._bounds]):
-            rest.flat[postings[start:end]] = 0
-            self._unread_lengths.append(np.linalg.norm(rest, axis=1).max())
-
-    def possible_members(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
-        """For each query, its number and some rows that provably include its top ``k`` and ties.
-
-        Segments are added to the scores of all open queries at once. What is unread can move a
-        score by at most the product of two lengths, so a row that trails the k-th by more than
-        twice that is out. A query stops once the rows still in are cheaper to rescore than to
-        read on; with nothing unread, its scores are exact.
-        """
-        lengths = np.linalg.norm(queries, axis=1) * (1 + 1e-9)
-        exact = _exact_type(lengths.max() * self._unread_lengths[0])
-        weights, kth = queries.astype(exact), max(len(self.vectors) - k, 0)
-        scores = np.zeros((len(queries), len(self.vectors)), exact)
-        still_open = np.arange(len(queries))
-        segments = zip(pairwise([0, *self._bounds]), self._unread_lengths)
-        for (start, end), unread_length in segments:
-            if end > start:
-                segment, places = np.zeros(self.vectors.size, exact), self.postings[start:end]
-                segment[places] = self.vectors.take(places)
-                scores += weights[still_open] @ segment.reshape(self.vectors.shape).T
-            doubt = np.ceil(lengths[still_open] * unread_length).astype(np.int64)
-            floors = np.partition(scores, kth, axis=1)[:, kth].astype(np.int64) - 2 * doubt
-            is_in = scores >= floors.astype(exact)[:, None]
-            rescoring = is_in.sum(axis=1) * self.vectors.shape[1] * _RESCORING_COST
-            stops = (rescoring <= len(self.postings) - end) | (doubt == 0)
-            if stops.any():
-                yield from zip(still_open[stops], map(np.flatnonzero, is_in[stops]))
-                still_open, scores = still_open[~stops], scores[~stops]
-            if not len(still_open):
-                return
-
-
-def _exact_type(largest: float) -> type:
-    """The fastest type that holds every integer up to ``largest`` exactly."""
-    return np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
-
-
-def _packed(rows: DataFrame, size: int, pack, more_columns: str = "") -> tuple[DataFrame, int]:
+def _packed(rows: DataFrame, size: int, pack, arrays: list[str]) -> tuple[DataFrame, int]:
     """The usable rows hashed into parts of about ``size``, one saved row each, and their number."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     usable, count = materialize_counted(
@@ -146,40 +83,42 @@ def _packed(rows: DataFrame, size: int, pack, more_columns: str = "") -> tuple[D
     )
     parts = count // size + 1
     dealt = spread(usable.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts)), "part")
-    schema = f"part bigint, ids binary, vectors binary{more_columns}"
+    schema = "part bigint, " + ", ".join(f"`{name}` binary" for name in arrays)
     return materialize(map_groups(dealt, "part", pack, schema, batch_bytes=1)), parts
 
 
-def _pack(part: pa.RecordBatch) -> Columns:
-    ids = part["vec_id"].to_numpy()
-    return {"part": part["part"][:1], "ids": [ids.tobytes()], "vectors": [_matrix(part).tobytes()]}
+def _shard(part: pa.RecordBatch) -> Columns:
+    arrays = {"ids": part["vec_id"].to_numpy(), **ImpactIndex.build(_matrix(part))._asdict()}
+    return {"part": part["part"][:1], **{name: frozen(array) for name, array in arrays.items()}}
 
 
-def _index(part: pa.RecordBatch) -> Columns:
-    return {**_pack(part), "postings": [ImpactIndex(_matrix(part)).postings.tobytes()]}
+def _block(part: pa.RecordBatch) -> Columns:
+    ids = frozen(part["vec_id"].to_numpy())
+    return {"part": part["part"][:1], "query_ids": ids, "queries": frozen(_matrix(part))}
 
 
 def _matrix(part: pa.RecordBatch) -> np.ndarray:
+    """The vectors as rows, in the narrowest type that holds them."""
     vectors = Ragged.from_lists(part["vector"])
-    matrix = np.zeros((vectors.rows, max(vectors.counts.max(), 1)), np.int32)
+    narrowest = np.min_scalar_type(-1 - np.abs(vectors.values).max(initial=0))
+    matrix = np.zeros((vectors.rows, max(vectors.counts.max(), 1)), narrowest)
     matrix[vectors.owners, ranges(0, vectors.counts)] = vectors.values
     return matrix
 
 
 def _search(pair: pa.RecordBatch, k: int) -> Columns:
-    def unpack(prefix: str) -> tuple[np.ndarray, np.ndarray]:
-        ids = Ragged.from_binary(pair[f"{prefix}ids"], np.int64).values
-        flat = Ragged.from_binary(pair[f"{prefix}vectors"], np.int32).values
-        return ids, flat.reshape(len(ids), -1).astype(np.int64)
-
-    (ids, vectors), (query_ids, queries) = unpack(""), unpack("query_")
-    queries = np.pad(queries, ((0, 0), (0, vectors.shape[1])))[:, : vectors.shape[1]]
-    index = ImpactIndex(vectors, Ragged.from_binary(pair["postings"], np.int32).values)
-    k = min(k, len(ids))
+    index = ImpactIndex(*(thawed(pair[name]) for name in ImpactIndex._fields))
+    ids, query_ids, queries = (thawed(pair[name]) for name in ("ids", "query_ids", "queries"))
+    width, k = index.vectors.shape[1], min(k, len(ids))
+    queries = np.pad(queries, ((0, 0), (0, width)))[:, :width].astype(np.int64)
     best_ids, best_scores = np.zeros((2, len(queries), k), np.int64)
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         for number, rows in index.possible_members(queries[start : start + _QUERIES_AT_ONCE], k):
-            scores = vectors[rows] @ queries[start + number]
+            scores = index.vectors[rows] @ queries[start + number]
             best = np.lexsort([ids[rows], -scores])[:k]
             best_ids[start + number], best_scores[start + number] = ids[rows[best]], scores[best]
-    return {"query_id": query_ids.repeat(k), "vec_id": best_ids.ravel(), "score": best_scores.ravel()}
+    return {
+        "query_id": query_ids.repeat(k),
+        "vec_id": best_ids.ravel(),
+        "score": best_scores.ravel(),
+    }

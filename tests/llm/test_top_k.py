@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from footfall.llm.top_k import ImpactIndex, exact_top_k, quantized
+from footfall.llm.impact_index import ImpactIndex
+from footfall.llm.top_k import exact_top_k, quantized
 from tests.compare import rows_of
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -14,7 +15,9 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 def expected_rows(vectors, asked, k):
     rows = Counter()
     for query_id, query in asked:
-        scored = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in vectors if i != query_id)
+        scored = sorted(
+            (-sum(a * b for a, b in zip(query, v)), i) for i, v in vectors if i != query_id
+        )
         rows.update((query_id, rank, i, -score) for rank, (score, i) in enumerate(scored[:k], 1))
     return rows
 
@@ -31,27 +34,52 @@ def test_results_equal_brute_force_across_shards(frame, largest):
 
 
 def test_skewed_impacts_stop_early_without_losing_a_member():
-    class Spy(np.ndarray):
+    class Spy(ImpactIndex):
         postings_read = 0
 
-        def take(self, places):
-            Spy.postings_read += len(places)
-            return np.asarray(self).take(places)
+        def _segment(self, number):
+            Spy.postings_read += self.bounds[number + 1] - self.bounds[number]
+            return super()._segment(number)
 
     random = np.random.default_rng(7)
     vectors = (random.pareto(1.2, size=(3000, 30)) * random.choice([-1, 1], (3000, 30))).astype(int)
     asked = random.integers(-9, 10, size=(20, 30))
-    index = ImpactIndex(vectors)
-    index.vectors = vectors.view(Spy)
+    index = Spy.build(vectors)
     members = dict(index.possible_members(asked, 5))
-    assert len(members) == 20 and Spy.postings_read < len(index.postings) / 4
+    assert len(members) == 20 and Spy.postings_read < len(index.rows) / 4
     for number, scores in enumerate(asked @ vectors.T):
         assert set(np.flatnonzero(scores >= np.sort(scores)[-5])) <= set(members[number])
 
 
+def test_segments_descend_by_impact_and_hold_every_component_once():
+    vectors = np.array([[3, -100, 0], [3, 98, 1], [0, 95, -3]])
+    index = ImpactIndex.build(vectors)
+    lists = [rows.tolist() for rows in np.split(index.rows, index.bounds[1:-1])]
+    assert list(zip(index.impacts, index.dimensions, lists)) == [
+        (-96, 1, [0]),
+        (96, 1, [1, 2]),
+        (-3, 2, [2]),
+        (3, 0, [0, 1]),
+        (1, 2, [1]),
+    ]
+
+
+def test_scores_that_single_precision_confuses_stay_possible():
+    vectors = np.array([[2**30, -(2**30), low] for low in range(200)])
+    ((_, rows),) = ImpactIndex.build(vectors).possible_members(np.array([[2**29 + 1, 2**29, 1]]), 3)
+    assert {197, 198, 199} <= set(rows)
+
+
 def test_odd_vectors_take_no_part_and_short_lists_are_whole(frame):
     odd = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1e30, 1.0], [1e9, 1.0]]
-    rows = [(1, [0.5, -0.01]), (2, [0.02]), (2, [0.02]), (3, []), (4, [1.0, 1.0, 1.0]), (None, [1.0])]
+    rows = [
+        (1, [0.5, -0.01]),
+        (2, [0.02]),
+        (2, [0.02]),
+        (3, []),
+        (4, [1.0, 1.0, 1.0]),
+        (None, [1.0]),
+    ]
     rows = [(*row, "clash") for row in rows + list(enumerate(odd, 10))]
     embeddings = frame("vec_id int, embedding array<float>, score string", rows)
     vectors = embeddings.withColumn("vector", quantized("embedding", 64))
