@@ -33,7 +33,11 @@ class Passage(NamedTuple):
 
 
 def aligned_passages(
-    text: np.ndarray, source: np.ndarray, matches: list[Passage], min_words: int, min_identity: float
+    text: np.ndarray,
+    source: np.ndarray,
+    matches: list[Passage],
+    min_words: int,
+    min_identity: float,
 ) -> list[Passage]:
     """The passages of ``min_words`` or more that the :func:`exact_matches` of two texts lie in."""
     edit_cost = 1 / max(1 - min_identity, 1e-9)
@@ -170,7 +174,8 @@ def _wavefronts(words: np.ndarray, source: np.ndarray, edit_cost: float) -> Iter
                 continue
             best = max(best, score)
             yield _Reach(here, here - diagonal, edits, score)
-            for shifted, reach in ((diagonal, here + 1), (diagonal + 1, here + 1), (diagonal - 1, here)):
+            moves = [(diagonal, here + 1), (diagonal + 1, here + 1), (diagonal - 1, here)]
+            for shifted, reach in moves:
                 if following.get(shifted, -1) < reach <= min(size, source_size + shifted):
                     following[shifted] = reach
         if not (front := following):

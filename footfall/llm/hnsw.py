@@ -37,8 +37,10 @@ class Graph:
             for depth in range(1, len(sizes)):
                 self._fill_layer(depth)
 
-    def search(self, queries: np.ndarray, beam: int, depth: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, ``beam`` near nodes and their cosines; empty places have minus infinity."""
+    def search(
+        self, queries: np.ndarray, beam: int, depth: int = -1
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, ``beam`` near nodes and their cosines, or minus infinity for none."""
         queries = queries.astype(np.float32)
         nodes, cosines = np.zeros((len(queries), 1), np.int32), queries @ self.vectors[:1].T
         for layer in self.layers[1:depth]:

@@ -188,7 +188,8 @@ class _Layout:
     def _style(self, element: Element) -> dict[str, str]:
         """The browser's defaults, then rules for the tag, classes and id, then the own style."""
         tag, attributes = element.tag, element.attributes
-        if tag in _UNSEEN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+        is_closed = tag == "dialog" and "open" not in attributes
+        if tag in _UNSEEN or "hidden" in attributes or is_closed:
             return {"display": "none"}
         style = {"white-space": "pre"} if tag in _PREFORMATTED else {}
         if self._rules:

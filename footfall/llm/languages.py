@@ -71,7 +71,7 @@ _RESULT = "lang_pred string, score double, spans array<struct<start:int,end:int,
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, the log-odds ``weights`` of hashed n-grams and which ``scripts`` it has."""
+    """For each language, the log-odds ``weights`` of hashed n-grams and its ``scripts``."""
 
     languages: list[str]
     weights: np.ndarray
@@ -113,7 +113,9 @@ def train_languages(docs: DataFrame, docs_per_language: int = 5_000) -> Language
     counts = np.zeros((len(languages), (1 << _BITS) + _SCRIPTS), np.float32)
     rows = pc.index_in(totals["lang"], value_set=languages).to_numpy()
     counts[rows, totals["feature"].to_numpy()] = totals["count"].to_numpy()
-    grams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [-_SCRIPTS]))
+    grams, scripts = (
+        part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [-_SCRIPTS])
+    )
     average = grams.sum(axis=0) / max(len(languages), 1)
     odds = np.divide(grams, average, out=np.ones_like(grams), where=average > 0)
     weights = np.log((1 - _SMOOTHING) * odds + _SMOOTHING)
@@ -154,7 +156,11 @@ def identify_languages(
         np.add.at(shares, (span_texts, span_languages), span_letters * certainty)
         shares[:, unknown] = 0
         all_letters = np.bincount(span_texts, span_letters, len(texts))
-        fields = [subwords.starts[spans[:-1]], subwords.ends[spans[1:] - 1], names.take(span_languages)]
+        fields = [
+            subwords.starts[spans[:-1]],
+            subwords.ends[spans[1:] - 1],
+            names.take(span_languages),
+        ]
         return {
             "lang_pred": names.take(np.where(all_letters > 0, shares.argmax(axis=1), unknown)),
             "score": shares.max(axis=1) / np.maximum(all_letters, 1),
@@ -220,7 +226,9 @@ def _count_features(batch: pa.RecordBatch) -> Columns:
     """How often each language has each n-gram, and after those, words in each script."""
     languages, features, counts = batch["lang"].unique(), [], []
     for language in languages:
-        subwords = Subwords(batch["text"].filter(pc.equal(batch["lang"], language)), _script_table())
+        subwords = Subwords(
+            batch["text"].filter(pc.equal(batch["lang"], language)), _script_table()
+        )
         uses, grams = np.bincount(subwords.words.values), subwords.features(_ORDERS, _BITS)
         by_gram = np.bincount(grams.values, np.repeat(uses, grams.counts), 1 << _BITS)
         totals = np.append(by_gram, np.bincount(_word_scripts(subwords), uses, _SCRIPTS))

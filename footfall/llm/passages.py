@@ -171,7 +171,9 @@ def _align(batch: pa.RecordBatch, min_words: int, min_identity: float) -> Column
     window_starts = np.append(starts, twin_starts + skipped[twin_rows])
     windows = pa.StructArray.from_arrays([window_hashes, window_starts], ["hash", "start"])
     return {
-        "doc_id": np.concatenate([np.array(holders, np.int64), doc_ids[rows], source_ids[twin_rows]]),
+        "doc_id": np.concatenate(
+            [np.array(holders, np.int64), doc_ids[rows], source_ids[twin_rows]]
+        ),
         "passage": passages + [None] * len(windows),
         "window": pa.concat_arrays([pa.nulls(len(passages), windows.type), windows]),
     }
@@ -179,7 +181,8 @@ def _align(batch: pa.RecordBatch, min_words: int, min_identity: float) -> Column
 
 def _windows_around(texts: Ragged, rows: np.ndarray, seeds: np.ndarray, width: int) -> np.ndarray:
     """For each word, whether the window that begins there holds one of the long ``seeds``."""
-    first, last = np.maximum(seeds - _slack(width), 0), np.minimum(seeds, texts.counts[rows] - width)
+    first = np.maximum(seeds - _slack(width), 0)
+    last = np.minimum(seeds, texts.counts[rows] - width)
     holds_seed = np.zeros(len(texts.values), bool)
     holds_seed[ranges(texts.bounds[rows] + first, np.maximum(last - first + 1, 0))] = True
     return holds_seed

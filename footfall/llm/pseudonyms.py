@@ -92,7 +92,8 @@ def _iban(value: Column, key: Column) -> Column:
         def append(rest: Column, symbol: Column) -> Column:
             return F.concat(rest.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
 
-        rest = F.aggregate(_matches(F.concat(number, country, F.lit("00")), r"\w"), F.lit(0), append)
+        symbols = _matches(F.concat(number, country, F.lit("00")), r"\w")
+        rest = F.aggregate(symbols, F.lit(0), append)
         return F.format_string("%s%02d%s", country, 98 - rest, number)
 
     digits = _permute_decimal(_digits(account), F.concat(key, country))
@@ -139,7 +140,9 @@ def _date(value: Column, key: Column) -> Column:
     first_day, low = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
 
     def reading(form: str, pattern: str) -> Column:
-        number = F.when(value.rlike(f"^{pattern}$"), F.datediff(F.try_to_date(value, form), first_day))
+        number = F.when(
+            value.rlike(f"^{pattern}$"), F.datediff(F.try_to_date(value, form), first_day)
+        )
         return F.when(number.isNotNull(), F.struct(number.alias("day"), F.lit(form).alias("form")))
 
     def move(read: Column) -> Column:
@@ -156,8 +159,11 @@ def _email(value: Column, key: Column) -> Column:
     symbol = r"[A-Za-z0-9](?=.*\.)"
 
     def alphabet(old: Column) -> Column:
-        letters = F.when(old >= "a", string.ascii_lowercase).when(old >= "A", string.ascii_uppercase)
-        return letters.otherwise(string.digits)
+        return (
+            F.when(old >= "a", string.ascii_lowercase)
+            .when(old >= "A", string.ascii_uppercase)
+            .otherwise(string.digits)
+        )
 
     def respell(symbols: Column) -> Column:
         digits = F.transform(symbols, lambda old: F.ascii(old) - F.ascii(alphabet(old)))

@@ -14,7 +14,9 @@ def words_of(text):
 
 
 def lower_words(text):
-    return words_of((text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    return words_of(
+        (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    )
 
 
 class Writer(random.Random):
@@ -49,6 +51,8 @@ def odd_corpus_tables():
             for number, text in enumerate(texts)
         ],
         "labels": [(number, None, writer.choice([0, 1, None])) for number in range(40)],
-        "embeddings": [(number - 22, v, writer.choice([1, 2, None])) for number, v in enumerate(vectors)],
+        "embeddings": [
+            (number - 22, v, writer.choice([1, 2, None])) for number, v in enumerate(vectors)
+        ],
         "pages": [(number, None, html) for number, html in enumerate([*ODD_TEXTS, "<p>a<li>b"])],
     }

@@ -59,7 +59,11 @@ def test_the_audit_widens_the_beam_until_unseen_queries_are_found():
 def test_odd_vectors_link_with_nothing(frame):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(number, vector, 1, "x") for number, vector in enumerate(odd * 2)]
-    rows += [(20, [1.0, 2.0], None, "x"), (21, [1.0, 2.0], None, "x"), (22, [1.0, 2.0, 0.0], 1, "x")]
+    rows += [
+        (20, [1.0, 2.0], None, "x"),
+        (21, [1.0, 2.0], None, "x"),
+        (22, [1.0, 2.0, 0.0], 1, "x"),
+    ]
     alone = [(row[0], 0, row[0], True) for row in rows]
     rows += [(31, [1e-30, 2e-30], 1, "x"), (30, [1e30, 2e30], 1, "x"), (30, [1e30, 2e30], 1, "x")]
     rows += [(40, [2.0], 1, "x"), (41, [5.0], 1, "x"), (None, [1.0, 2.0], 1, "x")]
@@ -74,4 +78,6 @@ def test_no_vectors(frame):
 
 def test_every_sample_vector_gets_a_row(spark, small_data):
     found = queries.embedding_duplicates(spark, small_data)
-    assert rows_of(found, "vec_id") == rows_of(spark.read.parquet(f"{small_data}/embeddings.parquet"), "vec_id")
+    assert rows_of(found, "vec_id") == rows_of(
+        spark.read.parquet(f"{small_data}/embeddings.parquet"), "vec_id"
+    )

@@ -10,7 +10,9 @@ from footfall.llm import queries
 from footfall.llm.html_text import extract_text, render
 
 CASES = {
-    "blocks": ("<h1>A</h1>b <i>c</i>d<div>e</div><p>f\n  g<br>h<br><br>i", "A\n\nb cd\ne\n\nf g\nh\n\ni"),
+    "blocks": (
+        "<h1>A</h1>b <i>c</i>d<div>e</div><p>f\n  g<br>h<br><br>i", "A\n\nb cd\ne\n\nf g\nh\n\ni"
+    ),
     "implied paragraphs": ("<p hidden>a<p><b>b<p>c<div>d</div></p>e", "b\n\nc\n\nd\n\ne"),
     "headings": ("<h1>a</h2>b<h2 hidden>c<h3>d", "a\n\nb\n\nd"),
     "lists": (
@@ -30,8 +32,12 @@ CASES = {
     "stray content": ("<table><tr><td>a</td>b<b>c<td hidden>x<td>d</table><td>e", "bc\na  d\n\ne"),
     "layout table": ("<table><tr><td>a<td><table><tr><td>b<td>c</table></table>", "a\nb  c"),
     "preformatted": ("<pre>\n a  <b>b</b>\n\n c</pre>d  e", " a  b\n\n c\n\nd e"),
-    "raw text": ("<script>'</p><!--'</SCRIPT >a<textarea><b>&lt;</textarea><xmp>&lt;", "a\n<b><\n&lt;"),
-    "references": ("a&amp;b&nbsp;&#x41;&#0000000066;&copy &bogus; &#" + "9" * 5000, "a&b AB© &bogus; \ufffd"),
+    "raw text": (
+        "<script>'</p><!--'</SCRIPT >a<textarea><b>&lt;</textarea><xmp>&lt;", "a\n<b><\n&lt;"
+    ),
+    "references": (
+        "a&amp;b&nbsp;&#x41;&#0000000066;&copy &bogus; &#" + "9" * 5000, "a&b AB© &bogus; \ufffd"
+    ),
     "comments": ("<!doctype x><?x?>a<!-- <p> -->b<!-->c < d <3<!-- e", "abc < d <3"),
     "attributes": ("<a title='>' href=a\"b>c</a><p class=\"open", "c"),
     "hidden": (
@@ -54,17 +60,21 @@ def test_rendering(case):
     assert render(html)[1] == text
 
 
-TAGS = "p div b span a li ul ol dd table tr td tbody caption colgroup h1 pre br select option svg html"
+TAGS = "p div b span a li ul ol dd h1 pre br select option svg html".split()
+TAGS += "table tr td tbody caption colgroup".split()
+FORMS = ["<{}>", "</{}>", "<{} rowspan=3 colspan=2>"]
 
 
-@given(st.lists(st.tuples(st.sampled_from(["<{}>", "</{}>", "<{} rowspan=3 colspan=2>"]), st.sampled_from(TAGS.split()))))
+@given(st.lists(st.tuples(st.sampled_from(FORMS), st.sampled_from(TAGS))))
 @settings(deadline=None, max_examples=1000)
 def test_no_tangle_of_tags_loses_or_repeats_a_word(tags):
     text = render("".join(f"{form.format(tag)} w{n}w " for n, (form, tag) in enumerate(tags)))[1]
     assert all(text.count(f"w{number}w") == 1 for number in range(len(tags)))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<ul><li>", "<b></p></i>", "<table><td>", "<a b='", "<!--"])
+@pytest.mark.parametrize(
+    "opening", ["<div>", "<ul><li>", "<b></p></i>", "<table><td>", "<a b='", "<!--"]
+)
 def test_endless_nesting_takes_little_time(opening):
     began = time.process_time()
     assert render("start" + opening * 20_000 + "end")[1].startswith("start")

@@ -11,13 +11,20 @@ from footfall.llm.languages import best_paths, identify_languages, train_languag
 from footfall.llm.tables import read_table
 from tests.llm.made_up import DOCS, Writer
 
-ALPHABETS = {"front": "abcdefghijklm", "back": "ijklmnopqrstu", "east": "абвгдежзик", "han": "山川田人口"}
+ALPHABETS = {
+    "front": "abcdefghijklm",
+    "back": "ijklmnopqrstu",
+    "east": "абвгдежзик",
+    "han": "山川田人口",
+}
 
 
 @pytest.fixture(scope="module")
 def model(frame):
     writer = Writer(11)
-    rows = [(writer.text(80, letters), lang) for lang, letters in ALPHABETS.items() for _ in range(30)]
+    rows = [
+        (writer.text(80, letters), lang) for lang, letters in ALPHABETS.items() for _ in range(30)
+    ]
     rows += [(None, "front"), ("123", "digits"), ("unlabelled words", None)]
     docs = frame(f"{DOCS}, lang string", [(number, *row) for number, row in enumerate(rows)])
     return train_languages(docs, docs_per_language=20)

@@ -14,8 +14,18 @@ SOURCES = "source string, source_size bigint, weight double"
 
 def test_excess_is_shared_out_until_no_target_is_too_high(frame):
     """Of 1000, "a" is first offered 500 and "b" 200; then "b" is offered 388 and stops too."""
-    rows = [("a", 10, 5.0), ("b", 100, 2.0), ("c", 490, 1.0), (None, 400, 2.0), ("d", 0, 9.0), ("e", 0, None)]
-    plan = {row.source: (row.target, row.rate) for row in mixing.mixing_plan(frame(SOURCES, rows)).collect()}
+    rows = [
+        ("a", 10, 5.0),
+        ("b", 100, 2.0),
+        ("c", 490, 1.0),
+        (None, 400, 2.0),
+        ("d", 0, 9.0),
+        ("e", 0, None),
+    ]
+    plan = {
+        row.source: (row.target, row.rate)
+        for row in mixing.mixing_plan(frame(SOURCES, rows)).collect()
+    }
     assert [plan[source] for source in "abde"] == [(30, 3), (300, 3), (0, 0), (0, 0)]
     assert (plan["c"][0], plan[None][0]) == pytest.approx((670 / 3, 2 * 670 / 3))
 
@@ -33,10 +43,14 @@ def test_weights_go_round_in_code_point_order(frame):
 
 
 def test_the_mix_meets_its_targets_whatever_the_partitioning(spark, frame):
-    docs = spark.range(30_000).selectExpr("id as doc_id", "if(id % 6 = 0, null, 'hot') as source", "'x' as copies")
+    docs = spark.range(30_000).selectExpr(
+        "id as doc_id", "if(id % 6 = 0, null, 'hot') as source", "'x' as copies"
+    )
     plan = mixing.mixing_plan(frame(SOURCES, [("hot", 25_000, 3.0), (None, 5_000, 2.0)]))
     mixed = rows_of(mixing.mix(docs, plan))
-    assert mixed == rows_of(mixing.mix(docs.repartition(7), plan)) != rows_of(mixing.mix(docs, plan, seed=1))
+    assert mixed == rows_of(mixing.mix(docs.repartition(7), plan)) != rows_of(
+        mixing.mix(docs, plan, seed=1)
+    )
     assert {(source, clash, n) for (_, source, clash), n in mixed.items()} == {
         ("hot", "x", 1),
         (None, "x", 2),
@@ -48,7 +62,9 @@ def test_the_mix_meets_its_targets_whatever_the_partitioning(spark, frame):
 
 @pytest.mark.parametrize("texts", [ODD_TEXTS * 2, [None], []])
 def test_a_single_source_of_odd_rows_is_taken_once(frame, texts):
-    docs = frame("doc_id bigint, text string, source string", [(None, text, None) for text in texts])
+    docs = frame(
+        "doc_id bigint, text string, source string", [(None, text, None) for text in texts]
+    )
     sizes = mixing.source_sizes(docs, mixing.word_count("text"))
     words = sum(len(words_of(text)) for text in texts)
     assert rows_of(sizes) == ({(None, words): 1} if texts else {})

@@ -48,7 +48,9 @@ def assert_valid_packing(pieces, docs, tokenizer, capacity):
 
 def test_sample_documents_leave_little_padding(spark, medium_data, tokenizer):
     docs = read_table(spark, medium_data, "documents").collect()
-    used = assert_valid_packing(queries.packed_pieces(spark, medium_data).collect(), docs, tokenizer, 4096)
+    used = assert_valid_packing(
+        queries.packed_pieces(spark, medium_data).collect(), docs, tokenizer, 4096
+    )
     assert np.mean(used) > 0.99 * 4096
 
 
@@ -57,7 +59,9 @@ def test_odd_rows_make_the_round_trip_through_many_shards(frame, tokenizer):
     texts = [*ODD_TEXTS, "a " * 255, "a " * 256, *(writer.text(size) for size in range(0, 200, 3))]
     docs = [(number, text, "clash") for number, text in enumerate(texts)]
     docs += [(7, "the same row", "clash")] * 300 + [(None, "no id", None)]
-    packed = pack(frame(f"{DOCS}, length string", docs), tokenizer_path(), 2, 256, shard_bytes=20_000)
+    packed = pack(
+        frame(f"{DOCS}, length string", docs), tokenizer_path(), 2, 256, shard_bytes=20_000
+    )
     pieces = packed.collect()
     assert_valid_packing(pieces, docs, tokenizer, 256)
     whole = {row.sequence_id: row for row in sequences(packed, 256, pad_id=9).collect()}
@@ -81,10 +85,25 @@ def test_a_piece_goes_to_the_cheapest_sequence_with_room():
     assert assign([6, 6, 6], [1, 1, 1], 10) == ([0, 1, 2], [0, 0, 0])
 
 
-FRAGMENTS = [" ", "\n", "\x0b", "\x1c", "\xa0", "'s", "It", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "<|endoftext|>"]
-
-
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), max_size=5))
+FRAGMENTS = [
+    " ",
+    "\n",
+    "\x0b",
+    "\x1c",
+    "\xa0",
+    "'s",
+    "It",
+    "ΟΔΟΣ",
+    "İ",
+    "e\u0301",
+    "\u0301",
+    "<|endoftext|>",
+]
+
+
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), max_size=5)
+)
 @settings(deadline=None)
 def test_remembered_words_give_the_tokenizers_own_ids(encoders, texts):
     plain, encoder = encoders

@@ -32,7 +32,9 @@ def assert_sound_and_complete(docs, found):
         repeats = [start for start, window in enumerate(windows) if window in seen]
         assert {start + step for start in repeats for step in range(50)} <= cut
         assert row.removed_words == len(cut)
-        assert words_of(row.text) == [w for i, w in enumerate(words_of(docs[doc_id])) if i not in cut]
+        assert words_of(row.text) == [
+            w for i, w in enumerate(words_of(docs[doc_id])) if i not in cut
+        ]
         assert cut or row.text == docs[doc_id]
         for start, end, source_id, source_start, source_end, identity in row.passages:
             passage, source = own[start:end], words[source_id][source_start:source_end]
@@ -59,7 +61,10 @@ def planted(frame):
         **{110 + number: [writer.words(30), line] for number, line in enumerate(lines)},
         120: lines,
         121: [writer.words(5), *lines],
-        **{200 + number: [writer.words(number % 30), other, writer.words(3)] for number in range(150)},
+        **{
+            200 + number: [writer.words(number % 30), other, writer.words(3)]
+            for number in range(150)
+        },
     }
     docs = {doc_id: "\n".join(map(" ".join, pieces)) for doc_id, pieces in parts.items()}
     docs |= dict(enumerate(ODD_TEXTS * 2, -5))
@@ -85,7 +90,12 @@ def test_a_passage_with_changed_words_is_one_passage(planted):
 
 def test_a_repeat_is_cut_though_earlier_documents_hold_all_its_parts(frame):
     writer, texts = Writer(11), []
-    for size, letters in [(50, "abcdef"), (51, "abcdef"), (70, "abcdef"), (50, ["a" * 90, "b" * 90])]:
+    for size, letters in [
+        (50, "abcdef"),
+        (51, "abcdef"),
+        (70, "abcdef"),
+        (50, ["a" * 90, "b" * 90]),
+    ]:
         passage = writer.words(size, letters)
         texts += [passage[start : start + 49] for start in range(size - 48)]
         texts += [passage[1:50] + writer.words(4) + passage, writer.words(3) + passage * 2]
@@ -105,7 +115,7 @@ def test_sample_documents(spark, medium_data):
 def test_repeated_rows_missing_ids_and_no_rows(frame):
     text = Writer(9).text(60)
     found = remove_repeated_passages(frame(DOCS, [(None, text), *[(1, text), (2, text)] * 2]))
-    assert sorted((row.doc_id, row.text) for row in found.collect()) == [(1, text)] * 2 + [(2, "")] * 2
+    assert sorted(row[:2] for row in found.collect()) == [(1, text)] * 2 + [(2, "")] * 2
     assert remove_repeated_passages(frame(DOCS, [])).count() == 0
 
 
@@ -121,7 +131,8 @@ def test_the_best_chain_equals_the_best_of_all_subsets():
     for _ in range(60):
         matches, start = [], 0
         for _ in range(8):
-            start, size, source = start + writer.randrange(9), writer.randint(1, 20), writer.randrange(120)
+            start += writer.randrange(9)
+            size, source = writer.randint(1, 20), writer.randrange(120)
             matches.append(Passage(start, start + size, source, source + size))
             start += size
         subsets = (chain for size in range(1, 9) for chain in combinations(matches, size))

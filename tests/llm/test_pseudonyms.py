@@ -68,7 +68,8 @@ def test_one_value_in_two_spellings_stays_one_value(treated):
     assert all(bare(VALID[kind][0]) == bare(VALID[kind][1]) for kind in ("card", "phone", "email"))
     forms = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%B %d, %Y", "%d %b %Y", "%m/%d/%Y"]
     spellings = zip(VALID["date"][:4] + WORDED_DATES, forms)
-    assert len({datetime.datetime.strptime(treated[date].text, form) for date, form in spellings}) == 1
+    days = {datetime.datetime.strptime(treated[date].text, form) for date, form in spellings}
+    assert len(days) == 1
     assert treated["2024-02-29T10:00"].text == treated["2024-02-29"].text + "T10:00"
 
 
@@ -105,6 +106,7 @@ def test_another_key_gives_other_pseudonyms_without_python(frame, treated):
 def test_the_network_permutes_a_whole_domain(frame):
     domain = [list(digits) for digits in product(range(7), range(10), range(3))]
     rows = frame("digits array<int>", [(digits,) for digits in domain])
-    pairs = rows.select("digits", permute(F.col("digits"), F.lit([7, 10, 3]), F.lit("key"))).collect()
+    permuted = permute(F.col("digits"), F.lit([7, 10, 3]), F.lit("key"))
+    pairs = rows.select("digits", permuted).collect()
     assert sorted(new for _, new in pairs) == domain
     assert sum(old == new for old, new in pairs) < 6

@@ -25,7 +25,7 @@ def test_words_hash_alike_exactly_when_they_are_alike(texts):
 
 
 def test_groups_arrive_whole_and_alone_across_arrow_batches(spark):
-    rows = spark.range(45_000).selectExpr("if(id < 25000, id div 10000, id div 7) as key").coalesce(1)
+    rows = spark.range(0, 45_000, 1, 1).selectExpr("if(id < 25000, id div 10000, id div 7) as key")
 
     def count(group):
         return {"key": group["key"][:1], "count": [len(group)]}
