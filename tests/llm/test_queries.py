@@ -1,27 +1,30 @@
 """Every corpus query runs on odd and on empty tables, and the exact ones agree with their SQL."""
 
-import inspect
-
 import duckdb
 import pytest
 
+from footfall import catalog
 from footfall.llm import queries, queries_sql
+from footfall.llm.__main__ import main
 from footfall.llm.tables import SCHEMAS
 from tests.compare import assert_same_table
 from tests.llm.made_up import odd_corpus_tables, words_of
 from tests.queries import run_together
 
-QUERIES = {
-    name: query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-}
+QUERIES = catalog.queries_of(queries)
 STATEMENTS = {name: sql for name in QUERIES if (sql := getattr(queries_sql, name.upper(), None))}
 CASES = [(name, "small_data") for name in STATEMENTS] + [
     (name, data) for data in ("odd_corpus", "empty_corpus") for name in QUERIES
 ]
 
 
+def run_corpus_sql(data_dir, sql):
+    with duckdb.connect() as connection:
+        for view in SCHEMAS:
+            connection.read_parquet(f"{data_dir}/{view}.parquet").create_view(view)
+        return connection.sql(sql).to_arrow_table()
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
     cases = {(name, data): (QUERIES[name], request.getfixturevalue(data)) for name, data in CASES}
@@ -33,10 +36,7 @@ def test_query(name, data, results, request):
     table = results[name, data].result()
     assert (table.num_rows == 0) == (data == "empty_corpus")
     if name in STATEMENTS:
-        with duckdb.connect() as connection:
-            for view in SCHEMAS:
-                connection.read_parquet(f"{request.getfixturevalue(data)}/{view}.parquet").create_view(view)
-            assert_same_table(table, connection.sql(STATEMENTS[name]).to_arrow_table())
+        assert_same_table(table, run_corpus_sql(request.getfixturevalue(data), STATEMENTS[name]))
 
 
 def test_the_mix_shares_out_all_words(results):
@@ -47,3 +47,9 @@ def test_the_mix_shares_out_all_words(results):
     assert (sources["size"].transform("sum") == mix.source_size).all()
     assert sources.target.first().sum() == pytest.approx(sum(sizes.values()))
     assert (mix.taken <= 3 * mix["size"]).all()
+
+
+def test_the_command_line_writes_a_whole_result(spark, results, odd_corpus, tmp_path):
+    main(["page_texts", odd_corpus, str(tmp_path / "texts")])
+    written = spark.read.parquet(str(tmp_path / "texts")).toArrow()
+    assert_same_table(written, results["page_texts", "odd_corpus"].result())
