@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of the documents, and rows with nulls pass unless a stage says otherwise.
+the last return the columns of the documents, extra ones included. Rows with nulls pass unless a
+stage says otherwise, and no rows give no rows.
 """
 
+import uuid
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +18,23 @@ from footfall.llm.packing import pack
 from footfall.llm.pseudonyms import pseudonymize
 from footfall.llm.settings import END_ID, SOURCE_WEIGHTS, pseudonym_key, tokenizer_path
 from footfall.llm.tables import read_table
-from footfall.llm.tasks import saved
+from footfall.llm.tasks import free_shuffle_files
+from footfall.storage import folders
+from footfall.storage.scratch import scratch_path
 
 # The share of a text that has to be in one known language. Text in two languages always has it.
 MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letters, or too few in any one language of the ``lang`` labels."""
-    wrapped = docs.select("text", F.struct("*").alias("row"))
-    scored = identify_languages(wrapped, train_languages(docs))
-    return scored.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    """Drop the texts that have no letters, or too few in any one language of the ``lang`` labels.
+
+    Without any label there is nothing to hold a text against, so all that have a word stay.
+    """
+    model = train_languages(docs)
+    scored = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
+    is_kept = F.col("score") >= MIN_LANGUAGE_SCORE if model.languages else F.size("spans") > 0
+    return scored.where(is_kept).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +51,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source's documents until its words match its weight. Copies share an id."""
+    """Repeat or thin each source's documents to match its weight in words. Copies share an id."""
     sizes = mixing.source_sizes(docs, mixing.word_count("text"))
     return mixing.mix(docs, mixing.mixing_plan(mixing.with_cyclic_weights(sizes, SOURCE_WEIGHTS)))
 
@@ -60,9 +70,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a folder's ``documents`` through all stages, saving each result as shared Parquet."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take a folder's ``documents`` through all stages, each saved as Parquet under its name.
+
+    A stage's folder appears only once it is complete, so a run on the ``output`` of a stopped one
+    goes on after the last finished stage. Without an ``output``, shared scratch space is used.
+    """
+    output = output or scratch_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        finished, staged = f"{output}/{name}", f"{output}/_staged-{uuid.uuid4().hex}"
+        if not folders.exists(spark, finished):
+            stage(spark, docs, sf_dir).write.parquet(staged)
+            folders.publish(spark, staged, finished)
+            free_shuffle_files(spark)
+        docs = spark.read.parquet(finished)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet")
+    parser.add_argument("output", help="the folder for the results of the stages")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus").getOrCreate(), options.data_dir, options.output)
