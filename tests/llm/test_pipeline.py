@@ -17,7 +17,9 @@ CLASHES = ["score", "row", "copies", "n_pseudonyms", "component_id", "rate", "a.
 @pytest.fixture(scope="module")
 def outcomes(spark, small_data, odd_corpus, empty_corpus):
     def stages(folder, extra=()):
-        docs = read_table(spark, folder, "documents").select("*", *(F.lit("x").alias(n) for n in extra))
+        docs = read_table(spark, folder, "documents").select(
+            "*", *(F.lit("x").alias(n) for n in extra)
+        )
         results = [docs]
         for _, stage in corpus_pipeline.STAGES:
             results.append(materialize(stage(spark, results[-1], folder)))
@@ -56,3 +58,26 @@ def test_clean_documents_pass_the_language_filter(outcomes):
 def test_a_whole_run_equals_its_stages(outcomes):
     assert sorted(outcomes["whole"].result()) == sorted(outcomes["sample"].result()[-1])
     assert outcomes["empty"].result() == []
+
+
+def test_without_language_labels_every_text_with_a_word_stays(spark, frame):
+    docs = frame("doc_id bigint, text string, lang string", [(1, "word", None), (2, "42", None)])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == [(1, "word", None)]
+
+
+def test_a_second_run_goes_on_after_the_last_finished_stage(
+    spark, small_data, tmp_path, monkeypatch
+):
+    def first_ten(spark, docs, sf_dir):
+        return docs.where("doc_id < 10")
+
+    def failing(spark, docs, sf_dir):
+        return docs.where("raise_error('made-up failure') is null")
+
+    def run(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip("ab", stages)))
+        return corpus_pipeline.run(spark, small_data, str(tmp_path))
+
+    with pytest.raises(Exception, match="made-up failure"):
+        run(first_ten, failing)
+    assert run(failing, first_ten).count() == 10
