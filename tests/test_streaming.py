@@ -175,23 +175,32 @@ def test_input_after_the_finish_is_an_error(after_an_old_file, kind):
         job.catch_up()
 
 
-def test_stored_events_stay_level_over_many_triggers(frame, tmp_path):
-    job = AbandonedCarts(frame(SCHEMAS["cookie_hits"], []), str(tmp_path))
-    stored = []
-    for batch in range(50):
-        view = beacon(batch, batch * HOUR, batch * HOUR, path="/cart")
-        job.process(frame(SCHEMAS["cookie_hits"], [view]), batch)
-        stored.append((len(job.admitted.batches()), len(job.ledger.batches())))
-    job.publish_rest()
-    assert set(stored[4:]) == {(4, 2)}
-    assert rows_of(job.result(), "hit_id") == {(batch,): 1 for batch in range(50)}
+@pytest.fixture(scope="module")
+def long_runs(spark, frame, odd_data, tmp_path_factory):
+    carts = AbandonedCarts(frame(SCHEMAS["cookie_hits"], []), str(tmp_path_factory.mktemp("carts")))
 
+    def many_triggers():
+        stored = []
+        for batch in range(50):
+            view = beacon(batch, batch * HOUR, batch * HOUR, path="/cart")
+            carts.process(frame(SCHEMAS["cookie_hits"], [view]), batch)
+            stored.append((len(carts.admitted.batches()), len(carts.ledger.batches())))
+        carts.publish_rest()
+        return stored, rows_of(carts.result(), "hit_id")
 
-@pytest.fixture(scope="module")
-def finely_batched(spark, odd_data):
-    yield from run_together(lambda job: job.replay(spark, odd_data, 7).toArrow(), BATCHED_JOBS)
+    def finely_batched(job):
+        return lambda: job.replay(spark, odd_data, 7).toArrow()
+
+    replays = {name: finely_batched(job) for name, job in BATCHED_JOBS.items()}
+    yield from run_together(lambda run: run(), {"many triggers": many_triggers, **replays})
+
+
+def test_stored_events_stay_level_over_many_triggers(long_runs):
+    stored, published = long_runs["many triggers"].result()
+    assert set(stored[4:]) == {(4, 2)}
+    assert published == {(batch,): 1 for batch in range(50)}
 
 
 @pytest.mark.parametrize("name", BATCHED_JOBS)
-def test_smaller_batches_give_the_same_result(name, finely_batched, odd_data):
-    assert_same_table(finely_batched[name].result(), run_sql(odd_data, STATEMENTS[name]))
+def test_smaller_batches_give_the_same_result(name, long_runs, odd_data):
+    assert_same_table(long_runs[name].result(), run_sql(odd_data, STATEMENTS[name]))
