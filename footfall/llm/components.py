@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from footfall.llm.tasks import Columns, saved
 from footfall.operators.graphs import connected_components
 from footfall.operators.shuffles import skew_join
-from footfall.storage.scratch import materialize
 
 
 class Groups:
@@ -37,18 +36,18 @@ class LinkTally:
     def __init__(self, nodes: np.ndarray, copies: np.ndarray):
         self._nodes, self._copies = nodes, copies
         self._links = np.zeros(len(nodes), np.int64)
-        self._groups = Groups(len(nodes))
+        self.groups = Groups(len(nodes))
 
     def add(self, left: np.ndarray, right: np.ndarray) -> None:
         """Count links between the nodes at these places. No task may add a link a second time."""
         np.add.at(self._links, left, self._copies[right])
         np.add.at(self._links, right, self._copies[left])
-        self._groups.join(left, right)
+        self.groups.join(left, right)
 
     def columns(self) -> Columns:
         """A row for each linked node."""
         linked = np.flatnonzero(self._links)
-        roots = self._nodes[self._groups.roots[linked]]
+        roots = self._nodes[self.groups.roots[linked]]
         return {"node": self._nodes[linked], "links": self._links[linked], "root": roots}
 
 
@@ -58,7 +57,7 @@ def with_components(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     ``nodes`` has ``node`` and ``copies``, and a node's other copies count among its links.
     """
     tallies = saved(tallies)
-    named = materialize(connected_components(tallies.selectExpr("node as src", "root as dst")))
+    named = connected_components(tallies.selectExpr("node as src", "root as dst"))
     smallest = named.groupBy("component").agg(F.min("node").alias("smallest"))
     facts = (
         skew_join(named, smallest, ["component"], "inner")

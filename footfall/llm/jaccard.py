@@ -4,39 +4,51 @@
    segments with others, which is most, can have no partner and go no further.
 2. The rest meet in *cells*, named by their rarer shared segments, so that each similar pair has a
    cell in common. Equal sets are merged into one first.
-3. A large cell is split into chunks, and each pair of chunks is a *tile* of bounded size. A tile is
-   joined through an index of segments and their one-deletion neighbours, and every candidate is
-   verified on its whole set.
+3. Cells are dealt into *tiles* of bounded size (see :mod:`footfall.llm.tiles`). A tile is joined
+   through an index of segments and their one-deletion neighbours, and every link is verified on
+   the whole sets.
 
-No step emits pairs. A group of n different but nearly equal texts still takes time by n squared,
-spread over tiles, as its links are counted exactly.
+No step emits pairs. Crowded cells are scouted first, which shows what is connected already and what
+has too much text of its own to link. A huge group of near copies, or of pages with one template,
+then costs about as much as it has members.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Ragged
+from footfall.llm.arrays import Ragged, scramble
 from footfall.llm.components import LinkTally, with_components
 from footfall.llm.segments import Partition, candidates
 from footfall.llm.shared_keys import shared_keys
 from footfall.llm.tasks import Columns, identified_texts, map_batches, map_groups, saved
+from footfall.llm.tiles import covering_tiles, scouting_tiles
 from footfall.llm.words import shingle_sets
+from footfall.operators.graphs import connected_components
 from footfall.operators.shuffles import skew_join, spread
+from footfall.storage.scratch import distilled
 
 # The shingles in a chunk. A set counts as some more, which bounds the pairs in a tile as well.
 CHUNK_SHINGLES, _SHINGLES_PER_SET = 1 << 18, 256
 
 
+@distilled
 def jaccard_components(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, chunk_shingles: int = CHUNK_SHINGLES
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = False,
+    chunk_shingles: int = CHUNK_SHINGLES,
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles reach the ``threshold``.
 
-    The result has a row for each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the
-    smallest id that links lead to, or its own) and ``n_links`` (the rows linked directly).
+    The result has a row for each row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``
+    (the smallest id that links lead to, or its own). ``count_links`` adds ``n_links``, the rows
+    linked directly. That takes time by the square of a group's different texts, in many tasks.
 
     Words are compared with A to Z in lower case, and shingles by 64-bit hashes. A text with fewer
     than ``width`` words is one shingle. One that is null or has no words links with nothing.
@@ -44,42 +56,47 @@ def jaccard_components(
     ignored.
     """
     partition, texts = Partition(threshold), identified_texts(docs)
-
-    def shingle(batch: pa.RecordBatch) -> Columns:
-        sets = shingle_sets(batch["text"], width)
-        needed = pc.if_else(batch["cells"].is_valid(), sets.to_binary(), None)
-        passed_on = {name: batch[name] for name in ("doc_id", "cells")}
-        return {**passed_on, "n_shingles": sets.counts, "shingles": needed}
-
-    routed = texts.join(_cells(texts, width, partition), "doc_id", "left")
-    schema = "doc_id bigint, cells array<bigint>, n_shingles bigint, shingles binary"
-    digest = F.unhex(F.sha2("shingles", 256))
-    sets = saved(map_batches(routed, shingle, schema).withColumn("digest", digest))
-
+    sets = _routed_sets(texts, width, partition)
     alike = [F.min(name).alias(name) for name in ("n_shingles", "cells", "shingles")]
-    nodes = (
+    nodes = saved(
         sets.where(F.col("digest").isNotNull())
         .groupBy("digest")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *alike)
     )
-    tiles = spread(_tiles(nodes, chunk_shingles), "tile")
-    tallies = map_groups(tiles, "tile", lambda batch: _join(batch, partition), LinkTally.SCHEMA)
+    tallies = _links(nodes.drop("digest"), partition, count_links, chunk_shingles)
     grouped = with_components(nodes.select("digest", "node", "copies"), tallies)
 
     alone = sets.where(F.col("digest").isNull()).withColumn("n_links", F.lit(0))
     members = skew_join(sets.select("doc_id", "n_shingles", "digest"), grouped, ["digest"], "inner")
-    return members.select("doc_id", "n_shingles", "component_id", "n_links").union(
+    result = members.select("doc_id", "n_shingles", "component_id", "n_links").union(
         alone.select("doc_id", "n_shingles", "doc_id", "n_links")
     )
+    return saved(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Of each group of :func:`jaccard_components`, one row with the smallest id, with all columns."""
+    """Of each group of :func:`jaccard_components`, one whole row with the smallest id."""
     groups = jaccard_components(docs, width, threshold)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(docs.schema)
 
 
+@distilled
+def _routed_sets(texts: DataFrame, width: int, partition: Partition) -> DataFrame:
+    """Every document's ``n_shingles``; if it has ``cells``, its ``shingles`` and their digest."""
+
+    def shingle(batch: pa.RecordBatch) -> Columns:
+        sets = shingle_sets(batch["text"], width)
+        needed = pc.if_else(batch["cells"].is_valid(), sets.to_binary(), None)
+        passed_on = {name: batch[name] for name in ("doc_id", "cells")}
+        return {**passed_on, "n_shingles": sets.counts, "shingles": needed}
+
+    routed = texts.join(_cells(texts, width, partition), "doc_id", "left")
+    schema = "doc_id bigint, cells array<bigint>, n_shingles bigint, shingles binary"
+    digest = F.unhex(F.sha2("shingles", 256))
+    return saved(map_batches(routed, shingle, schema).withColumn("digest", digest))
+
+
 def _cells(texts: DataFrame, width: int, partition: Partition) -> DataFrame:
     """The ``cells`` of each document that may have a partner.
 
@@ -92,7 +109,7 @@ def _cells(texts: DataFrame, width: int, partition: Partition) -> DataFrame:
     def segment_keys(batch: pa.Array):
         cuts = partition.cut(shingle_sets(batch, width))
         counts = cuts.signatures.counts
-        details = [np.repeat(values, counts) for values in (cuts.is_own_band, counts - cuts.tolerances)]
+        details = [np.repeat(each, counts) for each in (cuts.is_own_band, counts - cuts.tolerances)]
         return cuts.signatures.values, np.repeat(cuts.owners, counts), details
 
     cut = ["doc_id", "is_own_band", "agreeing"]
@@ -113,22 +130,55 @@ def _cells(texts: DataFrame, width: int, partition: Partition) -> DataFrame:
     return skew_join(followed, onward, ["lead"]).groupBy("doc_id").agg(cells)
 
 
-def _tiles(nodes: DataFrame, chunk_shingles: int) -> DataFrame:
-    """Each set in each of its cells, once for every chunk that its own chunk has to meet."""
-    members = nodes.drop("digest").withColumn("cell", F.explode("cells"))
-    load = F.sum(F.col("n_shingles") + _SHINGLES_PER_SET)
-    crowded = (
-        members.groupBy("cell")
-        .agg(F.count("*").alias("sets"), F.ceil(load / chunk_shingles).alias("chunks"))
-        .where(F.col("sets") > 1)
-        .select("cell", F.least("sets", "chunks").alias("chunks"))
+def _links(
+    nodes: DataFrame, partition: Partition, count_links: bool, chunk_shingles: int
+) -> DataFrame:
+    """Tallies that connect all linked nodes, and with ``count_links`` count every link once."""
+    join = partial(_join, partition=partition, count_links=count_links)
+    size = F.col("n_shingles")
+    members = nodes.withColumns({"cell": F.explode("cells"), "load": size + _SHINGLES_PER_SET})
+    crowds = scouting_tiles(members, chunk_shingles).withColumn("component", F.col("node"))
+    scouted = _map_tiles(crowds.limit(0) if count_links else crowds, join, LinkTally.SCHEMA)
+    connected = connected_components(scouted.selectExpr("node as src", "root as dst"))
+
+    # A set with many shingles of its own can only link with smaller sets, so two such never link.
+    shared = size - F.coalesce("own", F.lit(0))
+    loner = F.when(~partition.is_similar(shared, size, size), "loner")
+    group = F.coalesce(F.col("component").cast("string"), loner, F.col("node").cast("string"))
+    linkable = (
+        members.join(_own_shingles(crowds.where("deal = 0")), ["node", "cell"], "left")
+        .where(partition.is_similar(shared, size, shared))
+        .join(connected, "node", "left")
+        .withColumns({"group": group, "component": F.coalesce("component", "node")})
     )
-    pair = F.least("chunk", "other"), F.greatest("chunk", "other")
-    return (
-        skew_join(members, crowded, ["cell"], "inner")
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .withColumn("tile", F.xxhash64("cell", *pair))
+    tallies = _map_tiles(covering_tiles(linkable, chunk_shingles), join, LinkTally.SCHEMA)
+    return tallies.union(connected.select("node", F.lit(0), "component"))
+
+
+def _map_tiles(tiles: DataFrame, function, schema: str) -> DataFrame:
+    member = ["node", "copies", "n_shingles", "shingles", "cells", "component"]
+    needed = tiles.select(*member, "cell", "chunk", "other", "tile")
+    return map_groups(spread(needed, "tile"), "tile", function, schema)
+
+
+def _own_shingles(chunks: DataFrame) -> DataFrame:
+    """For the members of some cells, how many shingles are their ``own``: no other has them."""
+
+    def sole_holders(batch: pa.RecordBatch) -> Columns:
+        sets = Ragged.from_binary(batch["shingles"], np.uint64)
+        keys = sets.values + scramble(batch["cell"].to_numpy())[sets.owners]
+        distinct, firsts, holders = np.unique(keys, return_index=True, return_counts=True)
+        rows = pa.array(sets.owners[firsts], mask=holders > 1)
+        holder = {name: batch[name].take(rows) for name in ("node", "cell")}
+        return {"key": distinct.view(np.int64), **holder}
+
+    return saved(
+        _map_tiles(chunks, sole_holders, "key bigint, node bigint, cell bigint")
+        .groupBy("key")
+        .agg(F.count("*").alias("batches"), *[F.max(name).alias(name) for name in ("node", "cell")])
+        .where("batches = 1 and node is not null")
+        .groupBy("node", "cell")
+        .agg(F.count("*").alias("own"))
     )
 
 
@@ -149,19 +199,30 @@ class _Overlaps:
         return Ragged(marks, others.bounds).sums(np.int64)
 
 
-def _join(tiles: pa.RecordBatch, partition: Partition) -> Columns:
+def _join(tiles: pa.RecordBatch, partition: Partition, count_links: bool) -> Columns:
     """Find the links within some tiles. A pair counts only in the first cell that it shares."""
     tiles = tiles.sort_by([("tile", "ascending"), ("n_shingles", "ascending")])
     tile, cell, chunk, other = (tiles[n].to_numpy() for n in ("tile", "cell", "chunk", "other"))
-    sets, cells = Ragged.from_binary(tiles["shingles"], np.uint64), Ragged.from_lists(tiles["cells"])
+    sets = Ragged.from_binary(tiles["shingles"], np.uint64)
+    cells = Ragged.from_lists(tiles["cells"])
     sizes, shingles, memberships = sets.counts, _Overlaps(sets), _Overlaps(cells)
     tally = LinkTally(tiles["node"].to_numpy(), tiles["copies"].to_numpy())
-    for probe, found in candidates(partition.cut(sets), tile):
-        found = found[chunk[found] == other[probe]]
+    _, firsts, groups = np.unique(tiles["component"], return_index=True, return_inverse=True)
+    tally.groups.join(np.arange(len(tiles)), firsts[groups])
+
+    def verify(probe: int, found: np.ndarray) -> None:
         earlier_cells = memberships.lists.row(probe)[cells.row(probe) < cell[probe]]
         if len(earlier_cells):
             found = found[memberships.count(earlier_cells, found) == 0]
         shared = shingles.count(shingles.lists.row(probe), found)
         linked = found[partition.is_similar(shared, sizes[probe], sizes[found])]
         tally.add(np.full(len(linked), probe), linked)
+
+    for probe, found in candidates(partition.cut(sets), tile ^ chunk, tile ^ other):
+        # Without counts, one link into a group is enough, so few candidates are tried at first.
+        at_once = len(found) if count_links else 1
+        while len(found):
+            verify(probe, found[:at_once])
+            found, at_once, roots = found[at_once:], 8 * at_once, tally.groups.roots
+            found = found[roots[found] != roots[probe]]
     return tally.columns()

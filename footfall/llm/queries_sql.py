@@ -25,8 +25,7 @@ JACCARD_GROUPS = f"""
         SELECT doc_id, doc_id AS member FROM documents
         UNION SELECT doc_id, other FROM reached JOIN links ON member = one)
     SELECT doc_id, n_shingles,
-        (SELECT min(member) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-        (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+        (SELECT min(member) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
     FROM sizes"""
 
 NEAREST_VECTORS = """

@@ -61,7 +61,9 @@ class Partition:
         per_set = (own_bands - lowest_bands + 1) * (sizes > 0)
         owners, bands = np.repeat(np.arange(sets.rows), per_set), ranges(lowest_bands, per_set)
         sizes, is_own_band = sizes[owners], bands == own_bands[owners]
-        largest_partners = np.where(is_own_band, sizes * self._all // self._shared, self._tops[bands])
+        largest_partners = np.where(
+            is_own_band, sizes * self._all // self._shared, self._tops[bands]
+        )
 
         counts = self._segments[bands]
         bounds, tokens = bounds_of(counts), sets.take(owners).values
@@ -69,7 +71,9 @@ class Partition:
         segments += np.repeat(bounds[:-1], sizes)
         subsets = Ragged(tokens, bounds_of(np.bincount(segments, minlength=bounds[-1])))
         signatures = Ragged(subsets.sums() + scramble(ranges(bands << 40, counts)), bounds)
-        return Cuts(owners, is_own_band, self._tolerance(sizes, largest_partners), signatures, subsets)
+        return Cuts(
+            owners, is_own_band, self._tolerance(sizes, largest_partners), signatures, subsets
+        )
 
     def _tolerance(self, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
         return (sizes + other_sizes) * (self._all - self._shared) // (self._all + self._shared)
@@ -103,23 +107,29 @@ class _Postings:
         return self._owners[ranges(located[:, 0], located[:, 1])]
 
 
-def candidates(cuts: Cuts, scopes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each cut, its set and the earlier sets of that band and scope that may be similar to it.
+def candidates(
+    cuts: Cuts, scopes: np.ndarray, probed_scopes: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each cut, its set and the earlier sets of that band that may be similar to it.
 
-    Sets must be in ascending order of size within each scope. Each is indexed in its own band by
-    its segments' subsets, and by those subsets with any one token deleted.
+    Each set is indexed under its own scope and band, by its segments' subsets and by those subsets
+    with any one token deleted. It looks for partners in its probed scope, among which it must
+    stand in ascending order of size.
     """
-    cut_of_segment = cuts.signatures.owners
+    cut_of_segment, segment_of_token = cuts.signatures.owners, cuts.tokens.owners
     owners, is_indexed = cuts.owners[cut_of_segment], cuts.is_own_band[cut_of_segment]
-    whole = cuts.signatures.values + scramble(scopes)[owners]
-    segment_of_token = cuts.tokens.owners
-    reduced = whole[segment_of_token] - cuts.tokens.values
-    subsets = _Postings(whole[is_indexed], owners[is_indexed])
+    listed, asked = (cuts.signatures.values + scramble(s)[owners] for s in (scopes, probed_scopes))
+
+    def reduced(signatures: np.ndarray) -> np.ndarray:
+        return signatures[segment_of_token] - cuts.tokens.values
+
+    subsets = _Postings(listed[is_indexed], owners[is_indexed])
     indexed_tokens = is_indexed[segment_of_token]
-    deletions = _Postings(reduced[indexed_tokens], owners[segment_of_token[indexed_tokens]])
+    deletions = _Postings(reduced(listed)[indexed_tokens], owners[segment_of_token[indexed_tokens]])
 
-    equal, one_more, one_less = subsets.locate(whole), deletions.locate(whole), subsets.locate(reduced)
-    exact_costs = equal[:, 1] - is_indexed
+    equal, one_more = subsets.locate(asked), deletions.locate(asked)
+    one_less = subsets.locate(reduced(asked))
+    exact_costs = equal[:, 1] - (is_indexed & (listed == asked))
     near_costs = one_more[:, 1] + Ragged(one_less[:, 1], cuts.tokens.bounds).sums()
     for cut, owner in enumerate(cuts.owners):
         first, end = cuts.signatures.bounds[cut : cut + 2]

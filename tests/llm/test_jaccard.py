@@ -7,14 +7,19 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from footfall.llm import queries
+from footfall.llm import jaccard, queries
 from footfall.llm.arrays import Ragged, bounds_of, scramble
 from footfall.llm.jaccard import drop_near_duplicates, jaccard_components
 from footfall.llm.segments import Partition, allocate, candidates
 from footfall.llm.tables import read_table
+from footfall.llm.tiles import covering_tiles, scouting_tiles
 from tests.compare import rows_of
 from tests.llm.brute_force import link_groups
 from tests.llm.made_up import DOCS, ODD_TEXTS, Writer, lower_words
+from tests.queries import run_together
+
+# Shingle widths, thresholds and chunk sizes.
+SETTINGS = [(3, 0.9, 1 << 18), (5, 0.8, 6000), (1, 0.5, 20_000)]
 
 
 def expected_rows(docs, width, threshold):
@@ -32,42 +37,93 @@ def expected_rows(docs, width, threshold):
 
 
 def families():
-    """Originals of many sizes with variants on both sides of any threshold, a chain and a crowd."""
+    """Originals of many sizes with variants on both sides of any threshold, a chain and crowds."""
     writer, texts = Writer(2), [*ODD_TEXTS, *ODD_TEXTS, "Two Words", "two\nwords", "É", "é"]
     boilerplate = writer.words(40)
     for size in (1, 4, 6, 11, 12, 21, 40, 75, 130, 400, 3000):
         original = writer.words(size)
-        texts += [" ".join(writer.edited(original, edits * size // 150 + edits % 2)) for edits in range(8)]
+        texts += [
+            " ".join(writer.edited(original, edits * size // 150 + edits % 2)) for edits in range(8)
+        ]
         texts += [" ".join(original[: size * share // 20]) for share in range(14, 20)]
         texts.append(" ".join(boilerplate + original))
     road, crowd = writer.words(400), writer.words(120)
     texts += [" ".join(road[start : start + 100]) for start in range(0, 300, 5)]
     texts += [" ".join(writer.edited(crowd, writer.randrange(5))) for _ in range(150)]
+    texts += [" ".join(boilerplate + writer.words(number % 30)) for number in range(120)]
     return list(zip(writer.sample(range(-500, 500), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("width", "threshold", "chunk"), [(3, 0.9, 1 << 18), (5, 0.8, 6000), (1, 0.5, 20_000)])
-def test_groups_and_link_counts_are_exact(frame, width, threshold, chunk):
+def without_link_counts(rows):
+    return Counter(row[:-1] for row in rows.elements())
+
+
+@pytest.fixture(scope="module")
+def joined(frame):
     docs = families()
     docs.append(docs[-1])
-    found = jaccard_components(frame(DOCS, docs).repartition(3), width, threshold, chunk)
-    assert rows_of(found) == expected_rows(docs, width, threshold)
+
+    def join(case):
+        width, threshold, chunk, count_links = case
+        table = frame(DOCS, docs).repartition(3)
+        return docs, rows_of(jaccard_components(table, width, threshold, count_links, chunk))
+
+    cases = [(*setting, count_links) for setting in SETTINGS for count_links in (True, False)]
+    yield from run_together(join, dict(zip(cases, cases)))
+
+
+@pytest.mark.parametrize(("width", "threshold", "chunk"), SETTINGS)
+def test_groups_and_link_counts_are_exact(joined, width, threshold, chunk):
+    docs, counted = joined[width, threshold, chunk, True].result()
+    assert counted == expected_rows(docs, width, threshold)
+    assert joined[width, threshold, chunk, False].result()[1] == without_link_counts(counted)
 
 
 def test_sample_documents(spark, medium_data):
-    docs = read_table(spark, medium_data, "documents").collect()
-    assert rows_of(queries.jaccard_groups(spark, medium_data)) == expected_rows(docs, 3, 0.9)
+    expected = expected_rows(read_table(spark, medium_data, "documents").collect(), 3, 0.9)
+    assert rows_of(queries.jaccard_groups(spark, medium_data)) == without_link_counts(expected)
+
+
+def test_near_copies_and_templates_fill_few_tiles(frame, monkeypatch):
+    def counted_tiles(members, capacity):
+        dealt.append(covering_tiles(members, capacity).count())
+        return covering_tiles(members, capacity)
+
+    writer, dealt = Writer(3), []
+    original, template = writer.words(200), writer.words(100)
+    texts = [writer.edited(original, 2) for _ in range(1500)]
+    texts += [template + writer.words(15 + number % 40) for number in range(1500)]
+    monkeypatch.setattr(jaccard, "covering_tiles", counted_tiles)
+    docs = frame(DOCS, list(enumerate(map(" ".join, texts))))
+    groups = rows_of(jaccard_components(docs, chunk_shingles=20_000), "component_id")
+    assert groups == {(0,): 1500, **{(doc_id,): 1 for doc_id in range(1500, 3000)}}
+    assert sum(dealt) < len(texts)
+
+
+def test_a_large_group_meets_all_others_once_and_never_itself(spark):
+    members = spark.range(3000).selectExpr(
+        "id as node", "0 as cell", "1 as load", "if(id < 70, id, -1) as `group`"
+    )
+    tiles = covering_tiles(members, capacity=50).toArrow().to_pandas()
+    met = tiles.merge(tiles, left_on=["tile", "other"], right_on=["tile", "chunk"])
+    pairs = met[met.node_x < met.node_y]
+    assert len(pairs) == len(pairs.groupby(["node_x", "node_y"])) == 70 * 69 // 2 + 70 * 2930
+    assert pairs.node_x.max() < 70 and tiles.groupby("tile").size().max() < 150
+    assert scouting_tiles(members, capacity=50).count() == 2 * 3000
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 0.9, 1.0])
 def test_the_index_misses_no_pair_in_a_small_universe(threshold):
     """With few tokens most segments are common, so that probes have to use deletions."""
     random = np.random.default_rng(3)
-    drawn = (np.flatnonzero(random.random(40) < random.choice([0.1, 0.6, 0.93])) for _ in range(300))
+    drawn = (
+        np.flatnonzero(random.random(40) < random.choice([0.1, 0.6, 0.93])) for _ in range(300)
+    )
     sets = sorted((np.sort(scramble(tokens + 1)) for tokens in drawn if len(tokens)), key=len)
     partition = Partition(threshold)
     cuts = partition.cut(Ragged(np.concatenate(sets), bounds_of(list(map(len, sets)))))
-    offered = [(b, a) for a, found in candidates(cuts, np.zeros(len(sets), int)) for b in found]
+    scopes = np.zeros(len(sets), int)
+    offered = [(b, a) for a, found in candidates(cuts, scopes, scopes) for b in found]
     plain = [set(tokens.tolist()) for tokens in sets]
     similar = {
         (a, b)
