@@ -73,6 +73,15 @@ def test_odd_rows_make_the_round_trip_through_many_shards(frame, tokenizer):
         assert len(ids) == (used if used.bit_count() == 1 else 256) and set(ids[used:]) <= {9}
 
 
+def test_a_task_that_is_redone_on_reordered_rows_places_them_alike(frame):
+    docs = [(7, Writer(number).text(number)) for number in range(60)]
+    first, redone = (
+        sorted(pack(frame(DOCS, rows).coalesce(1), tokenizer_path(), 2, shard_bytes=2000).collect())
+        for rows in (docs, docs[::-1])
+    )
+    assert first == redone
+
+
 def test_no_documents(frame):
     assert pack(frame(DOCS, []), tokenizer_path(), 2).count() == 0
 
