@@ -1,6 +1,7 @@
 """A stored log that shrinks: old hits expire, and their sessions live on as one row each."""
 
 import datetime
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -63,19 +64,22 @@ class RetainedLog:
         return self.tidy_up()
 
     def tidy_up(self) -> list[str]:
-        """Move expired sessions into the archive, and delete the superseded days of this run.
+        """Move expired sessions into the archive, and delete superseded days and abandoned writes.
 
-        Days that an earlier run stored are no longer read, but are not this run's to delete.
-        Their folders are returned, for the owner of the table to remove.
+        What an earlier run of the program wrote is no longer read, but is not this run's to
+        delete. Those folders are returned, for the owner of the table to remove.
         """
         folders.create(self.spark, self.archive.path)
         for batch, sessions in self._waiting_sessions().items():
             self.archive.commit(batch, sessions)
-        return [
-            folder
-            for batch, day in self._first_days().items()
-            for folder in self.hits.retire_partitions(batch, below=day)
+        superseded = [
+            f"{self.hits.folder(batch)}/day={day}"
+            for batch, first_day in self._first_days().items()
+            for day in folders.numbered(self.spark, self.hits.folder(batch), "day")
+            if day < first_day
         ]
+        unread = superseded + self.hits.staged_folders()
+        return [path for path in unread if not folders.remove_own(self.spark, path)]
 
     def stored_hits(self) -> DataFrame:
         """The hits that have not expired."""
@@ -133,5 +137,6 @@ def log_retention_archive(
     if not log.hits.batches():
         log.store(read_access_hits(spark, data_dir))
     for cutoff in cutoffs:
-        log.expire(cutoff)
+        if left := log.expire(cutoff):
+            warnings.warn(f"remove what an earlier run wrote: {' '.join(left)}", stacklevel=2)
     return log.sessions()

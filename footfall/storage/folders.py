@@ -5,8 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# The temporary folders that this process has made.
-_temporary: set[str] = set()
+# The folders that this run of the program has made. They are the only ones that it will remove.
+_own: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,33 +31,35 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def new_path(parent: str, prefix: str) -> str:
+    """A unique path in ``parent``, for this run to write a folder of its own to."""
+    path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
+    _own.add(path)
+    return path
+
+
 def create_temporary(spark: SparkSession, parent: str) -> str:
     """Create a new, uniquely named folder in ``parent`` that goes when the application ends."""
-    path = f"{parent.rstrip('/')}/footfall-{uuid.uuid4().hex}"
+    path = new_path(parent, "footfall-")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    _temporary.add(path)
     return path
 
 
-def remove_temporary(spark: SparkSession, path: str) -> None:
-    """Remove a folder ahead of time. It must lie in one from :func:`create_temporary`."""
+def names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """The names in the folder ``path`` that begin with ``prefix``; none if it doesn't exist."""
     file_system, location = _locate(spark, path)
-    parent, _, name = path.rpartition("/")
-    if parent not in _temporary or name != location.getName():
-        raise ValueError(f"{path} is not a temporary folder of this run")
-    file_system.delete(location, True)
+    if not file_system.exists(location):
+        return []
+    listed = (status.getPath().getName() for status in file_system.listStatus(location))
+    return [name for name in listed if name.startswith(prefix)]
 
 
 def numbered(spark: SparkSession, path: str, column: str) -> list[int]:
     """The numbers of the ``<column>=<number>`` folders in ``path``, ascending."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
     prefix = f"{column}="
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    return sorted(int(name.removeprefix(prefix)) for name in names(spark, path, prefix))
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
@@ -68,30 +70,22 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
         raise FileExistsError(target)
     if not file_system.rename(source, destination):
         raise OSError(f"could not rename {staged} to {target}")
+    if staged in _own:
+        _own.remove(staged)
+        _own.add(target)
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this run made it or its parent, and say whether it was removed."""
+    file_system, location = _locate(spark, path)
+    parent, _, name = path.rpartition("/")
+    if _own.isdisjoint([path, parent]) or name != location.getName():
+        return False
+    _own.discard(path)
+    return file_system.delete(location, True)
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of all files below ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
-
-
-class OwnFolders:
-    """Publishes folders and remembers them, since those are the only ones that it will remove."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._published: set[str] = set()
-
-    def publish(self, staged: str, target: str) -> None:
-        """Like :func:`publish`, for a folder that this run has written."""
-        publish(self._spark, staged, target)
-        self._published.add(target)
-
-    def remove(self, path: str) -> bool:
-        """Remove a folder if it or its parent was published here, and say whether it was."""
-        if self._published.isdisjoint([path, path.rpartition("/")[0]]):
-            return False
-        self._published.discard(path)
-        file_system, location = _locate(self._spark, path)
-        return file_system.delete(location, True)

@@ -75,7 +75,7 @@ def distilled(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             if table is result:
                 _working_tables.get({})[path] = table
             else:
-                folders.remove_temporary(table.sparkSession, path)
+                folders.remove_own(table.sparkSession, path)
         return result
 
     return run

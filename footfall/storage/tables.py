@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from footfall.storage import folders
 
+_STAGED = "_staged-"
+
 
 class BatchTable:
     """An append-only table in ``batch=<number>`` folders, which any Parquet reader can open."""
@@ -23,11 +25,10 @@ class BatchTable:
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
     ):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
         self._stored = StructType.fromDDL(f"{schema}, batch bigint")
         self.columns = self._stored.names[:-1]
-        self._own = folders.OwnFolders(spark)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the stored batches, ascending; optionally only those below ``before``."""
@@ -44,13 +45,13 @@ class BatchTable:
 
     def stage(self, rows: DataFrame) -> str:
         """Write ``rows`` to a hidden folder of the table, and return it for :meth:`commit`."""
-        staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
+        staged = folders.new_path(self.path, _STAGED)
         rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(staged)
         return staged
 
     def commit(self, batch: int, staged: str) -> None:
         """Make a staged folder visible as this batch."""
-        self._own.publish(staged, self.folder(batch))
+        folders.publish(self.spark, staged, self.folder(batch))
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as this batch, unless it is stored already."""
@@ -73,17 +74,11 @@ class BatchTable:
 
     def retire(self, batches: Iterable[int]) -> list[int]:
         """Remove those of the ``batches`` that this object stored, and give their numbers."""
-        return [batch for batch in batches if self._own.remove(self.folder(batch))]
-
-    def retire_partitions(self, batch: int, below: int) -> list[str]:
-        """Remove a batch's numbered partitions ``below`` a number, if this object stored them.
+        return [batch for batch in batches if folders.remove_own(self.spark, self.folder(batch))]
 
-        Those of a batch that another run stored are left in place, and their folders returned.
-        """
-        column = self.partition_by[0]
-        stored = folders.numbered(self.spark, self.folder(batch), column)
-        paths = [f"{self.folder(batch)}/{column}={number}" for number in stored if number < below]
-        return [path for path in paths if not self._own.remove(path)]
+    def staged_folders(self) -> list[str]:
+        """The folders that were staged but not committed."""
+        return [f"{self.path}/{name}" for name in folders.names(self.spark, self.path, _STAGED)]
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with its ``batch`` number."""

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from footfall.storage import folders
 from tests import made_up
 
 # Tests run many small queries once each, for which the JVM's quick compiler is the faster one.
@@ -38,6 +39,12 @@ def frame(spark):
     return lambda schema, rows: spark.createDataFrame(made_up.arrow_table(schema, rows))
 
 
+@pytest.fixture
+def begin_new_run(monkeypatch):
+    """Call this to forget which folders were made so far, as a restart of the program would."""
+    return lambda: monkeypatch.setattr(folders, "_own", set())
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

@@ -61,9 +61,7 @@ def test_expired_hits_leave_the_files_and_open_sessions_keep_theirs(log, spark,
 @pytest.mark.parametrize(
     ("table", "after_stop"), [("hits", [2, 3, 1, 1, 1]), ("archive", [0, 3, 1, 0, 1])]
 )
-def test_a_new_run_completes_a_stopped_one_and_deletes_none_of_its_files(
-    log, spark, tmp_path, monkeypatch, table, after_stop
-):
+def test_a_stopped_expiry_is_completed(log, spark, tmp_path, monkeypatch, table, after_stop):
     def stop(*_):
         raise InterruptedError
 
@@ -73,7 +71,13 @@ def test_a_new_run_completes_a_stopped_one_and_deletes_none_of_its_files(
     restarted = RetainedLog(spark, str(tmp_path))
     assert stored_hits(restarted) == after_stop
 
-    superseded = restarted.expire(CUTOFF)
-    assert superseded == sorted(map(str, tmp_path.glob("hits/batch=0/day=*")))[:2]
+    assert restarted.expire(CUTOFF) == []
     assert stored_hits(restarted) == [0, 3, 1, 0, 1]
+    assert seconds_on_disk(tmp_path) == [-1000, -101, 798, 899, 90_000]
     assert restarted.archive.read().count() == 2
+
+
+def test_the_days_of_an_earlier_run_are_hidden_and_listed(log, tmp_path, begin_new_run):
+    begin_new_run()
+    assert log.expire(CUTOFF) == sorted(map(str, tmp_path.glob("hits/batch=0/day=*")))[:2]
+    assert stored_hits(log) == [0, 3, 1, 0, 1]

@@ -82,8 +82,9 @@ def test_small_batches_neither_copy_a_large_history_nor_pile_up(spark, frame, tm
     assert all(map(table.holds, range(24)))
 
 
-def test_batches_of_an_earlier_run_are_never_removed(spark, frame, tmp_path):
+def test_batches_of_an_earlier_run_are_never_removed(spark, frame, tmp_path, begin_new_run):
     BatchTable(spark, str(tmp_path), SCHEMA).append(0, frame(SCHEMA, [("a", 1)]))
+    begin_new_run()
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     for batch in (0, 1):
         table.append(batch, frame(SCHEMA, [("b", 2)]))
@@ -91,7 +92,7 @@ def test_batches_of_an_earlier_run_are_never_removed(spark, frame, tmp_path):
     assert rows_of(table.read()) == {("a", 1): 1}
 
 
-def test_a_distilled_job_leaves_only_its_result(spark, tmp_path):
+def test_a_distilled_job_leaves_only_its_result(spark):
     earlier, steps = materialize(spark.range(3)), []
 
     @distilled
@@ -104,5 +105,13 @@ def test_a_distilled_job_leaves_only_its_result(spark, tmp_path):
     assert not any(folders.exists(spark, file) for step in steps for file in step.inputFiles())
     with pytest.raises(ValueError, match="materialized"):
         distilled(lambda: materialize(earlier).distinct())()
-    with pytest.raises(ValueError, match="not a temporary folder"):
-        folders.remove_temporary(spark, str(tmp_path))
+
+
+def test_no_rename_or_detour_makes_a_folder_removable(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    folders.publish(spark, str(tmp_path / "theirs"), str(tmp_path / "renamed"))
+    own = folders.create_temporary(spark, str(tmp_path))
+    for path in (tmp_path, tmp_path / "renamed", f"{own}/..", f"{own}/../renamed"):
+        assert not folders.remove_own(spark, str(path))
+    assert folders.remove_own(spark, own)
+    assert [path.name for path in tmp_path.iterdir()] == ["renamed"]
