@@ -5,7 +5,6 @@ the last return the columns of the documents, extra ones included. Rows with nul
 stage says otherwise, and no rows give no rows.
 """
 
-import uuid
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or scratch_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        finished, staged = f"{output}/{name}", f"{output}/_staged-{uuid.uuid4().hex}"
+        finished, staged = f"{output}/{name}", folders.new_path(output, "_staged-")
         if not folders.exists(spark, finished):
             stage(spark, docs, sf_dir).write.parquet(staged)
             folders.publish(spark, staged, finished)
