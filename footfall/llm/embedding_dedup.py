@@ -11,14 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Ragged, scramble
+from footfall.llm.arrays import frozen, scramble, thawed
 from footfall.llm.components import Groups, LinkTally, with_components
 from footfall.llm.hnsw import BLOCK, Graph
 from footfall.llm.tasks import Columns, map_batches, map_groups
 from footfall.operators.shuffles import skew_join, spread
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import distilled, materialize
 
-SHARD_VECTORS = 8192
+# A shard has about this many vectors, or fewer if they have more components than this in all.
+SHARD_VECTORS, _SHARD_COMPONENTS = 8192, 1 << 23
 
 # The queries of an audit, and as many probes again; and the beam that is audited first.
 _AUDITED, _FIRST_BEAM = 128, 16
@@ -26,9 +27,10 @@ _AUDITED, _FIRST_BEAM = 128, 16
 # How far below the threshold a cosine still shows that the search has come near a duplicate.
 _SLACK = 0.03
 
-_SHARD = "scope bigint, shard bigint, nodes binary, copies binary, vectors binary, graph binary"
+_ARRAYS = ("nodes", "copies", "vectors")
 
 
+@distilled
 def embedding_components(
     embeddings: DataFrame,
     threshold: float = 0.93,
@@ -46,35 +48,34 @@ def embedding_components(
     or has no label. Vectors of different lengths don't link. Repeated rows count as copies, rows
     without a ``vec_id`` are left out, and other columns are ignored.
     """
-    vectors = embeddings.select(
-        F.col("vec_id").cast("bigint"), "label", F.col("embedding").cast("array<double>")
-    ).where(F.col("vec_id").isNotNull())
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     is_usable = F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
+    hashes = [F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)]
+    digest = F.when(is_usable, F.struct(*hashes)).alias("digest")
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    identified = embeddings.where(F.col("vec_id").isNotNull())
+    vectors = identified.select(F.col("vec_id").cast("bigint"), "label", embedding, digest)
+    alike = [F.any_value(name).alias(name) for name in ("label", "embedding")]
     nodes = materialize(
         vectors.where(is_usable)
-        .groupBy("label", "embedding")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+        .groupBy("digest")
+        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), *alike)
     )
 
-    shards = _build_graphs(nodes, shard_vectors)
-    asking = shards.select(
-        "scope",
-        F.explode(F.sequence(F.lit(0), "shard")).alias("shard"),
-        *(F.col(name).alias(f"query_{name}") for name in ("shard", "nodes", "copies", "vectors")),
-    )
-    pair = F.xxhash64("scope", "shard", "query_shard")
-    pairs = spread(asking.join(shards, ["scope", "shard"]).withColumn("pair", pair), "pair")
+    pairs = _shard_pairs(_build_graphs(nodes, shard_vectors))
     tallies = map_batches(
-        pairs, lambda row: _search(row, threshold, min_recall), LinkTally.SCHEMA, batch_bytes=1
+        pairs, lambda pair: _search(pair, threshold, min_recall), LinkTally.SCHEMA, batch_bytes=1
     )
-
+    grouped = with_components(nodes.select("digest", "node", "copies"), tallies)
     component = F.coalesce("component_id", "vec_id")
-    return skew_join(vectors, with_components(nodes, tallies), ["label", "embedding"]).select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        (component == F.col("vec_id")).alias("kept"),
+    return materialize(
+        skew_join(vectors, grouped, ["digest"]).select(
+            "vec_id",
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            component.alias("component_id"),
+            (component == F.col("vec_id")).alias("kept"),
+        )
     )
 
 
@@ -133,40 +134,53 @@ class RangeSearch:
 
 def _build_graphs(nodes: DataFrame, shard_vectors: int) -> DataFrame:
     """One saved row for each shard. A scope is a label together with a vector length."""
-    scoped = nodes.withColumn("scope", F.xxhash64("label", F.size("embedding"))).drop("label")
-    counts = scoped.groupBy("scope").agg(F.ceil(F.count("*") / shard_vectors).alias("shards"))
+    scope = F.xxhash64("label", F.size("embedding")).alias("scope")
+    scoped = nodes.select(scope, "node", "copies", "embedding")
+    fills = F.greatest(F.count("*") / shard_vectors, F.sum(F.size("embedding")) / _SHARD_COMPONENTS)
+    counts = scoped.groupBy("scope").agg(F.ceil(fills).alias("shards"))
     sharded = (
         skew_join(scoped, counts, ["scope"], "inner")
         .withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")))
         .withColumn("key", F.xxhash64("scope", "shard"))
     )
-    return materialize(map_groups(spread(sharded, "key"), "key", _build, _SHARD, batch_bytes=1))
+    arrays = ", ".join(f"{name} binary" for name in (*_ARRAYS, "graph"))
+    schema = f"scope bigint, shard bigint, shards bigint, {arrays}"
+    return materialize(map_groups(spread(sharded, "key"), "key", _build, schema, batch_bytes=1))
 
 
 def _build(shard: pa.RecordBatch) -> Columns:
     shard = shard.take(np.argsort(scramble(shard["node"].to_numpy())))
-    vectors = _unit(shard["embedding"].flatten().to_numpy().reshape(len(shard), -1))
-    arrays = {
-        "nodes": shard["node"].to_numpy(),
-        "copies": shard["copies"].to_numpy(),
-        "vectors": vectors,
-        "graph": Graph(vectors).neighbours,
+    vectors = shard["embedding"].flatten().to_numpy().reshape(len(shard), -1)
+    return {
+        **{name: shard[name][:1] for name in ("scope", "shard", "shards")},
+        "nodes": frozen(shard["node"].to_numpy()),
+        "copies": frozen(shard["copies"].to_numpy()),
+        "vectors": frozen(vectors),
+        "graph": frozen(Graph(_unit(vectors)).neighbours),
     }
-    packed = {name: [array.tobytes()] for name, array in arrays.items()}
-    return {"scope": shard["scope"][:1], "shard": shard["shard"][:1], **packed}
 
 
-def _search(pair: pa.RecordBatch, threshold: float, min_recall: float) -> Columns:
-    def both(name: str, dtype) -> list[np.ndarray]:
-        return [Ragged.from_binary(pair[column], dtype).values for column in (name, f"query_{name}")]
+def _shard_pairs(shards: DataFrame) -> DataFrame:
+    """Each shard beside the vectors of every later one of its scope, and once alone."""
+    key, shard = ["scope", "shard", "query_shard"], F.col("shard")
+    indexed = shards.withColumn("query_shard", F.explode(F.sequence(shard, F.col("shards") - 1)))
+    asking = shards.where(shard > 0).select(
+        "scope",
+        F.explode(F.sequence(F.lit(0), shard - 1)).alias("shard"),
+        *(F.col(name).alias(f"query_{name}") for name in ("shard", *_ARRAYS)),
+    )
+    pairs = spread(indexed, *key).join(spread(asking, *key).hint("merge"), key, "left")
+    return pairs.where("shard = query_shard or query_nodes is not null")
 
-    nodes = both("nodes", np.int64)
-    vectors, queries = (flat.reshape(len(ids), -1) for flat, ids in zip(both("vectors", float), nodes))
-    graph = Graph(vectors, Ragged.from_binary(pair["graph"], np.int32).values)
-    search = RangeSearch(vectors, graph, threshold)
+
+def _search(pair: pa.RecordBatch, threshold: float, min_recall: float) -> Columns:
+    sides = ["", "query_"] if pair["query_nodes"][0].is_valid else [""]
+    nodes, copies, matrices = ([thawed(pair[side + name]) for side in sides] for name in _ARRAYS)
+    vectors, queries = _unit(matrices[0]), _unit(matrices[-1])
+    search = RangeSearch(vectors, Graph(vectors, thawed(pair["graph"])), threshold)
     beam = search.audited_beam(queries, min_recall)
-    tally = LinkTally(np.concatenate(nodes), np.concatenate(both("copies", np.int64)))
-    first_query = 0 if pair["shard"][0] == pair["query_shard"][0] else len(vectors)
+    tally = LinkTally(np.concatenate(nodes), np.concatenate(copies))
+    first_query = sum(map(len, nodes[:-1]))
     for start in range(0, len(queries), BLOCK):
         asked, found = np.nonzero(search.links(queries[start : start + BLOCK], beam))
         asked = asked + first_query + start
@@ -175,7 +189,7 @@ def _search(pair: pa.RecordBatch, threshold: float, min_recall: float) -> Column
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    """Scale rows to length 1, without overflow; rows of zeros stay."""
-    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    """Rows scaled to length 1 in double precision, without overflow; rows of zeros stay."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True).astype(float)
     scaled = vectors / np.where(largest > 0, largest, 1)
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
