@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from footfall.llm.settings import PSEUDONYM_KEY_SETTING
 from footfall.llm.tables import SCHEMAS
 from tests.llm.made_up import odd_corpus_tables
 from tests.made_up import arrow_table
@@ -12,6 +13,12 @@ def write_corpus(folder, **tables):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def spark(spark):
+    spark.conf.set(PSEUDONYM_KEY_SETTING, "a key that is made up for the tests")
+    return spark
+
+
 @pytest.fixture(scope="session")
 def odd_corpus(spark, tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("odd-corpus"), **odd_corpus_tables())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.feistel import permute
 from footfall.llm.pseudonyms import pseudonymize
+from footfall.llm.settings import pseudonym_key
 from tests.llm.made_up import DOCS, ODD_TEXTS
 
 VALID = {
@@ -103,6 +104,11 @@ def test_another_key_gives_other_pseudonyms_without_python(frame, treated):
     assert pseudonymize(frame(DOCS, []), "a test key", kinds=("ssn",)).count() == 0
 
 
+def test_a_session_without_a_key_is_warned(spark):
+    with pytest.warns(UserWarning, match="anyone can undo"):
+        assert pseudonym_key(spark.newSession()) != pseudonym_key(spark)
+
+
 def test_the_network_permutes_a_whole_domain(frame):
     domain = [list(digits) for digits in product(range(7), range(10), range(3))]
     rows = frame("digits array<int>", [(digits,) for digits in domain])
