@@ -3,7 +3,9 @@
 A function that is mapped here takes a batch and returns ``Columns``: arrays or lists by name.
 """
 
+import ctypes
 import os
+import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -23,8 +25,8 @@ from footfall.storage.scratch import materialize
 
 Columns = dict[str, object]
 
-# The input that a function gets at once. Its working arrays are some thirty times as large.
-BATCH_BYTES = 4 << 20
+# The input that a function gets at once. Its working arrays are up to fifty times as large.
+BATCH_BYTES = 2 << 20
 
 
 def map_batches(
@@ -37,7 +39,7 @@ def map_batches(
     target = _prepare(rows, schema)
 
     def run(batches):
-        for batch in batches:
+        for batch in _with_memory_released(batches):
             for part in _slices(batch, np.arange(len(batch) + 1), batch_bytes):
                 yield _record_batch(function(part), target)
 
@@ -59,7 +61,7 @@ def map_groups(
     target = _prepare(rows, schema)
 
     def run(batches):
-        for batch in _whole_groups(batches, key):
+        for batch in _with_memory_released(_whole_groups(batches, key)):
             for part in _slices(batch, run_bounds(batch[key].to_numpy()), batch_bytes):
                 yield _record_batch(function(part), target)
 
@@ -78,7 +80,7 @@ def with_text_columns(
 
     @F.arrow_udf(StructType.fromDDL(schema))
     def derive(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in columns:
+        for texts in _with_memory_released(columns):
             batch = pa.record_batch({"text": texts})
             for part in _slices(batch, np.arange(len(batch) + 1), batch_bytes):
                 yield _record_batch(function(part["text"]), target).to_struct_array()
@@ -148,6 +150,20 @@ def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large)
 
 
+def _with_memory_released(batches: Iterator) -> Iterator:
+    """Hand freed memory back to the system after each batch.
+
+    Arrow and numpy each keep what they have freed, and neither can use the other's. Workers outlive
+    their tasks, so they would hold the peaks of both for the rest of the application.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        if trim:
+            trim(0)
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(field):
         values = columns[field.name]

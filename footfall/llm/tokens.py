@@ -14,6 +14,9 @@ from footfall.llm.words import Words, decoded
 # The words whose ids a worker remembers, at some 50 bytes each. Others are encoded again.
 REMEMBERED_WORDS = 1_500_000
 
+# New words are remembered as a further part, which spares copying the others each time.
+_MAX_PARTS = 256
+
 _WORDS_PER_CALL = 512
 _PROBE = "It's  a\ttest:\n\n42 Éclairs, n'est-ce pas ? "
 
@@ -30,8 +33,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_wordwise = self._ids(_PROBE) == list(chain(*map(self._ids, _PROBE.split())))
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = Ragged(np.zeros(0, "<u4"), np.zeros(1, np.int64))
+        self._known = self._encoded(pa.array([], pa.large_binary()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; a null has none."""
@@ -47,22 +49,29 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _look_up(self, words: pa.Array) -> Ragged:
-        wanted = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._words) + np.arange(len(missing))
-        new_words = words.take(missing)
-        spelled, ids, counts = decoded(new_words), [self._word_ids.values], [self._word_ids.counts]
+        """The ids of each of some distinct words."""
+        places = pc.index_in(self._known["word"], value_set=words)
+        remembered, found = self._known["ids"].filter(places.is_valid()), places.drop_null()
+        missing = np.delete(np.arange(len(words)), found)
+        new = self._encoded(words.take(missing))
+        if 0 < len(new) <= REMEMBERED_WORDS - len(self._known):
+            self._known = pa.concat_tables([self._known, new])
+            if self._known["word"].num_chunks > _MAX_PARTS:
+                self._known = self._known.combine_chunks()
+        order = np.empty(len(words), np.int64)
+        order[np.append(found, missing)] = np.arange(len(words))
+        ids = pa.chunked_array(remembered.chunks + new["ids"].chunks, remembered.type)
+        return Ragged.from_binary(ids.combine_chunks().take(order), "<u4")
+
+    def _encoded(self, words: pa.Array) -> pa.Table:
+        spelled, ids, counts = decoded(words), [], []
         for start in range(0, len(spelled), _WORDS_PER_CALL):
             some = spelled[start : start + _WORDS_PER_CALL]
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, "<u4"))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        known = Ragged(np.concatenate(ids), bounds_of(np.concatenate(counts)))
-        if known.rows <= REMEMBERED_WORDS:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), known
-        return known.take(places)
+            ids += encoded.ids
+            counts += np.bincount(np.array(encoded.word_ids, int), minlength=len(some)).tolist()
+        word_ids = Ragged(np.array(ids, "<u4"), bounds_of(np.array(counts, np.int64)))
+        return pa.table({"word": words, "ids": word_ids.to_binary()})
 
 
 @lru_cache(maxsize=1)
