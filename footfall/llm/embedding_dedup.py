@@ -96,7 +96,7 @@ class RangeSearch:
         """Which vectors are found for each query. A beam as wide as the shard finds all links."""
         if beam >= len(self._vectors):
             return self._true_links(queries)
-        nodes, cosines = self._graph.search(queries, beam)
+        nodes, cosines = self._graph.search(queries, beam, clusters=self._clusters)
         rows, places = np.nonzero(cosines >= self._threshold - _SLACK)
         is_reached = np.zeros((len(queries), len(self._vectors)), bool)
         is_reached[rows, self._clusters[nodes[rows, places]]] = True

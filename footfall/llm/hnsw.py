@@ -38,23 +38,29 @@ class Graph:
                 self._fill_layer(depth)
 
     def search(
-        self, queries: np.ndarray, beam: int, depth: int = -1
+        self, queries: np.ndarray, beam: int, depth: int = -1, clusters: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, ``beam`` near nodes and their cosines, or minus infinity for none."""
+        """For each query, ``beam`` near nodes and their cosines, or minus infinity for none.
+
+        ``clusters`` may name a node for each group of nearly equal ones. A walk enters each group
+        once, as its members would otherwise fill any beam and leave no room for a way onward.
+        """
         queries = queries.astype(np.float32)
+        names = np.append(np.arange(len(self.vectors)) if clusters is None else clusters, _NONE)
         nodes, cosines = np.zeros((len(queries), 1), np.int32), queries @ self.vectors[:1].T
         for layer in self.layers[1:depth]:
-            nodes, cosines = self._walk(layer, queries, nodes, cosines, _DESCENT_BEAM)
-        return self._walk(self.layers[depth], queries, nodes, cosines, max(beam, _DESCENT_BEAM))
+            nodes, cosines = self._walk(layer, names, queries, nodes, cosines, _DESCENT_BEAM)
+        beam = max(beam, _DESCENT_BEAM)
+        return self._walk(self.layers[depth], names, queries, nodes, cosines, beam)
 
-    def _walk(self, layer, queries, nodes, cosines, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    def _walk(self, layer, names, queries, nodes, cosines, beam) -> tuple[np.ndarray, np.ndarray]:
         """Keep the ``beam`` best nodes, and expand the best unexpanded one until none is left."""
         padding = ((0, 0), (0, beam - nodes.shape[1]))
         nodes = np.pad(nodes, padding, constant_values=_NONE)
         cosines = np.pad(cosines, padding, constant_values=-np.inf)
         unexpanded, active = cosines.copy(), np.arange(len(queries))
-        is_seen = np.zeros((len(queries), len(layer) + 1), bool)
-        is_seen[:, _NONE] = is_seen[active[:, None], nodes] = True
+        is_seen = np.zeros((len(queries), len(names)), bool)
+        is_seen[:, _NONE] = is_seen[active[:, None], names[nodes]] = True
         while True:
             best = unexpanded[active].argmax(axis=1)
             goes_on = unexpanded[active, best] > -np.inf
@@ -64,8 +70,9 @@ class Graph:
             unexpanded[active, best] = -np.inf
             around = layer[nodes[active, best]]
             measured = self._cosines(queries[active], around)
-            measured[is_seen[active[:, None], around]] = -np.inf
-            is_seen[active[:, None], around] = True
+            met = active[:, None], names[around]
+            measured[is_seen[met]] = -np.inf
+            is_seen[met] = True
             merged = np.hstack([cosines[active], measured])
             kept = np.argpartition(merged, -beam, axis=1)[:, -beam:]
             kept += merged.shape[1] * np.arange(len(active))[:, None]

@@ -56,6 +56,17 @@ def test_the_audit_widens_the_beam_until_unseen_queries_are_found():
     assert narrow < 0.98 <= audited
 
 
+def test_a_crowd_of_near_copies_leaves_room_in_the_beam():
+    random = np.random.default_rng(7)
+    centre, *others = unit(random.normal(size=(1001, 64)))
+    vectors = random.permutation([*others, *turned(np.tile(centre, (1000, 1)), 0.999, random)])
+    graph, in_crowd = Graph(vectors), vectors @ centre > 0.99
+    clusters = np.where(in_crowd, in_crowd.argmax(), np.arange(len(vectors)))
+    plain, aware = (graph.search(centre[None], 64, clusters=each)[0] for each in (None, clusters))
+    assert in_crowd[plain].all() and 0 < in_crowd[aware].sum() <= 32
+    assert RangeSearch(vectors, graph, 0.93).audited_beam(vectors, min_recall=0.99) <= 32
+
+
 def test_odd_vectors_link_with_nothing(frame):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(number, vector, 1, "x") for number, vector in enumerate(odd * 2)]
