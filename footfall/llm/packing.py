@@ -21,6 +21,9 @@ from footfall.llm.tokens import encoder
 # The text whose pieces are packed together: some hundreds of sequences, of which one may be short.
 SHARD_BYTES = 8 << 20
 
+# The text that is encoded at once. Each time costs a pass over all remembered words.
+_ENCODED_BYTES = 4 << 20
+
 _PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
 
@@ -64,7 +67,8 @@ def pack(
         placement = {"sequence_id": numbers, "offset": offsets, "cost": costs}
         return dict(zip(shard.column_names, shard.columns)) | placement
 
-    pieces = map_batches(in_repeatable_order(texts), cut, f"{_PIECE}, shard bigint{payload}")
+    dealt = f"{_PIECE}, shard bigint{payload}"
+    pieces = map_batches(in_repeatable_order(texts), cut, dealt, _ENCODED_BYTES)
     placed = f"{_PIECE}, sequence_id bigint, offset bigint, cost double{payload}"
     return map_groups(pieces.repartition("shard"), "shard", place, placed, batch_bytes=1)
 
