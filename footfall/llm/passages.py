@@ -65,7 +65,8 @@ def remove_repeated_passages(
         lambda batch: _align(batch, min_words, min_identity),
         f"doc_id bigint, passage {_PASSAGE}, window struct<hash:bigint, start:int>",
     )
-    passages = _passages(shuffled_once(findings, ["doc_id"]), min_words)
+    scattered = findings.withColumn("lane", F.xxhash64("doc_id", "window"))
+    passages = _passages(shuffled_once(scattered, ["lane"]), min_words)
     result = f"doc_id bigint, text string, removed_words bigint, passages array<{_PASSAGE}>"
     return map_batches(texts.join(passages, "doc_id", "left"), _cut, result)
 
@@ -166,6 +167,8 @@ def _align(batch: pa.RecordBatch, min_words: int, min_identity: float) -> Column
     hashes = gram_hashes(texts.values, min_words)[places]
     twins = pc.indices_nonzero(pc.is_in(source_hashes, pa.array(hashes))).to_numpy().view(np.int64)
     twins = _within_one_text(stretches, twins, min_words)
+    earliest_first = twins[np.argsort(source_ids[stretches.locate(twins)[0]], kind="stable")]
+    twins = earliest_first[np.unique(source_hashes[earliest_first], return_index=True)[1]]
     (rows, starts), (twin_rows, twin_starts) = texts.locate(places), stretches.locate(twins)
     window_hashes = np.append(hashes, source_hashes[twins]).view(np.int64)
     window_starts = np.append(starts, twin_starts + skipped[twin_rows])
