@@ -14,7 +14,7 @@ import numpy as np
 GAP_COST = 0.25
 
 # An alignment is given up once it has this many edits that later matches haven't made up for.
-_MAX_UNPAID_EDITS = 8
+MAX_UNPAID_EDITS = 8
 
 
 class Passage(NamedTuple):
@@ -32,6 +32,11 @@ class Passage(NamedTuple):
         return 1 - self.edits / max(self.end - self.start, self.source_end - self.source_start)
 
 
+def cost_of_edit(min_identity: float) -> float:
+    """How many words of a passage it takes to afford one edit."""
+    return 1 / max(1 - min_identity, 1e-9)
+
+
 def aligned_passages(
     text: np.ndarray,
     source: np.ndarray,
@@ -40,7 +45,7 @@ def aligned_passages(
     min_identity: float,
 ) -> list[Passage]:
     """The passages of ``min_words`` or more that the :func:`exact_matches` of two texts lie in."""
-    edit_cost = 1 / max(1 - min_identity, 1e-9)
+    edit_cost = cost_of_edit(min_identity)
     passages: list[Passage] = []
     is_covered = np.zeros(len(text), bool)
     for chain in chains(matches):
@@ -170,7 +175,7 @@ def _wavefronts(words: np.ndarray, source: np.ndarray, edit_cost: float) -> Iter
             while here < limit and words[here] == source[here - diagonal]:
                 here += 1
             score = min(here, here - diagonal) - edit_cost * edits
-            if score < best - edit_cost * _MAX_UNPAID_EDITS:
+            if score < best - edit_cost * MAX_UNPAID_EDITS:
                 continue
             best = max(best, score)
             yield _Reach(here, here - diagonal, edits, score)

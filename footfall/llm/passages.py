@@ -6,6 +6,9 @@
    aligns them (see :mod:`footfall.llm.chaining`).
 3. Two documents may share a passage of which the first holder of its seeds has only a part. So
    the *windows* of passage length that hold a seed but matched no source meet by their hashes.
+4. That settles the bulk cheaply. For the words that remain, every gram is a seed and is compared
+   with all its earlier holders (see :mod:`footfall.llm.seed_pairs`). One shared seed is enough to
+   have two documents aligned as in step 2.
 """
 
 import numpy as np
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, ranges
 from footfall.llm.chaining import aligned_passages, exact_matches
+from footfall.llm.seed_pairs import Rules, seed_pairs
 from footfall.llm.shared_keys import shared_keys
 from footfall.llm.tasks import Columns, identified_texts, map_batches, saved
 from footfall.llm.words import Words, gram_hashes
@@ -40,10 +44,11 @@ def remove_repeated_passages(
     """Cut from each ``text`` the passages that a document with a smaller ``doc_id`` has too.
 
     A passage has ``min_words`` or more, of which ``min_identity`` need no edit to equal the
-    source. Every exact repeat is found, and an edited one if it has seeds left over half that
-    length. Words are compared with A to Z in lower case. The result has a row for each row of
-    ``docs``: ``doc_id``, the remaining ``text``, ``removed_words``, and the ``passages``, each
-    with its ``source_id``, its ``identity`` and its word offsets in both original texts.
+    source. Every exact repeat is found, and an edited one is aligned if it shares ``seed_words``
+    in a row with any earlier document. It reaches as far as its matches pay for its edits. Words
+    are compared with A to Z in lower case. The result has a row for each row of ``docs``:
+    ``doc_id``, the remaining ``text``, ``removed_words``, and the ``passages``, each with its
+    ``source_id``, its ``identity`` and its word offsets in both original texts.
 
     Null, empty and short texts stay as they are, and so do repeats within one document. Rows of
     one id are taken to have one text, and are cut alike. Rows without a ``doc_id`` are left out,
@@ -52,7 +57,30 @@ def remove_repeated_passages(
     if min_words < 2 * seed_words:
         raise ValueError("a passage must be at least twice as long as a seed")
     texts = identified_texts(docs)
-    wanted = _wanted_stretches(texts, min_words, seed_words)
+    passages = _all_passages(texts, Rules(min_words, min_identity, seed_words))
+    result = f"doc_id bigint, text string, removed_words bigint, passages array<{_PASSAGE}>"
+    return map_batches(texts.join(passages, "doc_id", "left"), _cut, result)
+
+
+@distilled
+def _all_passages(texts: DataFrame, rules: Rules) -> DataFrame:
+    """Each document's ``passages``: those that sampled seeds lead to, and then all others."""
+    min_words, min_identity, seed_words = rules
+    context = _CONTEXT * min_words
+    sampled = _sampled_stretches(texts, min_words, seed_words)
+    bulk = saved(_aligned_with(texts, sampled, min_words, min_identity))
+    cuts = bulk.selectExpr("doc_id", "passages.start as starts", "passages.end as ends")
+    pairs = seed_pairs(texts, cuts, rules, context).withColumn("width", F.lit(seed_words))
+    wanted = saved(_stretches(pairs, seed_words, context))
+    both = bulk.union(_aligned_with(texts, wanted, min_words, min_identity))
+    in_order = F.array_sort(F.flatten(F.collect_list("passages"))).alias("passages")
+    return saved(both.groupBy("doc_id").agg(in_order))
+
+
+def _aligned_with(
+    texts: DataFrame, wanted: DataFrame, min_words: int, min_identity: float
+) -> DataFrame:
+    """The ``passages`` that each document shares with its ``wanted`` stretches."""
     stretch = F.substring(F.col("text").cast("binary"), F.col("origin") + 1, F.col("size"))
     fetched = F.struct("source_id", "seeds", "long_seeds", "skipped", stretch.alias("stretch"))
     sources = (
@@ -66,9 +94,7 @@ def remove_repeated_passages(
         f"doc_id bigint, passage {_PASSAGE}, window struct<hash:bigint, start:int>",
     )
     scattered = findings.withColumn("lane", F.xxhash64("doc_id", "window"))
-    passages = _passages(shuffled_once(scattered, ["lane"]), min_words)
-    result = f"doc_id bigint, text string, removed_words bigint, passages array<{_PASSAGE}>"
-    return map_batches(texts.join(passages, "doc_id", "left"), _cut, result)
+    return _passages(shuffled_once(scattered, ["lane"]), min_words)
 
 
 def minimizers(words: Ragged, width: int, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,8 +124,8 @@ def _slack(min_words: int) -> int:
 
 
 @distilled
-def _wanted_stretches(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """The bytes of each source that a document has to see, with the seeds that lead there.
+def _sampled_stretches(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """The stretches of first holders that share enough sampled seeds to be fetched outright.
 
     Short seeds survive between edits. Long ones lead to the right source where a passage is made
     of lines that are each common on their own, and every window holds one.
@@ -120,23 +146,28 @@ def _wanted_stretches(texts: DataFrame, min_words: int, seed_words: int) -> Data
         return np.concatenate(keys), owners, details
 
     word, first_word, is_long = F.col("word"), F.col("first_word"), F.col("width") == long_words
-    return saved(
+    pairs = (
         shared_keys(texts, seeds, ["word", "width", "from_byte", "to_byte"])
         .where((F.col("doc_id") != F.col("first_doc_id")) | (is_long & (word != first_word)))
-        .groupBy(
-            F.col("doc_id").alias("target_id"),
-            F.col("first_doc_id").alias("source_id"),
-            F.round((word - first_word) / _BAND_WORDS).alias("band"),
+        .selectExpr(
+            *["doc_id", "word", "width", "first_doc_id as source_id", "first_word as source_word"],
+            *["first_from_byte as from_byte", "first_to_byte as to_byte"],
         )
-        .agg(
-            F.collect_set(F.shiftleft(word, 32) + first_word).alias("seeds"),
-            F.collect_set(F.when(is_long, word)).alias("long_seeds"),
-            (F.max(word + F.col("width")) - F.min(word)).alias("reach"),
-            F.min("first_from_byte").alias("origin"),
-            (F.max("first_to_byte") - F.min("first_from_byte")).alias("size"),
-            F.greatest(F.min(first_word) - context, F.lit(0)).alias("skipped"),
-        )
-        .where(2 * F.col("reach") >= min_words)
+    )
+    return saved(_stretches(pairs, seed_words, context).where(2 * F.col("reach") >= min_words))
+
+
+def _stretches(pairs: DataFrame, seed_words: int, context: int) -> DataFrame:
+    """The bytes of each source that a document has to see, with the seeds that lead there."""
+    word, source_word, width = F.col("word"), F.col("source_word"), F.col("width")
+    band = F.round((word - source_word) / _BAND_WORDS).alias("band")
+    return pairs.groupBy(F.col("doc_id").alias("target_id"), "source_id", band).agg(
+        F.collect_set(F.shiftleft(word, 32) + source_word).alias("seeds"),
+        F.collect_set(F.when(width > seed_words, word)).alias("long_seeds"),
+        (F.max(word + width) - F.min(word)).alias("reach"),
+        F.min("from_byte").alias("origin"),
+        (F.max("to_byte") - F.min("from_byte")).alias("size"),
+        F.greatest(F.min(source_word) - context, F.lit(0)).alias("skipped"),
     )
 
 

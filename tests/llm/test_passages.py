@@ -106,6 +106,29 @@ def test_a_repeat_is_cut_though_earlier_documents_hold_all_its_parts(frame):
     assert_sound_and_complete(docs, {row.doc_id: row for row in found})
 
 
+def replaced(writer, words, places):
+    return [writer.text(1) if place in places else word for place, word in enumerate(words)]
+
+
+def cut_texts(frame, texts):
+    docs = dict(enumerate(map(" ".join, texts)))
+    found = remove_repeated_passages(frame(DOCS, docs.items()).repartition(3)).collect()
+    assert_sound_and_complete(docs, {row.doc_id: row for row in found})
+    return sorted(found)
+
+
+def test_an_edited_copy_is_cut_though_earlier_documents_hold_its_parts(frame):
+    # The passages, their quotes and their edits are made up for the test.
+    writer, texts, copies = Writer(12), [], []
+    for parts in [[(0, 45)], [(0, 45), (20, 60)], [(0, 40), (25, 60)] * 20] * 5:
+        passage = writer.words(60)
+        texts += [writer.words(9) + passage[start:end] + writer.words(9) for start, end in parts]
+        texts += [passage, passage[:35], passage[28:], replaced(writer, passage, {30})]
+        copies.append(len(texts) - 1)
+    cut = {row.doc_id: row.removed_words for row in cut_texts(frame, texts) if row.passages}
+    assert cut == dict.fromkeys(copies, 60)
+
+
 def test_sample_documents(spark, medium_data):
     docs = {row.doc_id: row.text for row in read_table(spark, medium_data, "documents").collect()}
     found = queries.repeated_passages(spark, medium_data).collect()
