@@ -129,6 +129,16 @@ def test_an_edited_copy_is_cut_though_earlier_documents_hold_its_parts(frame):
     assert cut == dict.fromkeys(copies, 60)
 
 
+def test_one_seed_is_enough_to_find_a_short_edited_passage(frame):
+    # The passages and their edits are made up for the test.
+    writer, texts = Writer(13), []
+    every_tenth, around_one_seed = range(9, 50, 10), {6, 13, 20, 29, 36, 44, 52}
+    for places in [every_tenth, around_one_seed] * 20:
+        passage = writer.words(60)
+        texts += [passage, writer.words(7) + replaced(writer, passage, places) + writer.words(7)]
+    assert [row.removed_words for row in cut_texts(frame, texts)] == [0, 60] * 40
+
+
 def test_sample_documents(spark, medium_data):
     docs = {row.doc_id: row.text for row in read_table(spark, medium_data, "documents").collect()}
     found = queries.repeated_passages(spark, medium_data).collect()
