@@ -69,8 +69,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in cost-balanced sequences of 4,096 tokens."""
-    return pack(read_table(spark, data_dir, "documents"), tokenizer_path(), END_ID, with_ids=False)
+    """The ids of each document's pieces, placed in cost-balanced sequences of 4,096 tokens."""
+    return pack(read_table(spark, data_dir, "documents"), tokenizer_path(), END_ID)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,13 @@ def test_sample_documents_leave_little_padding(spark, medium_data, tokenizer):
     assert np.mean(used) > 0.99 * 4096
 
 
+def test_the_query_delivers_the_ids_that_it_places(spark, odd_corpus, tokenizer):
+    pieces = queries.packed_pieces(spark, odd_corpus).collect()
+    docs = read_table(spark, odd_corpus, "documents").collect()
+    assert_valid_packing(pieces, docs, tokenizer, 4096)
+    assert all((len(p.ids), zlib.crc32(p.ids)) == (4 * p.length, p.ids_crc32) for p in pieces)
+
+
 def test_odd_rows_make_the_round_trip_through_many_shards(frame, tokenizer):
     writer = Writer(15)
     texts = [*ODD_TEXTS, "a " * 255, "a " * 256, *(writer.text(size) for size in range(0, 200, 3))]
