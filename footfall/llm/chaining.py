@@ -6,6 +6,7 @@ and the gaps and ends of each chain are aligned word by word.
 
 from collections.abc import Iterator
 from itertools import count
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -129,7 +130,7 @@ def _bridged(text, source, chain: list[Passage], edit_cost, min_identity) -> Ite
     for match in chain[1:]:
         gaps = text[passage.end : match.start], source[passage.source_end : match.source_start]
         corner = tuple(map(len, gaps))
-        across = (reach.edits for reach in _wavefronts(*gaps, edit_cost) if reach[:2] == corner)
+        across = (reach[2] for reach in _wavefronts(*gaps, edit_cost) if reach[:2] == corner)
         edits = passage.edits + next(across, np.inf)
         joined = passage._replace(end=match.end, source_end=match.source_end, edits=edits)
         if joined.identity >= min_identity:
@@ -144,7 +145,7 @@ def _extended(text, source, passage: Passage, edit_cost: float) -> Passage:
     """Move both ends of a passage outwards as far as matches pay for edits."""
 
     def furthest(words: np.ndarray, source_words: np.ndarray) -> _Reach:
-        return max(_wavefronts(words, source_words, edit_cost), key=lambda reach: reach.score)
+        return _Reach(*max(_wavefronts(words, source_words, edit_cost), key=itemgetter(3)))
 
     back = furthest(text[: passage.start][::-1], source[: passage.source_start][::-1])
     on = furthest(text[passage.end :], source[passage.source_end :])
@@ -164,25 +165,33 @@ class _Reach(NamedTuple):
     score: float
 
 
-def _wavefronts(words: np.ndarray, source: np.ndarray, edit_cost: float) -> Iterator[_Reach]:
-    """How far two sequences align from their starts with no edit, with one, and so on."""
-    size, source_size = len(words), len(source)
-    front, best = {0: 0}, 0.0
+def _wavefronts(words: np.ndarray, source: np.ndarray, edit_cost: float) -> Iterator[tuple]:
+    """How far two sequences align from their starts with no edit, with one, and so on.
+
+    Each answer has the fields of a :class:`_Reach`. Most of an alignment's time is spent in this
+    loop, so it works on plain tuples and integers.
+    """
+    words, source, size, source_size = words.data, source.data, len(words), len(source)
+    front, best, allowance = {0: 0}, 0.0, edit_cost * MAX_UNPAID_EDITS
     for edits in count():
         following: dict[int, int] = {}
+        cost, reached = edit_cost * edits, following.get
         for diagonal, here in front.items():
-            limit = min(size, source_size + diagonal)
-            while here < limit and words[here] == source[here - diagonal]:
-                here += 1
-            score = min(here, here - diagonal) - edit_cost * edits
-            if score < best - edit_cost * MAX_UNPAID_EDITS:
+            there = here - diagonal
+            while here < size and there < source_size and words[here] == source[there]:
+                here, there = here + 1, there + 1
+            score = (there if diagonal > 0 else here) - cost
+            if score < best - allowance:
                 continue
-            best = max(best, score)
-            yield _Reach(here, here - diagonal, edits, score)
-            moves = [(diagonal, here + 1), (diagonal + 1, here + 1), (diagonal - 1, here)]
-            for shifted, reach in moves:
-                if following.get(shifted, -1) < reach <= min(size, source_size + shifted):
-                    following[shifted] = reach
+            if score > best:
+                best = score
+            yield here, there, edits, score
+            if here < size and there < source_size and reached(diagonal, -1) <= here:
+                following[diagonal] = here + 1
+            if here < size and reached(diagonal + 1, -1) <= here:
+                following[diagonal + 1] = here + 1
+            if there < source_size and reached(diagonal - 1, -1) < here:
+                following[diagonal - 1] = here
         if not (front := following):
             return
 

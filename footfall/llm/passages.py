@@ -21,7 +21,7 @@ from footfall.llm.arrays import Ragged, ranges
 from footfall.llm.chaining import aligned_passages, exact_matches
 from footfall.llm.seed_pairs import Rules, seed_pairs
 from footfall.llm.shared_keys import shared_keys
-from footfall.llm.tasks import Columns, identified_texts, map_batches, saved
+from footfall.llm.tasks import Columns, identified_texts, map_batches, saved, shuffle_files_freed
 from footfall.llm.words import Words, gram_hashes
 from footfall.operators.shuffles import shuffled_once, skew_join
 from footfall.storage.scratch import distilled
@@ -57,7 +57,8 @@ def remove_repeated_passages(
     if min_words < 2 * seed_words:
         raise ValueError("a passage must be at least twice as long as a seed")
     texts = identified_texts(docs)
-    passages = _all_passages(texts, Rules(min_words, min_identity, seed_words))
+    with shuffle_files_freed(docs.sparkSession):
+        passages = _all_passages(texts, Rules(min_words, min_identity, seed_words))
     result = f"doc_id bigint, text string, removed_words bigint, passages array<{_PASSAGE}>"
     return map_batches(texts.join(passages, "doc_id", "left"), _cut, result)
 

@@ -9,6 +9,9 @@ meet with their *surroundings*, one byte for each nearby word, and pairs are rul
 3. Their edit distance from anchor to anchor must allow for a passage with words that aren't cut yet.
 
 Different words that get the same byte can only let a pair through, for the alignment to decide.
+
+The holders of a common seed are dealt into *chunks*, and every two chunks meet in a *tile* of their
+own. No pair is lost that way, and a task's memory doesn't depend on how common a seed is.
 """
 
 from collections.abc import Iterator
@@ -29,12 +32,15 @@ from footfall.llm.words import ODD_MULTIPLIER, Words, gram_hashes
 # The text whose seeds make up one bucket, which is about a million of them.
 _BUCKET_BYTES = 6 << 20
 
-# How many pairs of holders are listed at once, and how many are compared at once.
-_LISTED_PAIRS, _COMPARED_PAIRS = 1 << 20, 4096
+# The holders in one chunk. Their anchors take up to 15 kB each while a tile is compared.
+_CHUNK_HOLDERS = 8192
+
+# How many pairs of holders are listed at once, screened at once, and compared at once.
+_LISTED_PAIRS, _SCREENED_PAIRS, _COMPARED_PAIRS = 1 << 20, 1000, 2000
 
 _HOLDER = (
-    "key bigint, doc_id bigint, word int, from_byte int, to_byte int, preceding int, "
-    "digest bigint, cut_back int, cut_on int, surroundings binary"
+    "key bigint, alike boolean, mixed int, chunks int, doc_id bigint, word int, from_byte int, "
+    "to_byte int, preceding int, digest bigint, cut_back int, cut_on int, surroundings binary"
 )
 _PAIR = (
     "doc_id bigint, word bigint, source_id bigint, source_word bigint, "
@@ -68,16 +74,22 @@ def seed_pairs(texts: DataFrame, cuts: DataFrame, rules: Rules, context: int) ->
     for ``context`` words around the seed: ``from_byte`` and ``to_byte``.
     """
     buckets = shard_count(texts, _BUCKET_BYTES)
-    marks = saved(_first_seeds(texts, rules.seed_words, buckets).join(cuts, "doc_id", "left"))
+    seeds = _first_seeds(texts, rules.seed_words, buckets, _CHUNK_HOLDERS)
+    marks = saved(seeds.join(cuts, "doc_id", "left"))
     holders = map_batches(
         texts.join(marks, "doc_id"), lambda batch: _holders(batch, rules, context), _HOLDER
     )
-    by_seed = holders.repartition(buckets, "key")
-    return map_groups(by_seed, "key", lambda batch: _pairs(batch, rules), _PAIR)
+    by_tile = _in_tiles(holders).repartition(buckets, "tile")
+    return map_groups(by_tile, "tile", lambda batch: _pairs(batch, rules), _PAIR)
+
 
+def _first_seeds(texts: DataFrame, width: int, buckets: int, chunk_holders: int) -> DataFrame:
+    """Each document's ``seeds`` that occur elsewhere after another word.
 
-def _first_seeds(texts: DataFrame, width: int, buckets: int) -> DataFrame:
-    """Each document's ``seeds`` that occur elsewhere after another word, by their offsets."""
+    A seed has the offset of its ``word``, and the number of ``chunks`` that its holders take. Those
+    that are ``alike`` come after one and the same word, as nearly all do in repetitive text, and
+    need not meet each other. The first ``mixed`` chunks are for the rest.
+    """
     types = {"entry": np.uint64, "doc_id": np.int64, "word": np.int32}
 
     def deal(batch: pa.RecordBatch) -> Columns:
@@ -105,13 +117,28 @@ def _first_seeds(texts: DataFrame, width: int, buckets: int) -> DataFrame:
         entries = entries[order]
         bounds = run_bounds(entries >> 32)
         differs = entries[bounds[:-1]] != entries[bounds[1:] - 1]
-        rows = np.sort(order[np.repeat(differs, np.diff(bounds))])
-        return {"doc_id": doc_ids[rows], "word": offsets[rows]}
+        kept, sizes = np.repeat(differs, np.diff(bounds)), np.diff(bounds)[differs]
+        shared = Ragged(entries[kept], bounds_of(sizes))
+        # If most holders of a seed come after the same word, the middle one does.
+        alike = shared.values == np.repeat(shared.values[shared.bounds[:-1] + sizes // 2], sizes)
+        alikes, is_common = Ragged(alike, shared.bounds).sums(np.int64), sizes > 2 * chunk_holders
+        mixed = np.where(is_common, -((alikes - sizes) // chunk_holders), 1)
+        chunks = np.where(is_common, mixed - (-alikes // chunk_holders), 1)
+        as_dealt = np.argsort(order[kept])
+        rows, seeds = order[kept][as_dealt], shared.owners[as_dealt]
+        return {
+            "doc_id": doc_ids[rows],
+            "word": offsets[rows],
+            "alike": alike[as_dealt],
+            "mixed": mixed[seeds],
+            "chunks": chunks[seeds],
+        }
 
     dealt = map_batches(texts, deal, "bucket bigint, entry binary, doc_id binary, word binary")
-    by_bucket = dealt.repartition("bucket")
-    found = map_groups(by_bucket, "bucket", match, "doc_id bigint, word int", batch_bytes=1)
-    return found.groupBy("doc_id").agg(F.array_sort(F.collect_set("word")).alias("seeds"))
+    schema = "doc_id bigint, word int, alike boolean, mixed int, chunks int"
+    found = map_groups(dealt.repartition("bucket"), "bucket", match, schema, batch_bytes=1)
+    seed = F.struct("word", "alike", "mixed", "chunks")
+    return found.groupBy("doc_id").agg(F.collect_set(seed).alias("seeds"))
 
 
 def _preceding(words: Ragged, doc_ids: np.ndarray) -> np.ndarray:
@@ -128,9 +155,11 @@ def _holders(batch: pa.RecordBatch, rules: Rules, context: int) -> Columns:
     """
     located, doc_ids = Words(batch["text"]), batch["doc_id"].to_numpy()
     words, width, radius = located.hashes(), rules.seed_words, rules.radius
-    seeds = Ragged.from_lists(batch["seeds"])
-    fits = seeds.values + width <= words.counts[seeds.owners]
-    owners, offsets = seeds.owners[fits], seeds.values[fits]
+    seeds = batch["seeds"].flatten()
+    owners = np.repeat(np.arange(len(batch)), batch["seeds"].value_lengths().to_numpy())
+    fits = seeds.field("word").to_numpy() + width <= words.counts[owners]
+    seeds, owners = seeds.filter(fits), owners[fits]
+    offsets = seeds.field("word").to_numpy()
     places, remaining = words.bounds[owners] + offsets, words.counts[owners] - offsets - width
 
     origins = bounds_of(words.counts + radius) + radius
@@ -153,6 +182,7 @@ def _holders(batch: pa.RecordBatch, rules: Rules, context: int) -> Columns:
     around = sliding_window_view(codes, width + 2 * radius)[centres - radius]
     return {
         "key": grams[places],
+        **{name: seeds.field(name) for name in ("alike", "mixed", "chunks")},
         "doc_id": doc_ids[owners],
         "word": offsets,
         "from_byte": located.starts[first] - located.origins[owners],
@@ -167,24 +197,46 @@ def _holders(batch: pa.RecordBatch, rules: Rules, context: int) -> Columns:
     }
 
 
+def _in_tiles(holders: DataFrame) -> DataFrame:
+    """Each holder once for every ``tile`` of its chunk, and its ``party`` there.
+
+    Holders of the same party are not to be paired in that tile, unless it is party 0.
+    """
+    place = "xxhash64(doc_id, word)"
+    chunk = f"if(alike and chunks > 1, mixed + pmod({place}, chunks - mixed), pmod({place}, mixed))"
+    partners = "sequence(0, if(chunk < mixed, chunks, mixed) - 1)"
+    tile = "xxhash64(key, least(chunk, partner), greatest(chunk, partner))"
+    party = "case when chunk < partner then 1 when chunk > partner or alike then 2 else 0 end"
+    return (
+        holders.withColumn("chunk", F.expr(chunk))
+        .withColumn("partner", F.explode(F.expr(partners)))
+        .withColumns({"tile": F.expr(tile), "party": F.expr(party)})
+        .drop("key", "alike", "mixed", "chunks", "chunk", "partner")
+    )
+
+
 def _pairs(holders: pa.RecordBatch, rules: Rules) -> Columns:
-    """The pairs of one seed's holders whose surroundings allow for a new passage."""
-    holders = holders.sort_by([(name, "ascending") for name in ("key", "doc_id", "word")])
+    """The pairs of one tile's holders whose surroundings allow for a new passage."""
+    holders = holders.sort_by([(name, "ascending") for name in ("tile", "doc_id", "word")])
     # Surroundings that an earlier document has too are an exact repeat, and add nothing as a source.
-    doc_ids = holders["doc_id"].to_numpy()
-    _, firsts, kinds = np.unique(holders["digest"], return_index=True, return_inverse=True)
+    doc_ids, tiles, digests = (holders[name].to_numpy() for name in ("doc_id", "tile", "digest"))
+    _, firsts, kinds = np.unique(tiles ^ digests, return_index=True, return_inverse=True)
     holders = holders.filter(doc_ids == doc_ids[firsts[kinds]])
-    keys, doc_ids, preceding, cut_back, cut_on = (
-        holders[name].to_numpy() for name in ("key", "doc_id", "preceding", "cut_back", "cut_on")
+    holders = holders.filter(_may_have_a_pair(holders, rules))
+    tiles, preceding, cut_back, cut_on = (
+        holders[name].to_numpy() for name in ("tile", "preceding", "cut_back", "cut_on")
     )
-    codes = Ragged.from_binary(holders["surroundings"], np.uint8).values.reshape(len(keys), -1)
+    codes = _codes(holders, rules)
+    sides = _sides(codes, rules)
 
     kept = [np.empty((2, 0), np.int64)]
-    for pairs in _sharing_an_anchor(codes, keys, doc_ids, cut_back, cut_on, rules):
-        pairs = pairs[:, np.equal(*keys[pairs]) & np.not_equal(*preceding[pairs])]
+    for pairs in _sharing_an_anchor(holders, codes, rules):
+        pairs = pairs[:, np.equal(*tiles[pairs]) & np.not_equal(*preceding[pairs])]
+        pairs = _screened(pairs, sides, cut_back, cut_on, rules)
         for start in range(0, pairs.shape[1], _COMPARED_PAIRS):
-            part = pairs[:, start : start + _COMPARED_PAIRS]
-            kept.append(part[:, _may_align(*codes[part], cut_back[part[0]], cut_on[part[0]], rules)])
+            part = rows, sources = pairs[:, start : start + _COMPARED_PAIRS]
+            scores = (_end_scores(side[rows].T, side[sources].T, rules) for side in sides)
+            kept.append(part[:, _may_align(*scores, cut_back[rows], cut_on[rows], rules)])
     targets, sources = map(holders.drop_columns("surroundings").take, np.hstack(kept))
     return {
         "doc_id": targets["doc_id"],
@@ -196,12 +248,39 @@ def _pairs(holders: pa.RecordBatch, rules: Rules) -> Columns:
     }
 
 
-def _sharing_an_anchor(codes, keys, doc_ids, cut_back, cut_on, rules) -> Iterator[np.ndarray]:
+def _codes(holders: pa.RecordBatch, rules: Rules) -> np.ndarray:
+    """The holders' surroundings, a row for each."""
+    codes = Ragged.from_binary(holders["surroundings"], np.uint8).values
+    return codes.reshape(-1, rules.seed_words + 2 * rules.radius)
+
+
+def _sides(codes: np.ndarray, rules: Rules) -> list[np.ndarray]:
+    """The words before and after each seed, both read from the seed outwards."""
+    return [codes[:, rules.radius - 1 :: -1].copy(), codes[:, -rules.radius :].copy()]
+
+
+def _may_have_a_pair(holders: pa.RecordBatch, rules: Rules) -> np.ndarray:
+    """Which sorted holders have an uncut word nearby and an earlier holder, or precede such a one."""
+    doc_ids, bounds = holders["doc_id"].to_numpy(), run_bounds(holders["tile"].to_numpy())
+    back, on = (np.count_nonzero(side, axis=1) for side in _sides(_codes(holders, rules), rules))
+    is_target = (holders["cut_back"].to_numpy() < back) | (holders["cut_on"].to_numpy() < on)
+    is_target &= doc_ids > np.repeat(doc_ids[bounds[:-1]], np.diff(bounds))
+    rows = np.arange(len(holders))
+    last_targets = np.maximum.reduceat(np.where(is_target, rows, -1), bounds[:-1])
+    return rows <= np.repeat(last_targets, np.diff(bounds))
+
+
+def _sharing_an_anchor(holders: pa.RecordBatch, codes, rules: Rules) -> Iterator[np.ndarray]:
     """Holders above the earlier ones that share an anchor with them outside one stretch.
 
     That stretch is what is cut already, or else the commonest one that is too short for a passage.
     """
-    anchors, rows, columns = _repeated_anchors(codes, keys, rules.anchor_words)
+    if not len(holders):
+        return
+    tiles, parties, doc_ids, cut_back, cut_on = (
+        holders[name].to_numpy() for name in ("tile", "party", "doc_id", "cut_back", "cut_on")
+    )
+    anchors, rows, columns = _repeated_anchors(codes, tiles, rules.anchor_words)
     distinct = run_bounds(anchors, rows)
     postings, ranks = rows[distinct[:-1]], Ragged(rows, distinct).owners
     begins, ends = (
@@ -220,7 +299,14 @@ def _sharing_an_anchor(codes, keys, doc_ids, cut_back, cut_on, rules) -> Iterato
     probes = np.flatnonzero((counts > 0) & ((columns < start[rows]) | (columns >= end[rows])))
     probes = probes[run_bounds(ranks[probes])[:-1]]
     probes = probes[np.argsort(rows[probes])]
-    rows, begins, counts = rows[probes], begins[probes], counts[probes]
+    rows, begins, ends = rows[probes], begins[probes], ends[probes]
+
+    # Each party looks into a list of its own, which has only the postings that it may pair with.
+    is_listed = np.concatenate([parties[postings] != party for party in (-1, 1, 2)])
+    shifts = parties[rows].astype(np.int64) * len(postings)
+    listed = np.flatnonzero(is_listed)
+    begins, ends = listed.searchsorted(begins + shifts), listed.searchsorted(ends + shifts)
+    postings, counts = postings.take(listed, mode="wrap"), ends - begins
     bounds = run_bounds(rows)
     for part in pairwise(bounds[run_bounds(bounds_of(counts)[bounds[:-1]] // _LISTED_PAIRS)]):
         part = slice(*part)
@@ -247,18 +333,69 @@ def _repeated_anchors(codes: np.ndarray, keys: np.ndarray, width: int) -> tuple[
     return index >> bits, *np.divmod((index & (1 << bits) - 1).view(np.int64), count)
 
 
-def _may_align(words, source, cut_back, cut_on, rules: Rules) -> np.ndarray:
-    """For pairs of surroundings, whether a passage through the seed can leave what is cut."""
-    before, after = slice(rules.radius - 1, None, -1), slice(-rules.radius, None)
-    back, on = (_end_scores(words[:, side].T, source[:, side].T, rules) for side in (before, after))
+def _screened(pairs: np.ndarray, sides, cut_back, cut_on, rules: Rules) -> np.ndarray:
+    """The pairs that pass on :func:`_score_bounds`, at a fraction of the cost of their scores."""
+    sources, numbers = np.unique(pairs[1], return_inverse=True)
+    spans = [_code_spans(side[sources]) for side in sides]
+    passes = np.zeros(len(numbers), bool)
+    for start in range(0, len(numbers), _SCREENED_PAIRS):
+        part = slice(start, start + _SCREENED_PAIRS)
+        rows, origins = pairs[0, part], 256 * numbers[part]
+        found = (span.take(side[rows].T.copy() + origins, 0) for span, side in zip(spans, sides))
+        bounds = (_score_bounds(span[..., 0].copy(), span[..., 1].copy(), rules) for span in found)
+        passes[part] = _may_align(*bounds, cut_back[rows], cut_on[rows], rules)
+    return pairs[:, passes]
+
+
+def _code_spans(words: np.ndarray) -> np.ndarray:
+    """At ``256 * row + code``, the first and last place of the code in the row, from 1; else 0."""
+    count, size = words.shape
+    spans = np.zeros((2, 256 * count), np.min_scalar_type(size))
+    entries = words.T.copy() + 256 * np.arange(count)
+    for place in range(size):
+        spans[0][entries[-1 - place]], spans[1][entries[place]] = size - place, place + 1
+    spans[:, ::256] = 0
+    return np.stack(spans, axis=1)
+
+
+def _score_bounds(first: np.ndarray, last: np.ndarray, rules: Rules) -> np.ndarray:
+    """Upper bounds of :func:`_end_scores`, from where the source first and last has each word.
+
+    An alignment that ends in a word matches at most the words that the source has at all, and needs
+    an edit for each other word of its longer side.
+    """
+    (size, count), width = first.shape, rules.anchor_words
+    cost, lengths = np.float32(cost_of_edit(rules.min_identity)), np.arange(1, size + 1)[:, None]
+    is_held = last > 0
+    held, is_anchored = _running(np.add, is_held.astype(last.dtype)), is_held.copy()
+    for shift in range(1, width):
+        is_anchored[shift:] &= is_held[:-shift]
+    longer = np.maximum(first, np.repeat(lengths.astype(first.dtype), count, axis=1))
+    # Words up to one place can't match more words than the source has up to the last of them.
+    held -= _running(np.maximum, held - np.minimum(held, _running(np.maximum, last)))
+    scores = np.full((size + 2, count), -np.inf, np.float32)
+    np.copyto(scores[1:-1], longer - cost * (longer - np.minimum(held, last)), where=is_anchored)
+    scores[0] = 0
+    scores[size, size - held[-1] <= size / cost + MAX_UNPAID_EDITS] = 1e9
+    return scores
+
+
+def _running(combine: np.ufunc, rows: np.ndarray) -> np.ndarray:
+    """Accumulate down the columns, by whole rows at a time, which numpy itself doesn't."""
+    rows = rows.copy()
+    for shift in (1 << power for power in range(len(rows).bit_length())):
+        rows[shift:] = combine(rows[shift:], rows[:-shift])
+    return rows
+
+
+def _may_align(back, on, cut_back, cut_on, rules: Rules) -> np.ndarray:
+    """From the scores to both sides of a seed, whether a passage through it can leave what is cut."""
     for length in range(rules.radius, -1, -1):
         np.maximum(on[length], on[length + 1], out=on[length])
-    lengths, pairs = np.nonzero(back > -np.inf)
-    uncut = np.where(lengths > cut_back[pairs], 0, np.minimum(cut_on[pairs], rules.radius) + 1)
-    needed = np.maximum(rules.min_words - rules.seed_words - lengths, uncut)
-    is_possible = np.zeros(len(words), bool)
-    is_possible[pairs[back[lengths, pairs] + on[needed, pairs] > -1e-3]] = True
-    return is_possible
+    lengths = np.arange(len(back), dtype=cut_back.dtype)
+    long_enough = back + on[np.maximum(rules.min_words - rules.seed_words - lengths, 0)] > -1e-3
+    past_cut = on[np.minimum(cut_on, rules.radius) + 1, np.arange(len(cut_on))]
+    return (long_enough & ((lengths[:, None] > cut_back) | (back + past_cut > -1e-3))).any(axis=0)
 
 
 def _end_scores(words: np.ndarray, source: np.ndarray, rules: Rules) -> np.ndarray:
@@ -276,15 +413,20 @@ def _end_scores(words: np.ndarray, source: np.ndarray, rules: Rules) -> np.ndarr
     for length in range(1, size + 1):
         reach = min(size, int((length + MAX_UNPAID_EDITS + 1) / max(rules.min_identity, 1e-9)))
         word, row = words[length - 1, alive], edits[: reach + 1]
-        agrees = (source[:reach] == word) & (word > 0)
-        np.minimum(row[:-1] + ~agrees, row[1:] + 1, out=row[1:])
-        streaks[1 : reach + 1] = (streaks[:reach] + 1) * agrees
+        agrees, edited = ((source[:reach] == word) & (word > 0)).view(np.uint8), row + 1
+        np.minimum(edited[:-1] - agrees, edited[1:], out=row[1:])
+        np.multiply(streaks[:reach] + 1, agrees, out=streaks[1 : reach + 1])
         row[0], streaks[0] = length, 0
         for skipped in (1 << power for power in range(MAX_UNPAID_EDITS.bit_length())):
             np.minimum(row[skipped:], row[:-skipped] + skipped, out=row[skipped:])
         longer = np.maximum(lengths[: reach + 1], length).astype(np.float32)
-        anchored = np.flatnonzero(streaks[: reach + 1] >= rules.anchor_words)
-        ends, pairs = np.divmod(anchored, len(alive))
+        # Of two neighbouring ends, the later one is as good unless it takes another edit.
+        is_end = streaks[: reach + 1] >= rules.anchor_words
+        both, is_best = is_end[1:] & is_end[:-1], is_end.copy()
+        is_worse = both & (row[1:] > row[:-1])
+        is_best[1:] &= ~is_worse
+        is_best[:-1] &= both == is_worse
+        ends, pairs = np.divmod(np.flatnonzero(is_best), len(alive))
         np.maximum.at(scores[length], alive[pairs], longer[ends, 0] - cost * row[ends, pairs])
         if length % MAX_UNPAID_EDITS == 0 or length == size:
             limit = np.minimum(longer / cost + MAX_UNPAID_EDITS, size).astype(edits.dtype)

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from footfall.llm import queries
+from footfall.llm import queries, seed_pairs
 from footfall.llm.chaining import GAP_COST, Passage, aligned_passages, chains, exact_matches
 from footfall.llm.passages import remove_repeated_passages
 from footfall.llm.tables import read_table
@@ -139,6 +139,39 @@ def test_one_seed_is_enough_to_find_a_short_edited_passage(frame):
     assert [row.removed_words for row in cut_texts(frame, texts)] == [0, 60] * 40
 
 
+def test_a_common_seed_is_compared_in_bounded_groups_and_no_copy_is_lost(frame, monkeypatch):
+    # The passages are made up for the test. Each copy keeps only the seed that all of them share.
+    writer, texts, largest_groups = Writer(14), [], []
+    line, map_groups = writer.words(9), seed_pairs.map_groups
+    for number in range(100):
+        before = line[:1] if number % 4 else writer.words(1)
+        passage = writer.words(20) + before + line[1:] + writer.words(31)
+        copy = replaced(writer, passage, {6, 13, 20, 29, 36, 44, 52})
+        texts += [writer.words(30) + line, *([passage, copy] if number % 3 else [copy, passage])]
+
+    def measured(rows, key, *args, **kwargs):
+        largest_groups.append(rows.groupBy(key).count().agg({"count": "max"}).first()[0])
+        return map_groups(rows, key, *args, **kwargs)
+
+    monkeypatch.setattr(seed_pairs, "_CHUNK_HOLDERS", 32, raising=False)
+    monkeypatch.setattr(seed_pairs, "map_groups", measured)
+    assert [row.removed_words for row in cut_texts(frame, texts)] == [0, 0, 60] * 100
+    assert max(largest_groups) < 100
+
+
+@pytest.mark.parametrize("settings", [(50, 0.8, 8), (20, 0.5, 4), (140, 0.9, 8), (30, 1.0, 6)])
+def test_the_screen_never_scores_a_pair_below_its_comparison(settings):
+    rules, chance = seed_pairs.Rules(*settings), np.random.default_rng(15)
+    shape = 300, rules.radius
+    source = (chance.integers(255, size=shape) % chance.integers(1, 255, (300, 1)) + 1).astype("u1")
+    is_edited = chance.random(shape) < chance.random((300, 1))
+    words = np.where(is_edited, chance.integers(1, 256, shape, "u1"), source)
+    words[::3], words[::5, 40:], source[::7, 25:] = np.roll(words[::3], 3, axis=1), 0, 0
+    spans = seed_pairs._code_spans(source)[words.T + 256 * np.arange(300)]
+    bounds = seed_pairs._score_bounds(spans[..., 0], spans[..., 1], rules)
+    assert (bounds >= seed_pairs._end_scores(words.T, source.T, rules)).all()
+
+
 def test_sample_documents(spark, medium_data):
     docs = {row.doc_id: row.text for row in read_table(spark, medium_data, "documents").collect()}
     found = queries.repeated_passages(spark, medium_data).collect()
