@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import sum_or_zero
+
+# The rows that one task is given to count or to rank.
+_COUNTED_ROWS = 400_000
+
 
 def shuffled_once(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Partition ``rows`` by the non-null ``group`` columns, for several readers to share.
@@ -36,6 +41,33 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def task_count(rows: DataFrame, max_rows: int) -> int:
+    """The configured number of tasks, or more if it takes more to hold ``max_rows`` in memory."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, max_rows // _COUNTED_ROWS + 1)
+
+
+def distinct_counts(
+    rows: DataFrame, keys: Sequence[str], counted: Sequence[str], name: str, max_rows: int
+) -> DataFrame:
+    """For each of the ``keys``, the number of distinct values of the ``counted`` columns.
+
+    Spark would gather them before it shuffles, in tasks sized by their compressed input, however
+    many rows that unfolds into. Here the number of tasks follows ``max_rows``, a bound on the
+    number of ``rows``, and a common key's values are spread over all tasks.
+    """
+    tasks = task_count(rows, max_rows)
+    return (
+        rows.select(*keys, *counted, F.pmod(F.xxhash64(*counted), F.lit(tasks)).alias("_lane"))
+        .repartition(tasks, *keys, "_lane")
+        .groupBy(*keys, "_lane")
+        .agg(F.count_distinct(*counted).alias(name))
+        .repartition(tasks, *keys)
+        .groupBy(*keys)
+        .agg(sum_or_zero(name).alias(name))
+    )
+
+
 def _opaque(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The same rows, with some columns passed through a generator that no rewrite sees through."""
     names = rows.columns

@@ -11,14 +11,14 @@ from footfall.operators.lookups import url_sections
 from footfall.operators.quantiles import exact_percentiles
 from footfall.operators.sequences import frequent_sequences
 from footfall.operators.sessions import SESSION, with_sessions
-from footfall.operators.shuffles import skew_join
+from footfall.operators.shuffles import distinct_counts, skew_join, task_count
 from footfall.operators.timeline import placed_hits, with_previous_hit
 from footfall.operators.trails import trail_steps
 from footfall.operators.windows import top_per_key, top_ranked, with_lookback
 from footfall.plans.reports import most_first
 from footfall.sources.hits import read_access_hits
 from footfall.sources.tables import read_table
-from footfall.storage.scratch import materialize, materialize_measured
+from footfall.storage.scratch import materialize, materialize_counted, materialize_measured
 
 
 def read_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +98,14 @@ def top_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return common_openings(read_steps(spark, data_dir))
 
 
-def nearby_pairs(steps: DataFrame, session: list[str], distance: int) -> DataFrame:
+def nearby_pairs(
+    steps: DataFrame, session: list[str], distance: int, step_count: int = 0
+) -> DataFrame:
     """In how many ``sessions`` a ``url`` and an ``other_url`` are at most ``distance`` steps apart.
 
     Each pair is listed in both directions. A step meets only the few steps before it, so the work
-    grows with the length of a trail and not with its square.
+    grows with the length of a trail and not with its square. The ``step_count``, if it is known,
+    decides over how many tasks the pairs are counted.
     """
 
     def recent(window: WindowSpec) -> dict[str, Column]:
@@ -112,26 +115,31 @@ def nearby_pairs(steps: DataFrame, session: list[str], distance: int) -> DataFra
     def directed(url: str, other_url: str) -> Column:
         return F.struct(F.col(url).alias("url"), F.col(other_url).alias("other_url"))
 
-    return (
+    meetings = (
         with_lookback(steps, recent, keys=session, position="step_no", reach=distance)
         .withColumn("other_url", F.explode("recent"))
         .where(F.col("url") != F.col("other_url"))
-        .groupBy(F.least("url", "other_url").alias("a"), F.greatest("url", "other_url").alias("b"))
-        .agg(F.count_distinct(*session).alias("sessions"))
-        .select(F.inline(F.array(directed("a", "b"), directed("b", "a"))), "sessions")
+        .withColumns({"a": F.least("url", "other_url"), "b": F.greatest("url", "other_url")})
     )
+    pairs = distinct_counts(meetings, ["a", "b"], session, "sessions", step_count * distance)
+    return pairs.select(F.inline(F.array(directed("a", "b"), directed("b", "a"))), "sessions")
 
 
 def companion_pages(
     steps: DataFrame, distance: int = 5, min_sessions: int = 2, n: int = 5
 ) -> DataFrame:
     """Each page's ``n`` most frequent near neighbours, and the share of its sessions with each."""
-    steps = materialize(steps.select(*SESSION, "step_no", "url"))
-    pairs = nearby_pairs(steps, list(SESSION), distance).where(F.col("sessions") >= min_sessions)
-    visiting = steps.groupBy("url").agg(F.count_distinct(*SESSION).alias("visiting"))
+    steps, count = materialize_counted(steps.select(*SESSION, "step_no", "url"))
+    pairs = nearby_pairs(steps, list(SESSION), distance, count)
+    pairs = pairs.where(F.col("sessions") >= min_sessions)
+    visiting = distinct_counts(steps, ["url"], SESSION, "visiting", count)
     confidence = (F.col("sessions") / F.col("visiting")).alias("confidence")
+    # A popular page's neighbours are first ranked in lanes, so that no task gathers them all.
+    tasks, order = task_count(pairs, count * distance), most_first("sessions", "other_url")
+    lanes = pairs.withColumn("lane", F.pmod(F.xxhash64("other_url"), F.lit(tasks)))
+    best = top_per_key(lanes.repartition(tasks, "url", "lane"), ["url", "lane"], order, n, "place")
     return (
-        top_per_key(pairs, ["url"], most_first("sessions", "other_url"), n, "pair_rank")
+        top_per_key(best.repartition(tasks, "url"), ["url"], order, n, "pair_rank")
         .join(visiting, "url")
         .select("url", "pair_rank", "other_url", "sessions", confidence)
     )

@@ -17,6 +17,7 @@ from footfall.plans.engagement import with_time_rank
 from footfall.plans.exports import session_json_export, session_records
 from footfall.plans.identity import visitor_engagement
 from footfall.plans.incremental import ProfileTable, SessionTable
+from footfall.plans.navigation import companion_pages
 from footfall.plans.page_graph import page_graph
 from footfall.plans.traffic import peak_rates
 from footfall.storage.scratch import measured
@@ -100,6 +101,22 @@ def test_a_flood_of_copies_is_labelled_by_many_tasks(cluster, operator):
     assert max(hits for _, hits in tasks) < HITS / 8
 
 
+def test_more_steps_give_more_tasks_and_no_more_page_pairs_to_each(cluster, monkeypatch):
+    monkeypatch.setattr("footfall.operators.shuffles._COUNTED_ROWS", 5000, raising=False)
+    cluster.conf.set("spark.sql.shuffle.partitions", 2)
+
+    def largest_share_of_pairs(count):
+        steps = cluster.range(0, count, 1, 2).selectExpr(
+            "string(id div 20) as client_ip",
+            "1 as user_session_id",
+            "id % 20 + 1 as step_no",
+            "md5(string(id)) as url",
+        )
+        return max(max(shuffles(companion_pages(steps, min_sessions=1)), key=sum))
+
+    assert largest_share_of_pairs(16_000) < 2 * largest_share_of_pairs(4000)
+
+
 def test_crowded_slices_beyond_the_broadcast_still_get_their_session(cluster, monkeypatch):
     hits = cluster.range(0, 900, 1, 8).selectExpr(
         "string(id % 3) as client_ip", "id % 5 * 1000 as epoch_ts"
