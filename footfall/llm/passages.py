@@ -9,6 +9,8 @@
 4. That settles the bulk cheaply. For the words that remain, every gram is a seed and is compared
    with all its earlier holders (see :mod:`footfall.llm.seed_pairs`). One shared seed is enough to
    have two documents aligned as in step 2.
+5. Where that leaves a seed with many sources, only those that can cut further words are aligned
+   (see :mod:`footfall.llm.crowds`).
 """
 
 import numpy as np
@@ -19,8 +21,10 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, ranges
 from footfall.llm.chaining import aligned_passages, exact_matches
-from footfall.llm.seed_pairs import Rules, seed_pairs
+from footfall.llm.crowds import crowd_passages
+from footfall.llm.seed_pairs import seed_pairs
 from footfall.llm.shared_keys import shared_keys
+from footfall.llm.surroundings import Rules
 from footfall.llm.tasks import Columns, identified_texts, map_batches, saved, shuffle_files_freed
 from footfall.llm.words import Words, gram_hashes
 from footfall.operators.shuffles import shuffled_once, skew_join
@@ -71,11 +75,12 @@ def _all_passages(texts: DataFrame, rules: Rules) -> DataFrame:
     sampled = _sampled_stretches(texts, min_words, seed_words)
     bulk = saved(_aligned_with(texts, sampled, min_words, min_identity))
     cuts = bulk.selectExpr("doc_id", "passages.start as starts", "passages.end as ends")
-    pairs = seed_pairs(texts, cuts, rules, context).withColumn("width", F.lit(seed_words))
-    wanted = saved(_stretches(pairs, seed_words, context))
-    both = bulk.union(_aligned_with(texts, wanted, min_words, min_identity))
+    pairs, members = seed_pairs(texts, cuts, rules, context)
+    wanted = _stretches(pairs.withColumn("width", F.lit(seed_words)), seed_words, context)
+    in_crowds = crowd_passages(texts, members, rules, context)
+    found = bulk.union(in_crowds).union(_aligned_with(texts, wanted, min_words, min_identity))
     in_order = F.array_sort(F.flatten(F.collect_list("passages"))).alias("passages")
-    return saved(both.groupBy("doc_id").agg(in_order))
+    return saved(found.groupBy("doc_id").agg(in_order))
 
 
 def _aligned_with(

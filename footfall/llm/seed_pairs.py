@@ -6,17 +6,18 @@ meet with their *surroundings*, one byte for each nearby word, and pairs are rul
 1. A run of equal words is looked at once, at its first seed.
 2. An aligned passage begins and ends with an *anchor*, a run of equal words that pays for an edit.
    Two holders must therefore share an anchor outside any stretch that is too short for a passage.
-3. Their edit distance from anchor to anchor must allow for a passage with words that aren't cut yet.
+3. Their run of equal words must make a new passage, or have further matches close by.
+4. Their edit distance from anchor to anchor must allow for a passage with words that aren't cut yet.
 
-Different words that get the same byte can only let a pair through, for the alignment to decide.
+Different words that get the same byte can only let a pair through, for the alignment to decide,
+short of five such accidents in a row.
 
 The holders of a common seed are dealt into *chunks*, and every two chunks meet in a *tile* of their
 own. No pair is lost that way, and a task's memory doesn't depend on how common a seed is.
-"""
 
-from collections.abc import Iterator
-from itertools import pairwise
-from typing import NamedTuple
+A holder that is left with many possible sources is *crowded*. It gets no row for each of them: it
+and they are named once each, to be aligned in their tile (see :mod:`footfall.llm.crowds`).
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, bounds_of, ranges, run_bounds, scramble
 from footfall.llm.chaining import MAX_UNPAID_EDITS, cost_of_edit
+from footfall.llm.surroundings import Rules, roughly_promising, sharing_an_anchor, sides_of
 from footfall.llm.tasks import Columns, map_batches, map_groups, saved, shard_count
-from footfall.llm.words import ODD_MULTIPLIER, Words, gram_hashes
+from footfall.llm.words import Words, gram_hashes
 
 # The text whose seeds make up one bucket, which is about a million of them.
 _BUCKET_BYTES = 6 << 20
@@ -35,43 +37,31 @@ _BUCKET_BYTES = 6 << 20
 # The holders in one chunk. Their anchors take up to 15 kB each while a tile is compared.
 _CHUNK_HOLDERS = 8192
 
-# How many pairs of holders are listed at once, screened at once, and compared at once.
-_LISTED_PAIRS, _SCREENED_PAIRS, _COMPARED_PAIRS = 1 << 20, 1000, 2000
+# How many pairs of holders are weighed at once, screened at once, and compared at once.
+_WEIGHED_PAIRS, _SCREENED_PAIRS, _COMPARED_PAIRS = 16_000, 1000, 2000
+
+# With more possible sources than this, a holder is aligned in its tile and not sent each of them.
+_FETCHED_SOURCES = 4
 
 _HOLDER = (
     "key bigint, alike boolean, mixed int, chunks int, doc_id bigint, word int, from_byte int, "
     "to_byte int, preceding int, digest bigint, cut_back int, cut_on int, surroundings binary"
 )
-_PAIR = (
-    "doc_id bigint, word bigint, source_id bigint, source_word bigint, "
-    "from_byte bigint, to_byte bigint"
+_PAIR = "word bigint, source_id bigint, source_word bigint, from_byte bigint, to_byte bigint"
+MEMBER = (
+    "word int, tile bigint, party int, preceding int, cut_back int, cut_on int, crowded boolean"
 )
 
 
-class Rules(NamedTuple):
-    """What counts as a passage and as a seed."""
-
-    min_words: int
-    min_identity: float
-    seed_words: int
-
-    @property
-    def radius(self) -> int:
-        """The words to either side of a seed that make up its surroundings."""
-        return 2 * self.min_words - self.seed_words
-
-    @property
-    def anchor_words(self) -> int:
-        """The fewest equal words in which an aligned passage can end."""
-        return min(int(cost_of_edit(self.min_identity)), self.seed_words)
-
-
-def seed_pairs(texts: DataFrame, cuts: DataFrame, rules: Rules, context: int) -> DataFrame:
+def seed_pairs(
+    texts: DataFrame, cuts: DataFrame, rules: Rules, context: int
+) -> tuple[DataFrame, DataFrame]:
     """The seeds at which a document may share a passage with an earlier one, beyond its ``cuts``.
 
     ``cuts`` has a ``doc_id`` and the ``starts`` and ``ends`` of its known passages. A row of the
-    result has ``doc_id`` and ``word``, ``source_id`` and ``source_word``, and the source's bytes
-    for ``context`` words around the seed: ``from_byte`` and ``to_byte``.
+    first result has ``doc_id`` and ``word``, ``source_id`` and ``source_word``, and the source's
+    bytes for ``context`` words around the seed: ``from_byte`` and ``to_byte``. The second has a
+    ``doc_id`` and a ``member`` for each holder that is crowded, or a possible source of such a one.
     """
     buckets = shard_count(texts, _BUCKET_BYTES)
     seeds = _first_seeds(texts, rules.seed_words, buckets, _CHUNK_HOLDERS)
@@ -80,7 +70,10 @@ def seed_pairs(texts: DataFrame, cuts: DataFrame, rules: Rules, context: int) ->
         texts.join(marks, "doc_id"), lambda batch: _holders(batch, rules, context), _HOLDER
     )
     by_tile = _in_tiles(holders).repartition(buckets, "tile")
-    return map_groups(by_tile, "tile", lambda batch: _pairs(batch, rules), _PAIR)
+    schema = f"doc_id bigint, pair struct<{_PAIR}>, member struct<{MEMBER}>"
+    found = saved(map_groups(by_tile, "tile", lambda batch: _pairs(batch, rules), schema))
+    pairs = found.where(F.col("pair").isNotNull()).select("doc_id", "pair.*")
+    return pairs, found.where(F.col("member").isNotNull()).select("doc_id", "member")
 
 
 def _first_seeds(texts: DataFrame, width: int, buckets: int, chunk_holders: int) -> DataFrame:
@@ -216,53 +209,69 @@ def _in_tiles(holders: DataFrame) -> DataFrame:
 
 
 def _pairs(holders: pa.RecordBatch, rules: Rules) -> Columns:
-    """The pairs of one tile's holders whose surroundings allow for a new passage."""
+    """The pairs of one tile's holders whose surroundings allow for a new passage, and its crowd."""
     holders = holders.sort_by([(name, "ascending") for name in ("tile", "doc_id", "word")])
     # Surroundings that an earlier document has too are an exact repeat, and add nothing as a source.
     doc_ids, tiles, digests = (holders[name].to_numpy() for name in ("doc_id", "tile", "digest"))
     _, firsts, kinds = np.unique(tiles ^ digests, return_index=True, return_inverse=True)
     holders = holders.filter(doc_ids == doc_ids[firsts[kinds]])
     holders = holders.filter(_may_have_a_pair(holders, rules))
-    tiles, preceding, cut_back, cut_on = (
-        holders[name].to_numpy() for name in ("tile", "preceding", "cut_back", "cut_on")
-    )
-    codes = _codes(holders, rules)
-    sides = _sides(codes, rules)
-
-    kept = [np.empty((2, 0), np.int64)]
-    for pairs in _sharing_an_anchor(holders, codes, rules):
-        pairs = pairs[:, np.equal(*tiles[pairs]) & np.not_equal(*preceding[pairs])]
-        pairs = _screened(pairs, sides, cut_back, cut_on, rules)
-        for start in range(0, pairs.shape[1], _COMPARED_PAIRS):
-            part = rows, sources = pairs[:, start : start + _COMPARED_PAIRS]
-            scores = (_end_scores(side[rows].T, side[sources].T, rules) for side in sides)
-            kept.append(part[:, _may_align(*scores, cut_back[rows], cut_on[rows], rules)])
-    targets, sources = map(holders.drop_columns("surroundings").take, np.hstack(kept))
+    pairs, is_crowded, is_source = _possible_sources(holders, rules)
+
+    holders = holders.drop_columns("surroundings").append_column("crowded", pa.array(is_crowded))
+    (targets, sources), members = map(holders.take, pairs), holders.filter(is_crowded | is_source)
+    in_source = sources.select(["doc_id", "word", "from_byte", "to_byte"]).columns
+    pair = pa.StructArray.from_arrays([targets["word"], *in_source], _names(_PAIR))
+    member = members.select(_names(MEMBER)).to_struct_array()
     return {
-        "doc_id": targets["doc_id"],
-        "word": targets["word"],
-        "source_id": sources["doc_id"],
-        "source_word": sources["word"],
-        "from_byte": sources["from_byte"],
-        "to_byte": sources["to_byte"],
+        "doc_id": pa.concat_arrays([targets["doc_id"], members["doc_id"]]),
+        "pair": pa.concat_arrays([pair, pa.nulls(len(member), pair.type)]),
+        "member": pa.concat_arrays([pa.nulls(len(pair), member.type), member]),
     }
 
 
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
+def _possible_sources(holders: pa.RecordBatch, rules: Rules) -> tuple[np.ndarray, ...]:
+    """The pairs of holders that have few, which holders have more, and which are their sources."""
+    cut_back, cut_on = holders["cut_back"].to_numpy(), holders["cut_on"].to_numpy()
+    codes, count = _codes(holders, rules), len(holders)
+    sides, kept = sides_of(codes, rules), np.empty((2, 0), np.int64)
+    is_crowded, is_source = np.zeros((2, count), bool)
+    for listed in sharing_an_anchor(holders, codes, cut_back, cut_on, rules):
+        # Two members are compared in their crowd, so there is no need to screen them here.
+        while (listed := listed[:, ~(is_crowded[listed[0]] & is_source[listed[1]])]).size:
+            pairs, listed = np.hsplit(listed, [_WEIGHED_PAIRS])
+            pairs = roughly_promising(pairs, sides, (cut_back, cut_on), rules)
+            pairs = _screened(pairs, sides, cut_back, cut_on, rules)
+            rows, sources = np.hstack([kept, pairs])
+            rows, sources = kept = np.stack(np.divmod(np.unique(rows * count + sources), count))
+            is_crowded |= np.bincount(rows, minlength=count) > _FETCHED_SOURCES
+            is_source[sources[is_crowded[rows]]] = True
+            kept = kept[:, ~is_crowded[rows]]
+
+    passes = np.zeros(kept.shape[1], bool)
+    for start in range(0, len(passes), _COMPARED_PAIRS):
+        part = slice(start, start + _COMPARED_PAIRS)
+        rows, sources = kept[:, part]
+        both_sides = (np.vstack([side[own] for side in sides]).T for own in (rows, sources))
+        scores = np.hsplit(_end_scores(*both_sides, rules), 2)
+        passes[part] = _may_align(*scores, cut_back[rows], cut_on[rows], rules)
+    return kept[:, passes], is_crowded, is_source
+
+
 def _codes(holders: pa.RecordBatch, rules: Rules) -> np.ndarray:
     """The holders' surroundings, a row for each."""
     codes = Ragged.from_binary(holders["surroundings"], np.uint8).values
     return codes.reshape(-1, rules.seed_words + 2 * rules.radius)
 
 
-def _sides(codes: np.ndarray, rules: Rules) -> list[np.ndarray]:
-    """The words before and after each seed, both read from the seed outwards."""
-    return [codes[:, rules.radius - 1 :: -1].copy(), codes[:, -rules.radius :].copy()]
-
-
 def _may_have_a_pair(holders: pa.RecordBatch, rules: Rules) -> np.ndarray:
     """Which sorted holders have an uncut word nearby and an earlier holder, or precede such a one."""
     doc_ids, bounds = holders["doc_id"].to_numpy(), run_bounds(holders["tile"].to_numpy())
-    back, on = (np.count_nonzero(side, axis=1) for side in _sides(_codes(holders, rules), rules))
+    back, on = (np.count_nonzero(side, axis=1) for side in sides_of(_codes(holders, rules), rules))
     is_target = (holders["cut_back"].to_numpy() < back) | (holders["cut_on"].to_numpy() < on)
     is_target &= doc_ids > np.repeat(doc_ids[bounds[:-1]], np.diff(bounds))
     rows = np.arange(len(holders))
@@ -270,69 +279,6 @@ def _may_have_a_pair(holders: pa.RecordBatch, rules: Rules) -> np.ndarray:
     return rows <= np.repeat(last_targets, np.diff(bounds))
 
 
-def _sharing_an_anchor(holders: pa.RecordBatch, codes, rules: Rules) -> Iterator[np.ndarray]:
-    """Holders above the earlier ones that share an anchor with them outside one stretch.
-
-    That stretch is what is cut already, or else the commonest one that is too short for a passage.
-    """
-    if not len(holders):
-        return
-    tiles, parties, doc_ids, cut_back, cut_on = (
-        holders[name].to_numpy() for name in ("tile", "party", "doc_id", "cut_back", "cut_on")
-    )
-    anchors, rows, columns = _repeated_anchors(codes, tiles, rules.anchor_words)
-    distinct = run_bounds(anchors, rows)
-    postings, ranks = rows[distinct[:-1]], Ragged(rows, distinct).owners
-    begins, ends = (
-        np.repeat(ranks[bounds[:-1]], np.diff(bounds))
-        for bounds in (run_bounds(anchors), run_bounds(anchors, doc_ids[rows]))
-    )
-    earlier = np.zeros((len(codes), codes.shape[1] + 1), np.int32)
-    earlier[rows, columns + 1] = counts = ends - begins
-    np.cumsum(earlier, axis=1, out=earlier)
-    short = rules.min_words - rules.anchor_words
-    commonest = (earlier[:, short:] - earlier[:, :-short]).argmax(axis=1)
-    after_cut = rules.radius + rules.seed_words + cut_on - rules.anchor_words + 1
-    start = np.where(cut_on < 0, commonest, rules.radius - cut_back)
-    end = np.where(cut_on < 0, commonest + short, after_cut)
-
-    probes = np.flatnonzero((counts > 0) & ((columns < start[rows]) | (columns >= end[rows])))
-    probes = probes[run_bounds(ranks[probes])[:-1]]
-    probes = probes[np.argsort(rows[probes])]
-    rows, begins, ends = rows[probes], begins[probes], ends[probes]
-
-    # Each party looks into a list of its own, which has only the postings that it may pair with.
-    is_listed = np.concatenate([parties[postings] != party for party in (-1, 1, 2)])
-    shifts = parties[rows].astype(np.int64) * len(postings)
-    listed = np.flatnonzero(is_listed)
-    begins, ends = listed.searchsorted(begins + shifts), listed.searchsorted(ends + shifts)
-    postings, counts = postings.take(listed, mode="wrap"), ends - begins
-    bounds = run_bounds(rows)
-    for part in pairwise(bounds[run_bounds(bounds_of(counts)[bounds[:-1]] // _LISTED_PAIRS)]):
-        part = slice(*part)
-        targets = np.repeat(rows[part], counts[part])
-        pairs = np.sort(targets * len(codes) + postings[ranges(begins[part], counts[part])])
-        yield np.stack(np.divmod(pairs[run_bounds(pairs)[:-1]], len(codes)))
-
-
-def _repeated_anchors(codes: np.ndarray, keys: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """The hashes, rows and columns, in that order, of the anchors that recur around one seed."""
-    count = codes.shape[1] - width + 1
-    hashes = np.repeat(keys.view(np.uint64)[:, None], count, axis=1)
-    for shift in range(width):
-        hashes += codes[:, shift : shift + count]
-        hashes *= ODD_MULTIPLIER
-    bits, index = hashes.size.bit_length(), hashes.ravel()
-    index &= (1 << 64) - (1 << bits)
-    index |= np.arange(len(index), dtype=np.uint64)
-    index = index[((codes[:, :count] > 0) & (codes[:, width - 1 :] > 0)).ravel()]
-    del hashes
-    index.sort()
-    recurs = np.pad((index[1:] ^ index[:-1]) < 1 << bits, 1)
-    index = index[recurs[1:] | recurs[:-1]]
-    return index >> bits, *np.divmod((index & (1 << bits) - 1).view(np.int64), count)
-
-
 def _screened(pairs: np.ndarray, sides, cut_back, cut_on, rules: Rules) -> np.ndarray:
     """The pairs that pass on :func:`_score_bounds`, at a fraction of the cost of their scores."""
     sources, numbers = np.unique(pairs[1], return_inverse=True)

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from footfall.llm import queries, seed_pairs
+from footfall.llm import queries, seed_pairs, surroundings
 from footfall.llm.chaining import GAP_COST, Passage, aligned_passages, chains, exact_matches
 from footfall.llm.passages import remove_repeated_passages
 from footfall.llm.tables import read_table
@@ -172,6 +172,64 @@ def test_the_screen_never_scores_a_pair_below_its_comparison(settings):
     assert (bounds >= seed_pairs._end_scores(words.T, source.T, rules)).all()
 
 
+def near_copies(writer, passage, count):
+    """Copies that are made up for the test. All replace word 20, so they meet at one seed."""
+    return [replaced(writer, passage, {20}) for _ in range(count)]
+
+
+def test_near_copies_make_rows_by_their_number_and_not_by_their_pairs(frame, monkeypatch):
+    writer, row_counts = Writer(16), []
+    passage, map_groups = writer.words(90), seed_pairs.map_groups
+
+    def measured(rows, key, *args, **kwargs):
+        found = map_groups(rows, key, *args, **kwargs)
+        row_counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(seed_pairs, "map_groups", measured)
+    copies = [replaced(writer, copy, {82}) for copy in near_copies(writer, passage, 200)]
+    found = cut_texts(frame, [passage[:82], *copies])
+    assert [row.removed_words for row in found] == [0, 82] + [90] * 199
+    assert max(row_counts) < 5 * len(found)
+
+
+def test_a_late_source_among_many_is_found_if_it_alone_reaches_further(frame):
+    # The endings and their edits are made up for the test. No ending has a seed of its own.
+    writer = Writer(17)
+    passage, shared = writer.words(60), writer.words(6)
+    endings = [writer.words(12) for _ in range(150)]
+    endings += [replaced(writer, endings[number], {0, 6}) for number in (3, 40, 149)]
+    texts = [
+        copy + writer.words(1) + shared + ending
+        for copy, ending in zip(near_copies(writer, passage, 153), endings)
+    ]
+    found = cut_texts(frame, [passage, *texts])
+    assert [row.removed_words for row in found] == [0, 60] + [67] * 149 + [79] * 3
+    assert [row.passages[0].source_id for row in found[-3:]] == [4, 41, 150]
+
+
+@pytest.mark.parametrize("settings", [(50, 0.8, 8), (20, 0.5, 4), (60, 0.9, 8), (30, 1.0, 6)])
+def test_no_bound_rules_out_what_the_alignment_finds(settings):
+    rules, writer = surroundings.Rules(*settings), Writer(18)
+    radius, width, rows, spans = rules.radius, rules.seed_words, [], []
+    for _ in range(150):
+        letters, seed = writer.choice(["a", "abcdef"]), writer.words(width)
+        sides = [writer.words(writer.randint(0, radius), letters) for _ in range(2)]
+        edited = [writer.edited(side, writer.randint(0, len(side) // 2))[:radius] for side in sides]
+        numbers, texts = {}, []
+        for back, on in (sides, edited):
+            words = [numbers.setdefault(word, len(numbers) + 1) for word in back[::-1] + seed + on]
+            rows.append(np.pad(words, (radius - len(back), radius - len(on))))
+            texts.append(np.array(words))
+        matches = exact_matches(*texts, np.array([[len(sides[0]), len(edited[0])]]))
+        (passage,) = aligned_passages(*texts, matches, 0, rules.min_identity)
+        spans.append([len(sides[0]) - passage.start, passage.end - len(sides[0]) - width])
+    sides = surroundings.sides_of(np.array(rows, np.uint32), rules)
+    pairs, spans = np.arange(len(rows)).reshape(-1, 2).T, np.array(spans).T
+    for bound in (surroundings.reaches, surroundings.rough_reaches):
+        assert ([bound(side, pairs, rules) for side in sides] >= spans).all()
+
+
 def test_sample_documents(spark, medium_data):
     docs = {row.doc_id: row.text for row in read_table(spark, medium_data, "documents").collect()}
     found = queries.repeated_passages(spark, medium_data).collect()
