@@ -11,6 +11,9 @@
    have two documents aligned as in step 2.
 5. Where that leaves a seed with many sources, only those that can cut further words are aligned
    (see :mod:`footfall.llm.crowds`).
+
+Most steps join the texts by ``doc_id``. They are stored once in buckets of it, and what a step has
+found out about a document is sent to its text.
 """
 
 import numpy as np
@@ -22,13 +25,13 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import Ragged, ranges
 from footfall.llm.chaining import aligned_passages, exact_matches
 from footfall.llm.crowds import crowd_passages
-from footfall.llm.seed_pairs import seed_pairs
+from footfall.llm.seed_pairs import SharedSeeds, seed_pairs, shared_seeds
 from footfall.llm.shared_keys import shared_keys
 from footfall.llm.surroundings import Rules
 from footfall.llm.tasks import Columns, identified_texts, map_batches, saved, shuffle_files_freed
 from footfall.llm.words import Words, gram_hashes
-from footfall.operators.shuffles import shuffled_once, skew_join
-from footfall.storage.scratch import distilled
+from footfall.operators.shuffles import skew_join
+from footfall.storage.scratch import distilled, materialize_bucketed
 
 # A source is fetched for this many shortest passages to either side of its seeds.
 _CONTEXT = 3
@@ -61,24 +64,31 @@ def remove_repeated_passages(
     if min_words < 2 * seed_words:
         raise ValueError("a passage must be at least twice as long as a seed")
     texts = identified_texts(docs)
+    rules = Rules(min_words, min_identity, seed_words)
     with shuffle_files_freed(docs.sparkSession):
-        passages = _all_passages(texts, Rules(min_words, min_identity, seed_words))
+        # The largest shuffle goes first, so that its files are gone before the texts are stored.
+        seeds = shared_seeds(texts, rules)
+        stored = materialize_bucketed(texts, "doc_id")
+        passages = _all_passages(texts, stored, seeds, rules)
     result = f"doc_id bigint, text string, removed_words bigint, passages array<{_PASSAGE}>"
-    return map_batches(texts.join(passages, "doc_id", "left"), _cut, result)
+    return map_batches(stored.join(passages, "doc_id", "left"), _cut, result)
 
 
 @distilled
-def _all_passages(texts: DataFrame, rules: Rules) -> DataFrame:
+def _all_passages(
+    texts: DataFrame, stored: DataFrame, seeds: SharedSeeds, rules: Rules
+) -> DataFrame:
     """Each document's ``passages``: those that sampled seeds lead to, and then all others."""
     min_words, min_identity, seed_words = rules
     context = _CONTEXT * min_words
+    # The seeds sampled at a text's ends depend on its neighbours, so this reads the given order.
     sampled = _sampled_stretches(texts, min_words, seed_words)
-    bulk = saved(_aligned_with(texts, sampled, min_words, min_identity))
+    bulk = saved(_aligned_with(stored, sampled, min_words, min_identity))
     cuts = bulk.selectExpr("doc_id", "passages.start as starts", "passages.end as ends")
-    pairs, members = seed_pairs(texts, cuts, rules, context)
+    pairs, members = seed_pairs(stored, seeds, cuts, rules, context)
     wanted = _stretches(pairs.withColumn("width", F.lit(seed_words)), seed_words, context)
-    in_crowds = crowd_passages(texts, members, rules, context)
-    found = bulk.union(in_crowds).union(_aligned_with(texts, wanted, min_words, min_identity))
+    in_crowds = crowd_passages(stored, members, rules, context)
+    found = bulk.union(in_crowds).union(_aligned_with(stored, wanted, min_words, min_identity))
     in_order = F.array_sort(F.flatten(F.collect_list("passages"))).alias("passages")
     return saved(found.groupBy("doc_id").agg(in_order))
 
@@ -89,8 +99,12 @@ def _aligned_with(
     """The ``passages`` that each document shares with its ``wanted`` stretches."""
     stretch = F.substring(F.col("text").cast("binary"), F.col("origin") + 1, F.col("size"))
     fetched = F.struct("source_id", "seeds", "long_seeds", "skipped", stretch.alias("stretch"))
+    # A bucket can't be split, so sources leave theirs: very many documents may want the same one.
+    source_texts = texts.withColumnRenamed("doc_id", "source_id").join(
+        wanted.select("source_id").distinct(), "source_id", "semi"
+    )
     sources = (
-        wanted.join(texts, F.col("source_id") == F.col("doc_id"))
+        skew_join(wanted, source_texts, ["source_id"], "inner")
         .groupBy(F.col("target_id").alias("doc_id"))
         .agg(F.collect_list(fetched).alias("sources"))
     )
@@ -99,8 +113,7 @@ def _aligned_with(
         lambda batch: _align(batch, min_words, min_identity),
         f"doc_id bigint, passage {_PASSAGE}, window struct<hash:bigint, start:int>",
     )
-    scattered = findings.withColumn("lane", F.xxhash64("doc_id", "window"))
-    return _passages(shuffled_once(scattered, ["lane"]), min_words)
+    return _passages(saved(findings), min_words)
 
 
 def minimizers(words: Ragged, width: int, window: int) -> tuple[np.ndarray, np.ndarray]:

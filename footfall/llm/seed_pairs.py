@@ -19,6 +19,8 @@ A holder that is left with many possible sources is *crowded*. It gets no row fo
 and they are named once each, to be aligned in their tile (see :mod:`footfall.llm.crowds`).
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -28,8 +30,16 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import Ragged, bounds_of, ranges, run_bounds, scramble
 from footfall.llm.chaining import MAX_UNPAID_EDITS, cost_of_edit
 from footfall.llm.surroundings import Rules, roughly_promising, sharing_an_anchor, sides_of
-from footfall.llm.tasks import Columns, map_batches, map_groups, saved, shard_count
+from footfall.llm.tasks import (
+    Columns,
+    free_shuffle_files,
+    map_batches,
+    map_groups,
+    saved,
+    shard_count,
+)
 from footfall.llm.words import Words, gram_hashes
+from footfall.storage.scratch import materialize_bucketed
 
 # The text whose seeds make up one bucket, which is about a million of them.
 _BUCKET_BYTES = 6 << 20
@@ -53,8 +63,24 @@ MEMBER = (
 )
 
 
+class SharedSeeds(NamedTuple):
+    """Each document's ``seeds``, stored by ``doc_id``, and the number of tasks to compare them."""
+
+    by_document: DataFrame
+    tasks: int
+
+
+def shared_seeds(texts: DataFrame, rules: Rules) -> SharedSeeds:
+    """The seeds of ``texts`` at which a run of shared words can begin."""
+    buckets = shard_count(texts, _BUCKET_BYTES)
+    seeds = _first_seeds(texts, rules.seed_words, buckets, _CHUNK_HOLDERS)
+    by_document = materialize_bucketed(seeds, "doc_id")
+    free_shuffle_files(texts.sparkSession)
+    return SharedSeeds(by_document, buckets)
+
+
 def seed_pairs(
-    texts: DataFrame, cuts: DataFrame, rules: Rules, context: int
+    texts: DataFrame, seeds: SharedSeeds, cuts: DataFrame, rules: Rules, context: int
 ) -> tuple[DataFrame, DataFrame]:
     """The seeds at which a document may share a passage with an earlier one, beyond its ``cuts``.
 
@@ -63,13 +89,11 @@ def seed_pairs(
     bytes for ``context`` words around the seed: ``from_byte`` and ``to_byte``. The second has a
     ``doc_id`` and a ``member`` for each holder that is crowded, or a possible source of such a one.
     """
-    buckets = shard_count(texts, _BUCKET_BYTES)
-    seeds = _first_seeds(texts, rules.seed_words, buckets, _CHUNK_HOLDERS)
-    marks = saved(seeds.join(cuts, "doc_id", "left"))
+    marks = materialize_bucketed(seeds.by_document.join(cuts, "doc_id", "left"), "doc_id")
     holders = map_batches(
         texts.join(marks, "doc_id"), lambda batch: _holders(batch, rules, context), _HOLDER
     )
-    by_tile = _in_tiles(holders).repartition(buckets, "tile")
+    by_tile = _in_tiles(holders).repartition(seeds.tasks, "tile")
     schema = f"doc_id bigint, pair struct<{_PAIR}>, member struct<{MEMBER}>"
     found = saved(map_groups(by_tile, "tile", lambda batch: _pairs(batch, rules), schema))
     pairs = found.where(F.col("pair").isNotNull()).select("doc_id", "pair.*")

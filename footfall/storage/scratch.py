@@ -55,6 +55,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`materialize`, in buckets by ``key``, so that no join on it shuffles the table.
+
+    There is a bucket for each shuffle partition, to match the other side of such a join. Spark
+    knows buckets only from its catalog, so the table has a name there until it has been opened.
+    """
+    spark = rows.sparkSession
+    path, name = scratch_path(spark, "buckets"), f"footfall_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    try:
+        writer.saveAsTable(name, format="parquet", path=path)
+        table = _working_tables.get({})[path] = spark.table(name)
+    finally:
+        spark.sql(f"drop table if exists {name}")
+    return table
+
+
 def distilled(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a job that ends in :func:`materialize`, so that the tables before that one go.
 

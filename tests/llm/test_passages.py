@@ -10,6 +10,7 @@ from footfall.llm.chaining import GAP_COST, Passage, aligned_passages, chains, e
 from footfall.llm.passages import remove_repeated_passages
 from footfall.llm.tables import read_table
 from tests.llm.made_up import DOCS, ODD_TEXTS, Writer, lower_words, words_of
+from tests.shuffled import job_shuffles
 
 
 def edit_distance(left, right):
@@ -243,6 +244,22 @@ def test_repeated_rows_missing_ids_and_no_rows(frame):
     assert remove_repeated_passages(frame(DOCS, [])).count() == 0
 
 
+def test_repeated_ids_without_words_stay_as_they_are(frame):
+    found = remove_repeated_passages(frame(DOCS, [(1, None), (2, ""), (3, " ")] * 2)).collect()
+    assert sorted(found) == sorted([(1, None, 0, []), (2, "", 0, []), (3, " ", 0, [])] * 2)
+
+
+def test_the_texts_are_shuffled_once(spark):
+    # The words are made up for the test, and so long that their seeds weigh little beside them.
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    chance = np.random.default_rng(19)
+    texts = [" ".join(chance.bytes(250).hex() for _ in range(60)) for _ in range(100)]
+    docs = session.createDataFrame(list(enumerate(texts + texts[:3])), DOCS)
+    shuffled = sum(map(sum, job_shuffles(remove_repeated_passages, docs)))
+    assert shuffled < 1.5 * sum(map(len, texts))
+
+
 def test_the_best_chain_equals_the_best_of_all_subsets():
     def score(chain):
         links = list(zip(chain, chain[1:]))

@@ -23,32 +23,12 @@ from footfall.plans.traffic import peak_rates
 from footfall.storage.scratch import measured
 from tests.compare import rows_of
 from tests.queries import QUERIES
+from tests.shuffled import executed_steps, shuffles
 
 HITS = 60_000
 PARTITIONS = 32
 
 
-def executed_steps(rows):
-    """Run a query and list the steps of its final plan. Reused steps are listed once."""
-
-    def below(step):
-        yield step
-        if step.nodeName().endswith("QueryStage"):
-            yield from below(step.plan())
-        children = step.children()
-        for place in range(children.size()):
-            yield from below(children.apply(place))
-
-    rows.collect()
-    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
-
-
-def shuffles(rows):
-    """The bytes in each partition of each shuffle of a query."""
-    stages = [step for step in executed_steps(rows) if step.nodeName() == "ShuffleQueryStage"]
-    return [list(stage.mapStats().get().bytesByPartitionId()) for stage in stages]
-
-
 @pytest.fixture
 def cluster(spark):
     """A session that plans small data as it would plan large data."""

@@ -7,7 +7,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from footfall.storage import folders
-from footfall.storage.scratch import distilled, materialize, materialize_counted, shared_folder
+from footfall.storage.scratch import (
+    distilled,
+    materialize,
+    materialize_bucketed,
+    materialize_counted,
+    shared_folder,
+)
 from footfall.storage.tables import BatchTable, KeyedTable
 from tests.compare import rows_of
 
@@ -23,6 +29,19 @@ def test_scratch_tables_lie_in_the_configured_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in table.inputFiles())
 
 
+def test_a_bucketed_table_keeps_odd_rows_and_is_joined_without_a_shuffle(spark, frame):
+    rows = frame(SCHEMA, [("a", 1), ("a", 1), ("b", None), ("", 2), (None, 3)])
+    names = spark.catalog.listTables()
+    table = materialize_bucketed(rows, "key")
+    assert rows_of(table) == rows_of(rows)
+    assert spark.catalog.listTables() == names
+
+    joined = table.join(table.hint("merge"), "key")
+    assert len(joined.collect()) == 6
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert materialize_bucketed(frame(SCHEMA, []), "key").count() == 0
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
