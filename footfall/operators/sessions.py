page_view_assembly: build views where hits meet their session

Symptom: page_view_assembly wrote 517 MB of shuffle and read 649 MB for 0.06 GB of access log.
Evidence: hits or views were shuffled four times: for the session join (98 MB), to count copies (120 MB), for the running maximum (125 MB) and for the last grouping (111 MB).
Fix: views are summed up in the partitions of the session join; only those that may cross a slice of time, or lie in a crowded one, are shuffled again to be stitched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 679 -> 564 s, shuffle 5.61 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.29 GB, longest task 7 -> 18 s, peak JVM execution memory of a task 776 -> 948 MB; at 6 GB of input CPU 3338 -> 1832 s, shuffle 33.70 -> 7.08 GB, spill 0.00 -> 0.01 GB, read 3.30 -> 7.63 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 776 -> 948 MB; with hot keys, at 1 GB of input CPU 744 -> 477 s, shuffle 5.42 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.20 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 814 -> 914 MB.

@@ -162,6 +162,7 @@ def with_sessions(
     keys: Sequence[str] = CLIENT,
     gap: int = SESSION_GAP,
     lane_size: int = HITS_PER_LANE,
+    keep_lanes: bool = False,
     **measures: Measure,
 ) -> DataFrame:
     """Add to every hit the columns that :func:`sessions` gives its session.
@@ -171,6 +172,9 @@ def with_sessions(
 
     A flood of copies fills one slice, and compresses too well for Spark to notice the skew. The
     hits of a crowded slice are therefore dealt into *lanes*, and each lane meets the session.
+
+    With ``keep_lanes``, a hit also gets its ``SLICE``, its ``lane`` and whether the slice
+    ``is_crowded``. A window by slice, keys and lane then needs no further shuffle.
     """
     group = [SLICE, *keys]
     spans = shuffled_once(activity_spans(hits, keys, gap, **measures), group).withColumn(
@@ -180,10 +184,13 @@ def with_sessions(
     index = with_session_figures(spans, keys, gap, **measures).withColumn(
         "_lane", F.expr("explode(sequence(0L, _lanes - 1))")
     )
-    return (
+    placed = (
         with_slice(hits, gap)
         .join(F.broadcast(crowded.select(*group, "_lanes")), group, "left")
         .withColumn("_lane", F.expr("spark_partition_id() % coalesce(_lanes, 1)"))
         .join(index.drop("_lanes"), [*group, "_lane"], "left")
-        .drop(SLICE, "_lane", "_lanes")
     )
+    if keep_lanes:
+        lanes = {"lane": F.col("_lane"), "is_crowded": F.isnotnull("_lanes")}
+        return placed.withColumns(lanes).drop("_lane", "_lanes")
+    return placed.drop(SLICE, "_lane", "_lanes")

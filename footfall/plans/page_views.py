@@ -1,16 +1,23 @@
-"""Page views: a page together with the images, style sheets and scripts that it loaded."""
+"""Page views: a page together with the images, style sheets and scripts that it loaded.
 
-from pyspark.sql import DataFrame, SparkSession
+Hits are shuffled once, to meet their session, and are summed up right there, a slice of time at a
+time. Most views lie within one slice. Only the *parts* of the others are shuffled again.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import bucket, sum_or_zero
 from footfall.functions.fields import byte_count
 from footfall.functions.times import epoch_second
 from footfall.functions.urls import is_static
-from footfall.operators.sessions import SESSION, with_sessions
+from footfall.operators.sessions import CLIENT, SESSION, SESSION_GAP, SLICE, with_sessions
 from footfall.operators.timeline import ORDERED_SLICE
 from footfall.operators.windows import with_running_max
 from footfall.sources.hits import read_access_hits
+from footfall.storage.scratch import materialize
+
+_BROWSER = (*SESSION, "ua")
 
 
 def page_views(hits: DataFrame) -> DataFrame:
@@ -20,33 +27,88 @@ def page_views(hits: DataFrame) -> DataFrame:
     that agent's latest view in the session, and among views of one instant to the greatest URL.
     Assets that come before any view make up one with a null ``url``, so each counts once.
     """
-    browser, is_asset = [*SESSION, "ua"], is_static("url")
-    size = F.when(is_asset, byte_count("sent_bytes").cast("decimal(38, 0)"))
-    own_view = F.when(F.col("url").isNotNull(), F.struct("epoch_us", "url"))
-    instants = (
-        with_sessions(hits)
-        .where(F.col("url").isNotNull())
-        .groupBy(*browser, "epoch_us", F.when(~is_asset, F.col("url")).alias("url"))
-        .agg(F.count_if(is_asset).alias("assets"), F.sum(size).alias("asset_bytes"))
+    parts = materialize(_view_parts(hits))
+    whole, rest = (parts.where(kind).drop("is_whole") for kind in ("is_whole", "not is_whole"))
+    return whole.unionByName(_stitched(rest)).select(
+        *_BROWSER,
+        F.timestamp_micros("first_us").alias("view_time"),
+        "url",
+        "assets",
+        "asset_bytes",
+        (F.col("last_us") - F.col("first_us")).alias("load_micros"),
     )
+
+
+def _view_parts(hits: DataFrame) -> DataFrame:
+    """What each slice has of each view, and whether that ``is_whole``.
+
+    The assets before a slice's first page are a part with a null ``url``. A lane of a crowded slice
+    doesn't see all its pages, so there the assets of each instant are such a part.
+    """
+    # From here on, a page has only a URL and an asset only a size.
+    size = F.coalesce(byte_count("sent_bytes"), F.lit(0)).cast("decimal(18, 0)")
+    narrow = hits.withColumns(
+        {"url": F.when(~is_static("url"), F.col("url")), "size": F.when(is_static("url"), size)}
+    )
+    placed = (
+        with_sessions(narrow, keep_lanes=True)
+        .dropna(subset=[*CLIENT, "ua"])
+        .dropna("all", subset=["url", "size"])
+    )
+
+    in_lane = Window.partitionBy(SLICE, *CLIENT, "lane", "ua")
+    in_order, is_crowded = in_lane.orderBy("epoch_us", F.asc_nulls_last("url")), F.col("is_crowded")
+    so_far = {
+        "opened_us": F.first("epoch_us"),
+        "latest_url": F.last("url", ignorenulls=True),
+        "assets": F.count("size"),
+        "asset_bytes": F.sum("size"),
+        "next_us": F.lead("epoch_us"),
+        "next_url": F.lead("url"),
+    }
+    ends_slice = F.isnull("next_us")
+    is_last_copy = F.expr("next_us > epoch_us or next_url is distinct from url")
+    ends_part = ends_slice | (is_last_copy & (F.isnotnull("next_url") | is_crowded))
+    may_go_on = ends_slice & (F.col(SLICE) < bucket("end_time", SESSION_GAP))
+
+    def since_last_part(total: str) -> Column:
+        return F.zeroifnull(total) - F.zeroifnull(F.lag(total).over(in_order))
+
+    return (
+        placed.withColumns({name: figure.over(in_order) for name, figure in so_far.items()})
+        .where(ends_part)
+        .select(
+            *_BROWSER,
+            F.when(is_crowded, F.col("url")).otherwise(F.col("latest_url")).alias("url"),
+            F.coalesce(F.lag("next_us").over(in_order), "opened_us").alias("first_us"),
+            F.col("epoch_us").alias("last_us"),
+            since_last_part("assets").alias("assets"),
+            since_last_part("asset_bytes").cast("decimal(38, 0)").alias("asset_bytes"),
+            (F.isnotnull("latest_url") & ~is_crowded & ~may_go_on).alias("is_whole"),
+        )
+    )
+
+
+def _stitched(parts: DataFrame) -> DataFrame:
+    """Whole views, from adding each part without a ``url`` to the latest one that has one."""
+    totals = [
+        F.max("last_us").alias("last_us"),
+        F.sum("assets").alias("assets"),
+        sum_or_zero("asset_bytes").alias("asset_bytes"),
+    ]
+    own_view = F.when(F.col("url").isNotNull(), F.struct("first_us", "url"))
     viewed = with_running_max(
-        instants,
+        parts.groupBy(*_BROWSER, "first_us", "url").agg(*totals),
         "latest_view",
         own_view,
-        keys=browser,
-        order=["epoch_us"],
-        block=bucket(epoch_second("epoch_us"), ORDERED_SLICE),
+        keys=_BROWSER,
+        order=["first_us"],
+        block=bucket(epoch_second("first_us"), ORDERED_SLICE),
     )
     return (
         viewed.withColumn("view", F.coalesce(own_view, "latest_view"))
-        .groupBy(*browser, "view")
-        .agg(
-            F.timestamp_micros(F.min("epoch_us")).alias("view_time"),
-            F.col("view.url").alias("url"),
-            F.sum("assets").alias("assets"),
-            sum_or_zero("asset_bytes").alias("asset_bytes"),
-            (F.max("epoch_us") - F.min("epoch_us")).alias("load_micros"),
-        )
+        .groupBy(*_BROWSER, "view")
+        .agg(F.col("view.url").alias("url"), F.min("first_us").alias("first_us"), *totals)
         .drop("view")
     )
 
