pages_visited_together: count sessions where their trails are sorted

Symptom: pages_visited_together wrote 518 MB of shuffle and read 581 MB for 0.06 GB of access log.
Evidence: 4.3 million meetings of two pages (159 MB), and all steps once more (42 MB), were shuffled with their session only to count each session once.
Fix: the task that sorts a trail counts its pairs and visits and sends only counts; trails that span several blocks still send their session, so a crawler is spread and counts once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1136 -> 845 s, shuffle 5.90 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 4347 -> 3835 s, shuffle 36.51 -> 22.54 GB, spill 13.26 -> 2.23 GB, read 4.04 -> 4.00 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 1242 -> 906 MB; with hot keys, at 1 GB of input CPU 895 -> 896 s, shuffle 5.04 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import sum_or_zero
@@ -10,6 +10,8 @@ from footfall.functions.columns import sum_or_zero
 # The rows that one task is given to count or to rank.
 _COUNTED_ROWS = 400_000
 
+LANE = "_lane"
+
 
 def shuffled_once(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Partition ``rows`` by the non-null ``group`` columns, for several readers to share.
@@ -47,24 +49,43 @@ def task_count(rows: DataFrame, max_rows: int) -> int:
     return max(configured, max_rows // _COUNTED_ROWS + 1)
 
 
+def in_lanes(rows: DataFrame, keys: Sequence[str], lanes: int) -> DataFrame:
+    """Deal ``rows`` by their ``keys`` to so many tasks, and add the task's number as ``LANE``."""
+    lane = F.pmod(F.hash(*keys), F.lit(lanes))
+    return rows.withColumn(LANE, lane).repartitionById(lanes, LANE)
+
+
 def distinct_counts(
-    rows: DataFrame, keys: Sequence[str], counted: Sequence[str], name: str, max_rows: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    counted: Sequence[str],
+    name: str,
+    max_rows: int,
+    is_split: Column,
 ) -> DataFrame:
     """For each of the ``keys``, the number of distinct values of the ``counted`` columns.
 
-    Spark would gather them before it shuffles, in tasks sized by their compressed input, however
-    many rows that unfolds into. Here the number of tasks follows ``max_rows``, a bound on the
-    number of ``rows``, and a common key's values are spread over all tasks.
+    ``rows`` must be :func:`in_lanes`, and ``is_split`` true for every value that several lanes may
+    have. Only those values are shuffled. The others are counted in their lane, so a common key
+    sends one count from each. As in SQL, a value with a null doesn't count.
+
+    Spark would size tasks by their compressed input, however many rows that unfolds into. Here the
+    number of tasks follows ``max_rows``, a bound on the number of ``rows``.
     """
-    tasks = task_count(rows, max_rows)
+    has_null = F.expr(" or ".join(f"`{column}` is null" for column in counted))
+    sent = F.when(is_split | has_null, F.struct(*counted))
+    # The last dense rank is a distinct count. It takes one sort in place of four hash tables.
+    in_order = Window.partitionBy(*keys, LANE, "_sent").orderBy(*counted)
+    ranks = {name: F.dense_rank().over(in_order), "_is_last": F.lead(LANE).over(in_order).isNull()}
+    counted_in_lanes = sum_or_zero(F.when(F.isnull("_sent"), F.col(name)))
+    counted_here = F.count_distinct(*[F.col("_sent")[column] for column in counted])
     return (
-        rows.select(*keys, *counted, F.pmod(F.xxhash64(*counted), F.lit(tasks)).alias("_lane"))
-        .repartition(tasks, *keys, "_lane")
-        .groupBy(*keys, "_lane")
-        .agg(F.count_distinct(*counted).alias(name))
-        .repartition(tasks, *keys)
+        rows.select(*keys, *counted, LANE, sent.alias("_sent"))
+        .withColumns(ranks)
+        .where("_is_last")
+        .repartition(task_count(rows, max_rows), *keys)
         .groupBy(*keys)
-        .agg(sum_or_zero(name).alias(name))
+        .agg((counted_in_lanes + counted_here).alias(name))
     )
 
 

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from footfall.functions.columns import ColumnOrName, bucket
-from footfall.operators.shuffles import shuffled_once
+from footfall.operators.shuffles import LANE, in_lanes, shuffled_once
 
 _BLOCK = "_block"
 
+# The positions in one block of a lookback.
+LOOKBACK_BLOCK = 3600
+
 
 def _running(
     rows: DataFrame,
@@ -92,19 +95,22 @@ def with_lookback(
     keys: Sequence[str],
     position: str,
     reach: int,
-    block_size: int = 3600,
+    block_size: int = LOOKBACK_BLOCK,
+    lanes: int | None = None,
 ) -> DataFrame:
     """Add window ``columns`` that look back at most ``reach`` along the integer ``position``.
 
     The last rows of each block are lent to the next block, so the result is that of one window
-    per key.
+    per key. Given a number of ``lanes``, the result is :func:`in_lanes` of whole blocks.
     """
     block_size = max(block_size, reach)
     home = bucket(position, block_size)
     blocks = F.sequence(home, bucket(F.col(position) + reach, block_size))
+    blocked, group = rows.withColumn(_BLOCK, F.explode(blocks)), [_BLOCK, *keys]
+    if lanes:
+        blocked, group = in_lanes(blocked, group, lanes), [*group, LANE]
     return (
-        rows.withColumn(_BLOCK, F.explode(blocks))
-        .withColumns(columns(Window.partitionBy(_BLOCK, *keys).orderBy(position)))
+        blocked.withColumns(columns(Window.partitionBy(*group).orderBy(position)))
         .where(F.col(_BLOCK) == home)
         .drop(_BLOCK)
     )

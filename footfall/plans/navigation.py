@@ -1,6 +1,6 @@
 """How visitors move through the site. Most of these read the steps of ``operators.trails``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -14,7 +14,7 @@ from footfall.operators.sessions import SESSION, with_sessions
 from footfall.operators.shuffles import distinct_counts, skew_join, task_count
 from footfall.operators.timeline import placed_hits, with_previous_hit
 from footfall.operators.trails import trail_steps
-from footfall.operators.windows import top_per_key, top_ranked, with_lookback
+from footfall.operators.windows import LOOKBACK_BLOCK, top_per_key, top_ranked, with_lookback
 from footfall.plans.reports import most_first
 from footfall.sources.hits import read_access_hits
 from footfall.sources.tables import read_table
@@ -103,26 +103,34 @@ def nearby_pairs(
 ) -> DataFrame:
     """In how many ``sessions`` a ``url`` and an ``other_url`` are at most ``distance`` steps apart.
 
-    Each pair is listed in both directions. A step meets only the few steps before it, so the work
-    grows with the length of a trail and not with its square. The ``step_count``, if it is known,
-    decides over how many tasks the pairs are counted.
+    Each pair is listed in both directions, and each page with itself, for the sessions that visit
+    it. A step meets only the few steps before it, so the work grows with the length of a trail and
+    not with its square. Steps must be numbered from 1 without gaps. The ``step_count``, if it is
+    known, decides over how many tasks the pairs are counted.
+
+    A trail that fits into one block is counted by the task that has put it in order.
     """
 
     def recent(window: WindowSpec) -> dict[str, Column]:
         earlier = [F.lag("url", back).over(window) for back in range(1, distance + 1)]
-        return {"recent": F.array(*earlier)}
+        block = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return {"recent": F.array("url", *earlier), "block_end": F.max("step_no").over(block)}
 
     def directed(url: str, other_url: str) -> Column:
         return F.struct(F.col(url).alias("url"), F.col(other_url).alias("other_url"))
 
+    max_meetings = step_count * (distance + 1)
+    lanes = task_count(steps, max_meetings)
     meetings = (
-        with_lookback(steps, recent, keys=session, position="step_no", reach=distance)
+        with_lookback(steps, recent, keys=session, position="step_no", reach=distance, lanes=lanes)
         .withColumn("other_url", F.explode("recent"))
-        .where(F.col("url") != F.col("other_url"))
+        .dropna(subset=["url", "other_url"])
         .withColumns({"a": F.least("url", "other_url"), "b": F.greatest("url", "other_url")})
     )
-    pairs = distinct_counts(meetings, ["a", "b"], session, "sessions", step_count * distance)
-    return pairs.select(F.inline(F.array(directed("a", "b"), directed("b", "a"))), "sessions")
+    is_long = F.col("block_end") >= LOOKBACK_BLOCK - 1
+    pairs = distinct_counts(meetings, ["a", "b"], session, "sessions", max_meetings, is_long)
+    directions = F.array_distinct(F.array(directed("a", "b"), directed("b", "a")))
+    return pairs.select(F.inline(directions), "sessions")
 
 
 def companion_pages(
@@ -130,9 +138,10 @@ def companion_pages(
 ) -> DataFrame:
     """Each page's ``n`` most frequent near neighbours, and the share of its sessions with each."""
     steps, count = materialize_counted(steps.select(*SESSION, "step_no", "url"))
-    pairs = nearby_pairs(steps, list(SESSION), distance, count)
-    pairs = pairs.where(F.col("sessions") >= min_sessions)
-    visiting = distinct_counts(steps, ["url"], SESSION, "visiting", count)
+    nearby = nearby_pairs(steps, list(SESSION), distance, count)
+    frequent = materialize(nearby.where(F.col("sessions") >= min_sessions))
+    pairs = frequent.where("url != other_url")
+    visiting = frequent.where("url = other_url").selectExpr("url", "sessions as visiting")
     confidence = (F.col("sessions") / F.col("visiting")).alias("confidence")
     # A popular page's neighbours are first ranked in lanes, so that no task gathers them all.
     tasks, order = task_count(pairs, count * distance), most_first("sessions", "other_url")

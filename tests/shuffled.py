@@ -16,7 +16,8 @@ def executed_steps(rows):
             yield from below(children.apply(place))
 
     rows.collect()
-    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+    plan = rows._jdf.queryExecution().executedPlan()
+    return list(below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
 
 
 def shuffles(rows):

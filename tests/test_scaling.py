@@ -23,7 +23,7 @@ from footfall.plans.traffic import peak_rates
 from footfall.storage.scratch import measured
 from tests.compare import rows_of
 from tests.queries import QUERIES
-from tests.shuffled import executed_steps, shuffles
+from tests.shuffled import executed_steps, job_shuffles, shuffles
 
 HITS = 60_000
 PARTITIONS = 32
@@ -92,7 +92,7 @@ def test_more_steps_give_more_tasks_and_no_more_page_pairs_to_each(cluster, monk
             "id % 20 + 1 as step_no",
             "md5(string(id)) as url",
         )
-        return max(max(shuffles(companion_pages(steps, min_sessions=1)), key=sum))
+        return max(max(job_shuffles(partial(companion_pages, min_sessions=1), steps), key=sum))
 
     assert largest_share_of_pairs(16_000) < 2 * largest_share_of_pairs(4000)
 
