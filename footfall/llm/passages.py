@@ -30,7 +30,7 @@ from footfall.llm.shared_keys import shared_keys
 from footfall.llm.surroundings import Rules
 from footfall.llm.tasks import Columns, identified_texts, map_batches, saved, shuffle_files_freed
 from footfall.llm.words import Words, gram_hashes
-from footfall.operators.shuffles import skew_join
+from footfall.operators.shuffles import shuffled_once, skew_join
 from footfall.storage.scratch import distilled, materialize_bucketed
 
 # A source is fetched for this many shortest passages to either side of its seeds.
@@ -113,7 +113,9 @@ def _aligned_with(
         lambda batch: _align(batch, min_words, min_identity),
         f"doc_id bigint, passage {_PASSAGE}, window struct<hash:bigint, start:int>",
     )
-    return _passages(saved(findings), min_words)
+    # In a stored table, windows compress so well that a task would read too many to sort.
+    scattered = findings.withColumn("lane", F.xxhash64("doc_id", "window"))
+    return _passages(shuffled_once(scattered, ["lane"]), min_words)
 
 
 def minimizers(words: Ragged, width: int, window: int) -> tuple[np.ndarray, np.ndarray]:
